@@ -1,0 +1,113 @@
+"""A Parquet table that changes batch by batch, each batch taking effect once and completely."""
+
+import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoptrail.sources import files
+
+SNAPSHOT_EVERY = 64
+
+
+class _Commit(NamedTuple):
+    """A finished folder, named ``<version>_<attempt>_<batch id>``. Snapshots have no batch id."""
+
+    folder: str
+    version: int
+    batch_id: str
+
+    @classmethod
+    def named(cls, folder: str) -> "_Commit":
+        version, _, batch_id = folder.split("_", 2)
+        return cls(folder, int(version), unquote(batch_id))
+
+
+class BatchTable:
+    """Appends and updates on plain Parquet, for one writer at a time.
+
+    A batch writes a new folder with the rows it inserts and the rows it retires, then a marker
+    file. Readers see marked folders only, so a stopped batch leaves the earlier table intact, and
+    a batch costs its own size instead of a rewrite of the table. Every ``snapshot_every`` batches
+    the live rows are gathered in one folder, where reading then starts. Nothing is ever deleted.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        snapshot_every: int = SNAPSHOT_EVERY,
+    ):
+        """Retiring a row hides all earlier rows with its ``key``. A table without key only grows."""
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.key = key
+        self.snapshot_every = snapshot_every
+
+    def batch_ids(self) -> list[str]:
+        """The batches that have taken effect, in that order."""
+        return [commit.batch_id for commit in self._commits() if commit.batch_id]
+
+    def has_batch(self, batch_id: int | str) -> bool:
+        """Whether this batch has taken effect."""
+        return str(batch_id) in self.batch_ids()
+
+    def commit(self, batch_id: int | str, inserted: DataFrame, retired: DataFrame | None = None) -> None:
+        """Apply a batch, unless one with this id has been applied before."""
+        if batch_id == "":
+            raise ValueError("A batch needs an id")
+        if self.has_batch(batch_id):
+            return
+        changes = inserted.withColumn("retired", F.lit(False))
+        if retired is not None:
+            changes = changes.unionByName(retired.withColumn("retired", F.lit(True)))
+        self._write(str(batch_id), changes)
+        if self.key and len(self._live_commits()) > self.snapshot_every:
+            self._write("", self.read().withColumn("retired", F.lit(False)))
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        changes = self._scan(self._live_commits())
+        rows = changes.where(~F.col("retired"))
+        if self.key:
+            key = F.struct(*self.key)
+            retirements = changes.where("retired").groupBy(key.alias("retired_key"))
+            retirements = retirements.agg(F.max("version").alias("retired_at"))
+            hidden = (key == F.col("retired_key")) & (F.col("version") < F.col("retired_at"))
+            rows = rows.join(retirements, hidden, "left_anti")
+        return rows.drop("retired", "version")
+
+    def read_around(self, batch: DataFrame, time: str) -> DataFrame:
+        """The current rows within the time span of ``batch``. Parquet statistics skip the other files."""
+        first, last = batch.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+        span = [F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in (first, last)]
+        return self.read().where(F.col(time).between(*span))
+
+    def changes(self, batch_id: int | str) -> DataFrame:
+        """The rows that one batch inserted or retired, told apart by the column ``retired``."""
+        return self._scan([c for c in self._commits() if c.batch_id == str(batch_id)]).drop("version")
+
+    def _commits(self) -> list[_Commit]:
+        markers = files.list_names(self.spark, files.join(self.path, "_commits"))
+        return [_Commit.named(marker) for marker in markers]
+
+    def _live_commits(self) -> list[_Commit]:
+        commits = self._commits()
+        snapshot = max((commit.version for commit in commits if not commit.batch_id), default=0)
+        return [commit for commit in commits if commit.version >= snapshot]
+
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, retired boolean, version int")
+        return reader.parquet(*(files.join(self.path, commit.folder) for commit in commits))
+
+    def _write(self, batch_id: str, changes: DataFrame) -> None:
+        version = len(self._commits())
+        folder = f"{version:010d}_{uuid.uuid4().hex[:8]}_{quote(batch_id, safe='')}"
+        changes.withColumn("version", F.lit(version)).write.parquet(files.join(self.path, folder))
+        files.write_json(self.spark, files.join(self.path, "_commits", folder), {})
