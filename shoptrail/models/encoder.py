@@ -1,0 +1,128 @@
+"""The arithmetic of a transformer encoder (Vaswani et al., 2017) for one batch inside a task.
+
+Each layer returns its output and a function that takes the loss gradient of that output, records
+the gradients of the layer's weights and returns the gradient of its input.
+"""
+
+from collections.abc import Callable
+from functools import partial
+
+import numpy as np
+
+from shoptrail.models.settings import TransformerSettings
+from shoptrail.models.training import Arrays
+from shoptrail.operators.products import INPUT_LENGTH
+
+Traced = tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]
+Layer = Callable[[np.ndarray], Traced]
+
+INITIAL_SCALE = 0.02
+
+
+def initial_weights(settings: TransformerSettings) -> Arrays:
+    """All weights but the product vectors. Their number does not depend on the catalogue."""
+    size, wide = settings.vector_size, settings.feed_forward_size
+    shapes = {"unknown": (size,), "mask": (size,), "places": (INPUT_LENGTH, size)}
+    for layer in range(settings.layers):
+        shapes |= {f"attend_{layer}": (size, 3 * size), f"merge_{layer}": (size, size)}
+        shapes |= {f"widen_{layer}": (size, wide), f"narrow_{layer}": (wide, size)}
+    random = np.random.default_rng(settings.seed)
+    return {name: random.normal(0, INITIAL_SCALE, shape) for name, shape in shapes.items()}
+
+
+def softmax(logits: np.ndarray) -> np.ndarray:
+    """Shares along the last axis."""
+    powers = np.exp(logits - logits.max(axis=-1, keepdims=True))
+    return powers / powers.sum(axis=-1, keepdims=True)
+
+
+class Encoder:
+    """Self-attention and feed-forward blocks, each normalized before and added to its input."""
+
+    def __init__(self, weights: Arrays, settings: TransformerSettings):
+        self.weights = weights
+        self.settings = settings
+        self.gradient = {name: np.zeros_like(values) for name, values in weights.items()}
+
+    def encode(self, vectors: np.ndarray, lengths: np.ndarray) -> Traced:
+        """A vector in context for each of ``vectors``, which are those of several sessions end to end."""
+        present = np.arange(lengths.max()) < lengths[:, None]
+        layers = [partial(self._add_places, present)]
+        for layer in range(self.settings.layers):
+            attend, merge, widen, narrow = (
+                partial(self._linear, f"{name}_{layer}") for name in ("attend", "merge", "widen", "narrow")
+            )
+            attention = partial(_attention, present, self.settings.heads)
+            layers.append(partial(_residual, [_normalize, attend, attention, merge]))
+            layers.append(partial(_residual, [_normalize, widen, _rectify, narrow]))
+        return _chain([*layers, _normalize], vectors)
+
+    def _add_places(self, present: np.ndarray, vectors: np.ndarray) -> Traced:
+        places, scale = np.nonzero(present)[1], self.settings.vector_size**0.5
+
+        def backward(gradient: np.ndarray) -> np.ndarray:
+            np.add.at(self.gradient["places"], places, gradient)
+            return gradient * scale
+
+        return vectors * scale + self.weights["places"][places], backward
+
+    def _linear(self, name: str, vectors: np.ndarray) -> Traced:
+        def backward(gradient: np.ndarray) -> np.ndarray:
+            self.gradient[name] += vectors.T @ gradient
+            return gradient @ self.weights[name].T
+
+        return vectors @ self.weights[name], backward
+
+
+def _chain(layers: list[Layer], vectors: np.ndarray) -> Traced:
+    steps_back = []
+    for layer in layers:
+        vectors, step_back = layer(vectors)
+        steps_back.append(step_back)
+
+    def backward(gradient: np.ndarray) -> np.ndarray:
+        for step_back in reversed(steps_back):
+            gradient = step_back(gradient)
+        return gradient
+
+    return vectors, backward
+
+
+def _residual(layers: list[Layer], vectors: np.ndarray) -> Traced:
+    change, backward = _chain(layers, vectors)
+    return vectors + change, lambda gradient: gradient + backward(gradient)
+
+
+def _normalize(vectors: np.ndarray) -> Traced:
+    size = np.sqrt((vectors**2).mean(axis=1, keepdims=True) + 1e-6)
+    normal = vectors / size
+    return normal, lambda gradient: (gradient - normal * (gradient * normal).mean(axis=1, keepdims=True)) / size
+
+
+def _rectify(vectors: np.ndarray) -> Traced:
+    return np.maximum(vectors, 0), lambda gradient: gradient * (vectors > 0)
+
+
+def _attention(present: np.ndarray, heads: int, projected: np.ndarray) -> Traced:
+    """Sessions are padded to one length only here; padding gets no attention."""
+
+    def by_head(vectors: np.ndarray) -> np.ndarray:
+        padded = np.zeros((*present.shape, vectors.shape[1]), vectors.dtype)
+        padded[present] = vectors
+        return padded.reshape(*present.shape, heads, -1).swapaxes(1, 2)
+
+    def end_to_end(vectors: np.ndarray) -> np.ndarray:
+        return vectors.swapaxes(1, 2)[present].reshape(len(projected), -1)
+
+    queries, keys, values = map(by_head, np.split(projected, 3, axis=1))
+    scale = queries.shape[-1] ** -0.5
+    shares = softmax(np.where(present[:, None, None, :], queries @ keys.mT * scale, -np.inf))
+
+    def backward(gradient: np.ndarray) -> np.ndarray:
+        on_output = by_head(gradient)
+        on_shares = on_output @ values.mT
+        on_logits = shares * (on_shares - (on_shares * shares).sum(axis=-1, keepdims=True)) * scale
+        parts = on_logits @ keys, on_logits.mT @ queries, shares.mT @ on_output
+        return np.hstack([end_to_end(part) for part in parts])
+
+    return end_to_end(shares @ values), backward

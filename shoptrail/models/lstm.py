@@ -1,0 +1,133 @@
+"""A recurrent purchase model: one LSTM layer over the action codes and a logistic output.
+
+In an epoch every shard starts from the same weights and runs mini-batch Adam over its own sessions;
+the results are then averaged. A batch stops computing each sequence where it ends, which is what
+masked padding amounts to.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from shoptrail.functions.actions import PAD
+from shoptrail.functions.arrays import to_ragged
+from shoptrail.models.settings import IntentSettings
+from shoptrail.models.training import Adam, Arrays, Epoch, Shards, flattened, score_sums, shaped_like, sigmoid
+
+LEAST_ROWS_PER_SHARD = 1_000
+SCORED_AT_ONCE = 1_024
+
+
+def inputs(codes: Column) -> Column:
+    """The codes that the network sees: padding and unknown actions leave its state untouched."""
+    return F.array_remove(codes, PAD)
+
+
+def initial_weights(settings: IntentSettings) -> Arrays:
+    """Small random weights and an open forget gate. The gates are input, forget, output and candidate."""
+    units, random = settings.lstm_units, np.random.default_rng(settings.seed)
+    return {
+        "input": random.normal(0, PAD**-0.5, (PAD, 4 * units)),
+        "recurrent": random.normal(0, (4 * units) ** -0.5, (units, 4 * units)),
+        "bias": np.repeat([0.0, 1.0, 0.0, 0.0], units),
+        "output": random.normal(0, units**-0.5, units),
+        "intercept": np.zeros(1),
+    }
+
+
+def epochs(shards: Shards, settings: IntentSettings) -> Iterator[Epoch]:
+    """One pass per epoch: it scores the weights of the epoch before while it trains the next."""
+    template = initial_weights(settings)
+    vector = flattened(template)
+    state = {"weights": vector, "moments": np.zeros((2, len(vector))), "steps": np.zeros(())}
+    for number in count():
+        sums = shards.sum(partial(_train_shard, state=state, settings=settings, epoch=number))
+        if number:
+            yield Epoch.scored(shaped_like(state["weights"], template), sums)
+        state = {name: sums[name] / sums["train"][0] for name in state}
+
+
+def probability(weights: Arrays, codes: Column) -> Column:
+    """The chance of a purchase, rounded so that it does not depend on a sequence's place in its batch."""
+
+    def predict(sequences: pa.Array) -> pa.Array:
+        return pa.array(sigmoid(logits(weights, sequences)).round(9))
+
+    return F.arrow_udf(predict, "double")(inputs(codes))
+
+
+def logits(weights: Arrays, sequences: pa.Array) -> np.ndarray:
+    """The log odds of a purchase for each sequence."""
+    result = np.empty(len(sequences))
+    order = _longest_first(sequences)
+    for rows in np.array_split(order, len(order) // SCORED_AT_ONCE + 1):
+        result[rows] = _final_states(weights, sequences.take(rows)) @ weights["output"] + weights["intercept"]
+    return result
+
+
+def gradient(weights: Arrays, sequences: pa.Array, labels: np.ndarray) -> Arrays:
+    """The gradient of a batch's mean log loss, by backpropagation through time."""
+    order, trace = _longest_first(sequences), []
+    final = _final_states(weights, sequences.take(order), trace)
+    errors = (sigmoid(final @ weights["output"] + weights["intercept"]) - labels[order]) / len(order)
+    result = {name: np.zeros_like(values) for name, values in weights.items()}
+    result["output"] += final.T @ errors
+    result["intercept"] += errors.sum()
+    to_hidden = np.outer(errors, weights["output"]).astype(final.dtype)
+    to_cell, one_hot = np.zeros_like(final), np.eye(PAD, dtype=final.dtype)
+    for codes, hidden_before, cell_before, gates, candidate, squashed in reversed(trace):
+        active = len(codes)
+        admit, keep, show = np.split(gates, 3, axis=1)
+        on_hidden = to_hidden[:active]
+        on_cell = to_cell[:active] + on_hidden * show * (1 - squashed**2)
+        on_gates = np.hstack([on_cell * candidate, on_cell * cell_before, on_hidden * squashed])
+        on_sums = np.hstack([on_gates * gates * (1 - gates), on_cell * admit * (1 - candidate**2)])
+        result["input"] += one_hot[codes].T @ on_sums
+        result["recurrent"] += hidden_before.T @ on_sums
+        to_hidden[:active], to_cell[:active] = on_sums @ weights["recurrent"].T, on_cell * keep
+    result["bias"] += result["input"].sum(axis=0)
+    return result
+
+
+def _longest_first(sequences: pa.Array) -> np.ndarray:
+    return np.argsort(-to_ragged(sequences)[1], kind="stable")
+
+
+def _final_states(weights: Arrays, sequences: pa.Array, trace: list | None = None) -> np.ndarray:
+    """The last hidden state of sequences sorted longest first, so that the unfinished ones lead."""
+    elements, lengths = to_ragged(sequences)
+    starts, units = lengths.cumsum() - lengths, len(weights["output"])
+    hidden, cell = np.zeros((2, len(lengths), units), weights["output"].dtype)
+    by_code = weights["input"] + weights["bias"]
+    for step in range(lengths.max(initial=0)):
+        active = np.count_nonzero(lengths > step)
+        codes = elements[starts[:active] + step]
+        hidden_before, cell_before = hidden[:active].copy(), cell[:active].copy()
+        sums = by_code[codes] + hidden_before @ weights["recurrent"]
+        gates, candidate = sigmoid(sums[:, :-units]), np.tanh(sums[:, -units:])
+        cell[:active] = gates[:, units:-units] * cell_before + gates[:, :units] * candidate
+        squashed = np.tanh(cell[:active])
+        hidden[:active] = gates[:, -units:] * squashed
+        if trace is not None:
+            trace.append((codes, hidden_before, cell_before, gates, candidate, squashed))
+    return hidden
+
+
+def _train_shard(shard: pa.Table, state: Arrays, settings: IntentSettings, epoch: int) -> Arrays:
+    """The scores of the incoming state, and the trained state times the number of sessions behind it."""
+    vector, moments = state["weights"].astype(np.float32), state["moments"].astype(np.float32)
+    optimizer = Adam(vector, settings.learning_rate, moments, float(state["steps"]))
+    weights = shaped_like(vector, initial_weights(settings))
+    sequences, labels = shard["inputs"].combine_chunks(), shard["y"].to_numpy()
+    scores = score_sums(logits(weights, sequences), shard)
+    rows = np.random.default_rng([settings.seed, epoch]).permutation(np.flatnonzero(~shard["is_test"].to_numpy()))
+    for start in range(0, len(rows), settings.batch_size):
+        batch = rows[start : start + settings.batch_size]
+        optimizer.step(flattened(gradient(weights, sequences.take(batch), labels[batch])))
+    trained = {"weights": vector, "moments": moments, "steps": optimizer.steps}
+    return scores | {name: np.asarray(values, float) * len(rows) for name, values in trained.items()}
