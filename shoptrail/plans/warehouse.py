@@ -23,6 +23,7 @@ from shoptrail.sources.exports import export_paths, read_export
 
 WAREHOUSE_FLOW = "warehouse"
 EXPORT_FLOW = "export"
+UPLOADED_TABLES = ("browsing_train_raw", "search_train_raw", "sku_to_content_raw")
 
 
 class LandingTables(NamedTuple):
@@ -32,6 +33,11 @@ class LandingTables(NamedTuple):
     search: str
     content: str
 
+    @classmethod
+    def in_schema(cls, schema: str) -> "LandingTables":
+        """The tables that ``upload_exports`` makes in ``schema``."""
+        return cls._make(f"{schema}.{name}" for name in UPLOADED_TABLES)
+
 
 def upload_exports(
     spark: SparkSession,
@@ -49,12 +55,12 @@ def upload_exports(
     target = Schema(spark, schema, warehouse_dir)
     exports = (read_export(spark, path, name, multiline) for name, path in export_paths(data_dir).items())
     browsing, search, content = (rows if row_cap is None else rows.limit(row_cap) for rows in exports)
-    landed_content = land_content(content, organization_id).drop("item_vector", "image_vector")
-    return LandingTables(
-        target.store_table("browsing_train_raw", land_browsing(browsing, organization_id)),
-        target.store_table("search_train_raw", land_search(search, organization_id)),
-        target.store_table("sku_to_content_raw", landed_content),
+    landed = (
+        land_browsing(browsing, organization_id),
+        land_search(search, organization_id),
+        land_content(content, organization_id).drop("item_vector", "image_vector"),
     )
+    return LandingTables._make(map(target.store_table, UPLOADED_TABLES, landed))
 
 
 def attach_landing_datasets(target: Schema, data_dir: str) -> LandingTables:

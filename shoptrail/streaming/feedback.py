@@ -33,7 +33,10 @@ def feedback_pairs(predictions: DataFrame, feedback: DataFrame, max_lateness: st
         & F.col("feedback_at").between(F.col("predicted_at"), F.expr("predicted_at + INTERVAL 24 HOURS"))
     )
     pairs = predicted.distinct().withColumn("day", F.explode(days)).join(reported.distinct(), matches)
-    return pairs.drop("reported_id", "day").withColumn("correct", F.col("predicted_label") == F.col("true_label"))
+    correct = (F.col("predicted_label") == F.col("true_label")).alias("correct")
+    return pairs.select(
+        "feedback_id", "model_name", "predicted_at", "feedback_at", "predicted_label", "true_label", correct
+    )
 
 
 def join_feedback_stream(

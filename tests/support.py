@@ -1,8 +1,12 @@
 """Helpers for building small inputs and comparing results."""
 
+import contextlib
+import io
+import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+import random
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -38,6 +42,42 @@ def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def browsed(session: str | None, ms: int | None, action: str | None, sku: str | None = None) -> tuple:
+    """An exported browsing row; the action 'view' makes a plain page view."""
+    event = ("pageview", None) if action == "view" else ("event_product", action)
+    return session, *event, sku, ms, "url"
+
+
+def landed(
+    session: str | None, seconds: float | None, kind: str | None, action: str | None = None, shop: str | None = "o"
+) -> tuple:
+    """A landed browsing row of the event type ``kind``."""
+    payload = json.dumps({"event_type": kind, "product_action": action})
+    return session, None if seconds is None else at(seconds), shop, payload
+
+
+def random_landed(count: int, seed: int) -> list[tuple]:
+    """Landed rows over so few sessions and times that most moments are contested. Every field can be odd."""
+    pick = random.Random(seed).choice
+    return [
+        landed(
+            pick(["a", "a", "b", "c", "", None]),
+            pick([None, *range(0, 6000, 250)]),
+            pick(["pageview", "pageview", "event_product", "event_product", "Pageview", "", None]),
+            pick(["add", "detail", "purchase", "remove", "Add", "", None]),
+            pick(["o", "p", None]),
+        )
+        for _ in range(count)
+    ]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would start with, as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples of plain values, with times in UTC, in a fixed order."""
     arrow = result.toArrow() if isinstance(result, DataFrame) else result
@@ -76,6 +116,12 @@ def area_under_roc(labels: Sequence[int], scores: Sequence[float]) -> float:
     return (ranks[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
 
 
+def assert_gradient(loss: Callable[[np.ndarray], float], point: np.ndarray, gradient: np.ndarray) -> None:
+    """``gradient`` is the slope of ``loss`` at ``point`` in every direction."""
+    slopes = [(loss(point + step) - loss(point - step)) / 2e-6 for step in np.eye(len(point)) * 1e-6]
+    np.testing.assert_allclose(gradient, slopes, rtol=1e-4, atol=1e-7)
+
+
 def _plain(value: Any) -> Any:
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))
