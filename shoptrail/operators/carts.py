@@ -8,7 +8,7 @@ from shoptrail.functions.times import utc_date
 from shoptrail.operators.events import SESSION, TIME
 from shoptrail.operators.sequences import session_labels
 from shoptrail.operators.sessions import labelled_session_stats
-from shoptrail.operators.timelines import ordered_slices, whole_sessions
+from shoptrail.operators.timelines import Timeline
 from shoptrail.sources.schemas import EPOCH_MS, ORGANIZATION, SKU
 from shoptrail.sources.scratch import materialize
 
@@ -31,16 +31,9 @@ def daily_abandonment(events: DataFrame) -> DataFrame:
 
 def cart_paths(events: DataFrame) -> DataFrame:
     """The ``path`` of every session with an add: its non-empty actions in order, joined with '>'."""
-    action = F.col("normalized_action")
-    slices = ordered_slices(
-        events.where(action != ""),
-        SESSION,
-        F.unix_millis(TIME),
-        order=[TIME, "normalized_action"],
-        item=lambda event: event["normalized_action"],
-        having=action == "add",
-    )
-    return whole_sessions(slices, SESSION).select(*SESSION, F.array_join("items", ">").alias("path"))
+    timeline = Timeline(SESSION, TIME, "normalized_action", item=lambda event: event["normalized_action"])
+    carts = timeline.carts(events.where(F.col("normalized_action") != ""))
+    return carts.select(*SESSION, F.array_join("items", ">").alias("path"))
 
 
 def top_paths(events: DataFrame, limit: int = 20) -> DataFrame:

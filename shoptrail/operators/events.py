@@ -2,8 +2,13 @@
 
 A product event is often echoed by a page view of the same millisecond. Within such a moment the
 smallest event type wins, which makes ``event_product`` beat ``pageview``.
+
+Events are shuffled once, by session slice, and later steps that group within a slice reuse that.
+Heavy slices, such as a storm of redeliveries, bypass the shuffle and are aggregated where they lie.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,65 +22,73 @@ SESSION = [SESSION_ID, ORGANIZATION]
 MOMENT = [*SESSION, TIME]
 EVENT = [SESSION_ID, TIME, ORGANIZATION, "event_type", "product_action", SKU, "hashed_url"]
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def distinct_events(flattened: DataFrame, heavy_rows: int = HEAVY_KEY_ROWS) -> DataFrame:
     """Every event of the winning type of its moment, repeats included, with its ``normalized_action``.
 
-    Events without session, time or type are dropped. The work is one shuffle by session slice.
-    Slices of ``heavy_rows`` events or more, such as a storm of redeliveries, bypass it.
+    Events without session, time or type are dropped.
     """
-    events = _placed(flattened)
-    heavy = heavy_keys(events, _slice(), heavy_rows)
-    if not heavy:
-        return _with_action(_winners_by_window(events))
-    is_heavy = _slice().isin(heavy)
-    ordinary = _winners_by_window(events.where(~is_heavy))
-    return _with_action(ordinary.unionByName(_winners_by_join(events.where(is_heavy))))
+    winners = _by_slice(flattened, _winners_by_window, _winners_by_join, heavy_rows)
+    action = warehouse_action(F.col("event_type"), F.col("product_action"))
+    return winners.withColumn("normalized_action", action)
 
 
 def collapse_copies(events: DataFrame) -> DataFrame:
-    """One row per different row, with the number of ``copies`` that it stands for."""
-    return events.groupBy(*events.columns).agg(F.count("*").alias("copies"))
+    """One row per different event, with the number of ``copies`` that it stands for."""
+    return _aggregate(events, events.columns, F.count("*").alias("copies"))
 
 
-def crowded_moments(flattened: DataFrame) -> DataFrame:
+def crowded_moments(flattened: DataFrame, heavy_rows: int = HEAVY_KEY_ROWS) -> DataFrame:
     """The moments with several events, and how many of those survive ``distinct_events``."""
-    by_type = (
-        collapse_copies(_placed(flattened))
-        .groupBy(*MOMENT, "event_type")
-        .agg(F.sum("copies").alias("rows"), F.count("*").alias("variants"))
-    )
-    moments = by_type.groupBy(*MOMENT).agg(
-        F.sum("rows").alias("row_count"),
-        F.sum("variants").alias("distinct_count"),
-        F.min("event_type").alias("kept_type"),
-        F.coalesce(F.min_by("rows", "event_type"), F.lit(0)).alias("kept_count"),
-    )
-    return moments.where(F.col("row_count") > 1)
-
-
-def _placed(flattened: DataFrame) -> DataFrame:
-    return flattened.where(F.col(SESSION_ID).isNotNull() & F.col(TIME).isNotNull()).select(*EVENT)
+    return _by_slice(flattened, _count_moments, _count_moments, heavy_rows).where(F.col("row_count") > 1)
 
 
 def _slice() -> Column:
     return slice_hash(SESSION, F.unix_millis(TIME))
 
 
+def _by_slice(flattened: DataFrame, on_ordinary: Transform, on_heavy: Transform, heavy_rows: int) -> DataFrame:
+    events = flattened.where(F.col(SESSION_ID).isNotNull() & F.col(TIME).isNotNull()).select(*EVENT)
+    key = _slice()
+    heavy = heavy_keys(events, key, heavy_rows)
+    if not heavy:
+        return on_ordinary(events.repartition(key))
+    ordinary = on_ordinary(events.where(~key.isin(heavy)).repartition(key))
+    return ordinary.unionByName(on_heavy(events.where(key.isin(heavy))))
+
+
+def _aggregate(events: DataFrame, columns: list[str], *measures: Column) -> DataFrame:
+    """Naming the slice among the keys tells Spark that rows placed by slice need no further shuffle."""
+    return events.groupBy(_slice().alias("_slice"), *columns).agg(*measures).drop("_slice")
+
+
 def _winners_by_window(events: DataFrame) -> DataFrame:
     winner = F.min("event_type").over(Window.partitionBy(_slice(), TIME, *SESSION))
-    marked = events.repartition(_slice()).withColumn("winner", winner)
-    return marked.where(F.col("event_type") == F.col("winner")).drop("winner")
+    return events.withColumn("winner", winner).where(F.col("event_type") == F.col("winner")).drop("winner")
 
 
 def _winners_by_join(events: DataFrame) -> DataFrame:
     """Winners are found by partial aggregation, so that no task has to see a whole moment."""
-    winners = events.groupBy(*MOMENT).agg(F.min("event_type").alias("event_type"))
     typed_moment = F.struct(*MOMENT, "event_type")
+    winners = events.groupBy(*MOMENT).agg(F.min("event_type").alias("event_type"))
     winners = winners.select(typed_moment.alias("winner"))
     return events.join(winners, typed_moment == F.col("winner"), "left_semi")
 
 
-def _with_action(events: DataFrame) -> DataFrame:
-    action = warehouse_action(F.col("event_type"), F.col("product_action"))
-    return events.withColumn("normalized_action", action)
+def _count_moments(events: DataFrame) -> DataFrame:
+    by_type = _aggregate(
+        collapse_copies(events),
+        [*MOMENT, "event_type"],
+        F.sum("copies").alias("rows"),
+        F.count("*").alias("variants"),
+    )
+    return _aggregate(
+        by_type,
+        MOMENT,
+        F.sum("rows").alias("row_count"),
+        F.sum("variants").alias("distinct_count"),
+        F.min("event_type").alias("kept_type"),
+        F.coalesce(F.min_by("rows", "event_type"), F.lit(0)).alias("kept_count"),
+    )

@@ -42,7 +42,7 @@ class VectorRecommender:
         """
         key = [column for column in rows.columns if column != "skus"]
         views = rows.select(*key, F.posexplode_outer("skus").alias("place", SKU))
-        contexts = _mean_of_recent(self.index.products.join(views, "left"), key, "place", self.index.dimension)
+        contexts = _mean_of_recent(views, key, "place", self.index)
         answers = self._search(contexts.drop("last_sku"), k)
         length = F.when(F.col("context_size") > 0, k).otherwise(0)
         return answers.withColumns({name: F.slice(name, 1, length) for name in ("recommended", "scores")})
@@ -81,9 +81,10 @@ def catalogue_index(catalogue: DataFrame) -> ProductIndex:
 
 def session_vectors(details: DataFrame, index: ProductIndex) -> DataFrame:
     """For each session, the mean vector of the known products that it viewed last."""
-    views = index.products.join(details.dropna(subset=[SESSION_ID, EPOCH_MS]))
-    means = _mean_of_recent(views, [SESSION_ID], EPOCH_MS, index.dimension)
-    return means.select(SESSION_ID, "context_size", "last_sku", F.col("vector").alias("session_vector"))
+    means = _mean_of_recent(details.dropna(subset=[SESSION_ID, EPOCH_MS]), [SESSION_ID], EPOCH_MS, index)
+    return means.where(F.col("context_size") > 0).select(
+        SESSION_ID, "context_size", "last_sku", F.col("vector").alias("session_vector")
+    )
 
 
 def ranked_recommendations(answers: DataFrame, key: str) -> DataFrame:
@@ -150,13 +151,23 @@ def popularity_hit_rates(
     return rows.withColumn("hit_rate", F.try_divide("hit_count", "session_count"))
 
 
-def _mean_of_recent(views: DataFrame, key: list[str], time: str, dimension: int) -> DataFrame:
-    """Spark applies the limit on recency before the shuffle too, so a long session stays small."""
-    newest_first = Window.partitionBy(*key).orderBy(F.col("vector").isNull(), F.desc(time), F.desc(SKU))
-    recent = views.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= CONTEXT_LENGTH)
-    contexts = recent.withColumn("last_sku", F.first(SKU).over(newest_first)).groupBy(*key, "last_sku")
+def _mean_of_recent(views: DataFrame, key: list[str], time: str, index: ProductIndex) -> DataFrame:
+    """Per key, the mean ``vector`` of the latest known views, their number and the last of them.
+
+    Spark applies the limit on recency before the shuffle too, so a long session stays small. The
+    vectors are joined in only afterwards, so they are not shuffled with every view.
+    """
+    marked = index.products.join(views, "left").select(*views.columns, F.isnull("vector").alias("unknown"))
+    newest_first = Window.partitionBy(*key).orderBy("unknown", F.desc(time), F.desc(SKU))
+    recent = (
+        marked.withColumn("age", F.row_number().over(newest_first))
+        .where(F.col("age") <= CONTEXT_LENGTH)
+        .withColumn("last_sku", F.first(SKU).over(newest_first))
+    )
+    contexts = index.products.join(recent, "left").groupBy(*key, "last_sku")
     sums = contexts.agg(
-        F.count("vector").cast("int").alias("context_size"), vector_sum("vector", dimension).alias("vector")
+        F.count("vector").cast("int").alias("context_size"),
+        vector_sum("vector", index.dimension).alias("vector"),
     )
     return sums.withColumn("vector", divided(F.col("vector"), F.greatest("context_size", F.lit(1))))
 

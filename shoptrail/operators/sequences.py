@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions import actions
 from shoptrail.functions.arrays import empty_array, pad_to
 from shoptrail.operators.events import SESSION, TIME
-from shoptrail.operators.timelines import ordered_slices, whole_sessions
+from shoptrail.operators.timelines import Timeline
 from shoptrail.sources.schemas import EPOCH_MS, SESSION_ID
 
 logger = logging.getLogger(__name__)
@@ -30,25 +30,18 @@ def timed_actions(browsing: DataFrame) -> DataFrame:
 def action_sessions(browsing: DataFrame) -> DataFrame:
     """The action names of every exported session by time, ties by name."""
     named = timed_actions(browsing).where(F.col("action").isNotNull())
-    order = [EPOCH_MS, "action"]
-    slices = ordered_slices(named, [SESSION_ID], F.col(EPOCH_MS), order, lambda event: event["action"])
-    return whole_sessions(slices, [SESSION_ID]).select(
-        SESSION_ID,
-        F.col("items").alias("actions"),
-        F.size("items").cast("bigint").alias("action_count"),
-        "start_ms",
-    )
+    sessions = Timeline([SESSION_ID], EPOCH_MS, "action", item=lambda event: event["action"]).sessions(named)
+    return sessions.selectExpr(SESSION_ID, "items AS actions", "length AS action_count", "start AS start_ms")
 
 
 def export_cart_codes(browsing: DataFrame) -> DataFrame:
     """The ordered action ``codes`` of every exported session with an add."""
-    return _cart_codes(timed_actions(browsing), [SESSION_ID], EPOCH_MS, F.col(EPOCH_MS), actions.EXPORT_CODES)
+    return _cart_codes(timed_actions(browsing), [SESSION_ID], EPOCH_MS, "action", actions.EXPORT_CODES)
 
 
 def warehouse_cart_codes(events: DataFrame) -> DataFrame:
     """The ordered action ``codes`` of every warehouse session with an add, from deduplicated events."""
-    named = events.withColumnRenamed("normalized_action", "action")
-    return _cart_codes(named, SESSION, TIME, F.unix_millis(TIME), actions.WAREHOUSE_CODES)
+    return _cart_codes(events, SESSION, TIME, "normalized_action", actions.WAREHOUSE_CODES)
 
 
 def stored_cart_codes(cart_sessions: DataFrame) -> DataFrame:
@@ -122,16 +115,15 @@ def encode_requests(requests: DataFrame) -> DataFrame:
 
 
 def _cart_codes(
-    events: DataFrame, session: list[str], time: str, time_ms: Column, codes: Mapping[str, int]
+    events: DataFrame, session: list[str], time: str, action: str, codes: Mapping[str, int]
 ) -> DataFrame:
     """Sorted slices keep one byte per event, which is all that has to meet in a session's row."""
 
     def code(event: Column) -> Column:
-        return actions.action_code(event["action"], codes).cast("tinyint")
+        return actions.action_code(event[action], codes).cast("tinyint")
 
-    known = events.where(F.col("action").isin(*codes))
-    slices = ordered_slices(known, session, time_ms, [time, "action"], code, having=F.col("action") == "add")
-    return whole_sessions(slices, session).select(*session, F.col("items").alias("codes"))
+    carts = Timeline(session, time, action, item=code).carts(events.where(F.col(action).isin(*codes)))
+    return carts.select(*session, F.col("items").alias("codes"))
 
 
 def _labelled(carts: DataFrame, kept_codes: Column) -> DataFrame:

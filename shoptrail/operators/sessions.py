@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import session_label
 from shoptrail.operators.events import SESSION, TIME
-from shoptrail.operators.timelines import ordered_slices, whole_sessions
+from shoptrail.operators.timelines import Timeline
 from shoptrail.sources.schemas import SKU
 
 # session_time counts the second boundaries crossed: 00:00:00.900 to 00:00:01.100 gives 1.
@@ -16,8 +16,16 @@ SESSION_MEASURES = (
     "count(*) AS session_action_count",
     "count_if(normalized_action = 'add') AS add_action_count",
 )
+SESSION_COLUMNS = (*SESSION, "events", "start_time", "add_action_count", "session_action_count")
 EVENT_FIELDS = ("normalized_action", "event_type", "product_action", SKU, "hashed_url", TIME)
-EVENT_ORDER = (TIME, "normalized_action", "product_action", SKU, "hashed_url", "event_type")
+
+EVENT_TIMELINE = Timeline(
+    SESSION,
+    TIME,
+    "normalized_action",
+    item=lambda event: F.struct(*(event[field].alias(field) for field in EVENT_FIELDS)),
+    details=("product_action", SKU, "hashed_url", "event_type"),
+)
 
 
 def session_stats(events: DataFrame, *more_measures: Column) -> DataFrame:
@@ -38,12 +46,12 @@ def labelled_session_stats(events: DataFrame) -> DataFrame:
 
 def sessions(events: DataFrame) -> DataFrame:
     """Every session with all its events in one time-ordered array."""
-    return _described(whole_sessions(_event_slices(events), SESSION))
+    return EVENT_TIMELINE.sessions(events).toDF(*SESSION_COLUMNS)
 
 
 def cart_sessions(events: DataFrame) -> DataFrame:
     """The rows of ``sessions`` with an add-to-cart. The events of other sessions are never gathered."""
-    return _described(whole_sessions(_event_slices(events, F.col("normalized_action") == "add"), SESSION))
+    return EVENT_TIMELINE.carts(events).toDF(*SESSION_COLUMNS)
 
 
 def session_segments(events: DataFrame) -> DataFrame:
@@ -51,23 +59,4 @@ def session_segments(events: DataFrame) -> DataFrame:
 
     A session's segments, taken by ``start_time``, hold its events in order.
     """
-    return _described(_event_slices(events))
-
-
-def _event_slices(events: DataFrame, having: Column | None = None) -> DataFrame:
-    def as_event(ordered: Column) -> Column:
-        return F.struct(*(ordered[field].alias(field) for field in EVENT_FIELDS))
-
-    return ordered_slices(events, SESSION, F.unix_millis(TIME), EVENT_ORDER, as_event, having)
-
-
-def _described(timelines: DataFrame) -> DataFrame:
-    events = F.col("items")
-    adds = F.filter(events["normalized_action"], lambda action: action == "add")
-    return timelines.select(
-        *SESSION,
-        events.alias("events"),
-        events[0][TIME].alias("start_time"),
-        F.size(adds).cast("bigint").alias("add_action_count"),
-        F.size(events).cast("bigint").alias("session_action_count"),
-    )
+    return EVENT_TIMELINE.slices(events).toDF(*SESSION_COLUMNS)

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 BROADCAST_BYTES = 128 * 2**20
+TINY_INPUT_BYTES = 2**18
 SMALL_INPUT_BYTES = 16 * 2**20
+FEW_SPLITS_BYTES = 64 * 2**20
 HEAVY_KEY_ROWS = 200_000
 MOST_HEAVY_KEYS = 1_000
 SAMPLED_PER_HEAVY_KEY = 100
@@ -21,6 +23,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out an input that has too few splits to keep all cores busy with costly per-row work.
+
+    Tiny inputs are not worth a shuffle, and large ones have enough splits of their own.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if TINY_INPUT_BYTES < estimated_bytes(rows) < FEW_SPLITS_BYTES else rows
+
+
 def heavy_keys(rows: DataFrame, key: Column, min_rows: int = HEAVY_KEY_ROWS) -> list:
     """The heaviest values of ``key`` with about ``min_rows`` rows or more, judged by a sample.
 

@@ -6,9 +6,11 @@ whole session in one row are its finished slices joined end to end.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from shoptrail.functions.times import MS_PER_MINUTE
 
@@ -20,45 +22,64 @@ def slice_hash(session: Sequence[str], time_ms: Column) -> Column:
     return F.xxhash64(*session, F.floor(time_ms / SLICE_MS))
 
 
-def ordered_slices(
-    events: DataFrame,
-    session: Sequence[str],
-    time_ms: Column,
-    order: Sequence[str],
-    item: Callable[[Column], Column],
-    having: Column | None = None,
-) -> DataFrame:
-    """One row per slice: the ``session`` columns, ``start_ms``, ``items`` and ``matches``.
+@dataclass(frozen=True)
+class Timeline:
+    """How events become ordered lists: by ``time``, then ``action``, then the ``details`` columns.
 
-    Events are sorted by the ``order`` columns, time first, and ``item`` maps the struct of those
-    columns to what is kept of an event. ``matches`` counts the events that meet ``having``;
-    sessions without any are thinned out before anything is collected.
+    ``item`` maps the struct of those columns to what is kept of an event. Every result has the
+    ``session`` columns, ``items``, the ``start`` time, and the counts ``adds`` and ``length``.
     """
-    sliced = events.withColumn("_slice", slice_hash(session, time_ms))
-    if having is not None:
-        sliced = sliced.join(_slices_of_sessions(sliced, session, having), "_slice", "left_semi")
-    slices = sliced.groupBy("_slice", *session, F.floor(time_ms / SLICE_MS).alias("_period")).agg(
-        F.min(time_ms).alias("start_ms"),
-        F.transform(F.sort_array(F.collect_list(F.struct(*order))), item).alias("items"),
-        F.count_if(F.lit(True) if having is None else having).alias("matches"),
-    )
-    return slices.drop("_slice", "_period")
-
-
-def whole_sessions(slices: DataFrame, session: Sequence[str]) -> DataFrame:
-    """Join ``ordered_slices`` into one row per matching session, with ``start_ms`` and all ``items``."""
-    in_order = F.sort_array(F.collect_list(F.struct("start_ms", "items")))
-    sessions = slices.groupBy(*session).agg(
-        F.min("start_ms").alias("start_ms"),
-        F.flatten(in_order["items"]).alias("items"),
-        F.sum("matches").alias("matches"),
-    )
-    return sessions.where(F.col("matches") > 0).drop("matches")
-
-
-def _slices_of_sessions(sliced: DataFrame, session: Sequence[str], having: Column) -> DataFrame:
-    """All slices of the sessions with a matching event. A hash collision can only add slices."""
-    slices = sliced.groupBy(F.xxhash64(*session).alias("_session"), "_slice")
-    slices = slices.agg(F.bool_or(having).alias("_matches"))
-    wanted = F.bool_or("_matches").over(Window.partitionBy("_session"))
-    return slices.withColumn("_wanted", wanted).where("_wanted").select("_slice")
+
+    session: Sequence[str]
+    time: str
+    action: str
+    item: Callable[[Column], Column]
+    details: Sequence[str] = ()
+
+    def slices(self, events: DataFrame) -> DataFrame:
+        """One row per slice."""
+        return self._sort_slices(self._sliced(events))
+
+    def sessions(self, events: DataFrame) -> DataFrame:
+        """One row per session."""
+        return self._join_slices(self.slices(events))
+
+    def carts(self, events: DataFrame) -> DataFrame:
+        """One row per session with an add. The other sessions are dropped before anything is collected."""
+        sliced = self._sliced(events)
+        candidates = sliced.join(self._cart_slices(sliced), "_slice", "left_semi")
+        return self._join_slices(self._sort_slices(candidates)).where(F.col("adds") > 0)
+
+    def _sliced(self, events: DataFrame) -> DataFrame:
+        is_timestamp = isinstance(events.schema[self.time].dataType, TimestampType)
+        time_ms = F.unix_millis(self.time) if is_timestamp else F.col(self.time)
+        return events.withColumns(
+            {"_slice": slice_hash(self.session, time_ms), "_period": F.floor(time_ms / SLICE_MS)}
+        )
+
+    def _cart_slices(self, sliced: DataFrame) -> DataFrame:
+        """All slices of the sessions with an add. A hash collision can only add slices, never lose one."""
+        slices = sliced.groupBy(F.xxhash64(*self.session).alias("session"), "_slice").agg(
+            F.bool_or(F.col(self.action) == "add").alias("has_add")
+        )
+        in_cart = F.bool_or("has_add").over(Window.partitionBy("session"))
+        return slices.withColumn("in_cart", in_cart).where("in_cart").select("_slice")
+
+    def _sort_slices(self, sliced: DataFrame) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct(self.time, self.action, *self.details)))
+        slices = sliced.groupBy("_slice", "_period", *self.session).agg(
+            F.transform(in_order, self.item).alias("items"),
+            F.min(self.time).alias("start"),
+            F.count_if(F.col(self.action) == "add").alias("adds"),
+            F.count("*").alias("length"),
+        )
+        return slices.drop("_slice", "_period")
+
+    def _join_slices(self, slices: DataFrame) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct("start", "items")))
+        return slices.groupBy(*self.session).agg(
+            F.flatten(in_order["items"]).alias("items"),
+            F.min("start").alias("start"),
+            F.sum("adds").alias("adds"),
+            F.sum("length").alias("length"),
+        )

@@ -60,7 +60,7 @@ class CurrentEvents:
 
     def __init__(self, spark: SparkSession, folder: str):
         key = [*MOMENT, "event_type"]
-        self.table = BatchTable(spark, files.join(folder, "distinct_events"), EVENT_SCHEMA, key)
+        self.table = BatchTable(spark, files.join(folder, "distinct_events"), EVENT_SCHEMA, key, TIME)
 
     def merge(self, landed: DataFrame, batch_id: int | str) -> None:
         """Let the batch's events compete with the stored events of the same moments.
@@ -72,7 +72,7 @@ class CurrentEvents:
         arrived = materialize(distinct_events(flatten_browsing(landed)))
         challengers = arrived.select(F.struct(*MOMENT).alias("moment"), F.col("event_type").alias("challenger"))
         contested = (F.struct(*MOMENT) == F.col("moment")) & (F.col("event_type") != F.col("challenger"))
-        stored = self.table.read_around(arrived, TIME)
+        stored = self.table.read_around(arrived)
         rivals = materialize(stored.join(challengers.distinct(), contested).drop("moment"))
         holds = F.col("event_type") < F.col("challenger")
         inserted = _matching(arrived, rivals.where(holds), MOMENT, "left_anti")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import utc_date
 from shoptrail.operators.landing import DEFAULT_ORGANIZATION, land_browsing, land_content, land_search
+from shoptrail.operators.skew import spread
 from shoptrail.quality.profiles import folder_profile
 from shoptrail.sources.datasets import read_dataset, write_dataset
 from shoptrail.sources.schemas import EPOCH_MS
@@ -31,12 +32,12 @@ FROM browsing_train"""
 
 def bronze_search(spark: SparkSession, data_dir: str, organization_id: str = DEFAULT_ORGANIZATION) -> DataFrame:
     """Exported searches as one ranked landing row per result, keyed by a digest of the query's vector."""
-    return land_search(read_dataset(spark, data_dir, "search_train"), organization_id)
+    return land_search(spread(read_dataset(spark, data_dir, "search_train")), organization_id)
 
 
 def bronze_content(spark: SparkSession, data_dir: str, organization_id: str = DEFAULT_ORGANIZATION) -> DataFrame:
     """The exported catalogue as landing rows, with its text vectors parsed into numbers."""
-    return land_content(read_dataset(spark, data_dir, "sku_to_content"), organization_id)
+    return land_content(spread(read_dataset(spark, data_dir, "sku_to_content")), organization_id)
 
 
 def partitioned_write(

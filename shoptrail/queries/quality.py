@@ -17,7 +17,6 @@ from shoptrail.queries.intent import INTENT_DATASET_LOCAL_SQL, INTENT_DATASET_SQ
 from shoptrail.queries.products import REC_DETAIL_EVENTS_SQL
 from shoptrail.queries.similarity import NORMALIZED_VECTORS_SQL
 from shoptrail.sources.datasets import read_dataset
-from shoptrail.sources.scratch import materialize
 
 
 def _suite_sql(data: str, shortest: int, *row_checks: tuple[str, str, str]) -> str:
@@ -98,7 +97,7 @@ SELECT *, bool_and(success) OVER () AS gate_open FROM results"""
 
 def not_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 31 declared not-null tests over the seven warehouse models."""
-    events = materialize(warehouse.read_events(spark, data_dir))
+    events = warehouse.distinct_events(spark, data_dir)
     return warehouse_checks.not_null_report(
         {
             "browsing_flattened": warehouse.browsing_flattened(spark, data_dir),

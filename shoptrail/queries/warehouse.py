@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.operators import events as event_operators
 from shoptrail.operators import sessions as session_operators
 from shoptrail.operators.flatten import flatten_browsing, flatten_content, flatten_search
+from shoptrail.operators.skew import spread
 from shoptrail.plans.warehouse import attach_landing_datasets, build_models
 from shoptrail.quality.profiles import model_profile
 from shoptrail.sources.catalog import Schema
@@ -23,7 +24,7 @@ def _with_payload(table: str, column: str) -> str:
 
 def browsing_flattened(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed browsing events with the fields of their payload as columns."""
-    return flatten_browsing(read_dataset(spark, data_dir, "browsing_raw"))
+    return flatten_browsing(spread(read_dataset(spark, data_dir, "browsing_raw")))
 
 
 BROWSING_FLATTENED_SQL = f"""
@@ -36,7 +37,7 @@ FROM {_with_payload("browsing_raw", "raw_browsing_event")}"""
 
 def search_flattened(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed search results with product, numeric rank and query vector as columns."""
-    return flatten_search(read_dataset(spark, data_dir, "search_raw"))
+    return flatten_search(spread(read_dataset(spark, data_dir, "search_raw")))
 
 
 SEARCH_FLATTENED_SQL = f"""
@@ -50,7 +51,7 @@ FROM {_with_payload("search_raw", "raw_search_event")}"""
 
 def content_flattened(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed catalogue rows with their vectors, as text and as numbers, and a numeric price bucket."""
-    return flatten_content(read_dataset(spark, data_dir, "content_raw"))
+    return flatten_content(spread(read_dataset(spark, data_dir, "content_raw")))
 
 
 # The vectors as text are left out here, because JSON can spell them in many ways.

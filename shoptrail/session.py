@@ -11,8 +11,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Unlike INT96, this type has min/max statistics, which let merges skip old files.
+    # Unlike INT96, this type has min/max statistics, which let filters on time skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A flow or a stream's batch runs more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -2,15 +2,18 @@
 
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
+from typing import NamedTuple, Self
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.sources import files
+from shoptrail.sources.datasets import from_records
 
-SNAPSHOT_EVERY = 64
+MARKERS = "_commits"
+BOOKKEEPING_SCHEMA = "retired boolean, version int, micros bigint"
 
 
 class _Commit(NamedTuple):
@@ -21,34 +24,32 @@ class _Commit(NamedTuple):
     batch_id: str
 
     @classmethod
-    def named(cls, folder: str) -> "_Commit":
+    def named(cls, folder: str) -> Self:
         version, _, batch_id = folder.split("_", 2)
         return cls(folder, int(version), unquote(batch_id))
 
 
+@dataclass
 class BatchTable:
     """Appends and updates on plain Parquet, for one writer at a time.
 
     A batch writes a new folder with the rows it inserts and the rows it retires, then a marker
     file. Readers see marked folders only, so a stopped batch leaves the earlier table intact, and
-    a batch costs its own size instead of a rewrite of the table. Every ``snapshot_every`` batches
-    the live rows are gathered in one folder, where reading then starts. Nothing is ever deleted.
+    a batch costs its own size instead of a rewrite of the table. Nothing is ever deleted.
+
+    Attributes:
+        key: Retiring a row hides all earlier rows with its key. A table without key only grows.
+        time: A timestamp column, for ``read_around``. It must be part of the key, if there is one.
+        snapshot_every: After so many batches, the live rows of a table with a key are gathered in one
+            folder, where reading then starts.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str] = (),
-        snapshot_every: int = SNAPSHOT_EVERY,
-    ):
-        """Retiring a row hides all earlier rows with its ``key``. A table without key only grows."""
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.key = key
-        self.snapshot_every = snapshot_every
+    spark: SparkSession
+    path: str
+    schema: str
+    key: Sequence[str] = ()
+    time: str | None = None
+    snapshot_every: int = 64
 
     def batch_ids(self) -> list[str]:
         """The batches that have taken effect, in that order."""
@@ -69,11 +70,28 @@ class BatchTable:
             changes = changes.unionByName(retired.withColumn("retired", F.lit(True)))
         self._write(str(batch_id), changes)
         if self.key and len(self._live_commits()) > self.snapshot_every:
-            self._write("", self.read().withColumn("retired", F.lit(False)))
+            self.snapshot()
+
+    def snapshot(self) -> None:
+        """Gather the current rows in one folder of well-sized files, by time if the table has one."""
+        rows = self.read().withColumn("retired", F.lit(False))
+        self._write("", rows.repartitionByRange(self.time) if self.time else rows.hint("rebalance"))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        changes = self._scan(self._live_commits())
+        return self._current(self._scan(self._live_commits()))
+
+    def read_around(self, batch: DataFrame) -> DataFrame:
+        """The current rows within the time span of ``batch``. Parquet statistics skip the other files."""
+        first, last = batch.agg(F.unix_micros(F.min(self.time)), F.unix_micros(F.max(self.time))).first()
+        return self._current(self._scan(self._live_commits()).where(F.col("micros").between(first, last)))
+
+    def changes(self, batch_id: int | str) -> DataFrame:
+        """The rows that one batch inserted or retired, told apart by the column ``retired``."""
+        commits = [commit for commit in self._commits() if commit.batch_id == str(batch_id)]
+        return self._scan(commits).drop("version", "micros")
+
+    def _current(self, changes: DataFrame) -> DataFrame:
         rows = changes.where(~F.col("retired"))
         if self.key:
             key = F.struct(*self.key)
@@ -81,21 +99,10 @@ class BatchTable:
             retirements = retirements.agg(F.max("version").alias("retired_at"))
             hidden = (key == F.col("retired_key")) & (F.col("version") < F.col("retired_at"))
             rows = rows.join(retirements, hidden, "left_anti")
-        return rows.drop("retired", "version")
-
-    def read_around(self, batch: DataFrame, time: str) -> DataFrame:
-        """The current rows within the time span of ``batch``. Parquet statistics skip the other files."""
-        first, last = batch.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-        span = [F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in (first, last)]
-        return self.read().where(F.col(time).between(*span))
-
-    def changes(self, batch_id: int | str) -> DataFrame:
-        """The rows that one batch inserted or retired, told apart by the column ``retired``."""
-        return self._scan([c for c in self._commits() if c.batch_id == str(batch_id)]).drop("version")
+        return rows.drop("retired", "version", "micros")
 
     def _commits(self) -> list[_Commit]:
-        markers = files.list_names(self.spark, files.join(self.path, "_commits"))
-        return [_Commit.named(marker) for marker in markers]
+        return [_Commit.named(name) for name in files.list_names(self.spark, files.join(self.path, MARKERS))]
 
     def _live_commits(self) -> list[_Commit]:
         commits = self._commits()
@@ -103,11 +110,16 @@ class BatchTable:
         return [commit for commit in commits if commit.version >= snapshot]
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, retired boolean, version int")
-        return reader.parquet(*(files.join(self.path, commit.folder) for commit in commits))
+        schema = f"{self.schema}, {BOOKKEEPING_SCHEMA}"
+        if not commits:
+            return from_records(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(files.join(self.path, c.folder) for c in commits))
 
     def _write(self, batch_id: str, changes: DataFrame) -> None:
         version = len(self._commits())
         folder = f"{version:010d}_{uuid.uuid4().hex[:8]}_{quote(batch_id, safe='')}"
-        changes.withColumn("version", F.lit(version)).write.parquet(files.join(self.path, folder))
-        files.write_json(self.spark, files.join(self.path, "_commits", folder), {})
+        # Spark's default Parquet timestamps have no min/max statistics, so the time is also kept as a number.
+        micros = F.unix_micros(self.time) if self.time else F.lit(None).cast("bigint")
+        stamped = changes.withColumns({"version": F.lit(version), "micros": micros})
+        stamped.write.parquet(files.join(self.path, folder))
+        files.write_json(self.spark, files.join(self.path, MARKERS, folder), {})

@@ -35,4 +35,5 @@ def write_dataset(rows: DataFrame, folder: str, name: str, partition_by: Sequenc
 
 def from_records(spark: SparkSession, records: Sequence[dict], schema: str) -> DataFrame:
     """A few result records, such as one per epoch or per step, as a DataFrame."""
-    return spark.range(1, numPartitions=1).select(F.inline(constant_array(records, f"struct<{schema}>")))
+    rows = spark.range(1, numPartitions=1).select(F.inline(constant_array(records, f"struct<{schema}>")))
+    return rows.limit(len(records))

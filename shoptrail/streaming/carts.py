@@ -8,7 +8,7 @@ from shoptrail.functions.actions import cart_label, first_time_of
 from shoptrail.sources.batch_table import BatchTable
 from shoptrail.sources.schemas import EPOCH_MS, SESSION_ID
 from shoptrail.sources.scratch import materialize
-from shoptrail.streaming.io import for_each_batch
+from shoptrail.streaming.io import for_each_batch, keep_state_on_disk
 
 OUTCOME_SCHEMA = "session_id_hash string, first_add_ms bigint, first_purchase_ms bigint, add_count bigint, status string"
 
@@ -41,6 +41,7 @@ class CartOutcomes:
 
     def follow(self, browsing: DataFrame, checkpoint: str) -> DataStreamWriter:
         """The job that replaces the rows of the sessions that each batch touches."""
+        keep_state_on_disk(browsing.sparkSession)
         return for_each_batch(cart_outcomes(browsing), self._replace, checkpoint).outputMode("update")
 
     def _replace(self, outcomes: DataFrame, batch_id: int) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions.times import MS_PER_DAY
-from shoptrail.streaming.io import to_parquet
+from shoptrail.streaming.io import keep_state_on_disk, to_parquet
 
 PAIR_SCHEMA = """
     feedback_id bigint, model_name string, predicted_at timestamp, feedback_at timestamp,
@@ -43,6 +43,7 @@ def join_feedback_stream(
     predictions: DataFrame, feedback: DataFrame, table_path: str, checkpoint: str, max_lateness: str | None = None
 ) -> DataStreamWriter:
     """Append the ``feedback_pairs`` of two streams to a Parquet table."""
+    keep_state_on_disk(predictions.sparkSession)
     return to_parquet(feedback_pairs(predictions, feedback, max_lateness), table_path, checkpoint)
 
 

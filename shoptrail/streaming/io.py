@@ -9,6 +9,11 @@ from shoptrail.sources.exports import STRICT_CSV
 from shoptrail.sources.schemas import SCHEMAS
 
 FILES_PER_BATCH = 1_000
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE = {
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def parquet_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -23,6 +28,13 @@ def csv_stream(
     return _reader(spark, name, files_per_batch).options(**STRICT_CSV, multiLine=multiline).csv(folder)
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let stream state outgrow executor memory, unless the session has chosen a state store of its own."""
+    if spark.conf.get(STATE_STORE_SETTING, None) is None:
+        for setting, value in DISK_STATE.items():
+            spark.conf.set(setting, value)
+
+
 def to_parquet(stream: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     """Append to a Parquet table. Spark's log of written files makes each row appear exactly once."""
     return stream.writeStream.format("parquet").options(path=path, checkpointLocation=checkpoint)

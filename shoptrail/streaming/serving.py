@@ -11,8 +11,9 @@ from shoptrail.operators.recommend import Recommender
 from shoptrail.sources.batch_table import BatchTable
 from shoptrail.streaming.io import for_each_batch
 
-INTENT_LOG_SCHEMA = "request_id bigint, received_at timestamp, seq_length int, probability double, predicted int"
-RECOMMENDATION_LOG_SCHEMA = "request_id bigint, received_at timestamp, context_size int, recommended array<string>"
+REQUEST_SCHEMA = "request_id bigint, received_at timestamp"
+INTENT_SCHEMA = "seq_length int, probability double, predicted int"
+RECOMMENDATION_SCHEMA = "context_size int, recommended array<string>"
 
 
 class AnswerLog:
@@ -22,8 +23,8 @@ class AnswerLog:
     the stored answers of the batch's own time span. That needs no stream state and no watermark.
     """
 
-    def __init__(self, table: BatchTable, answer: Callable[[DataFrame], DataFrame]):
-        self.table = table
+    def __init__(self, spark: SparkSession, path: str, schema: str, answer: Callable[[DataFrame], DataFrame]):
+        self.table = BatchTable(spark, path, f"{REQUEST_SCHEMA}, {schema}", time="received_at")
         self._answer = answer
 
     def follow(self, requests: DataFrame, checkpoint: str) -> DataStreamWriter:
@@ -32,13 +33,13 @@ class AnswerLog:
 
     def answer_batch(self, requests: DataFrame, batch_id: int) -> None:
         """Append the answers to those of ``requests`` that have none yet."""
-        answered = self.table.read_around(requests, "received_at").select("request_id")
+        answered = self.table.read_around(requests).select("request_id")
         self.table.commit(batch_id, self._answer(requests.distinct().join(answered, "request_id", "left_anti")))
 
 
 def intent_log(spark: SparkSession, path: str, model_dir: str) -> AnswerLog:
     """Purchase probabilities from the classifier saved in ``model_dir``."""
-    return AnswerLog(BatchTable(spark, path, INTENT_LOG_SCHEMA), IntentClassifier.load(spark, model_dir).score_requests)
+    return AnswerLog(spark, path, INTENT_SCHEMA, IntentClassifier.load(spark, model_dir).score_requests)
 
 
 def recommendation_log(spark: SparkSession, path: str, recommender: Recommender) -> AnswerLog:
@@ -47,4 +48,4 @@ def recommendation_log(spark: SparkSession, path: str, recommender: Recommender)
     def answer(requests: DataFrame) -> DataFrame:
         return recommender.recommend(request_products(requests, "received_at")).drop("scores")
 
-    return AnswerLog(BatchTable(spark, path, RECOMMENDATION_LOG_SCHEMA), answer)
+    return AnswerLog(spark, path, RECOMMENDATION_SCHEMA, answer)

@@ -102,9 +102,9 @@ def test_a_stopped_batch_leaves_the_earlier_table_and_can_be_repeated(spark, tmp
 
 
 def test_a_merge_reads_only_the_time_span_of_its_batch(spark, tmp_path):
-    stored = BatchTable(spark, str(tmp_path), "time timestamp")
+    stored = BatchTable(spark, str(tmp_path), "time timestamp", time="time")
     rows = table(spark, "time timestamp", [(at(seconds),) for seconds in range(5)])
     stored.commit(0, rows)
-    near = stored.read_around(rows.where(F.second("time").isin(1, 3)), "time")
-    assert "GreaterThanOrEqual(time" in physical_plan(near)
+    near = stored.read_around(rows.where(F.second("time").isin(1, 3)))
+    assert "GreaterThanOrEqual(micros" in physical_plan(near)
     assert_same_rows(near, [(at(seconds),) for seconds in (1, 2, 3)])
