@@ -21,9 +21,11 @@ from shoptrail.sources.exports import convert_exports, export_paths
 SHOWN_ROWS = 40
 
 
-def convert(spark: SparkSession, export_dir: str, data_dir: str, multiline: bool = False) -> None:
+def convert(
+    spark: SparkSession, export_dir: str, data_dir: str, multiline: bool = False, row_cap: int | None = None
+) -> None:
     """Convert the three CSV exports to the Parquet datasets that the flows read."""
-    convert_exports(spark, export_paths(export_dir), data_dir, multiline=multiline)
+    convert_exports(spark, export_paths(export_dir), data_dir, multiline=multiline, row_cap=row_cap)
 
 
 def build(spark: SparkSession, sources: LandingTables, schema: str, warehouse_dir: str | None = None) -> dict:

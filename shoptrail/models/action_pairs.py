@@ -70,8 +70,7 @@ def pair_effects(sequences: DataFrame, l2: float = 0.01) -> DataFrame:
     weights = np.zeros(PAIRS + 1)
     if has_both_labels := 0 < purchases < size:
         shards = Shards(examples, shard_count(sequences.sparkSession, size, LEAST_ROWS_PER_SHARD))
-        steps = islice(_newton_steps(shards, l2, np.positive), MOST_NEWTON_STEPS)
-        weights = next(step for step in steps if step.converged).weights["pairs"]
+        weights = _optimum(shards, l2)
     names = [f"{first}_{second}" for first in range(CODES) for second in range(CODES)] + ["intercept"]
     occurring = F.explode(F.array_append(F.array_distinct("inputs"), INTERCEPT)).alias("pair")
     counts = examples.where(F.lit(has_both_labels)).select(occurring).groupBy("pair").count()
@@ -82,6 +81,13 @@ def pair_effects(sequences: DataFrame, l2: float = 0.01) -> DataFrame:
     )
 
 
+def _optimum(shards: Shards, l2: float) -> np.ndarray:
+    for step in islice(_newton_steps(shards, l2, scale=lambda counts: counts), MOST_NEWTON_STEPS):
+        if step.converged:
+            return step.weights["pairs"]
+    raise RuntimeError(f"The fit did not converge in {MOST_NEWTON_STEPS} steps; it needs a larger l2 than {l2}")
+
+
 def _newton_steps(shards: Shards, l2: float, scale: Callable[[np.ndarray], np.ndarray]) -> Iterator[Epoch]:
     """Each step is one pass, unless it overshoots and has to be halved."""
     penalty = np.append(np.full(PAIRS, l2), 0.0)

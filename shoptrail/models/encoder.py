@@ -17,6 +17,7 @@ Traced = tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]
 Layer = Callable[[np.ndarray], Traced]
 
 INITIAL_SCALE = 0.02
+UNKNOWN_TOKEN = -1
 
 
 def initial_weights(settings: TransformerSettings) -> Arrays:
@@ -30,12 +31,6 @@ def initial_weights(settings: TransformerSettings) -> Arrays:
     return {name: random.normal(0, INITIAL_SCALE, shape) for name, shape in shapes.items()}
 
 
-def softmax(logits: np.ndarray) -> np.ndarray:
-    """Shares along the last axis."""
-    powers = np.exp(logits - logits.max(axis=-1, keepdims=True))
-    return powers / powers.sum(axis=-1, keepdims=True)
-
-
 class Encoder:
     """Self-attention and feed-forward blocks, each normalized before and added to its input."""
 
@@ -44,7 +39,38 @@ class Encoder:
         self.settings = settings
         self.gradient = {name: np.zeros_like(values) for name, values in weights.items()}
 
-    def encode(self, vectors: np.ndarray, lengths: np.ndarray) -> Traced:
+    def encode_last(self, numbers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The output at the last place of each session, whose input vectors take ``sizes`` of the ``numbers``."""
+        lengths = sizes // self.settings.vector_size
+        outputs, _ = self._encode(numbers.reshape(-1, self.settings.vector_size), lengths)
+        return outputs[lengths.cumsum() - 1]
+
+    def masked_loss(
+        self, products: np.ndarray, log_counts: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, hidden: np.ndarray
+    ) -> tuple[float, np.ndarray]:
+        """The mean log loss on the ``hidden`` tokens and its gradient for ``products``; the rest goes to ``gradient``.
+
+        Tokens are row numbers of ``products``, whose vectors serve as both input and output.
+        ``log_counts`` says for how many products each row stands in the softmax.
+        """
+        unknown = tokens == UNKNOWN_TOKEN
+        shown = ~hidden & ~unknown
+        inputs = products[tokens]
+        inputs[hidden], inputs[unknown] = self.weights["mask"], self.weights["unknown"]
+        outputs, backward = self._encode(inputs, lengths)
+        chances = _softmax(outputs[hidden] @ products.T + log_counts)
+        is_truth = tokens[hidden, None] == np.arange(len(products))
+
+        errors = (chances - is_truth) / len(chances)
+        on_outputs = np.zeros_like(outputs)
+        on_outputs[hidden] = errors @ products
+        on_inputs, on_products = backward(on_outputs), errors.T @ outputs[hidden]
+        np.add.at(on_products, tokens[shown], on_inputs[shown])
+        self.gradient["mask"] += on_inputs[hidden].sum(axis=0)
+        self.gradient["unknown"] += on_inputs[unknown].sum(axis=0)
+        return float(-np.log(chances[is_truth] + 1e-30).mean()), on_products
+
+    def _encode(self, vectors: np.ndarray, lengths: np.ndarray) -> Traced:
         """A vector in context for each of ``vectors``, which are those of several sessions end to end."""
         present = np.arange(lengths.max()) < lengths[:, None]
         layers = [partial(self._add_places, present)]
@@ -103,6 +129,11 @@ def _rectify(vectors: np.ndarray) -> Traced:
     return np.maximum(vectors, 0), lambda gradient: gradient * (vectors > 0)
 
 
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    powers = np.exp(logits - logits.max(axis=-1, keepdims=True))
+    return powers / powers.sum(axis=-1, keepdims=True)
+
+
 def _attention(present: np.ndarray, heads: int, projected: np.ndarray) -> Traced:
     """Sessions are padded to one length only here; padding gets no attention."""
 
@@ -116,7 +147,7 @@ def _attention(present: np.ndarray, heads: int, projected: np.ndarray) -> Traced
 
     queries, keys, values = map(by_head, np.split(projected, 3, axis=1))
     scale = queries.shape[-1] ** -0.5
-    shares = softmax(np.where(present[:, None, None, :], queries @ keys.mT * scale, -np.inf))
+    shares = _softmax(np.where(present[:, None, None, :], queries @ keys.mT * scale, -np.inf))
 
     def backward(gradient: np.ndarray) -> np.ndarray:
         on_output = by_head(gradient)

@@ -5,7 +5,6 @@ is joined with the vectors of its own products only, and trains those and a copy
 encoder. An aggregation then averages all copies, and a checkpoint of it starts the next epoch.
 """
 
-from functools import partial
 from typing import Self
 
 import numpy as np
@@ -16,11 +15,11 @@ from pyspark.sql import functions as F
 from shoptrail.functions.arrays import constant_array, from_matrix, last_n, to_matrix, to_ragged
 from shoptrail.functions.chance import random_vector
 from shoptrail.functions.vectors import divided, vector_sum
-from shoptrail.models.encoder import INITIAL_SCALE, Encoder, initial_weights, softmax
+from shoptrail.models.encoder import INITIAL_SCALE, UNKNOWN_TOKEN, Encoder, initial_weights
 from shoptrail.models.saved import SavedRecommender
 from shoptrail.models.settings import TransformerSettings
 from shoptrail.models.training import Adam, Arrays, flattened, shaped_like, shard_count
-from shoptrail.operators.products import CONTEXT_LENGTH, repeated
+from shoptrail.operators.products import CONTEXT_LENGTH, key_columns, repeated
 from shoptrail.operators.recommend import TOP_K
 from shoptrail.operators.skew import task_count
 from shoptrail.operators.vocabulary import Vocabulary
@@ -32,8 +31,9 @@ from shoptrail.sources.scratch import materialize
 LEAST_ROWS_PER_SHARD = 2_000
 SAMPLED_RIVALS = 256
 ENCODED_AT_ONCE = 256
-# Besides products (ids from 1), the averaged table carries the loss (id 0) and the encoder (below 0).
-LOSS_ID = 0
+# What a shard hands in to be averaged. Products have ids from 1; the ids up to 0 carry the encoder's
+# weights, cut into rows, and last the shard's loss.
+COPY_SCHEMA = "token_id bigint, uses double, vector array<double>"
 
 
 class TransformerRecommender(SavedRecommender):
@@ -46,30 +46,15 @@ class TransformerRecommender(SavedRecommender):
     def train(cls, sessions: DataFrame, settings: TransformerSettings, folder: str, run_id: str) -> Self:
         vocabulary = Vocabulary.build(sessions, min_count=1)
         vocabulary.save(files.join(folder, "token_map"), special_tokens=True)
-        shards = shard_count(sessions.sparkSession, sessions.count() * settings.copies, LEAST_ROWS_PER_SHARD)
-        draw = F.xxhash64(SESSION_ID, "copy_number")
-        dealt = repeated(vocabulary.encode(sessions), settings.copies)
-        dealt = materialize(dealt.select(F.pmod(draw, shards).cast("int").alias("shard"), draw.alias("draw"), "all_ids"))
-        needs = materialize(dealt.select(F.col("shard").alias("shard"), F.explode("all_ids").alias("token_id")).distinct())
-
+        shards = _SessionShards(sessions, vocabulary, settings)
+        small = divided(random_vector(settings.vector_size, settings.seed, SKU), F.lit(1 / INITIAL_SCALE))
+        products = vocabulary.tokens.select("token_id", small.alias("vector"))
         weights, losses = initial_weights(settings), []
-        start = divided(random_vector(settings.vector_size, settings.seed, SKU), F.lit(1 / INITIAL_SCALE))
-        table = vocabulary.tokens.select("token_id", start.alias("vector"))
         for epoch in range(settings.epochs if vocabulary.size else 0):
-            sides = [side.repartitionById(shards, "shard").groupBy("shard") for side in (dealt, needs.join(table, "token_id"))]
-            train_shard = partial(_train_shard, weights, settings, epoch)
-            copies = sides[0].cogroup(sides[1]).applyInArrow(
-                lambda own, products: train_shard(own, products), "token_id bigint, uses double, vector array<double>"
-            )
-            mean = divided(vector_sum("vector", settings.vector_size, weight="uses"), F.sum("uses"))
-            table = materialize(copies.groupBy("token_id").agg(mean.alias("vector")))
-            shared = table.where(F.col("token_id") <= LOSS_ID).toArrow().sort_by("token_id")
-            *encoder_rows, loss_row = to_matrix(shared["vector"])
-            weights = shaped_like(np.concatenate(encoder_rows), weights)
-            losses.append(loss_row[0])
-
+            products, weights, loss = shards.train(products, weights, epoch)
+            losses.append(loss)
         encoder = {name: values.tolist() for name, values in weights.items()}
-        vectors = vocabulary.tokens.join(table, "token_id")
+        vectors = vocabulary.tokens.join(products, "token_id")
         return cls._save(folder, vectors, settings, run_id, losses=losses, encoder=encoder)
 
     def learning_curve(self) -> DataFrame:
@@ -78,92 +63,88 @@ class TransformerRecommender(SavedRecommender):
         return from_records(self.spark, records, "epoch int, train_loss double")
 
     def recommend(self, rows: DataFrame, k: int = TOP_K) -> DataFrame:
-        settings = self.settings
-        weights = {name: np.array(values) for name, values in self.description["encoder"].items()}
-        key = [column for column in rows.columns if column != "skus"]
+        weights = self.description["encoder"]
+        encoder = Encoder({name: np.array(values) for name, values in weights.items()}, self.settings)
+
+        def encode_masks(inputs: pa.Array) -> pa.Array:
+            parts = (inputs[at : at + ENCODED_AT_ONCE] for at in range(0, len(inputs), ENCODED_AT_ONCE))
+            return from_matrix(np.vstack([encoder.encode_last(*to_ragged(part)) for part in parts]))
+
+        key = key_columns(rows)
         recent = rows.select(*key, F.posexplode_outer(last_n(F.col("skus"), CONTEXT_LENGTH)).alias("place", SKU))
-        vector = F.coalesce("vector", constant_array(weights["unknown"].tolist(), "double")).alias("vector")
+        vector = F.coalesce("vector", constant_array(weights["unknown"], "double")).alias("vector")
         in_order = F.sort_array(F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", vector))))
-        inputs = F.concat(F.flatten(in_order["vector"]), constant_array(weights["mask"].tolist(), "double"))
-        contexts = self.index.products.join(recent, "left").repartition(task_count(self.spark), *key).groupBy(*key)
-        contexts = contexts.agg(F.count("place").cast("int").alias("context_size"), inputs.alias("vector"))
-
-        def encode_masks(sessions: pa.Array) -> pa.Array:
-            parts = (sessions[at : at + ENCODED_AT_ONCE] for at in range(0, len(sessions), ENCODED_AT_ONCE))
-            return from_matrix(np.vstack([_encode_last(weights, settings, part) for part in parts]))
-
-        return self.index.nearest(contexts.withColumn("vector", F.arrow_udf(encode_masks, "array<double>")("vector")), k)
-
-
-def masked_loss(
-    encoder: Encoder,
-    products: np.ndarray,
-    log_counts: np.ndarray,
-    tokens: np.ndarray,
-    lengths: np.ndarray,
-    hidden: np.ndarray,
-) -> tuple[float, np.ndarray]:
-    """The mean log loss on the ``hidden`` tokens and its gradient for ``products``; the encoder keeps its own.
-
-    Tokens are row numbers of ``products``, or -1 for the unknown token. The same vectors serve as
-    input and output. ``log_counts`` says for how many products each row stands in the softmax.
-    """
-    unknown = tokens < 0
-    shown = ~hidden & ~unknown
-    inputs = products[tokens]
-    inputs[hidden], inputs[unknown] = encoder.weights["mask"], encoder.weights["unknown"]
-    outputs, backward = encoder.encode(inputs, lengths)
-    errors = softmax(outputs[hidden] @ products.T + log_counts)
-    truth = np.arange(len(errors)), tokens[hidden]
-    loss = float(-np.log(errors[truth] + 1e-30).mean())
-    errors[truth] -= 1
-    errors /= len(errors)
-    on_outputs = np.zeros_like(outputs)
-    on_outputs[hidden] = errors @ products
-    on_inputs, on_products = backward(on_outputs), errors.T @ outputs[hidden]
-    np.add.at(on_products, tokens[shown], on_inputs[shown])
-    encoder.gradient["mask"] += on_inputs[hidden].sum(axis=0)
-    encoder.gradient["unknown"] += on_inputs[unknown].sum(axis=0)
-    return loss, on_products
-
-
-def _encode_last(weights: Arrays, settings: TransformerSettings, sessions: pa.Array) -> np.ndarray:
-    numbers, sizes = to_ragged(sessions)
-    lengths = sizes // settings.vector_size
-    outputs, _ = Encoder(weights, settings).encode(numbers.reshape(-1, settings.vector_size), lengths)
-    return outputs[lengths.cumsum() - 1]
+        then_mask = F.concat(F.flatten(in_order["vector"]), constant_array(weights["mask"], "double"))
+        queries = (
+            self.index.products.join(recent, "left")
+            .repartition(task_count(self.spark), *key)
+            .groupBy(*key)
+            .agg(F.count("place").cast("int").alias("context_size"), then_mask.alias("vector"))
+            .withColumn("vector", F.arrow_udf(encode_masks, "array<double>")("vector"))
+        )
+        return self.index.nearest(queries, k)
+
+
+class _SessionShards:
+    """Encoded sessions dealt into bounded shards, and the products that each shard needs."""
+
+    def __init__(self, sessions: DataFrame, vocabulary: Vocabulary, settings: TransformerSettings):
+        self.settings = settings
+        self.count = shard_count(sessions.sparkSession, sessions.count() * settings.copies, LEAST_ROWS_PER_SHARD)
+        copies = repeated(vocabulary.encode(sessions), settings.copies)
+        drawn = materialize(copies.select(F.xxhash64(SESSION_ID, "copy_number").alias("draw"), "all_ids"))
+        shard = F.pmod("draw", F.lit(self.count)).cast("int")
+        self.sessions = drawn.withColumn("shard", shard)
+        self.needs = materialize(drawn.select(shard.alias("shard"), F.explode("all_ids").alias("token_id")).distinct())
+
+    def train(self, products: DataFrame, weights: Arrays, epoch: int) -> tuple[DataFrame, Arrays, float]:
+        """One epoch: the new product vectors, the new encoder weights and the mean loss."""
+        settings = self.settings
+
+        def train_shard(sessions: pa.Table, vectors: pa.Table) -> pa.Table:
+            return _train_shard(sessions, vectors, weights, settings, epoch)
+
+        sessions = self.sessions.repartitionById(self.count, "shard").groupBy("shard")
+        vectors = self.needs.join(products, "token_id").repartitionById(self.count, "shard").groupBy("shard")
+        copies = sessions.cogroup(vectors).applyInArrow(train_shard, COPY_SCHEMA)
+        mean = divided(vector_sum("vector", settings.vector_size, weight="uses"), F.sum("uses"))
+        averaged = materialize(copies.groupBy("token_id").agg(mean.alias("vector")))
+        *encoder_rows, loss_row = to_matrix(averaged.where("token_id <= 0").toArrow().sort_by("token_id")["vector"])
+        return averaged.where("token_id > 0"), shaped_like(np.concatenate(encoder_rows), weights), loss_row[0]
 
 
 def _train_shard(
-    weights: Arrays, settings: TransformerSettings, epoch: int, sessions: pa.Table, products: pa.Table
+    sessions: pa.Table, vectors: pa.Table, weights: Arrays, settings: TransformerSettings, epoch: int
 ) -> pa.Table:
-    """One epoch over one shard. Its inputs are sorted and its chance is seeded, so a retry gives the same."""
-    sessions, products = sessions.sort_by("draw"), products.sort_by("token_id")
+    """Mini-batch Adam over one shard. Its inputs are sorted and its chance is seeded, so a retry gives the same."""
     random = np.random.default_rng([settings.seed, epoch, sessions["shard"][0].as_py()])
-    ids, lists = products["token_id"].to_numpy(), sessions["all_ids"].combine_chunks()
-    table = Adam(to_matrix(products["vector"]).astype(np.float32), settings.learning_rate)
+    vectors = vectors.sort_by("token_id")
+    ids = vectors["token_id"].to_numpy()
+    shuffled = sessions.sort_by("draw")["all_ids"].take(random.permutation(len(sessions)))
+    products = Adam(to_matrix(vectors["vector"]).astype(np.float32), settings.learning_rate)
     network = Adam(flattened(weights).astype(np.float32), settings.learning_rate)
-    losses, order = [], random.permutation(len(lists))
-    for start in range(0, len(order), settings.batch_size):
-        batch, lengths = to_ragged(lists.take(order[start : start + settings.batch_size]))
+
+    losses = []
+    for start in range(0, len(shuffled), settings.batch_size):
+        batch, lengths = to_ragged(shuffled[start : start + settings.batch_size])
         rows, tokens = np.unique(np.searchsorted(ids, batch), return_inverse=True)
         rows, log_counts = _with_rivals(rows, len(ids), random)
         draws = random.random(len(tokens))
         hidden = draws <= max(settings.masking_probability, draws.min())
-        tokens[(draws > 1 - settings.unknown_share) & ~hidden] = -1
+        tokens[(draws > 1 - settings.unknown_share) & ~hidden] = UNKNOWN_TOKEN
         encoder = Encoder(shaped_like(network.values, weights), settings)
-        loss, on_products = masked_loss(encoder, table.values[rows], log_counts, tokens, lengths, hidden)
-        table.step(on_products, rows)
+        loss, on_products = encoder.masked_loss(products.values[rows], log_counts, tokens, lengths, hidden)
+        products.step(on_products, rows)
         network.step(flattened(encoder.gradient))
         losses.append(loss)
 
-    shared = np.append(network.values, np.full(settings.vector_size, np.mean(losses))).reshape(-1, settings.vector_size)
-    uses = np.bincount(np.searchsorted(ids, to_ragged(lists)[0]))
+    shared = np.append(network.values, [np.mean(losses)] * settings.vector_size).reshape(-1, settings.vector_size)
+    occurrences = np.bincount(np.searchsorted(ids, to_ragged(shuffled)[0]))
     return pa.table(
         {
-            "token_id": np.append(np.arange(1 - len(shared), 1) + LOSS_ID, ids),
-            "uses": np.append(np.full(len(shared), float(len(lists))), uses),
-            "vector": from_matrix(np.vstack([shared, table.values])),
+            "token_id": np.append(np.arange(1 - len(shared), 1), ids),
+            "uses": np.append(np.full(len(shared), float(len(sessions))), occurrences),
+            "vector": from_matrix(np.vstack([shared, products.values])),
         }
     )
 

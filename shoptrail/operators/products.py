@@ -34,6 +34,11 @@ def product_sessions(details: DataFrame, min_length: int = 3, max_length: int =
     return sessions.where(F.col("views").between(min_length, max_length)).drop("views")
 
 
+def key_columns(rows: DataFrame) -> list[str]:
+    """The columns that identify a row with a list of ``skus``: all the others."""
+    return [column for column in rows.columns if column != "skus"]
+
+
 def sessions_in(split_sessions: DataFrame, split: str) -> DataFrame:
     """The id and ``skus`` of the sessions on one side of a split."""
     return split_sessions.where(F.col("split") == split).select(SESSION_ID, "skus")

@@ -1,6 +1,5 @@
-"""Recommending the products nearest to what a shopper has just viewed, and judging recommenders."""
+"""Recommending the products nearest to what a shopper has just viewed."""
 
-from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,8 +9,8 @@ from shoptrail.functions.chance import distinct_draws
 from shoptrail.functions.text import parse_vector
 from shoptrail.functions.vectors import divided, euclidean_length, vector_sum
 from shoptrail.operators.neighbors import ProductIndex
-from shoptrail.operators.products import CONTEXT_LENGTH, hold_out_last
-from shoptrail.operators.vocabulary import MIN_COUNT, Vocabulary, by_frequency, product_counts
+from shoptrail.operators.products import CONTEXT_LENGTH, key_columns
+from shoptrail.operators.vocabulary import Vocabulary
 from shoptrail.sources.schemas import EPOCH_MS, SESSION_ID, SKU
 from shoptrail.sources.scratch import materialize
 
@@ -20,12 +19,15 @@ TOP_K = 10
 
 
 class Recommender(Protocol):
-    """Anything that answers lists of viewed products."""
+    """Anything that answers lists of viewed products with products from its ``index``."""
 
     index: ProductIndex
 
     def recommend(self, rows: DataFrame, k: int = TOP_K) -> DataFrame:
-        """Replace ``skus`` by ``context_size``, ``recommended`` and ``scores``."""
+        """Replace ``skus`` by ``context_size``, ``recommended`` and ``scores``.
+
+        The other columns must identify a row.
+        """
 
 
 class VectorRecommender:
@@ -36,14 +38,10 @@ class VectorRecommender:
         self._search = index.nearest_approx if approximate else index.nearest
 
     def recommend(self, rows: DataFrame, k: int = TOP_K) -> DataFrame:
-        """Replace ``skus`` by ``context_size``, ``recommended`` and ``scores``.
-
-        The other columns must identify a row. Rows that name no known product get empty lists.
-        """
-        key = [column for column in rows.columns if column != "skus"]
+        """As ``Recommender.recommend``. Rows that name no known product get empty lists."""
+        key = key_columns(rows)
         views = rows.select(*key, F.posexplode_outer("skus").alias("place", SKU))
-        contexts = _mean_of_recent(views, key, "place", self.index)
-        answers = self._search(contexts.drop("last_sku"), k)
+        answers = self._search(_mean_of_recent(views, key, "place", self.index).drop("last_sku"), k)
         length = F.when(F.col("context_size") > 0, k).otherwise(0)
         return answers.withColumns({name: F.slice(name, 1, length) for name in ("recommended", "scores")})
 
@@ -54,23 +52,25 @@ class VectorRecommender:
         return _one_row_per_rank(answers, SKU, F.slice(others, 1, k), "neighbor_sku")
 
 
-def description_norm(text: Column, dimension: int = DESCRIPTION_DIMENSION) -> Column:
+def usable_description(text: Column, dimension: int = DESCRIPTION_DIMENSION) -> Column:
     """A one-element array of the parsed ``vector`` and its ``norm``; empty if the vector is unusable.
 
     Usable means exactly ``dimension`` finite numbers, not all zero. Filtering inside an array
     parses the text once, where a row filter would parse it again for each condition.
     """
-    measured = F.transform(
-        F.array(parse_vector(text)), lambda v: F.struct(v.alias("vector"), euclidean_length(v).alias("norm"))
-    )
-    return F.filter(
-        measured, lambda m: (F.size(m["vector"]) == dimension) & (m["norm"] > 0) & (m["norm"] < float("inf"))
-    )
+
+    def measured(vector: Column) -> Column:
+        return F.struct(vector.alias("vector"), euclidean_length(vector).alias("norm"))
+
+    def is_usable(one: Column) -> Column:
+        return (F.size(one["vector"]) == dimension) & (one["norm"] > 0) & (one["norm"] < float("inf"))
+
+    return F.filter(F.transform(F.array(parse_vector(text)), measured), is_usable)
 
 
 def unit_vectors(catalogue: DataFrame, dimension: int = DESCRIPTION_DIMENSION) -> DataFrame:
     """``norm`` and ``unit_vector`` of every product whose description vector is usable."""
-    usable = catalogue.select(SKU, F.inline(description_norm(F.col("description_vector"), dimension)))
+    usable = catalogue.select(SKU, F.inline(usable_description(F.col("description_vector"), dimension)))
     return usable.select(SKU, "norm", divided(F.col("vector"), F.col("norm")).alias("unit_vector"))
 
 
@@ -80,7 +80,7 @@ def catalogue_index(catalogue: DataFrame) -> ProductIndex:
 
 
 def session_vectors(details: DataFrame, index: ProductIndex) -> DataFrame:
-    """For each session, the mean vector of the known products that it viewed last."""
+    """For each session that viewed a known product, the mean vector of those that it viewed last."""
     means = _mean_of_recent(details.dropna(subset=[SESSION_ID, EPOCH_MS]), [SESSION_ID], EPOCH_MS, index)
     return means.where(F.col("context_size") > 0).select(
         SESSION_ID, "context_size", "last_sku", F.col("vector").alias("session_vector")
@@ -92,63 +92,14 @@ def ranked_recommendations(answers: DataFrame, key: str) -> DataFrame:
     return _one_row_per_rank(answers, key, F.arrays_zip("recommended", "scores"), SKU)
 
 
-def fallback_recommendations(
-    requests: DataFrame, vocabulary: Vocabulary, k: int = TOP_K, seed: int = 0
-) -> DataFrame:
+def fallback_recommendations(requests: DataFrame, vocabulary: Vocabulary, k: int = TOP_K, seed: int = 0) -> DataFrame:
     """``k`` different known products, drawn evenly and repeatably, for requests that name none."""
     words = vocabulary.ids.join(requests.select("request_id", F.explode_outer("skus").alias(SKU)), "left")
     unanswerable = words.groupBy("request_id").agg(F.count("token_id").alias("known")).where("known = 0")
-    draws = F.posexplode_outer(distinct_draws(vocabulary.size, k, seed, "request_id"))
-    drawn = vocabulary.skus.join(unanswerable.select("request_id", draws.alias("place", "token_id")), "left")
+    draws = F.posexplode_outer(distinct_draws(vocabulary.size, k, seed, "request_id")).alias("place", "token_id")
+    drawn = vocabulary.skus.join(unanswerable.select("request_id", draws), "left", heavy=[])
     recommended = F.array_compact(F.sort_array(F.collect_list(F.struct("place", SKU)))[SKU])
-    return drawn.groupBy("request_id").agg(
-        recommended.alias("recommended"), F.size(recommended).alias("list_size")
-    )
-
-
-def evaluate(recommender: Recommender, sessions: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Ask for each session's last product, given the earlier ones. An unknown target is never a ``hit``."""
-    answers = recommender.recommend(hold_out_last(sessions), k).withColumn(SKU, F.col("target"))
-    predicted = F.col("vector").isNotNull() & (F.size("recommended") > 0)
-    outcomes = recommender.index.products.join(answers, "left").select(
-        SESSION_ID,
-        "target",
-        predicted.alias("predicted"),
-        F.slice("recommended", 1, F.when(predicted, k).otherwise(0)).alias("recommended"),
-    )
-    return outcomes.withColumn("hit", F.array_contains("recommended", F.col("target")))
-
-
-def hit_rate(outcomes: DataFrame, *more_measures: Column) -> DataFrame:
-    """One row that sums up ``evaluate``. Sessions without a prediction count against the rate."""
-    return outcomes.agg(
-        F.count("*").alias("session_count"),
-        *more_measures,
-        F.count_if("predicted").alias("predicted_count"),
-        F.count_if("hit").alias("hit_count"),
-        F.try_divide(F.count_if("hit"), F.count("*")).alias("hit_rate"),
-    )
-
-
-def hit_rate_report(recommender: Recommender, sessions: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The ``hit_rate`` of a recommender, with the number of targets that it does not know."""
-    outcomes = evaluate(recommender, sessions, k).withColumn(SKU, F.col("target"))
-    unknown = F.count_if(F.col("vector").isNull()).alias("unknown_target_count")
-    return hit_rate(recommender.index.products.join(outcomes, "left"), unknown)
-
-
-def popularity_hit_rates(
-    train: DataFrame, valid: DataFrame, list_sizes: Sequence[int] = (1, 5, 10, 20), min_count: int = MIN_COUNT
-) -> DataFrame:
-    """For each list size ``k``, the hit rate of always recommending the most viewed products."""
-    popular = [row[SKU] for row in product_counts(train, min_count).orderBy(by_frequency()).take(max(list_sizes))]
-
-    def counts(k: int) -> Column:
-        hits = F.count_if(F.col("target").isin(popular[:k]))
-        return F.struct(F.lit(k).alias("k"), F.count("*").alias("session_count"), hits.alias("hit_count"))
-
-    rows = hold_out_last(valid).agg(F.array(*map(counts, list_sizes)).alias("rows")).select(F.inline("rows"))
-    return rows.withColumn("hit_rate", F.try_divide("hit_count", "session_count"))
+    return drawn.groupBy("request_id").agg(recommended.alias("recommended"), F.size(recommended).alias("list_size"))
 
 
 def _mean_of_recent(views: DataFrame, key: list[str], time: str, index: ProductIndex) -> DataFrame:
@@ -157,25 +108,29 @@ def _mean_of_recent(views: DataFrame, key: list[str], time: str, index: ProductI
     Spark applies the limit on recency before the shuffle too, so a long session stays small. The
     vectors are joined in only afterwards, so they are not shuffled with every view.
     """
-    marked = index.products.join(views, "left").select(*views.columns, F.isnull("vector").alias("unknown"))
+    heavy = index.products.heavy_in(views)
+    marked = index.products.join(views, "left", heavy).select(*views.columns, F.isnull("vector").alias("unknown"))
     newest_first = Window.partitionBy(*key).orderBy("unknown", F.desc(time), F.desc(SKU))
     recent = (
         marked.withColumn("age", F.row_number().over(newest_first))
         .where(F.col("age") <= CONTEXT_LENGTH)
         .withColumn("last_sku", F.first(SKU).over(newest_first))
     )
-    contexts = index.products.join(recent, "left").groupBy(*key, "last_sku")
-    sums = contexts.agg(
-        F.count("vector").cast("int").alias("context_size"),
-        vector_sum("vector", index.dimension).alias("vector"),
+    return (
+        index.products.join(recent, "left", heavy)
+        .groupBy(*key, "last_sku")
+        .agg(
+            F.count("vector").cast("int").alias("context_size"),
+            vector_sum("vector", index.dimension).alias("vector"),
+        )
+        .withColumn("vector", divided(F.col("vector"), F.greatest("context_size", F.lit(1))))
     )
-    return sums.withColumn("vector", divided(F.col("vector"), F.greatest("context_size", F.lit(1))))
 
 
 def _one_row_per_rank(answers: DataFrame, key: str, ranking: Column, product: str) -> DataFrame:
-    return answers.select(key, F.posexplode(ranking)).select(
+    return answers.select(key, F.posexplode(ranking).alias("place", "answer")).select(
         key,
-        (F.col("pos") + 1).alias("rank"),
-        F.col("col.recommended").alias(product),
-        F.col("col.scores").alias("score"),
+        (F.col("place") + 1).alias("rank"),
+        F.col("answer.recommended").alias(product),
+        F.col("answer.scores").alias("score"),
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 BROADCAST_BYTES = 128 * 2**20
-TINY_INPUT_BYTES = 2**18
+LEAST_TASK_BYTES = 128 * 2**10
 SMALL_INPUT_BYTES = 16 * 2**20
 FEW_SPLITS_BYTES = 64 * 2**20
 HEAVY_KEY_ROWS = 200_000
@@ -28,8 +28,9 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Tiny inputs are not worth a shuffle, and large ones have enough splits of their own.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if TINY_INPUT_BYTES < estimated_bytes(rows) < FEW_SPLITS_BYTES else rows
+    size = estimated_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // LEAST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < FEW_SPLITS_BYTES else rows
 
 
 def heavy_keys(rows: DataFrame, key: Column, min_rows: int = HEAVY_KEY_ROWS) -> list:
@@ -55,12 +56,19 @@ class Lookup:
         self.size, self.bytes = table.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
         self.fits_in_memory = self.bytes <= broadcast_bytes
 
-    def join(self, rows: DataFrame, how: str = "inner", heavy_rows: int = HEAVY_KEY_ROWS) -> DataFrame:
-        """``rows`` with the table's columns: by broadcast if it fits, else with the heavy keys salted."""
+    def heavy_in(self, rows: DataFrame, min_rows: int = HEAVY_KEY_ROWS) -> list[int]:
+        """The hashes of the keys that a join with ``rows`` has to salt."""
+        return [] if self.fits_in_memory else heavy_keys(rows, F.xxhash64(self.key), min_rows)
+
+    def join(self, rows: DataFrame, how: str = "inner", heavy: list[int] | None = None) -> DataFrame:
+        """``rows`` with the table's columns: by broadcast if it fits, else with the heavy keys salted.
+
+        Pass ``heavy`` from an earlier ``heavy_in`` to spare the pass over ``rows`` that finds them.
+        The salt is the input partition, so a retried task sends each row where it went before.
+        """
         if self.fits_in_memory:
             return rows.join(F.broadcast(self.table), self.key, how)
-        key_hash = F.xxhash64(self.key)
-        is_heavy = key_hash.isin(heavy_keys(rows, key_hash, heavy_rows))
+        is_heavy = F.xxhash64(self.key).isin(self.heavy_in(rows) if heavy is None else heavy)
         salts = F.when(is_heavy, task_count(rows.sparkSession)).otherwise(1)
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         salted = rows.withColumn("_salt", F.spark_partition_id() % salts)

@@ -53,8 +53,9 @@ def upload_exports(
     ``row_cap`` loads only so many rows of each export, for a quick trial.
     """
     target = Schema(spark, schema, warehouse_dir)
-    exports = (read_export(spark, path, name, multiline) for name, path in export_paths(data_dir).items())
-    browsing, search, content = (rows if row_cap is None else rows.limit(row_cap) for rows in exports)
+    browsing, search, content = (
+        read_export(spark, path, name, multiline, row_cap) for name, path in export_paths(data_dir).items()
+    )
     landed = (
         land_browsing(browsing, organization_id),
         land_search(search, organization_id),

@@ -11,7 +11,7 @@ from shoptrail.functions.quantiles import quantile_columns
 from shoptrail.functions.text import parse_sku_list, split_words
 from shoptrail.functions.times import utc_date
 from shoptrail.operators.events import SESSION, distinct_events
-from shoptrail.operators.recommend import description_norm
+from shoptrail.operators.recommend import usable_description
 from shoptrail.quality.expectations import DataQualityError, within
 from shoptrail.quality.profiles import with_every_label
 from shoptrail.sources.schemas import EPOCH_MS, ORGANIZATION, SESSION_ID, SKU
@@ -100,7 +100,7 @@ def catalogue_coverage(
     }
     mentions = reduce(DataFrame.unionByName, (rows.withColumn("source", F.lit(s)) for s, rows in sources.items()))
     named = mentions.where(F.col(SKU) != "").groupBy("source", SKU).agg(F.count("*").alias("mentions"))
-    listed = catalogue.select(SKU, (F.size(description_norm(F.col("description_vector"))) > 0).alias("usable"))
+    listed = catalogue.select(SKU, (F.size(usable_description(F.col("description_vector"))) > 0).alias("usable"))
 
     def tally(condition: Column, mentions_name: str, skus_name: str) -> tuple[Column, Column]:
         return F.sum(F.when(condition, F.col("mentions"))).alias(mentions_name), F.count_if(condition).alias(skus_name)

@@ -1,19 +1,19 @@
 """Suites of expectations about a table, described in JSON and checked in one pass over the data.
 
 A suite is a list of objects. Each names an ``expectation``, usually a ``column``, and the options
-of the function of that name below.
+of the function of that name below. Decorate a function with ``expectation`` to add one of your own.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from importlib import resources
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+from shoptrail.quality.suite_formats import from_great_expectations
 from shoptrail.sources import files
 
 Suite = Sequence[Mapping[str, Any]]
@@ -32,52 +32,75 @@ class Outcome(NamedTuple):
     unexpected: Column | None = None
 
 
+CHECKS: dict[str, Callable[..., Outcome]] = {}
+
+
+def expectation(function: Callable[..., Outcome]) -> Callable[..., Outcome]:
+    """Let suites name ``function``, which takes the table, the column and the options."""
+    CHECKS[function.__name__] = function
+    return function
+
+
+@expectation
 def column_exists(data: DataFrame, column: str) -> Outcome:
     """The table has the column."""
     return Outcome(column in data.columns)
 
 
+@expectation
 def column_order(data: DataFrame, column: str, columns: Sequence[str]) -> Outcome:
     """The table has exactly these columns, in this order."""
     return Outcome(data.columns == list(columns))
 
 
+@expectation
+def type_in(data: DataFrame, column: str, types: Sequence[str]) -> Outcome:
+    """The column has one of the types, each written as in SQL ('string') or in Python ('StringType')."""
+    data_type = data.schema[column].dataType
+    return Outcome(data_type.simpleString() in map(str.lower, types) or type(data_type).__name__ in types)
+
+
+@expectation
 def type_string(data: DataFrame, column: str) -> Outcome:
     """The column holds text."""
-    return Outcome(isinstance(data.schema[column].dataType, StringType))
+    return type_in(data, column, ["string"])
 
 
+@expectation
 def not_null(data: DataFrame, column: str) -> Outcome:
     """No value is null."""
-    return _no_rows_where(F.col(column).isNull())
+    return no_rows_where(F.col(column).isNull())
 
 
+@expectation
 def in_set(data: DataFrame, column: str, values: Sequence) -> Outcome:
     """Every non-null value is one of ``values``."""
-    return _no_rows_where(~F.col(column).isin(list(values)))
+    return no_rows_where(~F.col(column).isin([value for value in values if value is not None]))
 
 
-def at_least(data: DataFrame, column: str, min_value: float, strict_min: bool = False) -> Outcome:
-    """No value lies below the bound. Observes the least value."""
-    outcome = between(data, column, min_value=min_value, strict_min=strict_min)
-    return outcome._replace(observed=F.min(column))
+@expectation
+def between(data: DataFrame, column: str, **bounds: Any) -> Outcome:
+    """Every non-null value lies ``within`` the bounds."""
+    return no_rows_where(~within(F.col(column), **bounds))
 
 
-def between(data: DataFrame, column: str, **bounds: Any) -> Outcome:
-    """Every non-null value lies within the bounds."""
-    return _no_rows_where(~within(F.col(column), **bounds))
+@expectation
+def at_least(data: DataFrame, column: str, min_value: float, strict_min: bool = False) -> Outcome:
+    """No value lies below the bound. Observes the least value."""
+    return between(data, column, min_value=min_value, strict_min=strict_min)._replace(observed=F.min(column))
 
 
+@expectation
 def avg_session_length(data: DataFrame, column: str, **bounds: Any) -> Outcome:
-    """The mean number of rows per different value exists and lies within the bounds."""
+    """The mean number of rows per different value exists and lies ``within`` the bounds."""
     average = F.try_divide(F.count(column), F.count_distinct(column))
     return Outcome(average.isNotNull() & within(average, **bounds), observed=average)
 
 
-CHECKS = {
-    check.__name__: check
-    for check in (column_exists, column_order, type_string, not_null, in_set, at_least, between, avg_session_length)
-}
+def no_rows_where(is_unexpected: Column) -> Outcome:
+    """The outcome of a check that judges each row on its own."""
+    count = F.count_if(is_unexpected)
+    return Outcome(count == 0, unexpected=count)
 
 
 def within(
@@ -98,14 +121,17 @@ def within(
 
 def load_suite(spark: SparkSession, flow: str, data_name: str, suite_dir: str | None = None) -> Suite:
     """The suite ``<flow>/<data_name>.json`` from ``suite_dir``, or from the suites of this package."""
-    if suite_dir:
-        return files.read_json(spark, files.join(suite_dir, flow, f"{data_name}.json"))
-    return json.loads((resources.files(__package__) / "suites" / flow / f"{data_name}.json").read_text())
+    if suite_dir is None:
+        return json.loads((resources.files(__package__) / "suites" / flow / f"{data_name}.json").read_text())
+    document = files.read_json(spark, files.join(suite_dir, flow, f"{data_name}.json"))
+    return from_great_expectations(document) if isinstance(document, dict) else document
 
 
 def check(data: DataFrame, suite: Suite, by: Sequence[str] = ()) -> DataFrame:
     """One result row per expectation, and per group if ``by`` is given. Failing raises no error."""
-    results = F.array(*(_result(data, **expectation) for expectation in suite))
+    if not suite:
+        raise ValueError("A suite needs at least one expectation")
+    results = F.array(*(_result(data, entry) for entry in suite))
     return data.groupBy(*by).agg(results.alias("results")).select(*by, F.inline("results"))
 
 
@@ -122,18 +148,15 @@ def require_success(results: DataFrame) -> None:
         raise DataQualityError(f"Failed checks: {', '.join(sorted(failed))}")
 
 
-def _no_rows_where(is_unexpected: Column) -> Outcome:
-    count = F.count_if(is_unexpected)
-    return Outcome(count == 0, unexpected=count)
-
-
-def _result(data: DataFrame, expectation: str, column: str = WHOLE_TABLE, **options: Any) -> Column:
-    if expectation not in CHECKS:
-        raise ValueError(f"Unknown expectation {expectation!r}; known are {', '.join(CHECKS)}")
+def _result(data: DataFrame, entry: Mapping[str, Any]) -> Column:
+    options = dict(entry)
+    name, column = options.pop("expectation"), options.pop("column", WHOLE_TABLE)
+    if name not in CHECKS:
+        raise ValueError(f"Unknown expectation {name!r}; known are {', '.join(CHECKS)}")
     is_checkable = column == WHOLE_TABLE or column in data.columns
-    outcome = CHECKS[expectation](data, column, **options) if is_checkable else Outcome(False)
+    outcome = CHECKS[name](data, column, **options) if is_checkable else Outcome(False)
     return F.struct(
-        F.lit(expectation).alias("expectation"),
+        F.lit(name).alias("expectation"),
         F.lit(column).alias("column_name"),
         F.lit(outcome.success).alias("success"),
         F.lit(outcome.observed).cast("double").alias("observed"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import products, recommend, splits, vocabulary
+from shoptrail.operators import evaluation, products, recommend, splits, vocabulary
 from shoptrail.operators.products import sessions_in
 from shoptrail.operators.vocabulary import MIN_COUNT, Vocabulary
 from shoptrail.plans.recommender import RECOMMENDER_FLOW
@@ -165,7 +165,7 @@ def fallback_recommendations(spark: SparkSession, data_dir: str, seed: int = 0)
 def popularity_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hit rate of always recommending the most viewed products: the floor for any recommender."""
     sessions = chrono_split(spark, data_dir)
-    return recommend.popularity_hit_rates(sessions_in(sessions, "train"), sessions_in(sessions, "valid"))
+    return evaluation.popularity_hit_rates(sessions_in(sessions, "train"), sessions_in(sessions, "valid"))
 
 
 POPULARITY_HIT_RATE_SQL = f"""

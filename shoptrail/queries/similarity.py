@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import recommend
+from shoptrail.operators.evaluation import evaluate, hit_rate
 from shoptrail.operators.products import detail_events, sessions_in
 from shoptrail.operators.recommend import VectorRecommender
 from shoptrail.queries.products import (
@@ -110,7 +111,7 @@ def recommend_batch_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def hit_rate_at_10(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a validation session's last product is in the top ten for its earlier products."""
     valid = sessions_in(chrono_split(spark, data_dir), "valid")
-    return recommend.hit_rate_report(read_recommender(spark, data_dir), valid)
+    return hit_rate(evaluate(read_recommender(spark, data_dir), valid))
 
 
 HIT_RATE_AT_10_SQL = f"""

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +18,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may do without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(folder or Path(tempfile.mkdtemp(prefix="shoptrail-")).as_uri())
+    named, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if in_use and (not named or urlparse(named).path.rstrip("/") + "/" in in_use):
+        return in_use
+    if not named and not context.master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(named or Path(tempfile.mkdtemp(prefix="shoptrail-")).as_uri())
     return context.getCheckpointDir()
 
 

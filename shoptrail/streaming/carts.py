@@ -10,7 +10,8 @@ from shoptrail.sources.schemas import EPOCH_MS, SESSION_ID
 from shoptrail.sources.scratch import materialize
 from shoptrail.streaming.io import for_each_batch, keep_state_on_disk
 
-OUTCOME_SCHEMA = "session_id_hash string, first_add_ms bigint, first_purchase_ms bigint, add_count bigint, status string"
+OUTCOME_SCHEMA = """
+    session_id_hash string, first_add_ms bigint, first_purchase_ms bigint, add_count bigint, status string"""
 
 
 def cart_outcomes(browsing: DataFrame) -> DataFrame:

@@ -19,7 +19,9 @@ def feedback_pairs(predictions: DataFrame, feedback: DataFrame, max_lateness: st
     their state unless ``max_lateness``, such as '4 days', says when rows may be given up on. Joining
     on the outcome's day as well spreads an id that is reported very often over several tasks.
     """
-    predicted = predictions.select("feedback_id", "model_name", F.col("logged_at").alias("predicted_at"), "predicted_label")
+    predicted = predictions.select(
+        "feedback_id", "model_name", F.col("logged_at").alias("predicted_at"), "predicted_label"
+    )
     reported = feedback.where(F.col("true_label").isNotNull()).select(
         F.col("feedback_id").alias("reported_id"), F.col("logged_at").alias("feedback_at"), "true_label"
     )

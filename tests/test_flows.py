@@ -89,7 +89,8 @@ def test_an_unknown_origin_or_model_is_refused(spark, sample_dir, tmp_path):
 def test_stored_events_are_sorted_across_files(spark, dirty_dir, tmp_path, small_partitions):
     step = transform_step(Run(spark, str(tmp_path), "intent", "run"), dirty_dir, intent_events)
     parts = sorted(Path(step.path).glob("part-*"))
-    keys = [(row["session_id_hash"], row["server_timestamp_epoch_ms"]) for part in parts for row in pq.read_table(part).to_pylist()]
+    rows = [row for part in parts for row in pq.read_table(part).to_pylist()]
+    keys = [(row["session_id_hash"], row["server_timestamp_epoch_ms"]) for row in rows]
     assert len(parts) > 1
     assert keys == sorted(keys, key=lambda key: [(value is None, value or 0) for value in key])
 

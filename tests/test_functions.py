@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from shoptrail.functions import actions, arrays, chance, text, times, vectors
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, physical_plan, table
 
 NAN = math.nan
 
@@ -72,6 +72,12 @@ def test_digest_hashes_little_endian_doubles(spark):
     assert_maps(spark, "array<double>", vectors.vector_digest, cases)
 
 
+def test_a_constant_array_is_parsed_when_planned_not_per_row(spark):
+    looked_up = spark.range(3).select(arrays.constant_array([5, 6, 7], "int")[F.col("id").cast("int")])
+    assert "from_json" not in physical_plan(looked_up.toDF("value"))
+    assert_same_rows(looked_up, [(5,), (6,), (7,)])
+
+
 def test_padding_fills_the_end_and_cuts_the_head(spark):
     cases = [([], [7, 7, 7]), ([1], [1, 7, 7]), ([1, 2, 3], [1, 2, 3]), ([1, 2, 3, 4, 5], [3, 4, 5])]
     assert_maps(spark, "array<int>", lambda values: arrays.pad_to(values, 3, 7), cases)

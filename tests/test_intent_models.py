@@ -65,8 +65,9 @@ def test_pair_effects_are_the_optimum_that_spark_ml_finds(spark, labelled):
     counts = [Counter(f"{first}_{second}" for first, second in pairwise(x)) for _, x, _ in rows]
     names = sorted(set().union(*counts))
     examples = [([float(count[name]) for name in names], y) for count, (_, _, y) in zip(counts, rows)]
-    features = table(spark, "counts array<double>, label int", examples).withColumn("features", array_to_vector("counts"))
-    model = LogisticRegression(regParam=0.01, standardization=False, tol=1e-9, maxIter=1000).fit(features.coalesce(1))
+    features = table(spark, "counts array<double>, label int", examples).coalesce(1)
+    regression = LogisticRegression(regParam=0.01, standardization=False, tol=1e-9, maxIter=1000)
+    model = regression.fit(features.withColumn("features", array_to_vector("counts")))
     effects = rows_of(pair_effects(table(spark, SEQUENCES, rows)))
     odds = dict(zip([*names, "intercept"], np.exp([*model.coefficients, model.intercept])))
     assert {name: ratio for name, _, ratio in effects} == pytest.approx(odds, rel=0.005)

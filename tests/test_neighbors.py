@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from shoptrail.operators import neighbors, recommend
+from shoptrail.operators import cell_search, recommend
+from shoptrail.operators.evaluation import evaluate, hit_rate
 from shoptrail.operators.neighbors import ProductIndex
 from shoptrail.operators.recommend import VectorRecommender
 from shoptrail.operators.skew import BROADCAST_BYTES
@@ -42,7 +43,7 @@ def best_by_brute_force(catalogue, vector, k):
 @LAYOUTS
 def test_exact_search_equals_brute_force(spark, monkeypatch, catalogue, questions, block_bytes):
     for constant, value in {"SHARD_QUERIES": 60, "QUERY_TILE": 16, "PRODUCT_TILE": 50}.items():
-        monkeypatch.setattr(neighbors, constant, value)
+        monkeypatch.setattr(cell_search, constant, value)
     index = ProductIndex(table(spark, PRODUCTS, catalogue.items()), block_bytes)
     answers = index.nearest(table(spark, QUERIES, questions), 5)
     assert ("CoGroups" in physical_plan(answers)) == (block_bytes < BROADCAST_BYTES)
@@ -63,7 +64,10 @@ def test_approximate_search_finds_most_neighbours_with_true_scores(spark, catalo
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(similarity.knn_items_approx, similarity.KNN_ITEMS_SQL), (similarity.recommend_batch_approx, similarity.RECOMMEND_BATCH_SQL)],
+    [
+        (similarity.knn_items_approx, similarity.KNN_ITEMS_SQL),
+        (similarity.recommend_batch_approx, similarity.RECOMMEND_BATCH_SQL),
+    ],
     ids=["products", "requests"],
 )
 def test_approximate_queries_find_most_of_the_exact_answers(spark, sample_dir, query, sql):
@@ -100,5 +104,6 @@ def test_context_is_the_last_known_products(spark, compass):
 
 
 def test_sessions_without_a_prediction_count_against_the_hit_rate(spark, compass):
-    sessions = [("hit", ["east2", "east"]), ("miss", ["east", "north"]), ("new", ["east", "x"]), ("cold", ["x", "east"])]
-    assert_same_rows(recommend.hit_rate_report(compass, table(spark, SESSIONS, sessions), k=1), [(4, 1, 2, 1, 0.25)])
+    sessions = {"hit": ["east2", "east"], "miss": ["east", "north"], "new": ["east", "x"], "cold": ["x", "east"]}
+    outcomes = evaluate(compass, table(spark, SESSIONS, sessions.items()), k=1)
+    assert_same_rows(hit_rate(outcomes), [(4, 1, 2, 1, 0.25)])

@@ -73,7 +73,8 @@ def test_a_large_lookup_salts_its_heavy_keys(spark, monkeypatch, how):
     key = F.when(F.col("id") % 10 < 8, 3).when(F.col("id") % 10 == 8, F.col("id") % 70)
     rows = spark.range(4000, numPartitions=8).select("id", key.alias("key"))
     names = spark.range(50).select(F.col("id").alias("key"), F.col("id").cast("string").alias("name"))
-    salted = skew.Lookup(names, "key", broadcast_bytes=100).join(rows, how, heavy_rows=100)
+    large = skew.Lookup(names, "key", broadcast_bytes=100)
+    salted = large.join(rows, how, large.heavy_in(rows, min_rows=100))
     assert "Broadcast" not in physical_plan(salted)
     assert largest_partition_share(salted) < 0.8
     assert_same_rows(salted, skew.Lookup(names, "key").join(rows, how))

@@ -77,7 +77,8 @@ def test_sentences_are_repeated_as_often_as_asked(spark):
 def test_fallback_answers_only_requests_without_a_known_product(spark, known):
     asked = requests(spark, ["r, a", None, "r,a", ""])
     answers = rows_of(fallback_recommendations(asked, known, k=2))
-    assert [(request, len(set(skus) & set("cBa")), size) for request, skus, size in answers] == [(n, 2, 2) for n in (0, 1, 3)]
+    assert [request for request, _, _ in answers] == [0, 1, 3]
+    assert all(len(set(skus) & set("cBa")) == size == 2 for _, skus, size in answers)
     assert answers == rows_of(fallback_recommendations(asked.repartition(3), known, k=2))
 
 

@@ -1,11 +1,21 @@
 """Expectation suites and audits."""
 
+import json
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.operators.flatten import flatten_browsing
 from shoptrail.quality import audits
-from shoptrail.quality.expectations import DataQualityError, check, require_success
+from shoptrail.quality.expectations import (
+    DataQualityError,
+    check,
+    expectation,
+    load_suite,
+    no_rows_where,
+    require_success,
+)
 from shoptrail.quality.profiles import column_profile
 from shoptrail.quality.warehouse import NOT_NULL_COLUMNS
 from shoptrail.queries import quality, warehouse
@@ -44,7 +54,12 @@ def test_value_checks_ignore_nulls_and_a_missing_column_hides_nothing(visits):
 
 @pytest.mark.parametrize(
     ("bounds", "success"),
-    [({"min_value": 4, "max_value": 10}, True), ({"min_value": 4, "strict_min": True}, False), ({"max_value": 3}, False), ({}, True)],
+    [
+        ({"min_value": 4, "max_value": 10}, True),
+        ({"min_value": 4, "strict_min": True}, False),
+        ({"max_value": 3}, False),
+        ({}, True),
+    ],
 )
 def test_average_length_bounds_may_be_strict_or_open(visits, bounds, success):
     result = check(visits, [{"expectation": "avg_session_length", "column": "session", **bounds}]).first()
@@ -53,7 +68,8 @@ def test_average_length_bounds_may_be_strict_or_open(visits, bounds, success):
 
 def test_a_whole_suite_reads_its_table_once(spark, sample_dir):
     suite = [{"expectation": name, "column": "session_id_hash"} for name in ("not_null", "avg_session_length")]
-    assert physical_plan(check(spark.read.parquet(f"{sample_dir}/browsing_train.parquet"), suite)).count("ReadSchema") == 1
+    browsing = spark.read.parquet(f"{sample_dir}/browsing_train.parquet")
+    assert physical_plan(check(browsing, suite)).count("ReadSchema") == 1
 
 
 def test_unknown_expectations_are_refused(visits):
@@ -61,6 +77,29 @@ def test_unknown_expectations_are_refused(visits):
         check(visits, [{"expectation": "is_prime", "column": "size"}])
 
 
+def test_a_suite_can_name_a_check_of_ones_own(visits):
+    @expectation
+    def multiple_of(data, column, factor):
+        return no_rows_where(F.col(column) % factor != 0)
+
+    results = check(visits, [{"expectation": "multiple_of", "column": "size", "factor": 5}])
+    assert_same_rows(results, [("multiple_of", "size", False, None, 9, 3)])
+
+
+def test_suite_files_of_great_expectations_are_understood(spark, visits, tmp_path):
+    entries = {
+        "expect_column_values_to_be_in_type_list": {"column": "size", "type_list": ["TEXT", "IntegerType"]},
+        "expect_column_values_to_be_in_set": {"column": "session", "value_set": ["a", None]},
+        "expect_column_values_to_be_between": {"column": "size", "min_value": 1, "max_value": None},
+    }
+    document = {"expectations": [{"expectation_type": name, "kwargs": options} for name, options in entries.items()]}
+    (tmp_path / "flow").mkdir()
+    (tmp_path / "flow" / "visits.json").write_text(json.dumps(document))
+    results = check(visits, load_suite(spark, "flow", "visits", str(tmp_path)))
+    expected = [("type_in", True), ("in_set", False), ("between", True)]
+    assert_same_rows(results.select("expectation", "success"), expected)
+
+
 def test_all_declared_not_null_tests_are_listed():
     assert sum(map(len, NOT_NULL_COLUMNS.values())) == 31
 
@@ -85,13 +124,16 @@ def test_empty_sessions_say_where_their_events_went(spark):
 
 
 def test_column_profile_counts_code_points_and_keeps_empty_datasets(spark):
-    datasets = {"some": table(spark, "a string, b bigint", [("é😀", -10), ("é😀", None)]), "none": table(spark, "a string", [])}
+    datasets = {
+        "some": table(spark, "a string, b bigint", [("é😀", -10), ("é😀", None)]),
+        "none": table(spark, "a string", []),
+    }
     expected = [("some", "a", 2, 0, 1, 4), ("some", "b", 2, 1, 1, 3), ("none", "a", 0, 0, 0, 0)]
     assert_same_rows(column_profile(datasets), expected)
 
 
 def test_session_estimates_are_close_to_exact_counts(spark, dirty_dir):
-    sql = """SELECT unnest([strftime(epoch_ms(server_timestamp_epoch_ms), '%Y-%m-%d'), 'all']) AS period, session_id_hash
+    sql = """SELECT unnest([strftime(epoch_ms(server_timestamp_epoch_ms), '%Y-%m-%d'), 'all']) AS period, *
              FROM browsing_train WHERE session_id_hash IS NOT NULL"""
     sql = f"SELECT period, count(*), count(DISTINCT session_id_hash) FROM ({sql}) WHERE period IS NOT NULL GROUP BY 1"
     exact, estimated = rows_of(run_sql(sql, dirty_dir)), rows_of(quality.avg_session_length_approx(spark, dirty_dir))

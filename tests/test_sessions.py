@@ -6,7 +6,8 @@ from shoptrail.operators import skew
 from shoptrail.operators.events import collapse_copies, crowded_moments, distinct_events
 from shoptrail.operators.flatten import flatten_browsing
 from shoptrail.operators.sessions import cart_sessions, session_segments, session_stats, sessions
-from shoptrail.queries import warehouse
+from shoptrail.quality.expectations import check
+from shoptrail.queries import quality, warehouse
 from shoptrail.sources.datasets import write_dataset
 from tests.support import assert_matches_sql, assert_same_rows, at, landed, physical_plan, random_landed, rows_of, table
 
@@ -39,11 +40,20 @@ def test_heavy_slices_bypass_the_window_and_give_the_same_rows(spark, contested_
     events = distinct_events(warehouse.browsing_flattened(spark, contested_dir), heavy_rows=100)
     assert "LeftSemi" in physical_plan(events)
     assert_matches_sql(events, warehouse.DISTINCT_EVENTS_SQL, contested_dir)
+    moments = crowded_moments(warehouse.browsing_flattened(spark, contested_dir), heavy_rows=100)
+    assert_matches_sql(moments, quality.DUPLICATE_EVENTS_SQL, contested_dir)
 
 
 def test_ordinary_events_are_parsed_and_shuffled_once(spark, contested_dir):
-    plan = physical_plan(warehouse.read_events(spark, contested_dir))
-    assert (plan.count("from_json"), plan.count("hashpartitioning")) == (1, 1)
+    for query in (warehouse.distinct_events_strict, warehouse.session_segments, quality.duplicate_events):
+        plan = physical_plan(query(spark, contested_dir))
+        assert (plan.count("from_json"), plan.count("hashpartitioning")) == (1, 1)
+
+
+def test_checking_sessions_for_nulls_does_not_gather_their_events(spark, contested_dir):
+    assert "collect_list" not in physical_plan(
+        check(sessions(warehouse.read_events(spark, contested_dir)), [{"expectation": "not_null", "column": "events"}])
+    )
 
 
 def test_duration_counts_second_boundaries_and_missing_actions_count_as_no_add(spark):
@@ -54,7 +64,11 @@ def test_duration_counts_second_boundaries_and_missing_actions_count_as_no_add(s
 
 @pytest.mark.parametrize(
     ("operator", "sql"),
-    [(session_stats, warehouse.SESSION_STATS_SQL), (sessions, warehouse.SESSIONS_SQL), (cart_sessions, warehouse.CART_SESSIONS_SQL)],
+    [
+        (session_stats, warehouse.SESSION_STATS_SQL),
+        (sessions, warehouse.SESSIONS_SQL),
+        (cart_sessions, warehouse.CART_SESSIONS_SQL),
+    ],
     ids=["stats", "sessions", "carts"],
 )
 def test_sessions_that_span_many_slices(spark, contested_dir, operator, sql):

@@ -1,6 +1,7 @@
 """Files, datasets, catalog tables and tables that change batch by batch."""
 
 import csv
+import json
 from types import SimpleNamespace
 
 import pytest
@@ -42,7 +43,8 @@ def test_a_damaged_export_is_refused(spark, tmp_path, lines):
 
 
 def test_test_queries_are_read_from_json_arrays(spark, tmp_path):
-    (tmp_path / "a.json").write_text('[\n{"query_id": 1,\n"query_events": [{"event_type": "search"}]},\n{"query_id": 2}]')
+    queries = [{"query_id": 1, "query_events": [{"event_type": "search"}]}, {"query_id": 2}]
+    (tmp_path / "a.json").write_text(json.dumps(queries, indent=2))
     (tmp_path / "b.json").write_text("[]")
     assert_same_rows(read_test_queries(spark, str(tmp_path)), [(1, [("search", None, None, None)]), (2, None)])
 

@@ -86,7 +86,8 @@ def test_an_abandoned_cart_turns_into_a_purchase(spark, tmp_path, follow):
     carts = CartOutcomes(spark, str(tmp_path / "carts"))
     deliveries = [
         [browsed("late", 5, "add"), browsed("early", 1, "purchase"), browsed("left", 1, "add")],
-        [browsed("late", 5, "purchase"), browsed("late", 7, "add"), browsed("early", 2, "add"), browsed("no", 1, "purchase")],
+        [browsed("late", 5, "purchase"), browsed("late", 7, "add"), browsed("early", 2, "add")],
+        [browsed("never added", 1, "purchase")],
     ]
     follow("browsing_train", deliveries, carts.follow)
     expected = [("late", 5, 5, 2, "purchased"), ("early", 2, 1, 1, "unlabelled"), ("left", 1, None, 1, "abandoned")]
