@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.arrays import constant_array
+from shoptrail.operators.skew import is_small, task_count
 from shoptrail.sources.scratch import materialize
 
 # monotonically_increasing_id() holds the row's place within its partition in this many low bits.
@@ -28,9 +29,11 @@ def sorted_ranges(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """``rows`` in sorted partitions that follow each other in ``order``.
 
     The input partition breaks ties, so that even a huge run of equal rows is spread over many ranges.
+    Such ranges compress to almost nothing, so Spark may merge ranges only if the input is small.
     """
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(*order, "_origin").sortWithinPartitions(*order).drop("_origin")
+    count = [] if is_small(rows) else [task_count(rows.sparkSession)]
+    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*count, *order, "_origin")
+    return ranges.sortWithinPartitions(*order).drop("_origin")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "position", start: int = 1) -> Numbered:

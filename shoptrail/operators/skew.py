@@ -2,35 +2,36 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+# The most that is ever sent to every executor, or held of a catalogue by one task.
 BROADCAST_BYTES = 128 * 2**20
-LEAST_TASK_BYTES = 128 * 2**10
+# An input of at most this size cannot overload a task, however its keys fall.
 SMALL_INPUT_BYTES = 16 * 2**20
-FEW_SPLITS_BYTES = 64 * 2**20
+# Spark packs at least 4 MB of files into a split, so below this size per core half the cores idle.
+BUSY_CORE_BYTES = 2 * 2**20
+LEAST_TASK_BYTES = 128 * 2**10
+
 HEAVY_KEY_ROWS = 200_000
 MOST_HEAVY_KEYS = 1_000
 SAMPLED_PER_HEAVY_KEY = 100
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to cut work into whose cost lies in computing rather than in bytes."""
+    """How many tasks to cut work into whose cost Spark cannot tell from its compressed bytes."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own size estimate, which is very large where the size is unknown."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark estimates ``rows`` to be too few for skew to matter. An unknown size is not small."""
+    return _estimated_bytes(rows) <= SMALL_INPUT_BYTES
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input that has too few splits to keep all cores busy with costly per-row work.
-
-    Tiny inputs are not worth a shuffle, and large ones have enough splits of their own.
-    """
-    size = estimated_bytes(rows)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // LEAST_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < FEW_SPLITS_BYTES else rows
+    """Deal out a scan that has too few splits to keep the cores busy with costly per-row work."""
+    size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // LEAST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * BUSY_CORE_BYTES else rows
 
 
 def heavy_keys(rows: DataFrame, key: Column, min_rows: int = HEAVY_KEY_ROWS) -> list:
@@ -38,7 +39,7 @@ def heavy_keys(rows: DataFrame, key: Column, min_rows: int = HEAVY_KEY_ROWS) ->
 
     The answer only chooses between plans that give the same rows. Small inputs are not probed.
     """
-    if estimated_bytes(rows) <= SMALL_INPUT_BYTES:
+    if is_small(rows):
         return []
     fraction = min(1.0, SAMPLED_PER_HEAVY_KEY / min_rows)
     counts = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
@@ -46,38 +47,52 @@ def heavy_keys(rows: DataFrame, key: Column, min_rows: int = HEAVY_KEY_ROWS) ->
     return [row.key for row in heaviest.take(MOST_HEAVY_KEYS)]
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, heavy: list[int] | None = None) -> DataFrame:
+    """Join ``rows`` to a table with one row per key, sharing the rows of each heavy key among all tasks.
+
+    ``heavy`` holds the ``xxhash64`` of those keys; without it a pass over ``rows`` finds them. The
+    salt is the input partition, so a retried task sends each row where it went before.
+    """
+    key_hash = F.xxhash64(key)
+    heavy = heavy_keys(rows, key_hash) if heavy is None else heavy
+    if not heavy:
+        return rows.join(table, key, how)
+    salts = F.when(key_hash.isin(heavy), task_count(rows.sparkSession)).otherwise(1)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("_salt", F.spark_partition_id() % salts).join(copies, [key, "_salt"], how).drop("_salt")
+
+
 class Lookup:
     """A stored table with one row per key, measured once so that joins to it can be planned safely."""
 
     def __init__(self, table: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES):
         self.table = table
         self.key = key
-        row_bytes = sum(map(_field_bytes, table.schema), F.lit(0).cast("bigint"))
+        row_bytes = _value_bytes(F.struct(*table.columns), table.schema)
         self.size, self.bytes = table.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
         self.fits_in_memory = self.bytes <= broadcast_bytes
 
     def heavy_in(self, rows: DataFrame, min_rows: int = HEAVY_KEY_ROWS) -> list[int]:
-        """The hashes of the keys that a join with ``rows`` has to salt."""
+        """The ``heavy`` of ``salted_join``, for those who join the same rows more than once."""
         return [] if self.fits_in_memory else heavy_keys(rows, F.xxhash64(self.key), min_rows)
 
     def join(self, rows: DataFrame, how: str = "inner", heavy: list[int] | None = None) -> DataFrame:
-        """``rows`` with the table's columns: by broadcast if it fits, else with the heavy keys salted.
-
-        Pass ``heavy`` from an earlier ``heavy_in`` to spare the pass over ``rows`` that finds them.
-        The salt is the input partition, so a retried task sends each row where it went before.
-        """
+        """``rows`` with the table's columns: by broadcast if it fits, else with the heavy keys salted."""
         if self.fits_in_memory:
             return rows.join(F.broadcast(self.table), self.key, how)
-        is_heavy = F.xxhash64(self.key).isin(self.heavy_in(rows) if heavy is None else heavy)
-        salts = F.when(is_heavy, task_count(rows.sparkSession)).otherwise(1)
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-        return salted.join(copies.hint("merge"), [self.key, "_salt"], how).drop("_salt")
-
-
-def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
-        return 8 + F.coalesce(F.octet_length(field.name), F.lit(0))
-    if isinstance(field.dataType, ArrayType):
-        return 8 + 8 * F.coalesce(F.array_size(field.name), F.lit(0))
+        return salted_join(rows, self.table.hint("merge"), self.key, how, heavy)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    """The size in memory of a number, a text, an array of numbers or a struct of those."""
+    if isinstance(data_type, StructType):
+        return sum(_value_bytes(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, StringType):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(data_type, ArrayType):
+        return 8 + 8 * F.coalesce(F.array_size(value), F.lit(0))
     return F.lit(8)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from shoptrail.functions.times import MS_PER_MINUTE
+from shoptrail.operators.skew import salted_join
 
 SLICE_MS = 10 * MS_PER_MINUTE
 
@@ -45,9 +46,13 @@ class Timeline:
         return self._join_slices(self.slices(events))
 
     def carts(self, events: DataFrame) -> DataFrame:
-        """One row per session with an add. The other sessions are dropped before anything is collected."""
+        """One row per session with an add.
+
+        The other sessions are dropped before anything is collected. Finding them takes a pass of its
+        own, so ``events`` should be stored rather than computed on the fly.
+        """
         sliced = self._sliced(events)
-        candidates = sliced.join(self._cart_slices(sliced), "_slice", "left_semi")
+        candidates = salted_join(sliced, self._cart_slices(sliced), "_slice", "left_semi")
         return self._join_slices(self._sort_slices(candidates)).where(F.col("adds") > 0)
 
     def _sliced(self, events: DataFrame) -> DataFrame:

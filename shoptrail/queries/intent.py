@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.actions import EXPORT_CODES, WAREHOUSE_CODES
 from shoptrail.operators import sequences, splits
-from shoptrail.operators.events import MOMENT
 from shoptrail.plans.intent import INTENT_FLOW
 from shoptrail.plans.runs import Run
 from shoptrail.plans.steps import first_events, transform_step
-from shoptrail.queries.warehouse import DISTINCT_EVENTS_SQL, read_events
+from shoptrail.queries.warehouse import DISTINCT_EVENTS_SQL, read_actions
 from shoptrail.sources.datasets import read_dataset
 from shoptrail.sources.scratch import materialize
 
@@ -75,7 +74,7 @@ def _sequences_sql(actions: str, session: str, page_view: str, purchases_allowed
 
 def intent_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse cart sessions as coded sequences ``x`` with the label ``y``: purchase or abandonment."""
-    events = materialize(read_events(spark, data_dir).select(*MOMENT, "normalized_action"))
+    events = read_actions(spark, data_dir)
     sequences.report_skipped(events, "normalized_action", WAREHOUSE_CODES)
     return sequences.label_sequences(sequences.warehouse_cart_codes(events))
 

@@ -27,7 +27,7 @@ GROUP BY 1, 2"""
 
 def top_action_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most common action paths of cart sessions in each shop."""
-    return carts.top_paths(warehouse.read_events(spark, data_dir))
+    return carts.top_paths(warehouse.read_actions(spark, data_dir))
 
 
 TOP_ACTION_PATHS_SQL = f"""

@@ -10,6 +10,7 @@ from shoptrail.plans.warehouse import attach_landing_datasets, build_models
 from shoptrail.quality.profiles import model_profile
 from shoptrail.sources.catalog import Schema
 from shoptrail.sources.datasets import read_dataset
+from shoptrail.sources.scratch import materialize
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +18,11 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_operators.distinct_events(browsing_flattened(spark, data_dir))
 
 
+def read_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session, time and normalized action of the deduplicated events, stored for repeated reading."""
+    return materialize(read_events(spark, data_dir).select(*event_operators.MOMENT, "normalized_action"))
+
+
 def _with_payload(table: str, column: str) -> str:
     return f"""(SELECT *, coalesce(try_cast({column} AS JSON), try_cast(replace({column}, '''', '"') AS JSON))
                           AS payload FROM {table})"""
@@ -125,7 +131,7 @@ SESSION_SEGMENTS_SQL = f"{SESSIONS_SQL}, time_bucket(INTERVAL 10 MINUTES, server
 
 def cart_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions with at least one add-to-cart, with their ordered events."""
-    return session_operators.cart_sessions(read_events(spark, data_dir))
+    return session_operators.cart_sessions(materialize(read_events(spark, data_dir)))
 
 
 CART_SESSIONS_SQL = f"SELECT * FROM ({SESSIONS_SQL}) WHERE add_action_count > 0"

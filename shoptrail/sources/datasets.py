@@ -23,8 +23,9 @@ def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_dataset(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` in place of an earlier dataset of that name and return them as stored.
 
-    With ``partition_by`` there is one sub-folder per value. Rows are rebalanced first, so that a
-    small value makes one file and a dominant value is shared among many tasks.
+    With ``partition_by`` there is one sub-folder per value, and a value that the file system cannot
+    use as a name fails the write. Rows are rebalanced first, so that a rare value makes one file and
+    a dominant value is shared among many tasks.
     """
     path = dataset_path(folder, name)
     arranged = rows.hint("rebalance", *partition_by) if partition_by else rows

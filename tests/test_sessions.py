@@ -51,9 +51,8 @@ def test_ordinary_events_are_parsed_and_shuffled_once(spark, contested_dir):
 
 
 def test_checking_sessions_for_nulls_does_not_gather_their_events(spark, contested_dir):
-    assert "collect_list" not in physical_plan(
-        check(sessions(warehouse.read_events(spark, contested_dir)), [{"expectation": "not_null", "column": "events"}])
-    )
+    gathered = sessions(warehouse.read_events(spark, contested_dir))
+    assert "collect_list" not in physical_plan(check(gathered, [{"expectation": "not_null", "column": "events"}]))
 
 
 def test_duration_counts_second_boundaries_and_missing_actions_count_as_no_add(spark):
