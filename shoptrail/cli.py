@@ -13,8 +13,9 @@ from shoptrail.plans.intent import run_intent_flow, run_warehouse_intent_flow
 from shoptrail.plans.recommender import run_embedding_sweep, run_recommender_flow
 from shoptrail.plans.runs import run_history
 from shoptrail.plans.steps import TrainingResult
-from shoptrail.plans.warehouse import LandingTables, build_models, run_export_flow, upload_exports
+from shoptrail.plans.warehouse import build_models, run_export_flow, upload_exports, uploaded_tables
 from shoptrail.session import build_session
+from shoptrail.sources.catalog import Schema
 from shoptrail.sources.datasets import read_dataset
 from shoptrail.sources.exports import convert_exports, export_paths
 
@@ -28,28 +29,49 @@ def convert(
     convert_exports(spark, export_paths(export_dir), data_dir, multiline=multiline, row_cap=row_cap)
 
 
-def build(spark: SparkSession, sources: LandingTables, schema: str, warehouse_dir: str | None = None) -> dict:
-    """Create or replace the seven warehouse models."""
-    return build_models(spark, sources, schema, warehouse_dir)
+def build(spark: SparkSession, landing_schema: str, schema: str, warehouse_dir: str | None = None) -> dict:
+    """Create or replace the seven warehouse models from the tables that 'upload' loaded."""
+    return build_models(spark, uploaded_tables(Schema(spark, landing_schema, warehouse_dir)), schema, warehouse_dir)
+
+
+def warehouse_flow(
+    spark: SparkSession,
+    landing_schema: str,
+    schema: str,
+    output_dir: str,
+    run_id: str,
+    settings_file: str | None = None,
+    origin: str | None = None,
+    suite_dir: str | None = None,
+    warehouse_dir: str | None = None,
+) -> TrainingResult:
+    """Build the models from the tables that 'upload' loaded and, if they pass their checks, train on them."""
+    sources = uploaded_tables(Schema(spark, landing_schema, warehouse_dir))
+    return run_warehouse_intent_flow(spark, sources, schema, output_dir, run_id, settings_file, origin, suite_dir)
 
 
 def score_requests(spark: SparkSession, data_dir: str, model_dir: str, output_path: str) -> DataFrame:
     """Score the logged intent requests with a saved classifier."""
-    requests = read_dataset(spark, data_dir, "intent_requests")
-    return scoring.score_intent_requests(requests, model_dir, output_path)
+    return scoring.score_intent_requests(read_dataset(spark, data_dir, "intent_requests"), model_dir, output_path)
 
 
 def answer_requests(spark: SparkSession, data_dir: str, model_dir: str, output_path: str) -> DataFrame:
     """Answer the logged recommendation requests with a saved recommender."""
-    requests = read_dataset(spark, data_dir, "rec_requests")
-    return scoring.answer_product_requests(requests, model_dir, output_path)
+    return scoring.answer_product_requests(read_dataset(spark, data_dir, "rec_requests"), model_dir, output_path)
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output_path: str | None = None) -> DataFrame | None:
     """Run a ready-made query such as warehouse.session_stats, and show or store its result."""
-    module, _, function = name.rpartition(".")
-    result = getattr(importlib.import_module(f"shoptrail.queries.{module}"), function)(spark, data_dir)
-    return result.write.parquet(output_path) if output_path else result
+    module, _, function = name.partition(".")
+    try:
+        run = getattr(importlib.import_module(f"shoptrail.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise SystemExit(f"There is no query {name!r}; give module and function, as in the README") from None
+    result = run(spark, data_dir)
+    if output_path is None:
+        return result
+    result.write.parquet(output_path)
+    return None
 
 
 COMMANDS: dict[str, Callable] = {
@@ -58,7 +80,7 @@ COMMANDS: dict[str, Callable] = {
     "build": build,
     "export-flow": run_export_flow,
     "intent-flow": run_intent_flow,
-    "warehouse-flow": run_warehouse_intent_flow,
+    "warehouse-flow": warehouse_flow,
     "recommender-flow": run_recommender_flow,
     "sweep": run_embedding_sweep,
     "label-queries": scoring.label_test_queries,
@@ -73,16 +95,15 @@ ARGUMENT_FORMS = {
     bool: {"action": "store_true"},
     int | None: {"type": int},
     Sequence[int]: {"type": int, "nargs": "+"},
-    LandingTables: {"type": LandingTables.in_schema, "help": "the schema that 'upload' loaded"},
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job. A job's required parameters are positional and the others are options."""
     parser = argparse.ArgumentParser("shoptrail", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             form = ARGUMENT_FORMS.get(parameter.annotation, {})
@@ -101,7 +122,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     result = COMMANDS[arguments.pop("command")](spark, **arguments)
     if isinstance(result, DataFrame):
-        result.show(SHOWN_ROWS, truncate=60)
+        result.show(SHOWN_ROWS, truncate=120)
     elif isinstance(result, TrainingResult):
         print(f"Model saved in {result.model_dir}: {result.metrics}")
     elif result is not None:

@@ -21,7 +21,6 @@ from shoptrail.models.settings import TransformerSettings
 from shoptrail.models.training import Adam, Arrays, flattened, shaped_like, shard_count
 from shoptrail.operators.products import CONTEXT_LENGTH, key_columns, repeated
 from shoptrail.operators.recommend import TOP_K
-from shoptrail.operators.skew import task_count
 from shoptrail.operators.vocabulary import Vocabulary
 from shoptrail.sources import files
 from shoptrail.sources.datasets import from_records
@@ -77,7 +76,6 @@ class TransformerRecommender(SavedRecommender):
         then_mask = F.concat(F.flatten(in_order["vector"]), constant_array(weights["mask"], "double"))
         queries = (
             self.index.products.join(recent, "left")
-            .repartition(task_count(self.spark), *key)
             .groupBy(*key)
             .agg(F.count("place").cast("int").alias("context_size"), then_mask.alias("vector"))
             .withColumn("vector", F.arrow_udf(encode_masks, "array<double>")("vector"))

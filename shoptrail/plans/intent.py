@@ -13,7 +13,6 @@ from shoptrail.operators import sequences
 from shoptrail.plans.runs import Run, Step
 from shoptrail.plans.steps import BROWSING, TrainingResult, transform_step, validate_step
 from shoptrail.plans.warehouse import WAREHOUSE_FLOW, LandingTables, build_models, validate_models
-from shoptrail.quality.warehouse import GATED_MODELS
 from shoptrail.sources.datasets import from_records
 
 INTENT_FLOW = "intent"
@@ -65,13 +64,14 @@ def run_warehouse_intent_flow(
     """Build the warehouse models and, only if they pass their checks, train on the cart sessions."""
     settings = IntentSettings.load(spark, settings_file)
     run = Run(spark, output_dir, WAREHOUSE_FLOW, run_id, origin)
-    models = build_models(spark, sources, schema, output_dir, run=run)
-    validate_models(run, {name: spark.table(models[name]) for name in GATED_MODELS}, suite_dir)
+    names = build_models(spark, sources, schema, run.folder, run=run)
+    models = {model: spark.table(name) for model, name in names.items()}
+    validate_models(run, models, run.path_of("distinct_events"), suite_dir)
     prepared = _prepare_step(
         run,
         run.path_of("sessions"),
-        lambda: sequences.label_sequences(sequences.stored_cart_codes(spark.table(models["cart_sessions"]))),
-        lambda: sequences.report_skipped(spark.table(models["distinct_events"]), "normalized_action", WAREHOUSE_CODES),
+        lambda: sequences.label_sequences(sequences.stored_cart_codes(models["cart_sessions"])),
+        lambda: sequences.report_skipped(models["distinct_events"], "normalized_action", WAREHOUSE_CODES),
     )
     return _train_and_score(run, prepared, settings)
 

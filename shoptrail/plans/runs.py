@@ -3,13 +3,12 @@
 import json
 import logging
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 from itertools import chain, count
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shoptrail.sources import files
 from shoptrail.sources.datasets import from_records
@@ -32,7 +31,7 @@ class Step:
     inputs: Any
     metrics: dict[str, float | None]
     dataset: str | None = None
-    schema: dict | None = None
+    schema: str | None = None
 
 
 class Run:
@@ -53,9 +52,9 @@ class Run:
             raise FileNotFoundError(f"Flow {flow!r} has no run {origin!r} in {output_dir}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession, flow: str) -> "Run":
-        """A new run in the shared folder, for work whose output need not be found again."""
-        return cls(spark, scratch_folder(spark, "runs"), flow, unique_name("run"))
+    def fresh(cls, spark: SparkSession, flow: str, output_dir: str | None = None) -> Self:
+        """A run with a new id, kept in ``output_dir`` or else in the shared folder."""
+        return cls(spark, output_dir or scratch_folder(spark, "runs"), flow, unique_name("run"))
 
     def step(self, name: str, inputs: Any, work: Callable[[str], dict | None]) -> Step:
         """Let ``work`` fill a new folder and return its metrics. ``inputs`` are the paths and settings it uses."""
@@ -74,14 +73,15 @@ class Run:
         def store(folder: str) -> Step:
             rows, path = build(), files.join(folder, dataset)
             rows.write.parquet(path)
-            metrics = measure(self.spark.read.schema(rows.schema).parquet(path)) if measure else {}
-            return Step(name, self.run_id, path, inputs, metrics, dataset, rows.schema.jsonValue())
+            stored = self.spark.read.schema(rows.schema).parquet(path)
+            metrics = measure(stored) if measure else {}
+            return Step(name, self.run_id, path, inputs, metrics, dataset, stored.schema.toDDL())
 
         return self._once(name, inputs, store)
 
     def read(self, step: Step) -> DataFrame:
         """The stored rows of a dataset step."""
-        return self.spark.read.schema(StructType.fromJson(step.schema)).parquet(step.path)
+        return self.spark.read.schema(step.schema).parquet(step.path)
 
     def path_of(self, name: str) -> str | None:
         """Where the output of a step of this run lies; None unless the step is finished."""
@@ -107,9 +107,13 @@ class Run:
             if step and step.inputs == json.loads(json.dumps(inputs)):
                 logger.info("Step %s: using the output of run %s", name, step.produced_by)
                 return step if folder == self.folder else self._finish(step)
-        attempts = (files.join(self.folder, n) for n in chain([name], (f"{name}-{n}" for n in count(2))))
         logger.info("Step %s: running", name)
-        return self._finish(produce(next(path for path in attempts if not files.exists(self.spark, path))))
+        return self._finish(produce(self._unused_folder(name)))
+
+    def _unused_folder(self, name: str) -> str:
+        taken = files.list_names(self.spark, self.folder)
+        attempts = chain([name], (f"{name}-{attempt}" for attempt in count(2)))
+        return files.join(self.folder, next(attempt for attempt in attempts if attempt not in taken))
 
     def _finish(self, step: Step) -> Step:
         record = {"flow": self.flow, "run_id": self.run_id, **asdict(step)}
@@ -125,10 +129,16 @@ class Run:
             record = files.read_json(self.spark, path)
         except json.JSONDecodeError:
             return None
-        return Step(**{field: record[field] for field in Step.__dataclass_fields__})
+        return Step(**{field.name: record[field.name] for field in fields(Step)})
 
 
 def run_history(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every finished step of every run in ``output_dir`` with its metrics, for comparing experiments."""
-    records = files.join(output_dir, "*", "*", RECORDS, "*.json")
-    return spark.read.schema(RECORD_SCHEMA).json(records, multiLine=True).where(F.col("step").isNotNull())
+    folders = [
+        folder
+        for flow in files.list_names(spark, output_dir)
+        for run_id in files.list_names(spark, files.join(output_dir, flow))
+        if files.exists(spark, folder := files.join(output_dir, flow, run_id, RECORDS))
+    ]
+    records = spark.read.schema(RECORD_SCHEMA).json(folders, multiLine=True)
+    return records.where(F.col("step").isNotNull()).orderBy("flow", "run_id", "step")

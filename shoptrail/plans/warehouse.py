@@ -1,7 +1,7 @@
 """The warehouse: loading exports into landing tables, building the seven models, guarding their use.
 
-    browsing_raw -> browsing_flattened -> distinct_events -> sessions -> cart_sessions
-    search_raw   -> search_flattened                      -> session_stats
+    browsing_raw -> browsing_flattened -> distinct_events -+-> sessions -> cart_sessions
+    search_raw   -> search_flattened                       +-> session_stats
     content_raw  -> content_flattened
 """
 
@@ -14,16 +14,22 @@ from shoptrail.operators.events import distinct_events
 from shoptrail.operators.flatten import flatten_browsing, flatten_content, flatten_search
 from shoptrail.operators.landing import DEFAULT_ORGANIZATION, land_browsing, land_content, land_search
 from shoptrail.operators.sessions import cart_sessions, labelled_session_stats, session_stats_sql, sessions
-from shoptrail.plans.runs import Run, Step
+from shoptrail.plans.runs import Run
 from shoptrail.quality.expectations import require_success
 from shoptrail.quality.warehouse import gate_report, gate_suites
 from shoptrail.sources.catalog import Schema
-from shoptrail.sources.datasets import dataset_path, read_dataset
+from shoptrail.sources.datasets import dataset_path
 from shoptrail.sources.exports import export_paths, read_export
+from shoptrail.sources.schemas import ORGANIZATION, SCHEMAS
 
 WAREHOUSE_FLOW = "warehouse"
 EXPORT_FLOW = "export"
-UPLOADED_TABLES = ("browsing_train_raw", "search_train_raw", "sku_to_content_raw")
+# The tables that an upload makes, and the landing dataset whose schema each has.
+UPLOADED_TABLES = {
+    "browsing_train_raw": "browsing_raw",
+    "search_train_raw": "search_raw",
+    "sku_to_content_raw": "content_raw",
+}
 
 
 class LandingTables(NamedTuple):
@@ -33,11 +39,6 @@ class LandingTables(NamedTuple):
     search: str
     content: str
 
-    @classmethod
-    def in_schema(cls, schema: str) -> "LandingTables":
-        """The tables that ``upload_exports`` makes in ``schema``."""
-        return cls._make(f"{schema}.{name}" for name in UPLOADED_TABLES)
-
 
 def upload_exports(
     spark: SparkSession,
@@ -48,10 +49,7 @@ def upload_exports(
     multiline: bool = False,
     row_cap: int | None = None,
 ) -> LandingTables:
-    """Create or replace the landing tables from the three CSV exports in ``data_dir``.
-
-    ``row_cap`` loads only so many rows of each export, for a quick trial.
-    """
+    """Create or replace the landing tables from the three CSV exports in ``data_dir``."""
     target = Schema(spark, schema, warehouse_dir)
     browsing, search, content = (
         read_export(spark, path, name, multiline, row_cap) for name, path in export_paths(data_dir).items()
@@ -61,15 +59,18 @@ def upload_exports(
         land_search(search, organization_id),
         land_content(content, organization_id).drop("item_vector", "image_vector"),
     )
-    return LandingTables._make(map(target.store_table, UPLOADED_TABLES, landed))
+    return LandingTables(*map(target.store_table, UPLOADED_TABLES, landed))
+
+
+def uploaded_tables(source: Schema) -> LandingTables:
+    """The tables of an earlier upload, attached again if the catalog did not outlive that session."""
+    return LandingTables(*(source.find_table(name, SCHEMAS[dataset]) for name, dataset in UPLOADED_TABLES.items()))
 
 
 def attach_landing_datasets(target: Schema, data_dir: str) -> LandingTables:
     """Make catalog tables of landing data that lies in ``data_dir`` as Parquet."""
-    return LandingTables._make(
-        target.attach_table(name, dataset_path(data_dir, name), read_dataset(target.spark, data_dir, name).schema)
-        for name in ("browsing_raw", "search_raw", "content_raw")
-    )
+    names = UPLOADED_TABLES.values()
+    return LandingTables(*(target.attach_table(name, dataset_path(data_dir, name), SCHEMAS[name]) for name in names))
 
 
 def build_models(
@@ -87,7 +88,6 @@ def build_models(
     kept as its steps, so that a resumed run publishes them again without computing them.
     """
     models: dict[str, str] = {}
-    inputs = [sources.browsing]
 
     def home(model: str) -> Schema:
         return Schema(spark, (model_schemas or {}).get(model, schema), warehouse_dir)
@@ -96,12 +96,12 @@ def build_models(
         models[model] = home(model).publish_view(model, query)
 
     def table(model: str, operator: Callable[[DataFrame], DataFrame], source: str) -> None:
+        rows = spark.table(models[source])
         if run is None:
-            models[model] = home(model).store_table(model, operator(spark.table(models[source])))
-            return
-        step = run.dataset(model, model, list(inputs), lambda: operator(spark.table(models[source])))
-        inputs.append(step.path)
-        models[model] = _publish(home(model), run, step)
+            models[model] = home(model).store_table(model, operator(rows))
+        else:
+            inputs = [sources.browsing, run.path_of(source)]
+            models[model] = _table_step(run, home(model), model, inputs, lambda: operator(rows))
 
     view("browsing_flattened", flatten_browsing.sql(sources.browsing))
     view("search_flattened", flatten_search.sql(sources.search))
@@ -113,11 +113,13 @@ def build_models(
     return models
 
 
-def validate_models(run: Run, models: Mapping[str, DataFrame], suite_dir: str | None = None) -> DataFrame:
-    """Store the results of the guarding suites under the run, then raise ``DataQualityError`` if any failed."""
+def validate_models(run: Run, models: Mapping[str, DataFrame], source: str, suite_dir: str | None = None) -> DataFrame:
+    """Check the models built from ``source`` with the guarding suites and store the results under the run.
+
+    Raises ``DataQualityError`` afterwards if any check failed.
+    """
     suites = gate_suites(run.spark, suite_dir)
-    inputs = [run.path_of("distinct_events"), suites]
-    results = run.read(run.dataset("validate", "gate", inputs, lambda: gate_report(models, suites)))
+    results = run.read(run.dataset("validate", "gate", [source, suites], lambda: gate_report(models, suites)))
     require_success(results)
     return results
 
@@ -133,20 +135,24 @@ def run_export_flow(
     multiline: bool = False,
 ) -> DataFrame:
     """Take one shop's browsing export to stored cart sessions; returns every session's statistics and label."""
-    run, target = Run(spark, output_dir, EXPORT_FLOW, run_id, origin), Schema(spark, schema, output_dir)
+    run = Run(spark, output_dir, EXPORT_FLOW, run_id, origin)
+    target = Schema(spark, schema, run.folder)
 
-    def table(name: str, inputs: list[str], build: Callable[[], DataFrame]) -> tuple[DataFrame, str]:
-        step = run.dataset(name, name, inputs, build)
-        return spark.table(_publish(target, run, step)), step.path
+    def table(name: str, inputs: list, build: Callable[[], DataFrame]) -> DataFrame:
+        return spark.table(_table_step(run, target, name, inputs, build))
 
-    def landed_export() -> DataFrame:
-        return land_browsing(read_export(spark, browsing_csv, "browsing_train", multiline), organization_id)
-
-    landed, landed_path = table("browsing_train_raw", [browsing_csv, organization_id], landed_export)
-    events, events_path = table("distinct_events", [landed_path], lambda: distinct_events(flatten_browsing(landed)))
-    table("cart_sessions", [events_path], lambda: cart_sessions(events))
-    return labelled_session_stats(events).drop("organization_id", "end_time")
+    landed = table(
+        "browsing_train_raw",
+        [browsing_csv, organization_id],
+        lambda: land_browsing(read_export(spark, browsing_csv, "browsing_train", multiline), organization_id),
+    )
+    flattened = flatten_browsing(landed)
+    events = table("distinct_events", [run.path_of("browsing_train_raw")], lambda: distinct_events(flattened))
+    table("cart_sessions", [run.path_of("distinct_events")], lambda: cart_sessions(events))
+    return labelled_session_stats(events).drop(ORGANIZATION, "end_time")
 
 
-def _publish(target: Schema, run: Run, step: Step) -> str:
-    return target.attach_table(step.dataset, step.path, run.read(step).schema)
+def _table_step(run: Run, target: Schema, name: str, inputs: list, build: Callable[[], DataFrame]) -> str:
+    """A step whose output is published as a table; publishing is repeated even when the step is not."""
+    step = run.dataset(name, name, inputs, build)
+    return target.attach_table(name, step.path, step.schema)

@@ -1,9 +1,9 @@
 """Ready-made queries over a folder of datasets.
 
-Each query is a function of ``(spark, data_dir)`` that returns a DataFrame. Whatever it stores on the
-way goes to a new place in the cluster's shared folder; to choose places and settings, call the
-operators and flows that it is made of.
+Each query is a function of ``(spark, data_dir)`` that returns a DataFrame. Whatever it stores goes to
+a new place in the cluster's shared folder, unless an optional argument names another.
 
-A constant named ``<QUERY>_SQL`` states the same result in DuckDB's SQL, over views named after the
-datasets. It is written independently of the Spark code, and the tests compare the two.
+The constants that end in ``_SQL`` state a query's result, or the part of it that is not learned or
+drawn, in DuckDB's SQL over views named after the datasets. They are plain rather than fast and never
+run on Spark: the tests compare each query with them.
 """

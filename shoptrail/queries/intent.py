@@ -17,9 +17,9 @@ def read_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.export_sequences(read_dataset(spark, data_dir, "browsing_train"))
 
 
-def intent_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def intent_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the four event columns of the intent flow under a run, sorted by session and time."""
-    run = Run.scratch(spark, INTENT_FLOW)
+    run = Run.fresh(spark, INTENT_FLOW, output_dir)
     return run.read(transform_step(run, data_dir, sequences.intent_events))
 
 
@@ -120,12 +120,26 @@ FROM (SELECT session_id_hash, y, len(x)::INTEGER AS seq_length,
       FROM ({INTENT_DATASET_LOCAL_SQL}))"""
 
 
+def fixed_length_sequences(spark: SparkSession, data_dir: str, length: int = 64) -> DataFrame:
+    """Intent sequences padded or cut to their last ``length`` codes, so one long session widens no other row."""
+    return sequences.pad_sequences(read_sequences(spark, data_dir), length)
+
+
+FIXED_LENGTH_SEQUENCES_SQL = f"""
+SELECT *, [[(place = code)::INTEGER FOR place IN range(7)] FOR code IN padded] AS one_hot
+FROM (SELECT session_id_hash, y, len(x)::INTEGER AS seq_length, list_resize(x[-64:], 64, 7) AS padded
+      FROM ({INTENT_DATASET_LOCAL_SQL}))"""
+
+
 def random_split(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The labelled sessions split repeatably at random into 75% 'train' and 25% 'test'."""
     labelled = sequences.session_labels(read_dataset(spark, data_dir, "browsing_train"))
     return splits.random_split(labelled.drop("start_ms"), seed=seed)
 
 
+SESSION_LABELS_SQL = f"SELECT session_id_hash, y FROM ({INTENT_DATASET_LOCAL_SQL})"
+
+
 def positional_split(spark: SparkSession, data_dir: str, train_share: float = 0.8) -> DataFrame:
     """The labelled sessions split by start time, to test a model on later traffic."""
     labelled = sequences.session_labels(read_dataset(spark, data_dir, "browsing_train"))

@@ -41,11 +41,14 @@ def bronze_content(spark: SparkSession, data_dir: str, organization_id: str = DE
 
 
 def partitioned_write(
-    spark: SparkSession, data_dir: str, folders: Sequence[str] = ("event_date", "event_type")
+    spark: SparkSession,
+    data_dir: str,
+    folders: Sequence[str] = ("event_date", "event_type"),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store browsing events in one folder per UTC day and event type, and profile each folder."""
     events = read_dataset(spark, data_dir, "browsing_train").withColumn("event_date", utc_date(F.col(EPOCH_MS)))
-    stored = write_dataset(events, scratch_folder(spark, "datasets"), "browsing_train", folders)
+    stored = write_dataset(events, output_dir or scratch_folder(spark, "datasets"), "browsing_train", folders)
     return folder_profile(stored, folders)
 
 

@@ -23,9 +23,9 @@ SELECT DISTINCT request_id, if(session_text <> '', string_split(session_text, ',
 FROM rec_requests"""
 
 
-def rec_detail_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def rec_detail_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the product-detail views under a run, sorted by session and time."""
-    run = Run.scratch(spark, RECOMMENDER_FLOW)
+    run = Run.fresh(spark, RECOMMENDER_FLOW, output_dir)
     return run.read(transform_step(run, data_dir, products.detail_events))
 
 
@@ -64,9 +64,11 @@ def chrono_split_approx(spark: SparkSession, data_dir: str, train_share: float =
     return splits.cut_time_split(materialize(rec_sessions(spark, data_dir).drop("skus")), train_share)
 
 
-def item_vocabulary(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
+def item_vocabulary(
+    spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT, output_path: str | None = None
+) -> DataFrame:
     """Number the frequent products of the training sessions, and export the token map as JSON."""
-    path = scratch_folder(spark, "token_map")
+    path = output_path or scratch_folder(spark, "token_map")
     Vocabulary.build(sessions_in(chrono_split(spark, data_dir), "train"), min_count).save(path)
     return Vocabulary.load(spark, path).tokens
 
@@ -162,6 +164,15 @@ def fallback_recommendations(spark: SparkSession, data_dir: str, seed: int = 0)
     return recommend.fallback_recommendations(read_requests(spark, data_dir), known, seed=seed)
 
 
+KNOWN_WORDS_SQL = f"""
+SELECT request_id, len([sku FOR sku IN skus IF sku IN known]) AS known_words
+FROM ({REQUEST_WORDS_SQL}), {_token_list_sql(ITEM_VOCABULARY_SQL)}"""
+
+FALLBACK_SIZES_SQL = f"""
+SELECT request_id, (SELECT least(count(*), 10) FROM ({ITEM_VOCABULARY_SQL})) AS list_size
+FROM ({KNOWN_WORDS_SQL}) WHERE known_words = 0"""
+
+
 def popularity_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hit rate of always recommending the most viewed products: the floor for any recommender."""
     sessions = chrono_split(spark, data_dir)

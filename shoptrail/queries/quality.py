@@ -39,9 +39,10 @@ def _suite_sql(data: str, shortest: int, *row_checks: tuple[str, str, str]) -> s
     UNION ALL SELECT 'column_order', '*', true, NULL, n, NULL FROM totals {counted}"""
 
 
-def expectations_intent(spark: SparkSession, data_dir: str) -> DataFrame:
+def expectations_intent(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run and store the six checks of the intent flow on its events."""
-    run, events = Run.scratch(spark, INTENT_FLOW), sequences.intent_events(read_dataset(spark, data_dir, BROWSING))
+    run = Run.fresh(spark, INTENT_FLOW, output_dir)
+    events = sequences.intent_events(read_dataset(spark, data_dir, BROWSING))
     return run.read(validate_step(run, BROWSING, events, data_dir))
 
 
@@ -54,9 +55,10 @@ EXPECTATIONS_INTENT_SQL = _suite_sql(
 )
 
 
-def expectations_rec(spark: SparkSession, data_dir: str) -> DataFrame:
+def expectations_rec(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run and store the five checks of the recommender flow on its detail events."""
-    run, details = Run.scratch(spark, RECOMMENDER_FLOW), detail_events(read_dataset(spark, data_dir, BROWSING))
+    run = Run.fresh(spark, RECOMMENDER_FLOW, output_dir)
+    details = detail_events(read_dataset(spark, data_dir, BROWSING))
     return run.read(validate_step(run, BROWSING, details, data_dir))
 
 
@@ -68,13 +70,13 @@ EXPECTATIONS_REC_SQL = _suite_sql(
 )
 
 
-def warehouse_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run and store the two suites that guard training; fails if the gate is closed."""
     models = {
         "content_flattened": warehouse.content_flattened(spark, data_dir),
         "session_stats": warehouse.session_stats(spark, data_dir),
     }
-    return validate_models(Run.scratch(spark, WAREHOUSE_FLOW), models)
+    return validate_models(Run.fresh(spark, WAREHOUSE_FLOW, output_dir), models, data_dir)
 
 
 WAREHOUSE_VALIDATION_SQL = f"""
@@ -212,6 +214,13 @@ def avg_session_length_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.estimated_session_lengths(read_dataset(spark, data_dir, BROWSING))
 
 
+EXACT_SESSION_COUNTS_SQL = """
+SELECT period, count(*) AS row_count, count(DISTINCT session_id_hash) AS session_count
+FROM (SELECT session_id_hash, unnest([strftime(epoch_ms(server_timestamp_epoch_ms), '%Y-%m-%d'), 'all']) AS period
+      FROM browsing_train WHERE session_id_hash IS NOT NULL)
+WHERE period IS NOT NULL GROUP BY period"""
+
+
 def session_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of session duration and size per shop, to set bounds and spot crawlers."""
     return audits.session_quantiles(warehouse.session_stats(spark, data_dir))

@@ -99,10 +99,10 @@ SELECT rank, count(*) AS shown_count, count(*) FILTER ('detail' IN actions) AS v
 FROM followed GROUP BY rank"""
 
 
-def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a summary of each served model's input lengths and labels, as its baseline for monitoring."""
     summary = monitoring.prediction_summary(read_dataset(spark, data_dir, "prediction_events"))
-    return write_dataset(summary, scratch_folder(spark, "monitoring"), "prediction_summary")
+    return write_dataset(summary, output_dir or scratch_folder(spark, "monitoring"), "prediction_summary")
 
 
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:

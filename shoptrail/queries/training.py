@@ -1,4 +1,4 @@
-"""Training, judging and using models. Learned results have no SQL; held-out tests judge them."""
+"""Training, judging and using models. The SQL states only the columns that do not depend on learning."""
 
 from dataclasses import replace
 
@@ -15,8 +15,14 @@ from shoptrail.plans.intent import run_intent_flow, run_warehouse_intent_flow
 from shoptrail.plans.recommender import run_embedding_sweep, run_recommender_flow
 from shoptrail.plans.scoring import answer_product_requests, score_intent_requests
 from shoptrail.plans.warehouse import attach_landing_datasets
-from shoptrail.queries.intent import read_sequences
-from shoptrail.queries.products import chrono_split
+from shoptrail.queries.intent import ENCODE_REQUESTS_SQL, INTENT_DATASET_LOCAL_SQL, INTENT_DATASET_SQL, read_sequences
+from shoptrail.queries.products import (
+    ALL_TOKENS_SQL,
+    ITEM_VOCABULARY_SQL,
+    KNOWN_WORDS_SQL,
+    LEAVE_LAST_OUT_SQL,
+    chrono_split,
+)
 from shoptrail.sources.catalog import Schema
 from shoptrail.sources.datasets import read_dataset
 from shoptrail.sources.scratch import materialize, scratch_folder, unique_name
@@ -41,13 +47,19 @@ def local_intent_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_intent_flow(spark, data_dir, *_new_run(spark)).predictions
 
 
+SEQUENCE_LENGTHS_SQL = f"SELECT session_id_hash, y, len(x) AS seq_length FROM ({INTENT_DATASET_LOCAL_SQL})"
+
+
 def warehouse_intent_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the warehouse intent flow; returns every labelled session with its split and score."""
-    schema = Schema.scratch(spark)
+    schema = Schema.named_or_scratch(spark)
     result = run_warehouse_intent_flow(spark, attach_landing_datasets(schema, data_dir), schema.name, *_new_run(spark))
     return result.predictions.drop("seq_length")
 
 
+WAREHOUSE_LABELS_SQL = f"SELECT session_id_hash, organization_id, y FROM ({INTENT_DATASET_SQL})"
+
+
 def intent_ngram_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each pair of consecutive actions changes the odds of a purchase."""
     return pair_effects(read_sequences(spark, data_dir))
@@ -72,16 +84,27 @@ def intent_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("request_id", "seq_length", "probability")
 
 
+REQUEST_LENGTHS_SQL = f"SELECT request_id, len(codes) AS seq_length FROM ({ENCODE_REQUESTS_SQL})"
+
+
 def rec_embedding_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the next-product flow with learned vectors; returns the outcome of each validation session."""
     return run_recommender_flow(spark, data_dir, *_new_run(spark), model="embedding").predictions
 
 
+READY_CASES_SQL = f"SELECT session_id_hash, target, status = 'ready' AS predicted FROM ({LEAVE_LAST_OUT_SQL})"
+
+
 def rec_masked_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the next-product flow with the masked model; returns the outcome of each validation session."""
     return run_recommender_flow(spark, data_dir, *_new_run(spark), model="masked").predictions
 
 
+SEEN_TARGETS_SQL = f"""
+SELECT session_id_hash, target, target IN (SELECT product_sku_hash FROM ({ALL_TOKENS_SQL})) AS predicted
+FROM ({LEAVE_LAST_OUT_SQL})"""
+
+
 def masked_transformer_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the next-product flow with the transformer; returns each epoch's loss and the final hit rate."""
     result = run_recommender_flow(spark, data_dir, *_new_run(spark), model="transformer")
@@ -94,6 +117,9 @@ def product_embeddings(spark: SparkSession, data_dir: str, settings_file: str |
     return train_embeddings(spark, data_dir, settings_file).product_vectors.withColumnRenamed("vector", "embedding")
 
 
+TOKEN_IDS_SQL = f"SELECT product_sku_hash, token_id FROM ({ITEM_VOCABULARY_SQL})"
+
+
 def embedding_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hit rate of product vectors under four settings, and which of them is best."""
     return run_embedding_sweep(spark, data_dir, *_new_run(spark))
@@ -105,5 +131,8 @@ def rec_request_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_product_requests(requests, model_dir, scratch_folder(spark, "answers")).drop("model_run")
 
 
+CONTEXT_SIZES_SQL = f"SELECT request_id, least(known_words, 19) AS context_size FROM ({KNOWN_WORDS_SQL})"
+
+
 def _new_run(spark: SparkSession) -> tuple[str, str]:
     return scratch_folder(spark, "runs"), unique_name("run")

@@ -70,9 +70,10 @@ SELECT product_sku_hash, organization_id,
 FROM {_with_payload("content_raw", "metadata")}"""
 
 
-def distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_events(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
     """Store the events without the page views that echo a product event, each with its normalized action."""
-    return spark.table(Schema.scratch(spark).store_table("distinct_events", read_events(spark, data_dir)))
+    events = read_events(spark, data_dir)
+    return spark.table(Schema.named_or_scratch(spark, schema).store_table("distinct_events", events))
 
 
 DISTINCT_EVENTS_SQL = f"""
@@ -104,10 +105,10 @@ SELECT session_id_hash, organization_id,
 FROM ({DISTINCT_EVENTS_SQL}) GROUP BY 1, 2"""
 
 
-def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def sessions(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
     """Store every session with its events in one time-ordered array."""
     gathered = session_operators.sessions(read_events(spark, data_dir))
-    return spark.table(Schema.scratch(spark).store_table("sessions", gathered))
+    return spark.table(Schema.named_or_scratch(spark, schema).store_table("sessions", gathered))
 
 
 SESSIONS_SQL = f"""
@@ -137,10 +138,10 @@ def cart_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 CART_SESSIONS_SQL = f"SELECT * FROM ({SESSIONS_SQL}) WHERE add_action_count > 0"
 
 
-def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_build(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
     """Build all seven models as views and tables, and profile each as read back by its name."""
-    schema = Schema.scratch(spark)
-    return model_profile(spark, build_models(spark, attach_landing_datasets(schema, data_dir), schema.name))
+    target = Schema.named_or_scratch(spark, schema)
+    return model_profile(spark, build_models(spark, attach_landing_datasets(target, data_dir), target.name))
 
 
 MODEL_SQL = {

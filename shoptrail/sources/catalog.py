@@ -1,14 +1,15 @@
 """Named tables and views in the session's catalog."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from shoptrail.sources import files
 from shoptrail.sources.scratch import shared_folder, unique_name
 
 
 class Schema:
-    """A catalog schema, created if missing. Its methods replace what they name and return its full name."""
+    """A catalog schema, created if missing. Its methods return the full name of their table or view."""
 
     def __init__(self, spark: SparkSession, name: str, warehouse_dir: str | None = None):
         """A new schema is placed under ``warehouse_dir``, or else in the session's own warehouse."""
@@ -16,34 +17,47 @@ class Schema:
         self.name = name.strip()
         if not self.name:
             raise ValueError("The schema name must not be empty")
-        location = f" LOCATION {_literal(files.join(warehouse_dir, self.name))}" if warehouse_dir else ""
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(self.name)}{location}")
+        statement = f"CREATE SCHEMA IF NOT EXISTS {_identifier(self.name)}"
+        if warehouse_dir:
+            statement += f" LOCATION {_literal(files.absolute(spark, files.join(warehouse_dir, self.name)))}"
+        spark.sql(statement)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Schema":
-        """A new schema in the shared folder, for tables that need not be found again."""
-        return cls(spark, unique_name("shoptrail"), shared_folder(spark))
+    def named_or_scratch(cls, spark: SparkSession, name: str | None = None) -> Self:
+        """The schema called ``name``; without a name, a new one in the shared folder."""
+        return cls(spark, unique_name("shoptrail"), shared_folder(spark)) if name is None else cls(spark, name)
 
     def store_table(self, name: str, rows: DataFrame) -> str:
-        """Write ``rows`` as a Parquet table in the schema's folder."""
-        folder = self.spark.catalog.getDatabase(_identifier(self.name)).locationUri
-        rows.write.saveAsTable(self._full_name(name), "parquet", "overwrite", path=files.join(folder, name))
+        """Create or replace a Parquet table of ``rows`` in the schema's folder."""
+        rows.write.saveAsTable(self._full_name(name), "parquet", "overwrite", path=self._table_path(name))
         return self._full_name(name)
 
-    def attach_table(self, name: str, path: str, schema: StructType) -> str:
-        """Give Parquet files that already exist a table name, without copying them."""
+    def attach_table(self, name: str, path: str, columns: str) -> str:
+        """Create or replace a table over Parquet files that already exist, without copying them."""
+        location = _literal(files.absolute(self.spark, path))
         self.spark.sql(f"DROP TABLE IF EXISTS {self._full_name(name)}")
-        self.spark.catalog.createTable(self._full_name(name), path, "parquet", schema)
+        self.spark.sql(f"CREATE TABLE {self._full_name(name)} ({columns}) USING parquet LOCATION {location}")
         return self._full_name(name)
 
+    def find_table(self, name: str, columns: str) -> str:
+        """A table that ``store_table`` wrote. Its files are attached again if the catalog has forgotten them."""
+        if self.spark.catalog.tableExists(self._full_name(name)):
+            return self._full_name(name)
+        if not files.exists(self.spark, self._table_path(name)):
+            raise FileNotFoundError(f"Schema {self.name} has no table {name}")
+        return self.attach_table(name, self._table_path(name), columns)
+
     def publish_view(self, name: str, query: str) -> str:
-        """Store a SQL query as a permanent view."""
+        """Create or replace a permanent view of a SQL query."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._full_name(name)} AS {query}")
         return self._full_name(name)
 
     def _full_name(self, name: str) -> str:
         return f"{_identifier(self.name)}.{_identifier(name)}"
 
+    def _table_path(self, name: str) -> str:
+        return files.join(self.spark.catalog.getDatabase(_identifier(self.name)).locationUri, name)
+
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

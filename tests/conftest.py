@@ -61,8 +61,11 @@ def dirty_dir(tmp_path_factory, sample_dir):
         source = pq.read_table(Path(sample_dir) / f"{name}.parquet")
         rows = source.to_pylist()
         optional = [column for column in source.column_names if column not in REQUIRED.get(name, ())]
-        for row in chance.sample(rows, len(rows) // 10):
-            row[chance.choice(optional)] = None
+        for row in rows:
+            # Seeded by its content, so that a call or prediction logged twice still gives equal rows.
+            fate = random.Random(repr(row))
+            if fate.random() < 0.1:
+                row[fate.choice(optional)] = None
         if name not in UNIQUE:
             rows += chance.choices(rows, k=len(rows) // 20)
         chance.shuffle(rows)

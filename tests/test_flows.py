@@ -15,10 +15,11 @@ from shoptrail.plans.intent import run_intent_flow, run_warehouse_intent_flow
 from shoptrail.plans.recommender import run_embedding_sweep, run_recommender_flow
 from shoptrail.plans.runs import Run, run_history
 from shoptrail.plans.steps import transform_step
-from shoptrail.plans.warehouse import LandingTables, build_models, run_export_flow
+from shoptrail.plans.warehouse import build_models, run_export_flow, uploaded_tables
 from shoptrail.quality.expectations import DataQualityError
 from shoptrail.quality.profiles import landing_profile
-from shoptrail.queries.intent import INTENT_DATASET_LOCAL_SQL
+from shoptrail.queries.training import REQUEST_LENGTHS_SQL, SEQUENCE_LENGTHS_SQL
+from shoptrail.sources.catalog import Schema
 from shoptrail.sources.datasets import read_dataset
 from shoptrail.sources.exports import CSV_FORMAT, export_paths
 from tests.support import area_under_roc, assert_matches_sql, assert_same_rows, rows_of
@@ -48,7 +49,7 @@ def landing(spark, export_dir):
     """Landing tables, loaded through the command line after a capped trial load."""
     cli.main(["upload", export_dir, "landing", "--row-cap", "5"])
     cli.main(["upload", export_dir, "landing"])
-    return LandingTables.in_schema("landing")
+    return uploaded_tables(Schema(spark, "landing"))
 
 
 @pytest.fixture(scope="module")
@@ -99,16 +100,16 @@ def test_a_resumed_intent_run_trains_on_its_origins_data(spark, sample_dir, inte
     output_dir, result = intent_run
     steps = {"transform": "first", "validate": "first", "prepare": "first", "train": "second"}
     assert producers(spark, output_dir, "second") == steps
-    sql = f"SELECT session_id_hash, y, len(x) AS seq_length FROM ({INTENT_DATASET_LOCAL_SQL})"
-    assert_matches_sql(result.predictions.select("session_id_hash", "y", "seq_length"), sql, sample_dir)
+    assert_matches_sql(result.predictions.select("session_id_hash", "y", "seq_length"), SEQUENCE_LENGTHS_SQL, sample_dir)
     held_out = rows_of(result.predictions.where("split = 'test'").select("y", "probability"))
     assert area_under_roc(*zip(*held_out)) > 0.75 and result.metrics["test_accuracy"] > 0.7
 
 
 def test_request_scores_name_the_run_of_their_model(spark, sample_dir, intent_run, tmp_path):
     cli.main(["score-requests", sample_dir, intent_run[1].model_dir, str(tmp_path / "scores")])
-    scores = spark.read.parquet(str(tmp_path / "scores")).select("request_id", "model_run")
-    assert_matches_sql(scores, "SELECT DISTINCT request_id, 'second' AS model_run FROM intent_requests", sample_dir)
+    scores = spark.read.parquet(str(tmp_path / "scores"))
+    assert_matches_sql(scores.select("request_id", "seq_length"), REQUEST_LENGTHS_SQL, sample_dir)
+    assert_same_rows(scores.select("model_run").distinct(), [("second",)])
 
 
 def test_every_test_query_gets_exactly_one_label(spark, intent_run, tmp_path):
@@ -129,6 +130,14 @@ def test_a_second_upload_replaces_the_first(spark, sample_dir, landing):
     assert counts["sku_to_content_raw"] == read_dataset(spark, sample_dir, "sku_to_content").count()
 
 
+def test_uploaded_tables_are_found_again_when_the_catalog_forgets_them(spark, landing):
+    size = spark.table(landing.search).count()
+    spark.sql(f"DROP TABLE {landing.search}")
+    assert spark.table(uploaded_tables(Schema(spark, "landing")).search).count() == size
+    with pytest.raises(FileNotFoundError, match="no table"):
+        uploaded_tables(Schema(spark, "never_loaded"))
+
+
 def test_a_rebuild_follows_its_source_and_a_models_own_schema_wins(spark, landing):
     spark.table(landing.browsing).limit(0).write.saveAsTable("landing.nothing")
     own = {"sessions": "gold"}

@@ -133,10 +133,8 @@ def test_column_profile_counts_code_points_and_keeps_empty_datasets(spark):
 
 
 def test_session_estimates_are_close_to_exact_counts(spark, dirty_dir):
-    sql = """SELECT unnest([strftime(epoch_ms(server_timestamp_epoch_ms), '%Y-%m-%d'), 'all']) AS period, *
-             FROM browsing_train WHERE session_id_hash IS NOT NULL"""
-    sql = f"SELECT period, count(*), count(DISTINCT session_id_hash) FROM ({sql}) WHERE period IS NOT NULL GROUP BY 1"
-    exact, estimated = rows_of(run_sql(sql, dirty_dir)), rows_of(quality.avg_session_length_approx(spark, dirty_dir))
+    exact = rows_of(run_sql(quality.EXACT_SESSION_COUNTS_SQL, dirty_dir))
+    estimated = rows_of(quality.avg_session_length_approx(spark, dirty_dir))
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
     for (_, _, sessions), (_, rows, estimate, average, success) in zip(exact, estimated):
         assert abs(estimate - sessions) <= max(3, 0.05 * sessions)

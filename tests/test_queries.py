@@ -2,8 +2,8 @@
 
 import pytest
 
-from shoptrail.queries import intent, landing, products, quality, reports, similarity, warehouse
-from tests.support import assert_matches_sql, physical_plan
+from shoptrail.queries import intent, landing, products, quality, reports, similarity, training, warehouse
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, run_sql
 
 QUERIES = {
     name: (query, getattr(module, f"{name.upper()}_SQL"))
@@ -11,6 +11,19 @@ QUERIES = {
     for name, query in vars(module).items()
     if getattr(query, "__module__", None) == module.__name__ and hasattr(module, f"{name.upper()}_SQL")
 }
+# Queries with learned, drawn or freely spelled columns, and the SQL of their other columns.
+PARTLY_FIXED = {
+    warehouse.content_flattened: warehouse.CONTENT_VALUES_SQL,
+    intent.random_split: intent.SESSION_LABELS_SQL,
+    products.fallback_recommendations: products.FALLBACK_SIZES_SQL,
+    training.local_intent_run: training.SEQUENCE_LENGTHS_SQL,
+    training.warehouse_intent_run: training.WAREHOUSE_LABELS_SQL,
+    training.intent_request_scores: training.REQUEST_LENGTHS_SQL,
+    training.rec_embedding_run: training.READY_CASES_SQL,
+    training.rec_masked_run: training.SEEN_TARGETS_SQL,
+    training.product_embeddings: training.TOKEN_IDS_SQL,
+    training.rec_request_predictions: training.CONTEXT_SIZES_SQL,
+}
 # Reports that have rows to show even when there is no data.
 FIXED_SHAPE = [
     "catalog_coverage",
@@ -39,6 +52,7 @@ def test_report_keeps_its_rows_without_data(spark, empty_dir, name):
     assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
 
 
-def test_flattened_content_has_the_values_of_its_sql(spark, dirty_dir):
-    values = warehouse.content_flattened(spark, dirty_dir).drop("item_vector", "image_vector")
-    assert_matches_sql(values, warehouse.CONTENT_VALUES_SQL, dirty_dir)
+@pytest.mark.parametrize("query", PARTLY_FIXED)
+def test_fixed_columns_of_an_open_result_equal_their_sql(spark, dirty_dir, query):
+    expected = run_sql(PARTLY_FIXED[query], dirty_dir)
+    assert_same_rows(query(spark, dirty_dir).select(expected.column_names), expected)
