@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import warehouse_action
-from shoptrail.operators.skew import HEAVY_KEY_ROWS, Lookup, heavy_keys
+from shoptrail.operators.skew import Lookup, heavy_keys
 from shoptrail.operators.timelines import slice_hash
 from shoptrail.sources.schemas import ORGANIZATION, SESSION_ID, SKU
 from shoptrail.sources.scratch import materialize
@@ -26,12 +26,12 @@ EVENT = [SESSION_ID, TIME, ORGANIZATION, "event_type", "product_action", SKU, "h
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def distinct_events(flattened: DataFrame, heavy_rows: int = HEAVY_KEY_ROWS) -> DataFrame:
+def distinct_events(flattened: DataFrame) -> DataFrame:
     """Every event of the winning type of its moment, repeats included, with its ``normalized_action``.
 
     Events without session, time or type are dropped.
     """
-    winners = _by_slice(flattened, _winners_by_window, _winners_by_join, heavy_rows)
+    winners = _by_slice(flattened, _winners_by_window, _winners_by_join)
     action = warehouse_action(F.col("event_type"), F.col("product_action"))
     return winners.withColumn("normalized_action", action)
 
@@ -41,19 +41,19 @@ def collapse_copies(events: DataFrame) -> DataFrame:
     return _aggregate(events, events.columns, F.count("*").alias("copies"))
 
 
-def crowded_moments(flattened: DataFrame, heavy_rows: int = HEAVY_KEY_ROWS) -> DataFrame:
+def crowded_moments(flattened: DataFrame) -> DataFrame:
     """The moments with several events, and how many of those survive ``distinct_events``."""
-    return _by_slice(flattened, _count_moments, _count_moments, heavy_rows).where(F.col("row_count") > 1)
+    return _by_slice(flattened, _count_moments, _count_moments).where(F.col("row_count") > 1)
 
 
 def _slice() -> Column:
     return slice_hash(SESSION, F.unix_millis(TIME))
 
 
-def _by_slice(flattened: DataFrame, on_ordinary: Transform, on_heavy: Transform, heavy_rows: int) -> DataFrame:
+def _by_slice(flattened: DataFrame, on_ordinary: Transform, on_heavy: Transform) -> DataFrame:
     events = flattened.where(F.col(SESSION_ID).isNotNull() & F.col(TIME).isNotNull()).select(*EVENT)
     key = _slice()
-    heavy = heavy_keys(events, key, heavy_rows)
+    heavy = heavy_keys(events, key)
     if not heavy:
         return on_ordinary(events.repartition(key))
     ordinary = on_ordinary(events.where(~key.isin(heavy)).repartition(key))

@@ -34,41 +34,38 @@ def action_sessions(browsing: DataFrame) -> DataFrame:
     return sessions.selectExpr(SESSION_ID, "items AS actions", "length AS action_count", "start AS start_ms")
 
 
-def export_cart_codes(browsing: DataFrame) -> DataFrame:
-    """The ordered action ``codes`` of every exported session with an add."""
-    return _cart_codes(timed_actions(browsing), [SESSION_ID], EPOCH_MS, "action", actions.EXPORT_CODES)
+def export_sequences(browsing: DataFrame) -> DataFrame:
+    """The training sequence ``x`` and label ``y`` (1 purchase, 0 abandonment) of each exported cart session.
+
+    The purchase itself is taken out, and a second purchase ends the sequence. Sessions that buy
+    before their first add have no label and give no row.
+    """
+    return _training_sequences(_export_carts(browsing, purchases=2))
 
 
-def warehouse_cart_codes(events: DataFrame) -> DataFrame:
-    """The ordered action ``codes`` of every warehouse session with an add, from deduplicated events."""
-    return _cart_codes(events, SESSION, TIME, "normalized_action", actions.WAREHOUSE_CODES)
+def warehouse_sequences(events: DataFrame) -> DataFrame:
+    """As ``export_sequences``, from the warehouse's stored deduplicated events."""
+    carts = _cart_codes(events, SESSION, TIME, "normalized_action", actions.WAREHOUSE_CODES, purchases=2)
+    return _training_sequences(carts)
 
 
-def stored_cart_codes(cart_sessions: DataFrame) -> DataFrame:
-    """The same as ``warehouse_cart_codes``, from sessions whose events are already in order."""
+def cart_session_sequences(cart_sessions: DataFrame) -> DataFrame:
+    """As ``warehouse_sequences``, from sessions whose events are already in order; it needs no shuffle."""
     codes = actions.action_codes(F.col("events.normalized_action"), actions.WAREHOUSE_CODES)
-    return cart_sessions.select(*SESSION, codes.alias("codes"))
+    return _training_sequences(cart_sessions.select(*SESSION, codes.alias("codes")))
 
 
-def label_sequences(carts: DataFrame) -> DataFrame:
-    """Replace ``codes`` by a training sequence ``x`` and a label ``y`` (1 purchase, 0 abandonment).
+def sequences_before_purchase(browsing: DataFrame) -> DataFrame:
+    """As ``export_sequences``, but ``x`` stops at the purchase, so that later actions cannot betray it.
 
-    The purchase itself is taken out, and a second purchase ends the sequence. Sessions that buy
-    before their first add have no label and give no row.
+    ``removed_count`` is the number of those later actions.
     """
-    kept = F.concat(_before_purchase(F.col("codes")), _before_purchase(_after_purchase(F.col("codes"))))
-    return _labelled(carts, kept).drop("codes")
-
-
-def label_sequences_before_purchase(carts: DataFrame) -> DataFrame:
-    """Like ``label_sequences``, but ``x`` stops at the purchase, so later actions cannot betray it."""
-    removed = F.size(_after_purchase(F.col("codes")))
-    return _labelled(carts, _before_purchase(F.col("codes"))).withColumn("removed_count", removed).drop("codes")
-
-
-def export_sequences(browsing: DataFrame) -> DataFrame:
-    """The labelled training sequences of a browsing export."""
-    return label_sequences(export_cart_codes(browsing))
+    coded = timed_actions(browsing).where(F.col("action").isin(*actions.EXPORT_CODES))
+    carts = _export_carts(browsing, purchases=1).join(coded.groupBy(SESSION_ID).count(), SESSION_ID)
+    removed = F.coalesce(F.col("count") - _first_place(F.col("codes"), actions.PURCHASE), F.lit(0))
+    return _labelled(carts, _before_purchase(F.col("codes"))).select(
+        SESSION_ID, "x", "y", removed.cast("int").alias("removed_count")
+    )
 
 
 def session_labels(browsing: DataFrame, *more_measures: Column) -> DataFrame:
@@ -114,18 +111,27 @@ def encode_requests(requests: DataFrame) -> DataFrame:
     return coded.withColumn("one_hot", actions.one_hot(F.col("codes")))
 
 
+def _export_carts(browsing: DataFrame, purchases: int) -> DataFrame:
+    return _cart_codes(timed_actions(browsing), [SESSION_ID], EPOCH_MS, "action", actions.EXPORT_CODES, purchases)
+
+
 def _cart_codes(
-    events: DataFrame, session: list[str], time: str, action: str, codes: Mapping[str, int]
+    events: DataFrame, session: list[str], time: str, action: str, codes: Mapping[str, int], purchases: int
 ) -> DataFrame:
     """Sorted slices keep one byte per event, which is all that has to meet in a session's row."""
 
     def code(event: Column) -> Column:
         return actions.action_code(event[action], codes).cast("tinyint")
 
-    carts = Timeline(session, time, action, item=code).carts(events.where(F.col(action).isin(*codes)))
+    carts = Timeline(session, time, action, item=code).carts(events.where(F.col(action).isin(*codes)), purchases)
     return carts.select(*session, F.col("items").alias("codes"))
 
 
+def _training_sequences(carts: DataFrame) -> DataFrame:
+    codes = F.col("codes")
+    return _labelled(carts, F.concat(_before_purchase(codes), _before_purchase(_after_purchase(codes)))).drop("codes")
+
+
 def _labelled(carts: DataFrame, kept_codes: Column) -> DataFrame:
     codes = F.col("codes")
     label = actions.cart_label(_first_place(codes, actions.ADD), _first_place(codes, actions.PURCHASE))

@@ -4,19 +4,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-# The most that is ever sent to every executor, or held of a catalogue by one task.
-BROADCAST_BYTES = 128 * 2**20
-# An input of at most this size cannot overload a task, however its keys fall.
-SMALL_INPUT_BYTES = 16 * 2**20
+# Sizes at which plans change. A session can override each with the setting spark.shoptrail.<name>.
+DEFAULT_LIMITS = {
+    # The most that is ever sent to every executor, or held of a catalogue by one task.
+    "broadcastBytes": 128 * 2**20,
+    # An input of at most this size is not searched for heavy keys.
+    "smallInputBytes": 16 * 2**20,
+    # A key with about this many rows is kept from landing on one task.
+    "heavyKeyRows": 200_000,
+}
+
 # Spark packs at least 4 MB of files into a split, so below this size per core half the cores idle.
 BUSY_CORE_BYTES = 2 * 2**20
 LEAST_TASK_BYTES = 128 * 2**10
 
-HEAVY_KEY_ROWS = 200_000
 MOST_HEAVY_KEYS = 1_000
 SAMPLED_PER_HEAVY_KEY = 100
 
 
+def limit(spark: SparkSession, name: str) -> int:
+    """The session's value of one of the ``DEFAULT_LIMITS``."""
+    return int(spark.conf.get(f"spark.shoptrail.{name}", str(DEFAULT_LIMITS[name])))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to cut work into whose cost Spark cannot tell from its compressed bytes."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -24,7 +34,7 @@ def task_count(spark: SparkSession) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark estimates ``rows`` to be too few for skew to matter. An unknown size is not small."""
-    return _estimated_bytes(rows) <= SMALL_INPUT_BYTES
+    return _estimated_bytes(rows) <= limit(rows.sparkSession, "smallInputBytes")
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -34,13 +44,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * BUSY_CORE_BYTES else rows
 
 
-def heavy_keys(rows: DataFrame, key: Column, min_rows: int = HEAVY_KEY_ROWS) -> list:
-    """The heaviest values of ``key`` with about ``min_rows`` rows or more, judged by a sample.
+def heavy_keys(rows: DataFrame, key: Column) -> list:
+    """The heaviest values of ``key`` among those that count as heavy, judged by a sample.
 
     The answer only chooses between plans that give the same rows. Small inputs are not probed.
     """
     if is_small(rows):
         return []
+    min_rows = limit(rows.sparkSession, "heavyKeyRows")
     fraction = min(1.0, SAMPLED_PER_HEAVY_KEY / min_rows)
     counts = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
     heaviest = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
@@ -65,16 +76,16 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, heavy: li
 class Lookup:
     """A stored table with one row per key, measured once so that joins to it can be planned safely."""
 
-    def __init__(self, table: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES):
+    def __init__(self, table: DataFrame, key: str):
         self.table = table
         self.key = key
         row_bytes = _value_bytes(F.struct(*table.columns), table.schema)
         self.size, self.bytes = table.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
-        self.fits_in_memory = self.bytes <= broadcast_bytes
+        self.fits_in_memory = self.bytes <= limit(table.sparkSession, "broadcastBytes")
 
-    def heavy_in(self, rows: DataFrame, min_rows: int = HEAVY_KEY_ROWS) -> list[int]:
+    def heavy_in(self, rows: DataFrame) -> list[int]:
         """The ``heavy`` of ``salted_join``, for those who join the same rows more than once."""
-        return [] if self.fits_in_memory else heavy_keys(rows, F.xxhash64(self.key), min_rows)
+        return [] if self.fits_in_memory else heavy_keys(rows, F.xxhash64(self.key))
 
     def join(self, rows: DataFrame, how: str = "inner", heavy: list[int] | None = None) -> DataFrame:
         """``rows`` with the table's columns: by broadcast if it fits, else with the heavy keys salted."""

@@ -5,6 +5,7 @@ so a crawler's session is shared among as many tasks as it has slices. Only wher
 whole session in one row are its finished slices joined end to end.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -45,14 +46,15 @@ class Timeline:
         """One row per session."""
         return self._join_slices(self.slices(events))
 
-    def carts(self, events: DataFrame) -> DataFrame:
-        """One row per session with an add.
+    def carts(self, events: DataFrame, purchases: float = math.inf) -> DataFrame:
+        """One row per session with an add, complete at least up to its purchase number ``purchases``.
 
-        The other sessions are dropped before anything is collected. Finding them takes a pass of its
-        own, so ``events`` should be stored rather than computed on the fly.
+        Other sessions and later slices are dropped before anything is collected. Finding them takes a
+        pass of its own, so ``events`` should be stored rather than computed on the fly. Slices are
+        matched by their hash alone: a collision can keep a needless slice, but never lose one.
         """
         sliced = self._sliced(events)
-        candidates = salted_join(sliced, self._cart_slices(sliced), "_slice", "left_semi")
+        candidates = salted_join(sliced, self._needed_slices(sliced, purchases), "_slice", "left_semi")
         return self._join_slices(self._sort_slices(candidates)).where(F.col("adds") > 0)
 
     def _sliced(self, events: DataFrame) -> DataFrame:
@@ -62,13 +64,17 @@ class Timeline:
             {"_slice": slice_hash(self.session, time_ms), "_period": F.floor(time_ms / SLICE_MS)}
         )
 
-    def _cart_slices(self, sliced: DataFrame) -> DataFrame:
-        """All slices of the sessions with an add. A hash collision can only add slices, never lose one."""
-        slices = sliced.groupBy(F.xxhash64(*self.session).alias("session"), "_slice").agg(
-            F.bool_or(F.col(self.action) == "add").alias("has_add")
+    def _needed_slices(self, sliced: DataFrame, purchases: float) -> DataFrame:
+        """The windows run over one row per slice: at most 144 for each day that a session lasts."""
+        slices = sliced.groupBy("_slice", "_period", *self.session).agg(
+            F.count_if(F.col(self.action) == "add").alias("adds"),
+            F.count_if(F.col(self.action) == "purchase").alias("purchases"),
         )
-        in_cart = F.bool_or("has_add").over(Window.partitionBy("session"))
-        return slices.withColumn("in_cart", in_cart).where("in_cart").select("_slice")
+        so_far = Window.partitionBy(*self.session).orderBy("_period")
+        whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        earlier_purchases = F.sum("purchases").over(so_far) - F.col("purchases")
+        needed = (F.sum("adds").over(whole) > 0) & (earlier_purchases < purchases)
+        return slices.withColumn("needed", needed).where("needed").select("_slice")
 
     def _sort_slices(self, sliced: DataFrame) -> DataFrame:
         in_order = F.sort_array(F.collect_list(F.struct(self.time, self.action, *self.details)))

@@ -70,7 +70,7 @@ def run_warehouse_intent_flow(
     prepared = _prepare_step(
         run,
         run.path_of("sessions"),
-        lambda: sequences.label_sequences(sequences.stored_cart_codes(models["cart_sessions"])),
+        lambda: sequences.cart_session_sequences(models["cart_sessions"]),
         lambda: sequences.report_skipped(models["distinct_events"], "normalized_action", WAREHOUSE_CODES),
     )
     return _train_and_score(run, prepared, settings)

@@ -76,7 +76,7 @@ def intent_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse cart sessions as coded sequences ``x`` with the label ``y``: purchase or abandonment."""
     events = read_actions(spark, data_dir)
     sequences.report_skipped(events, "normalized_action", WAREHOUSE_CODES)
-    return sequences.label_sequences(sequences.warehouse_cart_codes(events))
+    return sequences.warehouse_sequences(events)
 
 
 WAREHOUSE_ACTIONS_SQL = f"""
@@ -101,8 +101,7 @@ SELECT * EXCLUDE removed_count FROM ({_sequences_sql(EXPORT_ACTIONS_SQL, "sessio
 
 def intent_dataset_noleak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported cart sessions as sequences that end before the first purchase."""
-    carts = sequences.export_cart_codes(read_dataset(spark, data_dir, "browsing_train"))
-    return sequences.label_sequences_before_purchase(carts)
+    return sequences.sequences_before_purchase(read_dataset(spark, data_dir, "browsing_train"))
 
 
 INTENT_DATASET_NOLEAK_SQL = _sequences_sql(EXPORT_ACTIONS_SQL, "session_id_hash", "view", 0)

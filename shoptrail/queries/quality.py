@@ -155,7 +155,7 @@ HAVING count(*) FILTER (normalized_action IN ('pageview', 'detail', 'add', 'remo
 
 def sequence_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check both labelled intent datasets, and report their class balance and sequence lengths."""
-    from_warehouse = sequences.label_sequences(sequences.warehouse_cart_codes(warehouse.read_actions(spark, data_dir)))
+    from_warehouse = sequences.warehouse_sequences(warehouse.read_actions(spark, data_dir))
     return audits.check_sequences({"local": read_sequences(spark, data_dir), "warehouse": from_warehouse})
 
 

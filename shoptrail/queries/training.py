@@ -105,9 +105,9 @@ SELECT session_id_hash, target, target IN (SELECT product_sku_hash FROM ({ALL_TO
 FROM ({LEAVE_LAST_OUT_SQL})"""
 
 
-def masked_transformer_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def masked_transformer_training(spark: SparkSession, data_dir: str, settings_file: str | None = None) -> DataFrame:
     """Run the next-product flow with the transformer; returns each epoch's loss and the final hit rate."""
-    result = run_recommender_flow(spark, data_dir, *_new_run(spark), model="transformer")
+    result = run_recommender_flow(spark, data_dir, *_new_run(spark), model="transformer", settings_file=settings_file)
     curve = TransformerRecommender(spark, result.model_dir).learning_curve()
     return curve.withColumn("final_hit_rate", F.lit(result.metrics["hit_rate"]).cast("double"))
 

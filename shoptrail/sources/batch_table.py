@@ -40,8 +40,8 @@ class BatchTable:
     Attributes:
         key: Retiring a row hides all earlier rows with its key. A table without key only grows.
         time: A timestamp column, for ``read_around``. It must be part of the key, if there is one.
-        snapshot_every: After so many batches, the live rows of a table with a key are gathered in one
-            folder, where reading then starts.
+        snapshot_every: After so many batches the current rows are gathered in one folder, where reading
+            then starts.
     """
 
     spark: SparkSession
@@ -69,7 +69,7 @@ class BatchTable:
         if retired is not None:
             changes = changes.unionByName(retired.withColumn("retired", F.lit(True)))
         self._write(str(batch_id), changes)
-        if self.key and len(self._live_commits()) > self.snapshot_every:
+        if len(self._live_commits()) > self.snapshot_every:
             self.snapshot()
 
     def snapshot(self) -> None:

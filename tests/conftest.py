@@ -40,11 +40,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def small_partitions(spark):
-    """Without this, Spark would merge the few rows of a test into one partition."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def as_if_huge(spark):
+    """Plans as for data that dwarfs any machine: many partitions, heavy keys, next to nothing broadcast."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.shoptrail.broadcastBytes": "9000",
+        "spark.shoptrail.smallInputBytes": "0",
+        "spark.shoptrail.heavyKeyRows": "20",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for name in settings:
+        spark.conf.unset(name)
 
 
 @pytest.fixture(scope="session")

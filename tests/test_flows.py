@@ -87,7 +87,7 @@ def test_an_unknown_origin_or_model_is_refused(spark, sample_dir, tmp_path):
         run_recommender_flow(spark, sample_dir, str(tmp_path), "run", model="tarot")
 
 
-def test_stored_events_are_sorted_across_files(spark, dirty_dir, tmp_path, small_partitions):
+def test_stored_events_are_sorted_across_files(spark, dirty_dir, tmp_path, as_if_huge):
     step = transform_step(Run(spark, str(tmp_path), "intent", "run"), dirty_dir, intent_events)
     parts = sorted(Path(step.path).glob("part-*"))
     rows = [row for part in parts for row in pq.read_table(part).to_pylist()]

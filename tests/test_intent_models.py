@@ -16,7 +16,7 @@ from shoptrail.models.intent import IntentClassifier
 from shoptrail.models.settings import IntentSettings
 from shoptrail.models.training import Epoch, Shards, flattened, shaped_like, stop_early
 from shoptrail.queries.intent import read_sequences
-from shoptrail.queries.training import intent_early_stopping
+from shoptrail.queries.training import intent_early_stopping, intent_lstm_training
 from shoptrail.sources.scratch import materialize
 from tests.support import area_under_roc, assert_gradient, rows_of, table
 
@@ -98,6 +98,12 @@ def test_the_curve_ends_as_many_epochs_after_the_best_as_the_settings_file_says(
     assert best.test_loss == min(row.test_loss for row in curve) < 0.6
 
 
+def test_the_recurrent_model_improves_from_epoch_to_epoch(spark, sample_dir, tmp_path):
+    (tmp_path / "settings.json").write_text('{"epochs": 3}')
+    losses = [row.train_loss for row in intent_lstm_training(spark, sample_dir, f"{tmp_path}/settings.json").collect()]
+    assert len(losses) == 3 and losses == sorted(losses, reverse=True)
+
+
 def test_misspelled_settings_are_refused(spark, tmp_path):
     (tmp_path / "settings.json").write_text('{"epocs": 3}')
     with pytest.raises(ValueError, match="epocs"):

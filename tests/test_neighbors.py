@@ -7,14 +7,19 @@ from shoptrail.operators import cell_search, recommend
 from shoptrail.operators.evaluation import evaluate, hit_rate
 from shoptrail.operators.neighbors import ProductIndex
 from shoptrail.operators.recommend import VectorRecommender
-from shoptrail.operators.skew import BROADCAST_BYTES
 from shoptrail.queries import similarity
 from tests.support import assert_same_rows, physical_plan, rows_of, run_sql, table
 
 PRODUCTS = "product_sku_hash string, vector array<double>"
 QUERIES = "query int, vector array<double>"
 SESSIONS = "session_id_hash string, skus array<string>"
-LAYOUTS = pytest.mark.parametrize("block_bytes", [BROADCAST_BYTES, 9_000], ids=["broadcast", "blocks"])
+
+
+@pytest.fixture(params=[False, True], ids=["broadcast", "blocks"])
+def in_blocks(request):
+    if request.param:
+        request.getfixturevalue("as_if_huge")
+    return request.param
 
 
 def unit_rows(count, seed):
@@ -40,19 +45,17 @@ def best_by_brute_force(catalogue, vector, k):
     return [sku for _, sku in ranked], [-score for score, _ in ranked]
 
 
-@LAYOUTS
-def test_exact_search_equals_brute_force(spark, monkeypatch, catalogue, questions, block_bytes):
+def test_exact_search_equals_brute_force(spark, monkeypatch, catalogue, questions, in_blocks):
     for constant, value in {"SHARD_QUERIES": 60, "QUERY_TILE": 16, "PRODUCT_TILE": 50}.items():
         monkeypatch.setattr(cell_search, constant, value)
-    index = ProductIndex(table(spark, PRODUCTS, catalogue.items()), block_bytes)
+    index = ProductIndex(table(spark, PRODUCTS, catalogue.items()))
     answers = index.nearest(table(spark, QUERIES, questions), 5)
-    assert ("CoGroups" in physical_plan(answers)) == (block_bytes < BROADCAST_BYTES)
+    assert ("CoGroups" in physical_plan(answers)) == in_blocks
     assert_same_rows(answers, [(n, *best_by_brute_force(catalogue, vector, 5)) for n, vector in questions])
 
 
-@LAYOUTS
-def test_approximate_search_finds_most_neighbours_with_true_scores(spark, catalogue, questions, block_bytes):
-    index = ProductIndex(table(spark, PRODUCTS, catalogue.items()), block_bytes)
+def test_approximate_search_finds_most_neighbours_with_true_scores(spark, catalogue, questions, in_blocks):
+    index = ProductIndex(table(spark, PRODUCTS, catalogue.items()))
     good = 0
     for number, skus, scores in rows_of(index.nearest_approx(table(spark, QUERIES, questions), 5)):
         vector = questions[number][1]
@@ -85,10 +88,12 @@ def test_only_complete_finite_nonzero_vectors_are_usable(spark):
     assert_same_rows(recommend.unit_vectors(catalogue, dimension=2), expected)
 
 
-@pytest.fixture(scope="module", params=[BROADCAST_BYTES, 70], ids=["broadcast", "blocks"])
-def compass(spark, request):
+@pytest.fixture
+def compass(spark, in_blocks):
+    if in_blocks:
+        spark.conf.set("spark.shoptrail.broadcastBytes", "70")
     points = [("east", [1.0, 0.0]), ("east2", [1.0, 0.0]), ("north", [0.0, 1.0])]
-    return VectorRecommender(ProductIndex(table(spark, PRODUCTS, points), request.param))
+    return VectorRecommender(ProductIndex(table(spark, PRODUCTS, points)))
 
 
 def test_a_twin_is_a_neighbour_but_the_product_itself_is_not(compass):

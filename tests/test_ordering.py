@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators import numbering, skew, splits
 from tests.support import assert_same_rows, physical_plan, rows_of, table
 
-pytestmark = pytest.mark.usefixtures("small_partitions")
+pytestmark = pytest.mark.usefixtures("as_if_huge")
 
 
 def largest_partition_share(rows):
@@ -68,13 +68,11 @@ def test_cut_time_keeps_equal_starts_together(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_large_lookup_salts_its_heavy_keys(spark, monkeypatch, how):
-    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
-    key = F.when(F.col("id") % 10 < 8, 3).when(F.col("id") % 10 == 8, F.col("id") % 70)
+def test_a_large_lookup_salts_its_heavy_keys(spark, how):
+    key = F.when(F.col("id") % 10 < 8, 3).when(F.col("id") % 10 == 8, F.col("id"))
     rows = spark.range(4000, numPartitions=8).select("id", key.alias("key"))
-    names = spark.range(50).select(F.col("id").alias("key"), F.col("id").cast("string").alias("name"))
-    large = skew.Lookup(names, "key", broadcast_bytes=100)
-    salted = large.join(rows, how, large.heavy_in(rows, min_rows=100))
+    names = spark.range(2000).select(F.col("id").alias("key"), F.col("id").cast("string").alias("name"))
+    salted = skew.Lookup(names, "key").join(rows, how)
     assert "Broadcast" not in physical_plan(salted)
     assert largest_partition_share(salted) < 0.8
-    assert_same_rows(salted, skew.Lookup(names, "key").join(rows, how))
+    assert_same_rows(salted, rows.join(names, "key", how))

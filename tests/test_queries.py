@@ -24,6 +24,16 @@ PARTLY_FIXED = {
     training.product_embeddings: training.TOKEN_IDS_SQL,
     training.rec_request_predictions: training.CONTEXT_SIZES_SQL,
 }
+# Queries whose plan changes with the size and skew of the data.
+SIZE_DEPENDENT = [
+    "cart_sessions",
+    "encode_sessions",
+    "hit_rate_at_10",
+    "intent_dataset_noleak",
+    "knn_items",
+    "leave_last_out",
+    "session_vectors",
+]
 # Reports that have rows to show even when there is no data.
 FIXED_SHAPE = [
     "catalog_coverage",
@@ -46,6 +56,14 @@ def test_query_equals_its_sql_on_dirty_data(spark, dirty_dir, name):
     assert_matches_sql(result, sql, dirty_dir)
 
 
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_the_plan_for_huge_data_gives_the_same_rows(spark, dirty_dir, as_if_huge, name):
+    query, sql = QUERIES[name]
+    result = query(spark, dirty_dir)
+    assert "Broadcast" not in physical_plan(result)
+    assert_matches_sql(result, sql, dirty_dir)
+
+
 @pytest.mark.parametrize("name", FIXED_SHAPE)
 def test_report_keeps_its_rows_without_data(spark, empty_dir, name):
     query, sql = QUERIES[name]

@@ -36,8 +36,7 @@ def test_sequences_drop_the_purchase_and_end_at_a_second(spark):
 def test_sequences_without_leak_end_at_the_first_purchase(spark):
     matches = [re.fullmatch("(v*a[av]*)p?(.*)", path) for path in PATHS]
     expected = [(m[0], coded(m[1]), int("p" in m[0]), len(m[2])) for m in matches if m]
-    carts = sequences.export_cart_codes(every_short_session(spark))
-    assert_same_rows(sequences.label_sequences_before_purchase(carts), expected)
+    assert_same_rows(sequences.sequences_before_purchase(every_short_session(spark)), expected)
 
 
 def test_ties_go_by_action_name_and_unusable_events_are_counted(spark, caplog):
@@ -53,12 +52,13 @@ def test_ties_go_by_action_name_and_unusable_events_are_counted(spark, caplog):
 
 def test_a_page_view_is_no_add_in_the_warehouse(spark):
     events = distinct_events(flatten_browsing(table(spark, "browsing_raw", [landed("s", 1, "pageview", "add")])))
-    assert sequences.warehouse_cart_codes(events).isEmpty()
+    assert sequences.warehouse_sequences(events).isEmpty()
 
 
 def test_stored_cart_sessions_give_the_same_sequences_as_events(spark):
     events = distinct_events(flatten_browsing(table(spark, "browsing_raw", random_landed(400, seed=2))))
-    assert_same_rows(sequences.stored_cart_codes(cart_sessions(events)), sequences.warehouse_cart_codes(events))
+    assert not sequences.warehouse_sequences(events).isEmpty()
+    assert_same_rows(sequences.cart_session_sequences(cart_sessions(events)), sequences.warehouse_sequences(events))
 
 
 def test_padding_reaches_the_longest_sequence_unless_a_length_is_given(spark):

@@ -2,7 +2,6 @@
 
 import pytest
 
-from shoptrail.operators import skew
 from shoptrail.operators.events import collapse_copies, crowded_moments, distinct_events
 from shoptrail.operators.flatten import flatten_browsing
 from shoptrail.operators.sessions import cart_sessions, session_segments, session_stats, sessions
@@ -35,12 +34,11 @@ def test_smallest_type_wins_its_moment_and_keeps_its_repeats(spark):
     assert_same_rows(kept.select("session_id_hash", "organization_id", "normalized_action", "copies"), expected)
 
 
-def test_heavy_slices_bypass_the_window_and_give_the_same_rows(spark, contested_dir, monkeypatch):
-    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
-    events = distinct_events(warehouse.browsing_flattened(spark, contested_dir), heavy_rows=100)
+def test_heavy_slices_bypass_the_window_and_give_the_same_rows(spark, contested_dir, as_if_huge):
+    events = distinct_events(warehouse.browsing_flattened(spark, contested_dir))
     assert "LeftSemi" in physical_plan(events)
     assert_matches_sql(events, warehouse.DISTINCT_EVENTS_SQL, contested_dir)
-    moments = crowded_moments(warehouse.browsing_flattened(spark, contested_dir), heavy_rows=100)
+    moments = crowded_moments(warehouse.browsing_flattened(spark, contested_dir))
     assert_matches_sql(moments, quality.DUPLICATE_EVENTS_SQL, contested_dir)
 
 
