@@ -2,6 +2,7 @@
 
 from dataclasses import asdict, dataclass
 from types import ModuleType
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from shoptrail.sources import files
 from shoptrail.sources.datasets import from_records
 from shoptrail.sources.schemas import SESSION_ID
 
+# A family is a module with inputs, initial_weights, epochs, probability and LEAST_ROWS_PER_SHARD.
 FAMILIES = {"action_pairs": action_pairs, "lstm": lstm}
 PURCHASE_ABOVE = 0.5
 CURVE_SCHEMA = "epoch int, train_loss double, test_loss double, test_accuracy double, is_best boolean"
@@ -32,7 +34,7 @@ class IntentClassifier:
     run_id: str
 
     @classmethod
-    def train(cls, sequences: DataFrame, settings: IntentSettings, run_id: str) -> "IntentClassifier":
+    def train(cls, sequences: DataFrame, settings: IntentSettings, run_id: str) -> Self:
         """Fit on the 'train' side of a random split of stored sequences, and stop by the 'test' side."""
         family = _family(settings)
         examples = random_split(sequences, settings.test_share, settings.seed).select(
@@ -58,7 +60,7 @@ class IntentClassifier:
         return cls(settings, history[best].weights, curve, run_id)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "IntentClassifier":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a classifier that ``save`` wrote."""
         saved = files.read_json(spark, files.join(folder, "model.json"))
         weights = {name: np.array(values) for name, values in saved["weights"].items()}

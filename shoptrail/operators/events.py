@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import warehouse_action
-from shoptrail.operators.skew import Lookup, heavy_keys
+from shoptrail.operators.skew import heavy_keys, look_up
 from shoptrail.operators.timelines import slice_hash
 from shoptrail.sources.schemas import ORGANIZATION, SESSION_ID, SKU
-from shoptrail.sources.scratch import materialize
 
 TIME = "server_timestamp"
 SESSION = [SESSION_ID, ORGANIZATION]
@@ -74,8 +73,7 @@ def _winners_by_join(events: DataFrame) -> DataFrame:
     """Winners are found by partial aggregation and sent to the events, so no task sees a whole moment."""
     contender = F.struct(*MOMENT, "event_type").alias("contender")
     winners = events.dropna(subset="event_type").groupBy(*MOMENT).agg(F.min("event_type").alias("event_type"))
-    lookup = Lookup(materialize(winners.select(contender)), "contender")
-    return lookup.join(events.select("*", contender), "left_semi").drop("contender")
+    return look_up(events.select("*", contender), winners.select(contender), "contender", "left_semi").drop("contender")
 
 
 def _count_moments(events: DataFrame) -> DataFrame:

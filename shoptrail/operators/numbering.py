@@ -39,8 +39,10 @@ def sorted_ranges(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "position", start: int = 1) -> Numbered:
     """Number all rows without gaps: a row's place in its range plus the sizes of the ranges before it.
 
-    Range bounds come from a sample, so the ranges are checkpointed before they are counted.
+    Range bounds come from a sample, so the ranges are checkpointed before they are counted. Drawing
+    that sample would compute a large input a second time, so it is checkpointed too.
     """
+    rows = rows if is_small(rows) else materialize(rows)
     ranged = materialize(sorted_ranges(rows, order).withColumn("_id", F.monotonically_increasing_id()))
     range_number = F.shiftright("_id", PLACE_BITS).cast("int")
     sizes = dict(ranged.groupBy(range_number).count().collect())

@@ -139,7 +139,8 @@ def _labelled(carts: DataFrame, kept_codes: Column) -> DataFrame:
 
 
 def _first_place(codes: Column, code: int) -> Column:
-    return F.nullif(F.array_position(codes, code), F.lit(0)).cast("int")
+    """The code is looked for as a byte, or Spark would widen the whole array for each search."""
+    return F.nullif(F.array_position(codes, F.lit(code).cast("tinyint")), F.lit(0)).cast("int")
 
 
 def _before_purchase(codes: Column) -> Column:

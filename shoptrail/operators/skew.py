@@ -58,21 +58,6 @@ def heavy_keys(rows: DataFrame, key: Column) -> list:
     return [row.key for row in heaviest.take(MOST_HEAVY_KEYS)]
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, heavy: list[int] | None = None) -> DataFrame:
-    """Join ``rows`` to a table with one row per key, sharing the rows of each heavy key among all tasks.
-
-    ``heavy`` holds the ``xxhash64`` of those keys; without it a pass over ``rows`` finds them. The
-    salt is the input partition, so a retried task sends each row where it went before.
-    """
-    key_hash = F.xxhash64(key)
-    heavy = heavy_keys(rows, key_hash) if heavy is None else heavy
-    if not heavy:
-        return rows.join(table, key, how)
-    salts = F.when(key_hash.isin(heavy), task_count(rows.sparkSession)).otherwise(1)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.withColumn("_salt", F.spark_partition_id() % salts).join(copies, [key, "_salt"], how).drop("_salt")
-
-
 class Lookup:
     """A stored table with one row per key, measured once so that joins to it can be planned safely."""
 
@@ -84,14 +69,27 @@ class Lookup:
         self.fits_in_memory = self.bytes <= limit(table.sparkSession, "broadcastBytes")
 
     def heavy_in(self, rows: DataFrame) -> list[int]:
-        """The ``heavy`` of ``salted_join``, for those who join the same rows more than once."""
+        """The hashes of the keys that a join with ``rows`` has to salt."""
         return [] if self.fits_in_memory else heavy_keys(rows, F.xxhash64(self.key))
 
     def join(self, rows: DataFrame, how: str = "inner", heavy: list[int] | None = None) -> DataFrame:
-        """``rows`` with the table's columns: by broadcast if it fits, else with the heavy keys salted."""
+        """``rows`` with the table's columns: by broadcast if it fits, else with the heavy keys salted.
+
+        Pass ``heavy`` from an earlier ``heavy_in`` to spare the pass over ``rows`` that finds them.
+        The salt is the input partition, so a retried task sends each row where it went before.
+        """
         if self.fits_in_memory:
             return rows.join(F.broadcast(self.table), self.key, how)
-        return salted_join(rows, self.table.hint("merge"), self.key, how, heavy)
+        is_heavy = F.xxhash64(self.key).isin(self.heavy_in(rows) if heavy is None else heavy)
+        salts = F.when(is_heavy, task_count(rows.sparkSession)).otherwise(1)
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        return salted.join(copies.hint("merge"), [self.key, "_salt"], how).drop("_salt")
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, however skewed, to a computed table with one row per key."""
+    return rows.join(table, key, how) if is_small(rows) else Lookup(materialize(table), key).join(rows, how)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -1,4 +1,4 @@
-"""Dividing sessions into a part to train on and a part to judge by. Each function adds ``split``."""
+"""Dividing sessions into a part to train on and a part to test on. Each function adds ``split``."""
 
 import math
 from fractions import Fraction

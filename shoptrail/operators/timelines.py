@@ -5,23 +5,23 @@ so a crawler's session is shared among as many tasks as it has slices. Only wher
 whole session in one row are its finished slices joined end to end.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from shoptrail.functions.times import MS_PER_MINUTE
-from shoptrail.operators.skew import salted_join
+from shoptrail.operators.skew import look_up
 
 SLICE_MS = 10 * MS_PER_MINUTE
+ENDLESS = 2**63 - 1
 
 
 def slice_hash(session: Sequence[str], time_ms: Column) -> Column:
     """A number shared by the events of one slice. It places rows; it never tells sessions apart."""
-    return F.xxhash64(*session, F.floor(time_ms / SLICE_MS))
+    return F.xxhash64(*session, _period(time_ms))
 
 
 @dataclass(frozen=True)
@@ -40,57 +40,63 @@ class Timeline:
 
     def slices(self, events: DataFrame) -> DataFrame:
         """One row per slice."""
-        return self._sort_slices(self._sliced(events))
+        time_ms = self._time_ms(events)
+        keys = slice_hash(self.session, time_ms).alias("_slice"), _period(time_ms).alias("_period")
+        in_order = F.sort_array(F.collect_list(F.struct(self.time, self.action, *self.details)))
+        slices = events.groupBy(*keys, *self.session).agg(
+            F.transform(in_order, self.item).alias("items"),
+            F.min(self.time).alias("start"),
+            F.count_if(F.col(self.action) == "add").alias("adds"),
+            F.count("*").alias("length"),
+        )
+        return slices.drop("_slice", "_period")
 
     def sessions(self, events: DataFrame) -> DataFrame:
         """One row per session."""
-        return self._join_slices(self.slices(events))
+        in_order = F.sort_array(F.collect_list(F.struct("start", "items")))
+        return (
+            self.slices(events)
+            .groupBy(*self.session)
+            .agg(
+                F.flatten(in_order["items"]).alias("items"),
+                F.min("start").alias("start"),
+                F.sum("adds").alias("adds"),
+                F.sum("length").alias("length"),
+            )
+        )
 
-    def carts(self, events: DataFrame, purchases: float = math.inf) -> DataFrame:
-        """One row per session with an add, complete at least up to its purchase number ``purchases``.
+    def carts(self, events: DataFrame, purchases: int | None = None) -> DataFrame:
+        """One row per session with an add: whole, or complete at least up to its purchase number ``purchases``.
 
         Other sessions and later slices are dropped before anything is collected. Finding them takes a
-        pass of its own, so ``events`` should be stored rather than computed on the fly. Slices are
-        matched by their hash alone: a collision can keep a needless slice, but never lose one.
+        pass of its own, so ``events`` should be stored rather than computed on the fly. Sessions are
+        matched by their hash alone: a collision can keep needless events, but never lose any.
         """
-        sliced = self._sliced(events)
-        candidates = salted_join(sliced, self._needed_slices(sliced, purchases), "_slice", "left_semi")
-        return self._join_slices(self._sort_slices(candidates)).where(F.col("adds") > 0)
-
-    def _sliced(self, events: DataFrame) -> DataFrame:
-        is_timestamp = isinstance(events.schema[self.time].dataType, TimestampType)
-        time_ms = F.unix_millis(self.time) if is_timestamp else F.col(self.time)
-        return events.withColumns(
-            {"_slice": slice_hash(self.session, time_ms), "_period": F.floor(time_ms / SLICE_MS)}
+        hashed = events.withColumns({"_session": F.xxhash64(*self.session), "_period": _period(self._time_ms(events))})
+        in_carts = look_up(hashed, self._cart_ends(hashed, purchases), "_session")
+        needed = in_carts.where(F.col("_period") <= F.col("_last_period")).select(*events.columns)
+        return self.sessions(needed).where(F.col("adds") > 0)
+
+    def _cart_ends(self, hashed: DataFrame, purchases: int | None) -> DataFrame:
+        """For each hash of a session with an add, the last period that is needed."""
+        action = F.col(self.action)
+        last_period = F.lit(ENDLESS)
+        if purchases:
+            periods = F.sort_array(F.collect_set(F.when(action == "purchase", F.col("_period"))))
+            last_period = F.coalesce(F.get(periods, purchases - 1), last_period)
+        return (
+            hashed.where(action.isin("add", "purchase"))
+            .groupBy("_session", *self.session)
+            .agg(F.bool_or(action == "add").alias("has_add"), last_period.alias("_last_period"))
+            .where("has_add")
+            .groupBy("_session")
+            .agg(F.max("_last_period").alias("_last_period"))
         )
 
-    def _needed_slices(self, sliced: DataFrame, purchases: float) -> DataFrame:
-        """The windows run over one row per slice: at most 144 for each day that a session lasts."""
-        slices = sliced.groupBy("_slice", "_period", *self.session).agg(
-            F.count_if(F.col(self.action) == "add").alias("adds"),
-            F.count_if(F.col(self.action) == "purchase").alias("purchases"),
-        )
-        so_far = Window.partitionBy(*self.session).orderBy("_period")
-        whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        earlier_purchases = F.sum("purchases").over(so_far) - F.col("purchases")
-        needed = (F.sum("adds").over(whole) > 0) & (earlier_purchases < purchases)
-        return slices.withColumn("needed", needed).where("needed").select("_slice")
+    def _time_ms(self, events: DataFrame) -> Column:
+        is_timestamp = isinstance(events.schema[self.time].dataType, TimestampType)
+        return F.unix_millis(self.time) if is_timestamp else F.col(self.time)
 
-    def _sort_slices(self, sliced: DataFrame) -> DataFrame:
-        in_order = F.sort_array(F.collect_list(F.struct(self.time, self.action, *self.details)))
-        slices = sliced.groupBy("_slice", "_period", *self.session).agg(
-            F.transform(in_order, self.item).alias("items"),
-            F.min(self.time).alias("start"),
-            F.count_if(F.col(self.action) == "add").alias("adds"),
-            F.count("*").alias("length"),
-        )
-        return slices.drop("_slice", "_period")
 
-    def _join_slices(self, slices: DataFrame) -> DataFrame:
-        in_order = F.sort_array(F.collect_list(F.struct("start", "items")))
-        return slices.groupBy(*self.session).agg(
-            F.flatten(in_order["items"]).alias("items"),
-            F.min("start").alias("start"),
-            F.sum("adds").alias("adds"),
-            F.sum("length").alias("length"),
-        )
+def _period(time_ms: Column) -> Column:
+    return F.floor(time_ms / SLICE_MS)

@@ -48,7 +48,7 @@ def partitioned_write(
 ) -> DataFrame:
     """Store browsing events in one folder per UTC day and event type, and profile each folder."""
     events = read_dataset(spark, data_dir, "browsing_train").withColumn("event_date", utc_date(F.col(EPOCH_MS)))
-    stored = write_dataset(events, output_dir or scratch_folder(spark, "datasets"), "browsing_train", folders)
+    stored = write_dataset(events, output_dir or scratch_folder(spark, "datasets"), "browsing_partitioned", folders)
     return folder_profile(stored, folders)
 
 

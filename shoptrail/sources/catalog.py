@@ -33,11 +33,14 @@ class Schema:
         return self._full_name(name)
 
     def attach_table(self, name: str, path: str, columns: str) -> str:
-        """Create or replace a table over Parquet files that already exist, without copying them."""
-        location = _literal(files.absolute(self.spark, path))
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._full_name(name)}")
-        self.spark.sql(f"CREATE TABLE {self._full_name(name)} ({columns}) USING parquet LOCATION {location}")
-        return self._full_name(name)
+        """Point a table name at Parquet files that already exist. No file is copied or deleted."""
+        table, location = self._full_name(name), _literal(files.absolute(self.spark, path))
+        if self.spark.catalog.tableExists(table):
+            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} exists and is not an external table, so dropping it would lose data")
+            self.spark.sql(f"DROP TABLE {table}")
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {location}")
+        return table
 
     def find_table(self, name: str, columns: str) -> str:
         """A table that ``store_table`` wrote. Its files are attached again if the catalog has forgotten them."""

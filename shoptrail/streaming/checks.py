@@ -11,7 +11,7 @@ from shoptrail.sources.batch_table import BatchTable
 from shoptrail.sources.schemas import EPOCH_MS
 from shoptrail.streaming.io import for_each_batch
 
-# Checks that judge each row on its own, so that their counts add up over batches.
+# Checks that look at each row on its own, so that their counts add up over batches.
 ROW_CHECKS = ("not_null", "in_set", "at_least", "between")
 # How columns are called in the name of a check, where that differs from the column's name.
 SHORT_NAMES = {"session_id_hash": "session", "product_action": "action"}

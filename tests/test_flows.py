@@ -100,7 +100,8 @@ def test_a_resumed_intent_run_trains_on_its_origins_data(spark, sample_dir, inte
     output_dir, result = intent_run
     steps = {"transform": "first", "validate": "first", "prepare": "first", "train": "second"}
     assert producers(spark, output_dir, "second") == steps
-    assert_matches_sql(result.predictions.select("session_id_hash", "y", "seq_length"), SEQUENCE_LENGTHS_SQL, sample_dir)
+    labelled = result.predictions.select("session_id_hash", "y", "seq_length")
+    assert_matches_sql(labelled, SEQUENCE_LENGTHS_SQL, sample_dir)
     held_out = rows_of(result.predictions.where("split = 'test'").select("y", "probability"))
     assert area_under_roc(*zip(*held_out)) > 0.75 and result.metrics["test_accuracy"] > 0.7
 

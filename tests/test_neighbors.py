@@ -46,7 +46,7 @@ def best_by_brute_force(catalogue, vector, k):
 
 
 def test_exact_search_equals_brute_force(spark, monkeypatch, catalogue, questions, in_blocks):
-    for constant, value in {"SHARD_QUERIES": 60, "QUERY_TILE": 16, "PRODUCT_TILE": 50}.items():
+    for constant, value in {"MOST_SHARD_QUERIES": 60, "QUERY_TILE": 16, "PRODUCT_TILE": 50}.items():
         monkeypatch.setattr(cell_search, constant, value)
     index = ProductIndex(table(spark, PRODUCTS, catalogue.items()))
     answers = index.nearest(table(spark, QUERIES, questions), 5)

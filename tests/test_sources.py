@@ -68,6 +68,14 @@ def test_an_empty_schema_name_is_refused(spark):
         Schema(spark, "  ")
 
 
+def test_attaching_files_never_drops_a_table_that_owns_its_data(spark, tmp_path):
+    schema = Schema(spark, "owners")
+    table(spark, PAIRS, [("a", 1)]).write.saveAsTable("owners.kept")
+    with pytest.raises(ValueError, match="lose data"):
+        schema.attach_table("kept", str(tmp_path), PAIRS)
+    assert_same_rows(spark.table("owners.kept"), [("a", 1)])
+
+
 def test_scratch_data_goes_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch.scratch_folder(spark, "anything")
 
