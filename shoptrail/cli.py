@@ -18,6 +18,7 @@ from shoptrail.session import build_session
 from shoptrail.sources.catalog import Schema
 from shoptrail.sources.datasets import read_dataset
 from shoptrail.sources.exports import convert_exports, export_paths
+from shoptrail.streaming.jobs import run_stream
 
 SHOWN_ROWS = 40
 
@@ -86,6 +87,7 @@ COMMANDS: dict[str, Callable] = {
     "label-queries": scoring.label_test_queries,
     "score-requests": score_requests,
     "answer-requests": answer_requests,
+    "stream": run_stream,
     "history": run_history,
     "query": query,
 }

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames."""
+"""Transformations from DataFrames to DataFrames, and merges of DataFrames into stored tables."""

@@ -9,6 +9,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.operators.skew import look_up
 from shoptrail.sources import files
 from shoptrail.sources.datasets import from_records
 
@@ -94,12 +95,9 @@ class BatchTable:
     def _current(self, changes: DataFrame) -> DataFrame:
         rows = changes.where(~F.col("retired"))
         if self.key:
-            key = F.struct(*self.key)
-            retirements = changes.where("retired").groupBy(key.alias("retired_key"))
-            retirements = retirements.agg(F.max("version").alias("retired_at"))
-            hidden = (key == F.col("retired_key")) & (F.col("version") < F.col("retired_at"))
-            rows = rows.join(retirements, hidden, "left_anti")
-        return rows.drop("retired", "version", "micros")
+            retirements = changes.where("retired").groupBy(*self.key).agg(F.max("version").alias("retired_at"))
+            rows = look_up(rows, retirements, self.key, "left").where("retired_at IS NULL OR retired_at <= version")
+        return rows.drop("retired", "retired_at", "version", "micros")
 
     def _commits(self) -> list[_Commit]:
         return [_Commit.named(name) for name in files.list_names(self.spark, files.join(self.path, MARKERS))]

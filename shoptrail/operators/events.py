@@ -71,9 +71,8 @@ def _winners_by_window(events: DataFrame) -> DataFrame:
 
 def _winners_by_join(events: DataFrame) -> DataFrame:
     """Winners are found by partial aggregation and sent to the events, so no task sees a whole moment."""
-    contender = F.struct(*MOMENT, "event_type").alias("contender")
     winners = events.dropna(subset="event_type").groupBy(*MOMENT).agg(F.min("event_type").alias("event_type"))
-    return look_up(events.select("*", contender), winners.select(contender), "contender", "left_semi").drop("contender")
+    return look_up(events, winners, [*MOMENT, "event_type"], "left_semi")
 
 
 def _count_moments(events: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Keeping work evenly spread when one key holds a large share of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
@@ -35,13 +37,13 @@ def task_count(spark: SparkSession) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark estimates ``rows`` to be too few for skew to matter. An unknown size is not small."""
-    return _estimated_bytes(rows) <= limit(rows.sparkSession, "smallInputBytes")
+    """Whether ``rows`` come from too little data for skew to matter. An unknown size is not small."""
+    return _source_bytes(rows) <= limit(rows.sparkSession, "smallInputBytes")
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a scan that has too few splits to keep the cores busy with costly per-row work."""
-    size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    size, cores = _source_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // LEAST_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 and size < cores * BUSY_CORE_BYTES else rows
 
@@ -89,13 +91,23 @@ class Lookup:
         return salted.join(copies.hint("merge"), [self.key, "_salt"], how).drop("_salt")
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows``, however skewed, to a computed table with one row per key."""
-    return rows.join(table, key, how) if is_small(rows) else Lookup(materialize(table), key).join(rows, how)
+def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, however many and however skewed, to a computed table with one row per key.
+
+    Null equals null here, because a key that can hold nulls is compared as a struct.
+    """
+    is_plain = len(key) == 1 and not rows.schema[key[0]].nullable
+    whole_key = F.col(key[0]) if is_plain else F.struct(*key)
+    rows, table = rows.withColumn("_key", whole_key), table.withColumn("_key", whole_key).drop(*key)
+    if is_small(rows):
+        return rows.join(table, "_key", how).drop("_key")
+    return Lookup(materialize(table), "_key").join(rows, how).drop("_key")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of the sources that ``rows`` read. Spark's estimate for the result would multiply at each join."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:

@@ -73,7 +73,7 @@ class Timeline:
         matched by their hash alone: a collision can keep needless events, but never lose any.
         """
         hashed = events.withColumns({"_session": F.xxhash64(*self.session), "_period": _period(self._time_ms(events))})
-        in_carts = look_up(hashed, self._cart_ends(hashed, purchases), "_session")
+        in_carts = look_up(hashed, self._cart_ends(hashed, purchases), ["_session"])
         needed = in_carts.where(F.col("_period") <= F.col("_last_period")).select(*events.columns)
         return self.sessions(needed).where(F.col("adds") > 0)
 

@@ -8,10 +8,11 @@ simply be repeated.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.operators.batch_table import BatchTable
 from shoptrail.operators.events import MOMENT, SESSION, TIME, distinct_events
 from shoptrail.operators.flatten import flatten_browsing
+from shoptrail.operators.skew import look_up
 from shoptrail.sources import files
-from shoptrail.sources.batch_table import BatchTable
 from shoptrail.sources.schemas import ORGANIZATION, SCHEMAS, SKU
 from shoptrail.sources.scratch import materialize
 
@@ -70,10 +71,9 @@ class CurrentEvents:
         if self.table.has_batch(batch_id):
             return
         arrived = materialize(distinct_events(flatten_browsing(landed)))
-        challengers = arrived.select(F.struct(*MOMENT).alias("moment"), F.col("event_type").alias("challenger"))
-        contested = (F.struct(*MOMENT) == F.col("moment")) & (F.col("event_type") != F.col("challenger"))
-        stored = self.table.read_around(arrived)
-        rivals = materialize(stored.join(challengers.distinct(), contested).drop("moment"))
+        challengers = arrived.select(*MOMENT, F.col("event_type").alias("challenger")).distinct()
+        same_moment = look_up(self.table.read_around(arrived), challengers, MOMENT)
+        rivals = materialize(same_moment.where(F.col("event_type") != F.col("challenger")))
         holds = F.col("event_type") < F.col("challenger")
         inserted = _matching(arrived, rivals.where(holds), MOMENT, "left_anti")
         self.table.commit(batch_id, inserted, retired=rivals.where(~holds).drop("challenger"))
@@ -119,6 +119,5 @@ class CurrentSessionStats:
 
 
 def _matching(rows: DataFrame, others: DataFrame, key: list[str], how: str = "left_semi") -> DataFrame:
-    """The ``rows`` whose key occurs in ``others``. Compared as a struct, null equals null."""
-    keys = others.select(F.struct(*key).alias("other_key")).distinct()
-    return rows.join(keys, F.struct(*key) == F.col("other_key"), how)
+    """The ``rows`` whose key occurs in ``others``. Unless those are very many, ``rows`` are not shuffled."""
+    return look_up(rows, others.select(*key).distinct(), key, how)

@@ -1 +1 @@
-"""Reading and writing: declared schemas, export files, catalog tables and tables that take merges."""
+"""Reading and writing: declared schemas, export files, datasets, catalog tables and the shared folder."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions.actions import cart_label, first_time_of
-from shoptrail.sources.batch_table import BatchTable
+from shoptrail.operators.batch_table import BatchTable
 from shoptrail.sources.schemas import EPOCH_MS, SESSION_ID
 from shoptrail.sources.scratch import materialize
 from shoptrail.streaming.io import for_each_batch, keep_state_on_disk

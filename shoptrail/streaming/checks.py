@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions.times import utc_date
+from shoptrail.operators.batch_table import BatchTable
 from shoptrail.operators.sequences import intent_events
 from shoptrail.quality.expectations import check, load_suite
-from shoptrail.sources.batch_table import BatchTable
 from shoptrail.sources.schemas import EPOCH_MS
 from shoptrail.streaming.io import for_each_batch
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.models.intent import IntentClassifier
+from shoptrail.operators.batch_table import BatchTable
 from shoptrail.operators.products import request_products
 from shoptrail.operators.recommend import Recommender
-from shoptrail.sources.batch_table import BatchTable
 from shoptrail.streaming.io import for_each_batch
 
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp"

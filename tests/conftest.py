@@ -45,7 +45,7 @@ def as_if_huge(spark):
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.shoptrail.broadcastBytes": "9000",
+        "spark.shoptrail.broadcastBytes": "2500",
         "spark.shoptrail.smallInputBytes": "0",
         "spark.shoptrail.heavyKeyRows": "20",
     }

@@ -7,8 +7,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.operators.batch_table import BatchTable
 from shoptrail.sources import files, scratch
-from shoptrail.sources.batch_table import BatchTable
 from shoptrail.sources.catalog import Schema
 from shoptrail.sources.datasets import read_dataset, write_dataset
 from shoptrail.sources.exports import convert_exports, read_export, read_test_queries

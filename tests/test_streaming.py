@@ -4,12 +4,13 @@ import csv
 
 import pytest
 
+from shoptrail import cli
 from shoptrail.models.intent import IntentClassifier
 from shoptrail.models.settings import IntentSettings
+from shoptrail.operators.batch_table import BatchTable
 from shoptrail.operators.neighbors import ProductIndex
 from shoptrail.operators.recommend import VectorRecommender
-from shoptrail.operators.upserts import CurrentSessionStats
-from shoptrail.sources.batch_table import BatchTable
+from shoptrail.operators.upserts import CurrentCatalogue, CurrentSessionStats
 from shoptrail.streaming.carts import CartOutcomes
 from shoptrail.streaming.checks import StreamChecks
 from shoptrail.streaming.feedback import join_feedback_stream
@@ -61,6 +62,17 @@ def test_landing_keeps_repeats_and_its_organization_across_restarts(spark, tmp_p
         land_browsing_stream(stream, path, checkpoint, "another")
 
 
+def test_the_command_line_merges_what_has_arrived(spark, tmp_path):
+    for load in (2, 1):
+        rows = table(spark, "content_raw", [("a", at(load), "o", f"load {load}")])
+        rows.write.mode("append").parquet(str(tmp_path / "inbox" / "content_raw"))
+        cli.main(["stream", "catalogue", str(tmp_path / "inbox"), str(tmp_path)])
+    catalogue = CurrentCatalogue(spark, str(tmp_path / "catalogue" / "table"))
+    assert_same_rows(catalogue.table.read(), [("o", "a", at(2), "load 2", at(1))])
+    with pytest.raises(ValueError, match="needs a model"):
+        cli.main(["stream", "intent-scores", str(tmp_path / "inbox"), str(tmp_path)])
+
+
 def test_a_late_product_event_displaces_its_page_view(spark, tmp_path, follow):
     stats = CurrentSessionStats(spark, str(tmp_path / "tables"))
     deliveries = [

@@ -24,7 +24,10 @@ def test_catalogue_keeps_the_latest_row_whatever_the_order(spark, tmp_path):
     assert_same_rows(catalogue.rejected.read(), incomplete)
 
 
-def test_merged_events_and_statistics_equal_those_of_all_rows(spark, tmp_path):
+@pytest.mark.parametrize("huge", [False, True], ids=["small", "as if huge"])
+def test_merged_events_and_statistics_equal_those_of_all_rows(spark, tmp_path, request, huge):
+    if huge:
+        request.getfixturevalue("as_if_huge")
     rows, stats = random_landed(500, seed=3), CurrentSessionStats(spark, str(tmp_path))
     for number in (2, 0, 2, 1):
         stats.merge(table(spark, "browsing_raw", rows[number::3]), number)
