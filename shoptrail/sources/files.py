@@ -17,19 +17,19 @@ def join(folder: str, *names: str) -> str:
 
 def absolute(spark: SparkSession, path: str) -> str:
     """The full URI of a path, which the catalog would otherwise take as relative to its warehouse."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
@@ -40,7 +40,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of one JSON document."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())
@@ -51,7 +51,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write one JSON document, creating missing folders."""
     text = json.dumps(content, indent=2)
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.create(location)
     try:
         stream.write(text.encode())
@@ -59,6 +59,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.close()
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for ``path``, and the path in the form it takes."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A task holds one row group in memory while it writes or reads a stored table.
+ROW_GROUP_BYTES = 16 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,3 +46,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and continue from a reliable checkpoint of them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` now and continue from a new Parquet table in ``folder``, by default the shared one.
+
+    This suits large results better than a checkpoint: they are computed once, compressed, and read
+    by column. The shuffle files that led to them are released, since nothing will need them again.
+    """
+    spark = rows.sparkSession
+    path = files.join(folder or shared_folder(spark), unique_name("table"))
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[str]:
+    """A new folder for the tables that only one step needs. It is removed when the step ends."""
+    folder = scratch_folder(spark, "workspace")
+    file_system, location = files.resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
