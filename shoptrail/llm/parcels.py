@@ -1,0 +1,108 @@
+"""Shuffling billions of small integer records as compressed parcels, one Spark row per parcel.
+
+A row per word or n-gram would take several times the corpus on disk. Records are matrices of 64-bit
+integers with one row per field, and each travels to a numbered shard that its sender chooses.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shoptrail.llm.hashing import sort_order
+from shoptrail.llm.ragged import owners, ranges, run_offsets
+from shoptrail.operators.skew import task_count
+
+PARCEL_SCHEMA = "shard bigint, parcel binary"
+# A shard adds up what it has received whenever this many records are waiting.
+MERGE_RECORDS = 2**19
+
+
+def deal(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
+    """One parcel for each shard that gets records.
+
+    A parcel is sorted by the first field, which is then written as differences. The fields' bytes
+    are compressed place by place, and leading zero bytes are left out.
+    """
+    order = sort_order(records[0])
+    order = order[sort_order(shards[order])]
+    records, shards = records.take(order, axis=1), shards[order]
+    bounds = run_offsets(shards)
+    firsts = records[0, bounds[:-1]]
+    records[0, 1:] = np.diff(records[0])
+    records[0, bounds[:-1]] = firsts
+    widths = [(int(most).bit_length() + 7) // 8 for most in records.view(np.uint64).max(axis=1, initial=1)]
+    planes = _bytes_of(records)[owners(widths), :, ranges(0, widths)]
+    compressor, parcels = zstandard.ZstdCompressor(level=1), []
+    for start, stop in pairwise(bounds.tolist()):
+        stream = compressor.compressobj(size=len(planes) * (stop - start))
+        blocks = [
+            stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes[:, start:stop]
+        ]
+        parcels.append(b"".join([bytes([len(widths), *widths]), *blocks, stream.flush()]))
+    return pa.record_batch({"shard": shards[bounds[:-1]], "parcel": pa.array(parcels, pa.binary())})
+
+
+def unpack(parcel: bytes) -> np.ndarray:
+    """The records of one parcel."""
+    widths = parcel[1 : 1 + parcel[0]]
+    planes = np.frombuffer(zstandard.decompress(parcel[1 + len(widths) :]), np.uint8).reshape(sum(widths), -1)
+    records = np.zeros((len(widths), planes.shape[1]), "<i8")
+    places = (field[:, place] for field, width in zip(_bytes_of(records), widths) for place in range(width))
+    for place, plane in zip(places, planes):
+        place[:] = plane
+    np.cumsum(records[0], out=records[0])
+    return records
+
+
+def gather(
+    parcels: DataFrame,
+    shard_count: int,
+    receive: Callable[[int, Iterator[np.ndarray]], Iterable[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """What ``receive(shard, records of its parcels)`` returns for every shard, also for one that got nothing."""
+
+    def receive_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["parcel"]))
+        for shard, received in groupby(rows, itemgetter(0)):
+            yield from receive(shard, (unpack(parcel.as_py()) for _, parcel in received if parcel.is_valid))
+
+    spark = parcels.sparkSession
+    every_shard = spark.range(shard_count, numPartitions=1).select("id", F.lit(None))
+    arrived = parcels.union(every_shard).repartitionById(task_count(spark), F.col("shard").cast("int"))
+    return arrived.sortWithinPartitions("shard").mapInArrow(receive_all, schema)
+
+
+def add_up(records: np.ndarray, key_fields: int, key: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """One record for each ``key`` of the leading fields, in its order, with the sums of the other fields."""
+    keys = key(records[:key_fields])
+    order = sort_order(keys)
+    ends = run_offsets(keys[order])[1:] - 1
+    totals = np.empty((len(records), len(ends)), np.int64)
+    totals[:key_fields] = records[:key_fields].take(order[ends], axis=1)
+    for field in range(key_fields, len(records)):
+        totals[field] = np.diff(np.cumsum(records[field][order])[ends], prepend=0)
+    return totals
+
+
+def add_up_all(
+    parts: Iterable[np.ndarray], fields: int, key_fields: int, key: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """``add_up`` over any number of parts, in memory that grows only with the distinct keys."""
+    held, waiting = [np.zeros((fields, 0), np.int64)], 0
+    for part in parts:
+        if waiting > MERGE_RECORDS:
+            held, waiting = [add_up(np.hstack(held), key_fields, key)], 0
+        held.append(part)
+        waiting += part.shape[1]
+    return add_up(np.hstack(held), key_fields, key)
+
+
+def _bytes_of(records: np.ndarray) -> np.ndarray:
+    return records.view(np.uint8).reshape(*records.shape, 8)
