@@ -91,9 +91,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Collection[str] | None = None
 ) -> DataFrame:
-    """The rows of ``identify_languages`` that reach ``min_score`` in one of ``languages``, by default any."""
+    """The documents, with just their own columns, that reach ``min_score`` in one of ``languages`` or else in any."""
     wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
-    return identify_languages(documents, model).where(wanted & (F.col("score") >= min_score))
+    identified = identify_languages(documents.select(F.struct("*").alias("document"), "text"), model)
+    return identified.where(wanted & (F.col("score") >= min_score)).select("document.*")
 
 
 def _sample_excerpts(labelled: DataFrame, settings: LanguageSettings) -> list:

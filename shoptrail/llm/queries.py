@@ -3,11 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.llm.decontamination import find_leaks
 from shoptrail.llm.kneser_ney import score_documents, train_kneser_ney
 from shoptrail.llm.language import identify_languages, train_language_model
+from shoptrail.llm.line_dedup import remove_repeated_lines
+from shoptrail.llm.packing import pack_documents
+from shoptrail.llm.quality_rules import judge_quality
 from shoptrail.llm.simhash import near_duplicate_groups
+from shoptrail.llm.tokens import Tokenizer
+from shoptrail.llm.warc import write_archive
 from shoptrail.operators.skew import spread
 from shoptrail.sources.datasets import dataset_path
+from shoptrail.sources.scratch import scratch_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,6 +45,39 @@ def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, its perplexity within its language, that language's band, and whether it is kept."""
+    judged = judge_quality(_documents(spark, data_dir).select("doc_id", "lang", "text"))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judged.select("doc_id", *counts, "base_failed", "kept", "perplexity", "min_perplexity", "max_perplexity")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that match an earlier line of the corpus, and how many went."""
+    return remove_repeated_lines(_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it contains benchmark items, and which."""
+    found = find_leaks(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "contaminated", "leaks")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), Tokenizer())
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive all pages, look every URL up in the capture index, and describe the records read back."""
+    pages = read_table(spark, data_dir, "pages")
+    archive = write_archive(pages, folder or scratch_folder(spark, "archive"))
+    size = F.octet_length("payload").cast("bigint").alias("payload_bytes")
+    return archive.read(archive.captures_of(pages)).select("page_id", size, "payload_digest", "record_type", "refers_to")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 

@@ -19,8 +19,9 @@ from shoptrail.sources.scratch import unique_name
 CHUNK_BYTES = 3 * 2**20
 
 SPACE = ord(" ")
-# Byte tables that lower-case A-Z and turn what separates words into spaces.
-AT_WHITESPACE = bytes(SPACE if bytes([byte]).isspace() else byte for byte in range(256)).lower()
+# Byte tables that turn what separates words into spaces. All but the first also lower-case A-Z.
+AS_WRITTEN = bytes(SPACE if bytes([byte]).isspace() else byte for byte in range(256))
+AT_WHITESPACE = AS_WRITTEN.lower()
 AT_PUNCTUATION = bytes(byte if byte > 127 or bytes([byte]).isalnum() else SPACE for byte in range(256)).lower()
 
 
@@ -51,10 +52,10 @@ def split_words(texts: pa.Array, table: bytes = AT_WHITESPACE) -> Words:
     return Words(data, starts, edges[1::2] - starts, np.searchsorted(starts, text_starts))
 
 
-def chunks(texts: pa.Array, *others: pa.Array) -> Iterator[tuple[pa.Array, ...]]:
-    """The texts, with null as empty, and the columns beside them, in slices of about ``CHUNK_BYTES``."""
+def chunks(texts: pa.Array, *others: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[pa.Array, ...]]:
+    """The texts, with null as empty, and the columns beside them, in slices of about ``size`` bytes of text."""
     texts = pc.fill_null(texts, "")
-    for rows in bounded_slices(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
+    for rows in bounded_slices(pc.binary_length(texts).to_numpy(), size):
         yield texts[rows], *(column[rows] for column in others)
 
 
