@@ -40,7 +40,7 @@ class GrayTree:
     """The index of one block of turned fingerprints, which must be in Gray order."""
 
     def __init__(self, fingerprints: np.ndarray, max_distance: int):
-        self.leading_arcs = [np.uint64(2**BITS - 2 ** (BITS - end)) for end in _arc_bounds(max_distance)[1:]]
+        self.leading_arcs = [np.uint64(2**BITS - 2 ** (BITS - end)) for end in arc_bounds(max_distance)[1:]]
         self.levels = []
         masks, patterns = np.full_like(fingerprints, 2**BITS - 1), fingerprints
         while len(masks) > 1:
@@ -79,7 +79,7 @@ def spanning_links(
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must lie between 0 and {BITS - 1}")
     blocks = _in_gray_order(fingerprints, max_distance).mapInArrow(partial(_cut_blocks, block_size), BLOCK_SCHEMA)
-    lead_shift = BITS - _arc_bounds(max_distance)[1]
+    lead_shift = BITS - arc_bounds(max_distance)[1]
     leads = [F.shiftrightunsigned(F.element_at("fingerprints", end), lead_shift) for end in (1, -1)]
     blocks = store(blocks.withColumns({"block": F.monotonically_increasing_id(), "leads": F.array(*leads)}), folder)
 
@@ -90,15 +90,18 @@ def spanning_links(
     return searches.mapInArrow(partial(_search_blocks, max_distance), "one bigint, other bigint")
 
 
-def _arc_bounds(max_distance: int) -> list[int]:
-    """Where the arcs start, counted from the highest bit, and where the last one ends."""
-    return [-(-BITS * arc // (max_distance + 1)) for arc in range(max_distance + 2)]
+def arc_bounds(max_distance: int) -> list[int]:
+    """Where the arcs start, counted from the highest bit, and where the last one ends.
+
+    Rounding down makes the first n arcs no wider than any n arcs in a row, so the bounds hold after every turn.
+    """
+    return [BITS * arc // (max_distance + 1) for arc in range(max_distance + 2)]
 
 
 def _in_gray_order(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Every turn of every fingerprint, in ranges of equal size however the fingerprints cluster."""
     turned = F.expr(f"shiftleft(fingerprint, turn) | shiftrightunsigned(fingerprint, {BITS} - turn)")
-    turns = fingerprints.select("fingerprint", F.explode(F.lit(_arc_bounds(max_distance)[:-1])).alias("turn"))
+    turns = fingerprints.select("fingerprint", F.explode(F.lit(arc_bounds(max_distance)[:-1])).alias("turn"))
     ranked = turns.select("turn", turned.alias("turned"), turned.alias("rank"))
     for shift in (1, 2, 4, 8, 16, 32):
         ranked = ranked.withColumn("rank", F.col("rank").bitwiseXOR(F.shiftrightunsigned("rank", shift)))
@@ -131,7 +134,7 @@ def _meeting_blocks(blocks: DataFrame, max_distance: int) -> DataFrame:
     differences = F.expr("(one.pattern ^ other.pattern) & one.mask & other.mask")
     near: list[Column] = [
         F.bit_count(F.shiftrightunsigned(differences, BITS - end)) <= allowance
-        for allowance, end in enumerate(_arc_bounds(max_distance)[1:])
+        for allowance, end in enumerate(arc_bounds(max_distance)[1:])
     ]
     pairs = tops.alias("one").join(tops.alias("other"), ["turn", "lead"]).where("one.block < other.block")
     return pairs.where(reduce(and_, near)).select(F.col("one.block").alias("asking"), "other.block").distinct()
