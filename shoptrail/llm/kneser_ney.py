@@ -75,7 +75,7 @@ class KneserNeyModel:
             reserves[length] += _discount_of(counts[length], model, discounts[length])
             reserves[length] -= _discount_of(before, model, discounts[length])
             own = own & (before == 1)
-        chances = (1 / (tallies[0, :, 1:].sum(axis=1) + 1))[model]
+        chances = 1 / (tallies[0, :, 1:].sum(axis=1)[model] + 1 - own)
         for count, total, reserve, discount in zip(counts, totals, reserves, discounts):
             weight = count - _discount_of(count, model, discount) + reserve * chances
             np.divide(weight, total, out=chances, where=total > 0)
