@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +25,18 @@ SHOWN_ROWS = 40
 
 
 def convert(
-    spark: SparkSession, export_dir: str, data_dir: str, multiline: bool = False, row_cap: int | None = None
+    spark: SparkSession, export_dir: str, data_dir: str, multiline: bool = False, partition_by: Sequence[str] = ()
 ) -> None:
-    """Convert the three CSV exports to the Parquet datasets that the flows read."""
-    convert_exports(spark, export_paths(export_dir), data_dir, multiline=multiline, row_cap=row_cap)
+    """Convert the three CSV exports to the Parquet datasets that the flows read.
+
+    ``partition_by`` names columns that get one folder per value, such as browsing_train.event_type.
+    """
+    paths, folders = export_paths(export_dir), defaultdict(list)
+    for dataset, _, column in (entry.partition(".") for entry in partition_by):
+        if dataset not in paths or not column:
+            raise SystemExit(f"Give partition columns as <dataset>.<column>; the datasets are {', '.join(paths)}")
+        folders[dataset].append(column)
+    convert_exports(spark, paths, data_dir, folders, multiline)
 
 
 def build(spark: SparkSession, landing_schema: str, schema: str, warehouse_dir: str | None = None) -> dict:
@@ -95,7 +104,8 @@ COMMANDS: dict[str, Callable] = {
 # How parameters that are not text are read from the command line.
 ARGUMENT_FORMS = {
     bool: {"action": "store_true"},
-    int | None: {"type": int},
+    int: {"type": int},
+    Sequence[str]: {"nargs": "+"},
     Sequence[int]: {"type": int, "nargs": "+"},
 }
 

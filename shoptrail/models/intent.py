@@ -1,7 +1,6 @@
 """The purchase classifier: training with early stopping, saving, loading and scoring."""
 
 from dataclasses import asdict, dataclass
-from types import ModuleType
 from typing import Self
 
 import numpy as np
@@ -9,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions import actions
-from shoptrail.models import action_pairs, lstm
+from shoptrail.models import action_pairs
 from shoptrail.models.settings import IntentSettings
 from shoptrail.models.training import Arrays, Shards, best_place, shard_count, stop_early
 from shoptrail.operators.sequences import query_actions
@@ -18,8 +17,6 @@ from shoptrail.sources import files
 from shoptrail.sources.datasets import from_records
 from shoptrail.sources.schemas import SESSION_ID
 
-# A family is a module with inputs, initial_weights, epochs, probability and LEAST_ROWS_PER_SHARD.
-FAMILIES = {"action_pairs": action_pairs, "lstm": lstm}
 PURCHASE_ABOVE = 0.5
 CURVE_SCHEMA = "epoch int, train_loss double, test_loss double, test_accuracy double, is_best boolean"
 
@@ -36,15 +33,14 @@ class IntentClassifier:
     @classmethod
     def train(cls, sequences: DataFrame, settings: IntentSettings, run_id: str) -> Self:
         """Fit on the 'train' side of a random split of stored sequences, and stop by the 'test' side."""
-        family = _family(settings)
         examples = random_split(sequences, settings.test_share, settings.seed).select(
-            SESSION_ID, family.inputs(F.col("x")).alias("inputs"), "y", (F.col("split") == "test").alias("is_test")
+            SESSION_ID, action_pairs.inputs(F.col("x")).alias("inputs"), "y", (F.col("split") == "test").alias("is_test")
         )
         size, tested = examples.agg(F.count("*"), F.count_if("is_test")).first()
         if tested == size:
-            return cls(settings, family.initial_weights(settings), [], run_id)
-        shards = Shards(examples, shard_count(sequences.sparkSession, size, family.LEAST_ROWS_PER_SHARD))
-        epochs = family.epochs(shards, settings)
+            return cls(settings, action_pairs.initial_weights(settings), [], run_id)
+        shards = Shards(examples, shard_count(sequences.sparkSession, size, action_pairs.LEAST_ROWS_PER_SHARD))
+        epochs = action_pairs.epochs(shards, settings)
         history = stop_early(epochs, settings.epochs, settings.patience, settings.stop_at_convergence)
         best = best_place(history)
         curve = [
@@ -82,7 +78,7 @@ class IntentClassifier:
 
     def score(self, rows: DataFrame, codes: Column) -> DataFrame:
         """Add the ``probability`` of a purchase and the ``predicted`` label. Works on streams too."""
-        scored = rows.withColumn("probability", _family(self.settings).probability(self.weights, codes))
+        scored = rows.withColumn("probability", action_pairs.probability(self.weights, codes))
         return scored.withColumn("predicted", (F.col("probability") > PURCHASE_ABOVE).cast("int"))
 
     def score_sequences(self, sequences: DataFrame) -> DataFrame:
@@ -100,9 +96,3 @@ class IntentClassifier:
         return self.score(coded, actions.framed(F.col("codes"))).select(
             "query_id", F.size("codes").alias("action_count"), "probability", F.col("predicted").alias("label")
         )
-
-
-def _family(settings: IntentSettings) -> ModuleType:
-    if settings.family not in FAMILIES:
-        raise ValueError(f"Unknown model family {settings.family!r}; choose from {', '.join(FAMILIES)}")
-    return FAMILIES[settings.family]

@@ -27,20 +27,16 @@ class Settings:
 
 @dataclass(frozen=True)
 class IntentSettings(Settings):
-    """For the purchase classifier. ``l2`` is for the family 'action_pairs', the last three for 'lstm'."""
+    """For the purchase classifier. ``l2`` is the penalty on the squared weights."""
 
     defaults_file = "intent.json"
 
-    family: str
     epochs: int
     patience: int
     stop_at_convergence: bool
     test_share: float
     seed: int
     l2: float
-    lstm_units: int
-    batch_size: int
-    learning_rate: float
 
 
 @dataclass(frozen=True)
@@ -74,22 +70,3 @@ class MaskedSettings(Settings):
     copies: int
     regularization: float
     seed: int
-
-
-@dataclass(frozen=True)
-class TransformerSettings(Settings):
-    """For the transformer of hidden products."""
-
-    defaults_file = "transformer.json"
-
-    vector_size: int
-    heads: int
-    layers: int
-    feed_forward_size: int
-    masking_probability: float
-    unknown_share: float
-    epochs: int
-    copies: int
-    batch_size: int
-    learning_rate: float
-    seed: int

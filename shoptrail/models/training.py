@@ -1,4 +1,4 @@
-"""Data-parallel training: bounded shards of examples, sums over them, early stopping and Adam."""
+"""Data-parallel training: bounded shards of examples, exact sums over them, and early stopping."""
 
 import math
 import pickle
@@ -105,32 +105,3 @@ def stop_early(epochs: Iterable[Epoch], most: int, patience: int, at_convergence
         if len(history) - 1 - best_place(history) >= max(patience, 1) or (at_convergence and epoch.converged):
             break
     return history
-
-
-class Adam:
-    """The Adam optimizer (Kingma and Ba, 2015) for one array, which it changes in place."""
-
-    def __init__(self, values: np.ndarray, rate: float, moments: np.ndarray | None = None, steps: float = 0):
-        self.values = values
-        self.rate = rate
-        self.moments = np.zeros((2, *values.shape), values.dtype) if moments is None else moments
-        self.steps = steps
-
-    def step(self, gradient: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
-        """Move ``values[rows]`` against their gradient."""
-        self.steps += 1
-        mean = self.moments[0, rows] = 0.9 * self.moments[0, rows] + 0.1 * gradient
-        square = self.moments[1, rows] = 0.999 * self.moments[1, rows] + 0.001 * gradient**2
-        rate = self.rate * math.sqrt(1 - 0.999**self.steps) / (1 - 0.9**self.steps)
-        self.values[rows] -= rate * mean / (np.sqrt(square) + 1e-7)
-
-
-def flattened(arrays: Arrays) -> np.ndarray:
-    """All arrays end to end, in one new vector."""
-    return np.concatenate([values.ravel() for values in arrays.values()])
-
-
-def shaped_like(vector: np.ndarray, template: Arrays) -> Arrays:
-    """The reverse of ``flattened``: views into ``vector`` with the template's names and shapes."""
-    parts = np.split(vector, np.cumsum([values.size for values in template.values()]))
-    return {name: part.reshape(values.shape) for (name, values), part in zip(template.items(), parts)}

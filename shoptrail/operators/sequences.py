@@ -14,6 +14,8 @@ from shoptrail.sources.schemas import EPOCH_MS, SESSION_ID
 
 logger = logging.getLogger(__name__)
 
+POSITIONS_PER_TASK = 2_000_000
+
 
 def intent_events(browsing: DataFrame) -> DataFrame:
     """The four columns of exported browsing events that the intent flow needs; a null action is ''."""
@@ -84,15 +86,25 @@ def report_skipped(events: DataFrame, action: str, codes: Mapping[str, int]) ->
     return skipped
 
 
-def pad_sequences(sequences: DataFrame, length: int | None = None) -> DataFrame:
-    """Replace ``x`` by ``seq_length``, ``padded`` and ``one_hot``, all rows having one length.
+def pad_sequences(sequences: DataFrame) -> DataFrame:
+    """Replace the stored ``x`` by ``seq_length``, ``padded`` and ``one_hot``, all as long as the longest.
 
-    By default that is the length of the longest sequence. A shorter ``length`` keeps the latest codes.
+    One long session widens every row, so the rows are first dealt out by the size they will have.
     """
-    if length is None:
-        length = sequences.agg(F.max(F.size("x"))).first()[0] or 0
-    padded = sequences.withColumns({"seq_length": F.size("x"), "padded": pad_to(F.col("x"), length, actions.PAD)})
-    return padded.withColumn("one_hot", actions.one_hot(F.col("padded"))).drop("x")
+    count, length = sequences.agg(F.count("*"), F.coalesce(F.max(F.size("x")), F.lit(0))).first()
+    tasks = min(count, count * length // POSITIONS_PER_TASK)
+    return _padded(sequences.repartition(tasks) if tasks > 1 else sequences, length)
+
+
+def window_sequences(sequences: DataFrame, length: int) -> DataFrame:
+    """As ``pad_sequences``, but one row for every ``length`` codes, with its ``window_number`` from 1.
+
+    A session's windows, each up to its ``seq_length``, join back to its whole sequence.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.size("x"), F.lit(1)), F.lit(length))
+    windows = F.posexplode(F.transform(starts, lambda start: F.slice("x", start, length))).alias("window_number", "x")
+    numbered = sequences.select(*sequences.drop("x").columns, windows)
+    return _padded(numbered.withColumn("window_number", F.col("window_number") + 1), length)
 
 
 def query_actions(queries: DataFrame) -> DataFrame:
@@ -111,6 +123,11 @@ def encode_requests(requests: DataFrame) -> DataFrame:
     return coded.withColumn("one_hot", actions.one_hot(F.col("codes")))
 
 
+def _padded(sequences: DataFrame, length: int) -> DataFrame:
+    padded = sequences.withColumns({"seq_length": F.size("x"), "padded": pad_to(F.col("x"), length, actions.PAD)})
+    return padded.withColumn("one_hot", actions.one_hot(F.col("padded"))).drop("x")
+
+
 def _export_carts(browsing: DataFrame, purchases: int) -> DataFrame:
     return _cart_codes(timed_actions(browsing), [SESSION_ID], EPOCH_MS, "action", actions.EXPORT_CODES, purchases)
 

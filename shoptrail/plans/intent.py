@@ -27,7 +27,6 @@ def run_intent_flow(
     settings_file: str | None = None,
     origin: str | None = None,
     suite_dir: str | None = None,
-    row_cap: int | None = None,
 ) -> TrainingResult:
     """Train a classifier on the browsing dataset in ``input_dir``. Failed checks are stored, not fatal.
 
@@ -35,12 +34,12 @@ def run_intent_flow(
     """
     settings = IntentSettings.load(spark, settings_file)
     run = Run(spark, output_dir, INTENT_FLOW, run_id, origin)
-    return _train_and_score(run, prepare_sequences(run, input_dir, suite_dir, row_cap), settings)
+    return _train_and_score(run, prepare_sequences(run, input_dir, suite_dir), settings)
 
 
-def prepare_sequences(run: Run, input_dir: str, suite_dir: str | None = None, row_cap: int | None = None) -> Step:
+def prepare_sequences(run: Run, input_dir: str, suite_dir: str | None = None) -> Step:
     """The data steps of the file-based flow: 'transform', 'validate' and 'prepare'."""
-    transformed = transform_step(run, input_dir, sequences.intent_events, row_cap)
+    transformed = transform_step(run, input_dir, sequences.intent_events)
     events = run.read(transformed)
     validate_step(run, BROWSING, events, transformed.path, suite_dir)
     return _prepare_step(

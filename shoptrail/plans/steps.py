@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.numbering import first_rows, sorted_ranges
+from shoptrail.operators.numbering import sorted_ranges
 from shoptrail.plans.runs import Run, Step
 from shoptrail.quality.expectations import check, load_suite
 from shoptrail.sources.datasets import dataset_path, read_dataset
@@ -23,26 +23,14 @@ class TrainingResult(NamedTuple):
     predictions: DataFrame
 
 
-def first_events(events: DataFrame, cap: int) -> DataFrame:
-    """The first ``cap`` events by session, time and the other columns, with their ``position``."""
-    return first_rows(events, [SESSION_ID, EPOCH_MS, *events.drop(SESSION_ID, EPOCH_MS).columns], cap)
-
-
-def transform_step(
-    run: Run, input_dir: str, transform: Callable[[DataFrame], DataFrame], row_cap: int | None = None
-) -> Step:
-    """Store the transformed browsing events in files that, by name, are sorted by session and time.
-
-    ``row_cap`` keeps only the first events, for a quick trial of a flow.
-    """
+def transform_step(run: Run, input_dir: str, transform: Callable[[DataFrame], DataFrame]) -> Step:
+    """Store the transformed browsing events in files that, by name, are sorted by session and time."""
 
     def sorted_events() -> DataFrame:
         events = transform(read_dataset(run.spark, input_dir, BROWSING))
-        if row_cap is not None:
-            events = first_events(events, row_cap).drop("position")
         return sorted_ranges(events, [F.asc_nulls_last(SESSION_ID), F.asc_nulls_last(EPOCH_MS)])
 
-    return run.dataset("transform", BROWSING, [dataset_path(input_dir, BROWSING), row_cap], sorted_events)
+    return run.dataset("transform", BROWSING, [dataset_path(input_dir, BROWSING)], sorted_events)
 
 
 def validate_step(run: Run, data_name: str, data: DataFrame, path: str, suite_dir: str | None = None) -> Step:

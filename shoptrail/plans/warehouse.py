@@ -47,12 +47,11 @@ def upload_exports(
     organization_id: str = DEFAULT_ORGANIZATION,
     warehouse_dir: str | None = None,
     multiline: bool = False,
-    row_cap: int | None = None,
 ) -> LandingTables:
     """Create or replace the landing tables from the three CSV exports in ``data_dir``."""
     target = Schema(spark, schema, warehouse_dir)
     browsing, search, content = (
-        read_export(spark, path, name, multiline, row_cap) for name, path in export_paths(data_dir).items()
+        read_export(spark, path, name, multiline) for name, path in export_paths(data_dir).items()
     )
     landed = (
         land_browsing(browsing, organization_id),

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.actions import EXPORT_CODES, WAREHOUSE_CODES
 from shoptrail.operators import sequences, splits
+from shoptrail.operators.numbering import first_rows
 from shoptrail.plans.intent import INTENT_FLOW
 from shoptrail.plans.runs import Run
-from shoptrail.plans.steps import first_events, transform_step
+from shoptrail.plans.steps import transform_step
 from shoptrail.queries.warehouse import DISTINCT_EVENTS_SQL, read_actions
 from shoptrail.sources.datasets import read_dataset
+from shoptrail.sources.schemas import EPOCH_MS, SESSION_ID
 from shoptrail.sources.scratch import materialize
 
 
@@ -30,7 +32,8 @@ FROM browsing_train"""
 
 def limited_events(spark: SparkSession, data_dir: str, cap: int = 300_000) -> DataFrame:
     """The first ``cap`` events in session and time order: the input of a trial run."""
-    return first_events(sequences.intent_events(read_dataset(spark, data_dir, "browsing_train")), cap)
+    events = sequences.intent_events(read_dataset(spark, data_dir, "browsing_train"))
+    return first_rows(events, [SESSION_ID, EPOCH_MS, "event_type", "product_action"], cap)
 
 
 LIMITED_EVENTS_SQL = f"""
@@ -120,14 +123,17 @@ FROM (SELECT session_id_hash, y, len(x)::INTEGER AS seq_length,
 
 
 def fixed_length_sequences(spark: SparkSession, data_dir: str, length: int = 64) -> DataFrame:
-    """Intent sequences padded or cut to their last ``length`` codes, so one long session widens no other row."""
-    return sequences.pad_sequences(read_sequences(spark, data_dir), length)
+    """Whole intent sequences as numbered windows of ``length`` codes, so one long session widens no other row."""
+    return sequences.window_sequences(read_sequences(spark, data_dir), length)
 
 
 FIXED_LENGTH_SEQUENCES_SQL = f"""
 SELECT *, [[(place = code)::INTEGER FOR place IN range(7)] FOR code IN padded] AS one_hot
-FROM (SELECT session_id_hash, y, len(x)::INTEGER AS seq_length, list_resize(x[-64:], 64, 7) AS padded
-      FROM ({INTENT_DATASET_LOCAL_SQL}))"""
+FROM (SELECT session_id_hash, y, ((place + 63) // 64)::INTEGER AS window_number, count(*)::INTEGER AS seq_length,
+             list_resize(list(code ORDER BY place), 64, 7) AS padded
+      FROM (SELECT session_id_hash, y, unnest(x) AS code, generate_subscripts(x, 1) AS place
+            FROM ({INTENT_DATASET_LOCAL_SQL}))
+      GROUP BY 1, 2, 3)"""
 
 
 def random_split(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

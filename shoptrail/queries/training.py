@@ -9,7 +9,6 @@ from shoptrail.models.action_pairs import pair_effects
 from shoptrail.models.embeddings import EmbeddingRecommender
 from shoptrail.models.intent import IntentClassifier
 from shoptrail.models.settings import EmbeddingSettings, IntentSettings
-from shoptrail.models.transformer import TransformerRecommender
 from shoptrail.operators.products import sessions_in
 from shoptrail.plans.intent import run_intent_flow, run_warehouse_intent_flow
 from shoptrail.plans.recommender import run_embedding_sweep, run_recommender_flow
@@ -71,12 +70,6 @@ def intent_early_stopping(spark: SparkSession, data_dir: str, settings_file: str
     return IntentClassifier.load(spark, train_classifier(spark, data_dir, settings)).learning_curve(spark)
 
 
-def intent_lstm_training(spark: SparkSession, data_dir: str, settings_file: str | None = None) -> DataFrame:
-    """Train the recurrent classifier across the cluster, save its best weights and return the curve."""
-    settings = replace(IntentSettings.load(spark, settings_file), family="lstm")
-    return IntentClassifier.load(spark, train_classifier(spark, data_dir, settings)).learning_curve(spark)
-
-
 def intent_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a classifier, then score every logged intent request with it."""
     requests = read_dataset(spark, data_dir, "intent_requests")
@@ -105,13 +98,6 @@ SELECT session_id_hash, target, target IN (SELECT product_sku_hash FROM ({ALL_TO
 FROM ({LEAVE_LAST_OUT_SQL})"""
 
 
-def masked_transformer_training(spark: SparkSession, data_dir: str, settings_file: str | None = None) -> DataFrame:
-    """Run the next-product flow with the transformer; returns each epoch's loss and the final hit rate."""
-    result = run_recommender_flow(spark, data_dir, *_new_run(spark), model="transformer", settings_file=settings_file)
-    curve = TransformerRecommender(spark, result.model_dir).learning_curve()
-    return curve.withColumn("final_hit_rate", F.lit(result.metrics["hit_rate"]).cast("double"))
-
-
 def product_embeddings(spark: SparkSession, data_dir: str, settings_file: str | None = None) -> DataFrame:
     """A learned unit vector for every frequent product; products viewed together lie close."""
     return train_embeddings(spark, data_dir, settings_file).product_vectors.withColumnRenamed("vector", "embedding")

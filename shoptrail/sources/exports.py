@@ -24,16 +24,13 @@ def export_paths(folder: str) -> dict[str, str]:
     return {name: files.join(folder, f"{name}.csv") for name in EXPORTS}
 
 
-def read_export(
-    spark: SparkSession, path: str, name: str, multiline: bool = False, row_cap: int | None = None
-) -> DataFrame:
+def read_export(spark: SparkSession, path: str, name: str, multiline: bool = False) -> DataFrame:
     """The export called ``name`` with its declared schema. An empty field reads as null.
 
     Set ``multiline`` if values can hold line breaks. Spark then cannot split a file, so such an
-    export should come as many files. ``row_cap`` reads only so many rows, for a quick trial.
+    export should come as many files.
     """
-    rows = spark.read.schema(SCHEMAS[name]).options(**STRICT_CSV, multiLine=multiline).csv(path)
-    return rows if row_cap is None else rows.limit(row_cap)
+    return spark.read.schema(SCHEMAS[name]).options(**STRICT_CSV, multiLine=multiline).csv(path)
 
 
 def convert_exports(
@@ -42,7 +39,6 @@ def convert_exports(
     target_dir: str,
     partition_by: Mapping[str, Sequence[str]] | None = None,
     multiline: bool = False,
-    row_cap: int | None = None,
 ) -> dict[str, DataFrame]:
     """Convert CSV exports, given by name, to the Parquet datasets that the model flows read.
 
@@ -50,7 +46,7 @@ def convert_exports(
     """
     datasets = {}
     for name, path in paths.items():
-        rows = read_export(spark, path, name, multiline, row_cap)
+        rows = read_export(spark, path, name, multiline)
         datasets[name] = write_dataset(rows, target_dir, name, (partition_by or {}).get(name, ()))
     return datasets
 

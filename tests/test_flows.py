@@ -46,8 +46,8 @@ def export_dir(spark, sample_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def landing(spark, export_dir):
-    """Landing tables, loaded through the command line after a capped trial load."""
-    cli.main(["upload", export_dir, "landing", "--row-cap", "5"])
+    """Landing tables, loaded twice through the command line."""
+    cli.main(["upload", export_dir, "landing"])
     cli.main(["upload", export_dir, "landing"])
     return uploaded_tables(Schema(spark, "landing"))
 

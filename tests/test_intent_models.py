@@ -1,24 +1,23 @@
-"""The purchase classifiers, against independent fits, numerical gradients and held-out sessions."""
+"""The purchase classifiers, against independent fits and held-out sessions."""
 
 from collections import Counter
 from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
-from shoptrail.models import lstm, training
+from shoptrail.models import training
 from shoptrail.models.action_pairs import pair_effects
 from shoptrail.models.intent import IntentClassifier
 from shoptrail.models.settings import IntentSettings
-from shoptrail.models.training import Epoch, Shards, flattened, shaped_like, stop_early
+from shoptrail.models.training import Epoch, Shards, stop_early
 from shoptrail.queries.intent import read_sequences
-from shoptrail.queries.training import intent_early_stopping, intent_lstm_training
+from shoptrail.queries.training import intent_early_stopping
 from shoptrail.sources.scratch import materialize
-from tests.support import area_under_roc, assert_gradient, rows_of, table
+from tests.support import area_under_roc, rows_of, table
 
 SEQUENCES = "session_id_hash string, x array<int>, y int"
 
@@ -33,16 +32,19 @@ def settings(spark):
     return IntentSettings.load(spark)
 
 
-@pytest.fixture(scope="module", params=["action_pairs", "lstm"])
-def classifier(spark, labelled, settings, tmp_path_factory, request):
+@pytest.fixture(scope="module")
+def classifier(spark, labelled, settings, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("classifier"))
-    chosen = replace(settings, family=request.param, epochs=12, batch_size=16, learning_rate=0.01)
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(training, "MOST_ROWS_PER_SHARD", 250)
-        IntentClassifier.train(labelled, chosen, "run").save(spark, folder)
+    IntentClassifier.train(labelled, settings, "run").save(spark, folder)
     return IntentClassifier.load(spark, folder)
 
 
+def test_the_weights_are_the_same_with_one_shard_and_with_sixteen(classifier, labelled, settings, monkeypatch):
+    monkeypatch.setattr(training, "MOST_ROWS_PER_SHARD", labelled.count() // 16 + 1)
+    sharded = IntentClassifier.train(labelled, settings, "run")
+    np.testing.assert_allclose(sharded.weights["pairs"], classifier.weights["pairs"], atol=1e-10)
+
+
 def test_saved_weights_are_the_best_epochs_and_separate_held_out_sessions(classifier, labelled):
     scored = classifier.score_sequences(labelled).where("split = 'test'").select("y", "probability", "predicted")
     labels, chances, predicted = np.array(rows_of(scored)).T
@@ -98,12 +100,6 @@ def test_the_curve_ends_as_many_epochs_after_the_best_as_the_settings_file_says(
     assert best.test_loss == min(row.test_loss for row in curve) < 0.6
 
 
-def test_the_recurrent_model_improves_from_epoch_to_epoch(spark, sample_dir, tmp_path):
-    (tmp_path / "settings.json").write_text('{"epochs": 3}')
-    losses = [row.train_loss for row in intent_lstm_training(spark, sample_dir, f"{tmp_path}/settings.json").collect()]
-    assert len(losses) == 3 and losses == sorted(losses, reverse=True)
-
-
 def test_misspelled_settings_are_refused(spark, tmp_path):
     (tmp_path / "settings.json").write_text('{"epocs": 3}')
     with pytest.raises(ValueError, match="epocs"):
@@ -114,14 +110,3 @@ def test_sums_over_many_shards_are_added_up_in_tasks(spark, monkeypatch):
     monkeypatch.setattr(training, "MOST_COLLECTED_SUMS", 2)
     shards = Shards(table(spark, "session_id_hash string, n int", [(str(n), n) for n in range(100)]), 9)
     assert shards.sum(lambda shard: {"n": shard["n"].to_numpy().sum()}) == {"n": 4950}
-
-
-def test_lstm_gradient_matches_finite_differences(settings):
-    template = lstm.initial_weights(replace(settings, lstm_units=3))
-    sequences, labels = pa.array([[0, 2, 1], [0, 6, 5, 2, 3, 1], [0, 1]]), np.array([1, 0, 1])
-
-    def loss(vector):
-        logits = lstm.logits(shaped_like(vector, template), sequences)
-        return np.mean(np.logaddexp(0, logits) - labels * logits)
-
-    assert_gradient(loss, flattened(template), flattened(lstm.gradient(template, sequences, labels)))

@@ -61,10 +61,11 @@ def test_stored_cart_sessions_give_the_same_sequences_as_events(spark):
     assert_same_rows(sequences.cart_session_sequences(cart_sessions(events)), sequences.warehouse_sequences(events))
 
 
-def test_padding_reaches_the_longest_sequence_unless_a_length_is_given(spark):
+def test_padding_reaches_the_longest_sequence_and_windows_lose_no_code(spark):
     labelled = table(spark, "x array<int>", [([0, 2, 1],), ([0, 6, 2, 6, 1],)])
     assert_same_rows(sequences.pad_sequences(labelled).drop("one_hot"), [(3, [0, 2, 1, 7, 7]), (5, [0, 6, 2, 6, 1])])
-    assert_same_rows(sequences.pad_sequences(labelled, 4).drop("one_hot"), [(3, [0, 2, 1, 7]), (5, [6, 2, 6, 1])])
+    windows = [(1, 3, [0, 2, 1, 7]), (1, 4, [0, 6, 2, 6]), (2, 1, [1, 7, 7, 7])]
+    assert_same_rows(sequences.window_sequences(labelled, 4).drop("one_hot"), windows)
 
 
 def test_query_actions_skip_searches_and_null_events(spark):
