@@ -30,5 +30,10 @@ def whole_number_sql(text: str) -> str:
     return f"try_cast(regexp_replace({text}, '{NOT_DECIMAL}', '?') AS decimal(38,0))"
 
 
+def sql_literal(text: str) -> str:
+    """Any text as a SQL constant."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _list_body(text: Column) -> Column:
     return F.btrim(text, F.lit("[] "))

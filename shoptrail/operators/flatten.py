@@ -7,15 +7,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shoptrail.functions.text import whole_number_sql
+from shoptrail.functions.text import sql_literal, whole_number_sql
+
+# A JSON number that a parser would respell: one with a fraction or an exponent, or minus zero.
+_RESPELLED = r"(?=-0|-?\d++[.eE])-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# Everything up to the next such number that is the value of a key, stepping over quoted texts.
+_UP_TO_RESPELLED = rf"""\G((?:[^"':]++|"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|:(?!\s*+{_RESPELLED}))*+:\s*+)"""
 
 
 class Flattening:
     """Select lists applied one after another, the first of which can use the parsed ``payload``."""
 
-    def __init__(self, column: str, keys: Sequence[str], *select_lists: Sequence[str]):
-        payload = _object_sql(column, ", ".join(f"{key}: string" for key in keys))
-        self.select_lists = [["*", f"{payload} AS payload"], *select_lists]
+    def __init__(self, column: str, fields: str, *select_lists: Sequence[str]):
+        self.select_lists = [["*", f"{_object_sql(column, fields, _spelled_sql(column))} AS payload"], *select_lists]
 
     def __call__(self, landed: DataFrame) -> DataFrame:
         """The flattened rows: one per landed row."""
@@ -31,18 +35,24 @@ class Flattening:
         return query
 
 
-def _object_sql(column: str, fields: str) -> str:
+def _object_sql(column: str, fields: str, text: str | None = None) -> str:
     """The top-level fields of a payload in single or double quotes; null unless it is exactly one object.
 
-    On its own ``from_json`` ignores whatever follows the first object. Read as the first of two
-    array elements, the payload has to end where the object ends.
+    On its own ``from_json`` ignores whatever follows the first value. So the payload, or the ``text``
+    made of it, is read as the first of two array elements. The second holds the payload's hash,
+    which a payload that closes the array itself cannot supply.
     """
-    elements = f"from_json(concat('[', {column}, ',null]'), 'array<struct<{fields}>>')"
-    return f"transform(array({elements}), parsed -> IF(size(parsed) = 2, parsed[0], NULL))[0]"
+    seal = f"xxhash64({column})"
+    sealed = f"""concat('[', {text or column}, ',{{"_seal":', {seal}, '}}]')"""
+    elements = f"from_json({sealed}, 'array<struct<{fields}, _seal: string>>')"
+    is_whole = f"size(parsed) = 2 AND parsed[1]._seal = string({seal})"
+    return f"transform(array({elements}), parsed -> IF({is_whole}, parsed[0], NULL))[0]"
 
 
-def _numbers_sql(text: str) -> str:
-    return f"try_cast(from_json({text}, 'array<string>') AS array<double>)"
+def _spelled_sql(column: str) -> str:
+    """The payload with quotes around the numbers that would otherwise pass through a double. Few have any."""
+    quoted = f"""regexp_replace({column}, {sql_literal(f"{_UP_TO_RESPELLED}({_RESPELLED})")}, '$1"$2"')"""
+    return f"""IF({column} RLIKE {sql_literal(rf":\s*+{_RESPELLED}")}, {quoted}, {column})"""
 
 
 # Digits are a rank whether quoted or not. Other spellings, such as 3.0, count only as JSON numbers.
@@ -55,30 +65,30 @@ _EVENT_KEYS = ["session_id_hash", "organization_id", "server_timestamp_epoch_ms
 
 flatten_browsing = Flattening(
     "raw_browsing_event",
-    ["event_type", "product_action", "product_sku_hash", "hashed_url"],
-    [*_EVENT_KEYS, "payload.*"],
+    "event_type: string, product_action: string, product_sku_hash: string, hashed_url: string",
+    [*_EVENT_KEYS, "payload.event_type", "payload.product_action", "payload.product_sku_hash", "payload.hashed_url"],
 )
 
 flatten_search = Flattening(
     "raw_search_event",
-    ["product_sku_hash", "rank", "query_vector"],
+    "product_sku_hash: string, rank: string, query_vector: string",
     [*_EVENT_KEYS, "query_string", "payload.product_sku_hash", f"{_RANK_SQL} AS rank", "payload.query_vector"],
 )
 
 flatten_content = Flattening(
     "metadata",
-    ["item_vector", "image_vector", "price_bucket"],
+    "item_vector: array<string>, image_vector: array<string>, price_bucket: string",
     [
         "*",
-        f"{_numbers_sql('payload.item_vector')} AS item_values",
-        f"{_numbers_sql('payload.image_vector')} AS image_values",
+        "try_cast(payload.item_vector AS array<double>) AS item_values",
+        "try_cast(payload.image_vector AS array<double>) AS image_values",
     ],
     [
         "product_sku_hash",
         "organization_id",
         "ingestion_timestamp_epoch_ms AS ingestion_timestamp",
-        "IF(item_values IS NULL, NULL, payload.item_vector) AS item_vector",
-        "IF(image_values IS NULL, NULL, payload.image_vector) AS image_vector",
+        "to_json(item_values) AS item_vector",
+        "to_json(image_values) AS image_vector",
         f"{whole_number_sql('payload.price_bucket')} AS price_bucket",
         "item_values",
         "image_values",

@@ -4,6 +4,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.functions.text import sql_literal
 from shoptrail.sources import files
 from shoptrail.sources.scratch import shared_folder, unique_name
 
@@ -19,7 +20,7 @@ class Schema:
             raise ValueError("The schema name must not be empty")
         statement = f"CREATE SCHEMA IF NOT EXISTS {_identifier(self.name)}"
         if warehouse_dir:
-            statement += f" LOCATION {_literal(files.absolute(spark, files.join(warehouse_dir, self.name)))}"
+            statement += f" LOCATION {sql_literal(files.absolute(spark, files.join(warehouse_dir, self.name)))}"
         spark.sql(statement)
 
     @classmethod
@@ -34,7 +35,7 @@ class Schema:
 
     def attach_table(self, name: str, path: str, columns: str) -> str:
         """Point a table name at Parquet files that already exist. No file is copied or deleted."""
-        table, location = self._full_name(name), _literal(files.absolute(self.spark, path))
+        table, location = self._full_name(name), sql_literal(files.absolute(self.spark, path))
         if self.spark.catalog.tableExists(table):
             if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"{table} exists and is not an external table, so dropping it would lose data")
@@ -64,7 +65,3 @@ class Schema:
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -59,9 +59,14 @@ def test_only_one_well_formed_object_gives_fields(spark):
         '{"event_type": 5, "hashed_url": true}': ("5", "true"),
         '{"context": {"event_type": "inner"}, "hashed_url": "d\'o"}': (None, "d'o"),
         '{"Event_Type": "a", "hashed_url": null}': (None, None),
+        '{"event_type": 12345678.5, "hashed_url": 1.50}': ("12345678.5", "1.50"),
+        "{'event_type':-0, 'x': [1.0, {'y': 2e3}], 'hashed_url' : 1E+400 }": ("-0", "1E+400"),
+        '{"event_type": "at \\": 1.50 it\'s", "hashed_url": 0.10}': ("at \": 1.50 it's", "0.10"),
+        json.dumps({"long": "\\\"" * 50_000, "event_type": 2.5, "_seal": [1]}): ("2.5", None),
     }
     damaged = ['{"event_type": "a", "hashed_url": "cut', f"{whole} more", whole * 2, f"{whole},{whole}"]
     damaged += [f"[{whole}]", f"{whole}]", "{}", "plain words", "7", "", None]
+    damaged += [f"{whole},{{}}] junk", f'{whole},{{"_seal":0}}]', '{"event_type": 01.5}', '{"event_type": 1.5.2}']
     cases |= dict.fromkeys(damaged, (None, None))
     landed = table(spark, "browsing_raw", [(payload, None, None, payload) for payload in cases])
     flattened = flatten_browsing(landed).select("session_id_hash", "event_type", "hashed_url")
@@ -85,11 +90,13 @@ def test_content_vectors_come_as_text_and_as_numbers(spark):
         "a": "{'item_vector': [1, 'NaN'], 'image_vector': [], 'price_bucket': '7.5'}",
         "b": '{"item_vector": "none", "image_vector": [0.5], "price_bucket": 2.5}',
         "c": "{'price_bucket': '3', 'item_vector': [1, ",
+        "d": "{'item_vector': '[1,2]', 'price_bucket': 2.49999999999999999999}",
     }
     landed = table(spark, "content_raw", [(sku, MONDAY, None, payload) for sku, payload in payloads.items()])
     expected = [
-        ("a", None, MONDAY, '[1,"NaN"]', "[]", Decimal(8), [1.0, math.nan], []),
+        ("a", None, MONDAY, '[1.0,"NaN"]', "[]", Decimal(8), [1.0, math.nan], []),
         ("b", None, MONDAY, None, "[0.5]", Decimal(3), None, [0.5]),
         ("c", None, MONDAY, None, None, None, None, None),
+        ("d", None, MONDAY, None, None, Decimal(2), None, None),
     ]
     assert_same_rows(flatten_content(landed), expected)
