@@ -55,8 +55,9 @@ def _by_slice(flattened: DataFrame, on_ordinary: Transform, on_heavy: Transform)
     heavy = heavy_keys(events, key)
     if not heavy:
         return on_ordinary(events.repartition(key))
-    ordinary = on_ordinary(events.where(~key.isin(heavy)).repartition(key))
-    return ordinary.unionByName(on_heavy(events.where(key.isin(heavy))))
+    marked = heavy.mark(events, key)
+    ordinary = on_ordinary(marked.where("NOT _heavy").select(*EVENT).repartition(key))
+    return ordinary.unionByName(on_heavy(marked.where("_heavy").select(*EVENT)))
 
 
 def _aggregate(events: DataFrame, columns: list[str], *measures: Column) -> DataFrame:

@@ -1,7 +1,9 @@
 """Keeping work evenly spread when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
@@ -12,17 +14,24 @@ from shoptrail.sources.scratch import materialize
 DEFAULT_LIMITS = {
     # The most that is ever sent to every executor, or held of a catalogue by one task.
     "broadcastBytes": 128 * 2**20,
-    # An input of at most this size is not searched for heavy keys.
+    # An input within both of these sizes is not searched for heavy keys.
     "smallInputBytes": 16 * 2**20,
+    "smallInputRows": 500_000,
     # A key with about this many rows is kept from landing on one task.
     "heavyKeyRows": 200_000,
+    # Up to this many products, scoring them all costs less than finding out which to skip.
+    "unprunedProducts": 8_192,
 }
 
 # Spark packs at least 4 MB of files into a split, so below this size per core half the cores idle.
 BUSY_CORE_BYTES = 2 * 2**20
 LEAST_TASK_BYTES = 128 * 2**10
 
-MOST_HEAVY_KEYS = 1_000
+# What a broadcast row takes beyond its values: its slot, key and header in the hash table.
+ROW_OVERHEAD_BYTES = 64
+
+# Up to this many heavy keys are written into the plan; more are joined as a table.
+MOST_LISTED_KEYS = 1_000
 SAMPLED_PER_HEAVY_KEY = 100
 
 
@@ -37,8 +46,13 @@ def task_count(spark: SparkSession) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` come from too little data for skew to matter. An unknown size is not small."""
-    return _source_bytes(rows) <= limit(rows.sparkSession, "smallInputBytes")
+    """Whether ``rows`` come from too little data for skew to matter. An unknown size is not small.
+
+    Copies of one row compress to almost nothing, so sources of few bytes are also counted.
+    """
+    if _source_bytes(rows) > limit(rows.sparkSession, "smallInputBytes"):
+        return False
+    return _source_rows(rows) <= limit(rows.sparkSession, "smallInputRows")
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -48,47 +62,76 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * BUSY_CORE_BYTES else rows
 
 
-def heavy_keys(rows: DataFrame, key: Column) -> list:
-    """The heaviest values of ``key`` among those that count as heavy, judged by a sample.
+@dataclass(frozen=True)
+class HeavyKeys:
+    """The hashes of all heavy keys: ``listed`` if they are few, and else in a ``table``."""
+
+    listed: Sequence[int] = ()
+    table: "Lookup | None" = None
+
+    def __bool__(self) -> bool:
+        return bool(self.listed or self.table)
+
+    def mark(self, rows: DataFrame, key_hash: Column) -> DataFrame:
+        """Add ``_heavy``, which says whether a row's key is one of these."""
+        if self.table is None:
+            return rows.withColumn("_heavy", key_hash.isin(*self.listed))
+        # Rows are joined to the one table of keys where they lie, or else each partition on its own.
+        marked = self.table.salted_join(rows.withColumn("_hash", key_hash), "left")
+        return marked.withColumn("_heavy", F.col("_sampled").isNotNull()).drop("_hash", "_sampled")
+
+
+def heavy_keys(rows: DataFrame, key_hash: Column) -> HeavyKeys:
+    """The values of ``key_hash`` that count as heavy, judged by a sample.
 
     The answer only chooses between plans that give the same rows. Small inputs are not probed.
     """
     if is_small(rows):
-        return []
+        return HeavyKeys()
     min_rows = limit(rows.sparkSession, "heavyKeyRows")
     fraction = min(1.0, SAMPLED_PER_HEAVY_KEY / min_rows)
-    counts = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    heaviest = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
-    return [row.key for row in heaviest.take(MOST_HEAVY_KEYS)]
+    counts = rows.select(key_hash.alias("_hash")).sample(fraction, seed=0).groupBy("_hash").count()
+    heavy = materialize(counts.where(F.col("count") >= min_rows * fraction).withColumnRenamed("count", "_sampled"))
+    listed = [row["_hash"] for row in heavy.take(MOST_LISTED_KEYS + 1)]
+    return HeavyKeys(listed) if len(listed) <= MOST_LISTED_KEYS else HeavyKeys(table=Lookup(heavy, "_hash"))
 
 
 class Lookup:
-    """A stored table with one row per key, measured once so that joins to it can be planned safely."""
+    """A stored table with few rows per key, measured once so that joins to it can be planned safely."""
 
     def __init__(self, table: DataFrame, key: str):
         self.table = table
         self.key = key
-        row_bytes = _value_bytes(F.struct(*table.columns), table.schema)
+        row_bytes = ROW_OVERHEAD_BYTES + _value_bytes(F.struct(*table.columns), table.schema)
         self.size, self.bytes = table.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
         self.fits_in_memory = self.bytes <= limit(table.sparkSession, "broadcastBytes")
 
-    def heavy_in(self, rows: DataFrame) -> list[int]:
-        """The hashes of the keys that a join with ``rows`` has to salt."""
-        return [] if self.fits_in_memory else heavy_keys(rows, F.xxhash64(self.key))
+    def heavy_in(self, rows: DataFrame) -> HeavyKeys:
+        """The keys that a join with ``rows`` has to salt."""
+        return HeavyKeys() if self.fits_in_memory else heavy_keys(rows, F.xxhash64(self.key))
 
-    def join(self, rows: DataFrame, how: str = "inner", heavy: list[int] | None = None) -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "inner", heavy: HeavyKeys | None = None) -> DataFrame:
         """``rows`` with the table's columns: by broadcast if it fits, else with the heavy keys salted.
 
         Pass ``heavy`` from an earlier ``heavy_in`` to spare the pass over ``rows`` that finds them.
+        """
+        return self.salted_join(rows, how, self.heavy_in(rows) if heavy is None else heavy)
+
+    def salted_join(self, rows: DataFrame, how: str, only: HeavyKeys | None = None) -> DataFrame:
+        """As ``join``, salting all keys or ``only`` some.
+
         The salt is the input partition, so a retried task sends each row where it went before.
         """
         if self.fits_in_memory:
             return rows.join(F.broadcast(self.table), self.key, how)
-        is_heavy = F.xxhash64(self.key).isin(self.heavy_in(rows) if heavy is None else heavy)
-        salts = F.when(is_heavy, task_count(rows.sparkSession)).otherwise(1)
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-        return salted.join(copies.hint("merge"), [self.key, "_salt"], how).drop("_salt")
+
+        def with_salts(side: DataFrame) -> DataFrame:
+            marked = only.mark(side, F.xxhash64(self.key)) if only else side.withColumn("_heavy", F.lit(only is None))
+            return marked.withColumn("_salt", F.when(F.col("_heavy"), task_count(side.sparkSession)).otherwise(1))
+
+        copies = with_salts(self.table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salt") - 1)))
+        salted = with_salts(rows).withColumn("_salt", F.spark_partition_id() % F.col("_salt"))
+        return salted.drop("_heavy").join(copies.drop("_heavy").hint("merge"), [self.key, "_salt"], how).drop("_salt")
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -104,10 +147,22 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "i
     return Lookup(materialize(table), "_key").join(rows, how).drop("_key")
 
 
+def _sources(rows: DataFrame) -> list[JavaObject]:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(place) for place in range(leaves.size())]
+
+
 def _source_bytes(rows: DataFrame) -> int:
     """The size of the sources that ``rows`` read. Spark's estimate for the result would multiply at each join."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
+    return sum(int(source.stats().sizeInBytes()) for source in _sources(rows))
+
+
+def _source_rows(rows: DataFrame) -> int:
+    """The rows in those sources, counted in one stage that reads no column."""
+    spark = rows.sparkSession
+    as_table = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset").ofRows
+    tables = (DataFrame(as_table(spark._jsparkSession, source), spark).select() for source in _sources(rows))
+    return sum(table._jdf.queryExecution().toRdd().count() for table in tables)
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:

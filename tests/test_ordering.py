@@ -67,12 +67,28 @@ def test_cut_time_keeps_equal_starts_together(spark):
     assert 7 * cut <= 0.951 * 3000 and 7 * (cut + 1) >= 0.949 * 3000
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_large_lookup_salts_its_heavy_keys(spark, how):
+@pytest.mark.parametrize(("how", "most_listed"), [("inner", 1000), ("left", 1000), ("left", 0)])
+def test_a_large_lookup_salts_its_heavy_keys(spark, monkeypatch, how, most_listed):
+    monkeypatch.setattr(skew, "MOST_LISTED_KEYS", most_listed)
     key = F.when(F.col("id") % 10 < 8, 3).when(F.col("id") % 10 == 8, F.col("id"))
     rows = spark.range(4000, numPartitions=8).select("id", key.alias("key"))
     names = spark.range(2000).select(F.col("id").alias("key"), F.col("id").cast("string").alias("name"))
     salted = skew.Lookup(names, "key").join(rows, how)
-    assert "Broadcast" not in physical_plan(salted)
+    # Only the table of heavy keys, where there is one, is small enough to be broadcast.
+    assert "SortMergeJoin" in physical_plan(salted) and ("Broadcast" in physical_plan(salted)) == (most_listed == 0)
     assert largest_partition_share(salted) < 0.8
     assert_same_rows(salted, rows.join(names, "key", how))
+
+
+def test_every_heavy_key_is_marked_however_many_there_are(spark):
+    rows = spark.range(130_000).selectExpr("IF(id < 120000, id % 4000, id) AS key")
+    marked = skew.heavy_keys(rows, F.col("key")).mark(rows, F.col("key"))
+    sizes = marked.groupBy("_heavy").agg(F.count("*"), F.max("key"))
+    assert_same_rows(sizes, [(True, 120_000, 3999), (False, 10_000, 129_999)])
+
+
+def test_copies_that_compress_to_nothing_are_not_a_small_input(spark, tmp_path):
+    spark.conf.unset("spark.shoptrail.smallInputBytes")
+    for copies in (1000, 2_000_000):
+        spark.range(copies).select(F.lit("same").alias("event")).write.parquet(str(tmp_path / str(copies)))
+        assert skew.is_small(spark.read.parquet(str(tmp_path / str(copies)))) == (copies == 1000)
