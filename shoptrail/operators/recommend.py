@@ -10,6 +10,7 @@ from shoptrail.functions.text import parse_vector
 from shoptrail.functions.vectors import divided, euclidean_length, vector_sum
 from shoptrail.operators.neighbors import ProductIndex
 from shoptrail.operators.products import CONTEXT_LENGTH, key_columns
+from shoptrail.operators.skew import HeavyKeys
 from shoptrail.operators.vocabulary import Vocabulary
 from shoptrail.sources.schemas import EPOCH_MS, SESSION_ID, SKU
 from shoptrail.sources.scratch import materialize
@@ -41,9 +42,8 @@ class VectorRecommender:
         """As ``Recommender.recommend``. Rows that name no known product get empty lists."""
         key = key_columns(rows)
         views = rows.select(*key, F.posexplode_outer("skus").alias("place", SKU))
-        answers = self._search(_mean_of_recent(views, key, "place", self.index).drop("last_sku"), k)
-        length = F.when(F.col("context_size") > 0, k).otherwise(0)
-        return answers.withColumns({name: F.slice(name, 1, length) for name in ("recommended", "scores")})
+        contexts = _mean_of_recent(views, key, "place", self.index).drop("last_sku")
+        return self._search(contexts, k, wanted=F.col("context_size") > 0)
 
     def similar_products(self, k: int = TOP_K) -> DataFrame:
         """The ``k`` nearest other products of every product, one row per ``rank``."""
@@ -96,10 +96,15 @@ def fallback_recommendations(requests: DataFrame, vocabulary: Vocabulary, k: int
     """``k`` different known products, drawn evenly and repeatably, for requests that name none."""
     words = vocabulary.ids.join(requests.select("request_id", F.explode_outer("skus").alias(SKU)), "left")
     unanswerable = words.groupBy("request_id").agg(F.count("token_id").alias("known")).where("known = 0")
+    return random_recommendations(unanswerable, vocabulary, k, seed).withColumn("list_size", F.size("recommended"))
+
+
+def random_recommendations(requests: DataFrame, vocabulary: Vocabulary, k: int = TOP_K, seed: int = 0) -> DataFrame:
+    """For each ``request_id``, the ``recommended`` products that it, the vocabulary and the seed alone decide."""
     draws = F.posexplode_outer(distinct_draws(vocabulary.size, k, seed, "request_id")).alias("place", "token_id")
-    drawn = vocabulary.skus.join(unanswerable.select("request_id", draws), "left", heavy=[])
+    drawn = vocabulary.skus.join(requests.select("request_id", draws), "left", heavy=HeavyKeys())
     recommended = F.array_compact(F.sort_array(F.collect_list(F.struct("place", SKU)))[SKU])
-    return drawn.groupBy("request_id").agg(recommended.alias("recommended"), F.size(recommended).alias("list_size"))
+    return drawn.groupBy("request_id").agg(recommended.alias("recommended"))
 
 
 def _mean_of_recent(views: DataFrame, key: list[str], time: str, index: ProductIndex) -> DataFrame:

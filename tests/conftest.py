@@ -1,6 +1,7 @@
 """One Spark session and a few input folders for the whole test run."""
 
 import random
+import statistics
 from pathlib import Path
 
 import pyarrow as pa
@@ -21,6 +22,11 @@ REQUIRED = {
     "feedback_events": {"feedback_id", "logged_at"},
 }
 UNIQUE = {"sku_to_content", "intent_test_queries"}
+# What turns an event into an add, so that the crawler's session becomes a cart.
+CRAWLER_ADD = {
+    "browsing_train": {"event_type": "event_product", "product_action": "add"},
+    "browsing_raw": {"raw_browsing_event": '{"event_type": "event_product", "product_action": "add"}'},
+}
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +54,7 @@ def as_if_huge(spark):
         "spark.shoptrail.broadcastBytes": "2500",
         "spark.shoptrail.smallInputBytes": "0",
         "spark.shoptrail.heavyKeyRows": "20",
+        "spark.shoptrail.unprunedProducts": "0",
     }
     for name, value in settings.items():
         spark.conf.set(name, value)
@@ -64,7 +71,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def dirty_dir(tmp_path_factory, sample_dir):
-    """The sample traffic with many more nulls and repeated rows, made up for the tests, in random order."""
+    """The sample traffic in random order, with made-up nulls, repeated rows and a crawler that fills a cart."""
     folder, chance = tmp_path_factory.mktemp("dirty"), random.Random(7)
     for name in SCHEMAS:
         source = pq.read_table(Path(sample_dir) / f"{name}.parquet")
@@ -75,6 +82,9 @@ def dirty_dir(tmp_path_factory, sample_dir):
             fate = random.Random(repr(row))
             if fate.random() < 0.1:
                 row[fate.choice(optional)] = None
+        if name in CRAWLER_ADD:
+            crawler = statistics.mode(source["session_id_hash"].to_pylist())
+            rows += [row | CRAWLER_ADD[name] for row in rows if row["session_id_hash"] == crawler][:5]
         if name not in UNIQUE:
             rows += chance.choices(rows, k=len(rows) // 20)
         chance.shuffle(rows)

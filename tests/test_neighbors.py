@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.operators import cell_search, recommend
 from shoptrail.operators.evaluation import evaluate, hit_rate
@@ -54,6 +55,24 @@ def test_exact_search_equals_brute_force(spark, monkeypatch, catalogue, question
     assert_same_rows(answers, [(n, *best_by_brute_force(catalogue, vector, 5)) for n, vector in questions])
 
 
+def test_most_pairs_of_a_clustered_catalogue_are_never_scored(spark, monkeypatch, as_if_huge):
+    spark.conf.unset("spark.shoptrail.broadcastBytes")
+    lengths = np.linspace(0.9, 1.1, 2000)[:, None]
+    vectors = (np.tile(unit_rows(50, seed=3), (40, 1)) + 0.1 * unit_rows(2000, seed=4)) * lengths
+    products = {str(n): vector for n, vector in enumerate(vectors.tolist() + vectors[:100].tolist())}
+    search, scored = cell_search.CellSearch.search, []
+
+    def counting(cells, queries, *options):
+        scored.append(queries.selectExpr("explode(cells) AS cell").join(cells.products, "cell").count())
+        return search(cells, queries, *options)
+
+    monkeypatch.setattr(cell_search.CellSearch, "search", counting)
+    queries = table(spark, QUERIES, [(-1, [0.0] * 12), *enumerate(vectors[:100].tolist())])
+    answers = ProductIndex(table(spark, PRODUCTS, products.items())).nearest(queries, 5, wanted=F.col("query") >= 0)
+    assert_same_rows(answers, [(-1, [], []), *((n, *best_by_brute_force(products, vectors[n], 5)) for n in range(100))])
+    assert sum(scored) < 0.1 * 100 * len(products)
+
+
 def test_approximate_search_finds_most_neighbours_with_true_scores(spark, catalogue, questions, in_blocks):
     index = ProductIndex(table(spark, PRODUCTS, catalogue.items()))
     good = 0
