@@ -5,11 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoptrail.functions.arrays import constant_array
+from shoptrail.functions.arrays import all_but_last, constant_array
 from shoptrail.functions.text import split_words
 
 # The codes of an intent sequence. PAD also stands for a word that names no action.
 START, END, ADD, REMOVE, PURCHASE, DETAIL, VIEW, PAD = range(8)
+CODES = PAD + 1
+PAIRS = CODES * CODES
 
 # Action names and their codes. Exports call a page view "view", the warehouse calls it "pageview".
 PRODUCT_CODES = {"add": ADD, "remove": REMOVE, "purchase": PURCHASE, "detail": DETAIL}
@@ -58,6 +60,23 @@ def one_hot(codes: Column) -> Column:
     return F.transform(codes, lambda code: constant_array(flags, "array<int>")[code])
 
 
+def pair_number(first: Column, second: Column | int) -> Column:
+    """The number, below ``PAIRS``, of one code directly followed by another."""
+    return first * CODES + second
+
+
+def pair_counts(codes: Column) -> Column:
+    """How often each pair of codes stands side by side in a sequence, by its ``pair_number``."""
+
+    def counts(pairs: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.lit(PAIRS - 1))
+        return F.transform(numbers, lambda number: F.size(pairs) - F.size(F.array_remove(pairs, number)))
+
+    # Going through a one-element array builds the pairs once instead of once per number.
+    pairs = F.zip_with(all_but_last(codes), F.slice(codes, 2, F.size(codes)), pair_number)
+    return F.transform(F.array(pairs), counts)[0].cast("array<double>")
+
+
 def cart_label(first_add: Column, first_purchase: Column) -> Column:
     """1 if the first purchase is at or after the first add, 0 for an add without purchase, else null."""
     return F.when(first_purchase >= first_add, 1).when(first_add.isNotNull() & first_purchase.isNull(), 0)

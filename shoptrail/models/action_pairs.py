@@ -4,96 +4,42 @@ There are only 64 pairs of codes, so a pass over the sessions can return the who
 Newton's method reaches the optimum in about six passes.
 """
 
-from collections.abc import Callable, Iterator
-from itertools import islice
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import PAD
-from shoptrail.functions.arrays import all_but_last, constant_array, to_ragged
-from shoptrail.models.settings import IntentSettings
-from shoptrail.models.training import Arrays, Epoch, Shards, score_sums, shard_count, sigmoid
-from shoptrail.sources.schemas import SESSION_ID
+from shoptrail.functions.actions import CODES, PAIRS
+from shoptrail.functions.arrays import constant_array, to_matrix
+from shoptrail.models.training import Arrays, Epoch, Shards, score_sums, sigmoid
 from shoptrail.sources.scratch import materialize
 
-CODES = PAD + 1
-PAIRS = CODES * CODES
-# The intercept's weight follows those of the pairs.
-INTERCEPT = PAIRS
 LEAST_ROWS_PER_SHARD = 10_000
 CONVERGED_BELOW = 1e-4
-MOST_NEWTON_STEPS = 100
+# Raw counts of a crawler dwarf all others, so the built-in fit needs many steps and a tight tolerance.
+MOST_ITERATIONS = 5_000
+TOLERANCE = 1e-12
 
 
-def inputs(codes: Column) -> Column:
-    """The number of every pair of neighbouring codes in a sequence."""
-    following = F.slice(codes, 2, F.size(codes))
-    return F.zip_with(all_but_last(codes), following, lambda first, second: first * CODES + second)
-
-
-def initial_weights(settings: IntentSettings) -> Arrays:
+def initial_weights() -> Arrays:
     """Weights that give every session the probability one half."""
     return {"pairs": np.zeros(PAIRS + 1)}
 
 
-def epochs(shards: Shards, settings: IntentSettings) -> Iterator[Epoch]:
-    """Newton steps on log(1 + count), a scale on which a very long session cannot dominate."""
-    return _newton_steps(shards, settings.l2, np.log1p)
-
-
-def probability(weights: Arrays, codes: Column) -> Column:
-    """The chance of a purchase under the weights of ``epochs``, as a built-in expression."""
-    weight = constant_array(weights["pairs"].tolist(), "double")
-
-    def logit(pairs: Column) -> Column:
-        def add_pair(total: Column, pair: Column) -> Column:
-            return total + weight[pair] * F.log1p(F.size(pairs) - F.size(F.array_remove(pairs, pair)))
-
-        return F.aggregate(F.array_distinct(pairs), weight[INTERCEPT], add_pair)
-
-    return 1 / (1 + F.exp(-F.transform(F.array(inputs(codes)), logit)[0]))
-
+def epochs(shards: Shards, l2: float) -> Iterator[Epoch]:
+    """Newton steps on log(1 + count), a scale on which a very long session cannot dominate.
 
-def pair_effects(sequences: DataFrame, l2: float = 0.01) -> DataFrame:
-    """A readable model: the factor by which each occurrence of a pair multiplies the odds of a purchase.
-
-    It minimizes the mean log loss plus ``l2 / 2`` times the squared pair weights, on raw counts.
-    Unless both labels occur there are no rows.
+    Each step is one pass, unless it overshoots and has to be halved. Derivatives are summed exactly,
+    so the weights do not depend on the number of shards.
     """
-    examples = materialize(
-        sequences.select(SESSION_ID, inputs(F.col("x")).alias("inputs"), "y", F.lit(False).alias("is_test"))
-    )
-    size, purchases = examples.agg(F.count("*"), F.count_if(F.col("y") == 1)).first()
-    weights = np.zeros(PAIRS + 1)
-    if has_both_labels := 0 < purchases < size:
-        shards = Shards(examples, shard_count(sequences.sparkSession, size, LEAST_ROWS_PER_SHARD))
-        weights = _optimum(shards, l2)
-    names = [f"{first}_{second}" for first in range(CODES) for second in range(CODES)] + ["intercept"]
-    occurring = F.explode(F.array_append(F.array_distinct("inputs"), INTERCEPT)).alias("pair")
-    counts = examples.where(F.lit(has_both_labels)).select(occurring).groupBy("pair").count()
-    return counts.select(
-        constant_array(names, "string")[F.col("pair")].alias("feature"),
-        F.col("count").alias("session_count"),
-        F.exp(constant_array(weights.tolist(), "double")[F.col("pair")]).alias("odds_ratio"),
-    )
-
-
-def _optimum(shards: Shards, l2: float) -> np.ndarray:
-    for step in islice(_newton_steps(shards, l2, scale=lambda counts: counts), MOST_NEWTON_STEPS):
-        if step.converged:
-            return step.weights["pairs"]
-    raise RuntimeError(f"The fit did not converge in {MOST_NEWTON_STEPS} steps; it needs a larger l2 than {l2}")
-
-
-def _newton_steps(shards: Shards, l2: float, scale: Callable[[np.ndarray], np.ndarray]) -> Iterator[Epoch]:
-    """Each step is one pass, unless it overshoots and has to be halved."""
     penalty = np.append(np.full(PAIRS, l2), 0.0)
 
     def measure(weights: np.ndarray) -> tuple[float, Arrays]:
-        sums = shards.sum(lambda shard: _derivatives(shard, weights, scale))
+        sums = shards.sum(lambda shard: _derivatives(shard, weights))
         return sums["train"][1] / sums["train"][0] + penalty @ weights**2 / 2, sums
 
     weights = np.zeros(PAIRS + 1)
@@ -109,12 +55,39 @@ def _newton_steps(shards: Shards, l2: float, scale: Callable[[np.ndarray], np.nd
         yield Epoch.scored({"pairs": weights}, sums, converged)
 
 
-def _derivatives(shard: pa.Table, weights: np.ndarray, scale: Callable[[np.ndarray], np.ndarray]) -> Arrays:
-    pairs, lengths = to_ragged(shard["inputs"])
-    slots = np.repeat(np.arange(len(shard)) * len(weights), lengths) + pairs
-    features = scale(np.bincount(slots, minlength=len(shard) * len(weights)).astype(float))
-    features = features.reshape(len(shard), len(weights))
-    features[:, INTERCEPT] = 1
+def probability(weights: Arrays, pair_counts: Column) -> Column:
+    """The chance of a purchase under the weights of ``epochs``, as a built-in expression."""
+    *slopes, intercept = weights["pairs"].tolist()
+    terms = F.zip_with(pair_counts, constant_array(slopes, "double"), lambda count, slope: slope * F.log1p(count))
+    return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(intercept), lambda total, term: total + term)))
+
+
+def pair_effects(sessions: DataFrame, l2: float = 0.01) -> DataFrame:
+    """A readable model: the factor by which each occurrence of a pair multiplies the odds of a purchase.
+
+    Over sessions with ``pair_counts`` and ``y``, it minimizes the mean log loss plus ``l2 / 2`` times
+    the squared pair weights, on raw counts. Unless both labels occur there are no rows.
+    """
+    examples = materialize(sessions.groupBy("pair_counts", "y").count())
+    weights = [0.0] * (PAIRS + 1)
+    if has_both_labels := examples.select("y").distinct().count() == 2:
+        regression = LogisticRegression(
+            labelCol="y", weightCol="count", regParam=l2, standardization=False, tol=TOLERANCE, maxIter=MOST_ITERATIONS
+        )
+        model = regression.fit(examples.withColumn("features", array_to_vector("pair_counts")))
+        weights = [*model.coefficients.toArray().tolist(), model.intercept]
+    names = [f"{first}_{second}" for first in range(CODES) for second in range(CODES)] + ["intercept"]
+    pairs = examples.select("count", F.posexplode(F.array_append("pair_counts", 1.0)).alias("pair", "times"))
+    counts = pairs.where((F.col("times") > 0) & has_both_labels).groupBy("pair").agg(F.sum("count").alias("sessions"))
+    return counts.select(
+        constant_array(names, "string")[F.col("pair")].alias("feature"),
+        F.col("sessions").alias("session_count"),
+        F.exp(constant_array(weights, "double")[F.col("pair")]).alias("odds_ratio"),
+    )
+
+
+def _derivatives(shard: pa.Table, weights: np.ndarray) -> Arrays:
+    features = np.column_stack([np.log1p(to_matrix(shard["pair_counts"])), np.ones(len(shard))])
     logits, is_train = features @ weights, ~shard["is_test"].to_numpy()
     chances = sigmoid(logits)
     return {

@@ -32,15 +32,19 @@ class IntentClassifier:
 
     @classmethod
     def train(cls, sequences: DataFrame, settings: IntentSettings, run_id: str) -> Self:
-        """Fit on the 'train' side of a random split of stored sequences, and stop by the 'test' side."""
+        """Fit on the 'train' side of a random split of stored sessions, and stop by the 'test' side.
+
+        A session has its sequence ``x`` or just that sequence's ``pair_counts``.
+        """
+        counts = F.col("pair_counts") if "pair_counts" in sequences.columns else actions.pair_counts(F.col("x"))
         examples = random_split(sequences, settings.test_share, settings.seed).select(
-            SESSION_ID, action_pairs.inputs(F.col("x")).alias("inputs"), "y", (F.col("split") == "test").alias("is_test")
+            SESSION_ID, counts.alias("pair_counts"), "y", (F.col("split") == "test").alias("is_test")
         )
         size, tested = examples.agg(F.count("*"), F.count_if("is_test")).first()
         if tested == size:
-            return cls(settings, action_pairs.initial_weights(settings), [], run_id)
+            return cls(settings, action_pairs.initial_weights(), [], run_id)
         shards = Shards(examples, shard_count(sequences.sparkSession, size, action_pairs.LEAST_ROWS_PER_SHARD))
-        epochs = action_pairs.epochs(shards, settings)
+        epochs = action_pairs.epochs(shards, settings.l2)
         history = stop_early(epochs, settings.epochs, settings.patience, settings.stop_at_convergence)
         best = best_place(history)
         curve = [
@@ -78,7 +82,11 @@ class IntentClassifier:
 
     def score(self, rows: DataFrame, codes: Column) -> DataFrame:
         """Add the ``probability`` of a purchase and the ``predicted`` label. Works on streams too."""
-        scored = rows.withColumn("probability", action_pairs.probability(self.weights, codes))
+        return self.score_counts(rows, actions.pair_counts(codes))
+
+    def score_counts(self, rows: DataFrame, pair_counts: Column) -> DataFrame:
+        """As ``score``, for sequences of which only the counts of pairs are known."""
+        scored = rows.withColumn("probability", action_pairs.probability(self.weights, pair_counts))
         return scored.withColumn("predicted", (F.col("probability") > PURCHASE_ABOVE).cast("int"))
 
     def score_sequences(self, sequences: DataFrame) -> DataFrame:

@@ -8,10 +8,13 @@ from shoptrail.functions.times import utc_date
 from shoptrail.operators.events import SESSION, TIME
 from shoptrail.operators.sequences import session_labels
 from shoptrail.operators.sessions import labelled_session_stats
+from shoptrail.operators.skew import look_up
 from shoptrail.operators.timelines import Timeline
 from shoptrail.sources.schemas import EPOCH_MS, ORGANIZATION, SKU
 from shoptrail.sources.scratch import materialize
 
+LONG_PATH_CHARS = 100_000
+
 
 def daily_abandonment(events: DataFrame) -> DataFrame:
     """Sessions, carts, purchases and the abandonment rate per shop and UTC day of the session's start."""
@@ -29,21 +32,36 @@ def daily_abandonment(events: DataFrame) -> DataFrame:
     )
 
 
-def cart_paths(events: DataFrame) -> DataFrame:
-    """The ``path`` of every session with an add: its non-empty actions in order, joined with '>'."""
+def top_paths(events: DataFrame, limit: int = 20, long_path_chars: int = LONG_PATH_CHARS) -> DataFrame:
+    """Each shop's most common cart paths, with their ``share`` of all its cart sessions.
+
+    A path is the non-empty actions of a session with an add, in order and joined with '>'. Ordinary
+    paths are ranked first. One beyond ``long_path_chars`` is then put together only if it could
+    still enter the list, judged by its beginning and by how many paths have its length.
+    """
     timeline = Timeline(SESSION, TIME, "normalized_action", item=lambda event: event["normalized_action"])
-    carts = timeline.carts(events.where(F.col("normalized_action") != ""))
-    return carts.select(*SESSION, F.array_join("items", ">").alias("path"))
+    segments = timeline.segments(timeline.cart_events(events.where(F.col("normalized_action") != "")))
+    piece = F.struct("start", "segment_number", F.array_join("items", ">").alias("text")).alias("piece")
+    pieces = materialize(segments.select(*SESSION, "adds", piece))
+    measures = F.sum(F.length("piece.text") + 1).alias("chars"), F.min("piece")["text"].alias("head")
+    carts = materialize(pieces.groupBy(*SESSION).agg(*measures, F.sum("adds").alias("adds")).where("adds > 0"))
 
+    def counted(sessions: DataFrame) -> DataFrame:
+        path = F.array_join(F.sort_array(F.collect_list("piece"))["text"], ">").alias("path")
+        paths = look_up(pieces, sessions.select(*SESSION), SESSION, "left_semi").groupBy(*SESSION).agg(path)
+        return paths.groupBy(ORGANIZATION, "path").agg(F.count("*").alias("session_count"))
 
-def top_paths(events: DataFrame, limit: int = 20) -> DataFrame:
-    """Each shop's most common cart paths, with their ``share`` of all its cart sessions."""
-    counts = materialize(cart_paths(events).groupBy(ORGANIZATION, "path").agg(F.count("*").alias("session_count")))
-    totals = counts.groupBy(F.col(ORGANIZATION).alias("shop")).agg(F.sum("session_count").alias("carts"))
-    rank = F.row_number().over(Window.partitionBy(ORGANIZATION).orderBy(F.desc("session_count"), "path"))
-    top = counts.withColumn("rank", rank).where(F.col("rank") <= limit)
+    def best(counts: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(ORGANIZATION).orderBy(F.desc("session_count"), "path"))
+        return materialize(counts.withColumn("rank", rank).where(F.col("rank") <= limit))
+
+    top = best(counted(carts.where(F.col("chars") <= long_path_chars)))
+    long = carts.where(F.col("chars") > long_path_chars)
+    if not long.isEmpty():
+        top = best(top.drop("rank").union(counted(_contenders(long, top.where(F.col("rank") == limit)))))
+    totals = carts.groupBy(F.col(ORGANIZATION).alias("shop")).count()
     return top.join(totals, F.col(ORGANIZATION).eqNullSafe(F.col("shop"))).select(
-        ORGANIZATION, "rank", "path", "session_count", (F.col("session_count") / F.col("carts")).alias("share")
+        ORGANIZATION, "rank", "path", "session_count", (F.col("session_count") / F.col("count")).alias("share")
     )
 
 
@@ -66,3 +84,10 @@ def abandonment_by_price(browsing: DataFrame, catalogue: DataFrame) -> DataFrame
         .agg(F.sum("sessions").alias("session_count"), F.sum("abandoned").alias("abandon_count"))
         .withColumn("abandon_rate", F.col("abandon_count") / F.col("session_count"))
     )
+
+
+def _contenders(long: DataFrame, last_listed: DataFrame) -> DataFrame:
+    """The long sessions that could displace their shop's last listed path, if its list is full at all."""
+    equally_long = look_up(long, long.groupBy(ORGANIZATION, "chars").count(), [ORGANIZATION, "chars"])
+    against = look_up(equally_long, last_listed, [ORGANIZATION], "left")
+    return against.where("path IS NULL OR count > session_count OR (count = session_count AND head <= path)")

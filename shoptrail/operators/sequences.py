@@ -3,13 +3,14 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions import actions
 from shoptrail.functions.arrays import empty_array, pad_to
+from shoptrail.functions.vectors import vector_sum
 from shoptrail.operators.events import SESSION, TIME
-from shoptrail.operators.timelines import Timeline
+from shoptrail.operators.timelines import SEGMENT_EVENTS, Timeline
 from shoptrail.sources.schemas import EPOCH_MS, SESSION_ID
 
 logger = logging.getLogger(__name__)
@@ -45,6 +46,28 @@ def export_sequences(browsing: DataFrame) -> DataFrame:
     return _training_sequences(_export_carts(browsing, purchases=2))
 
 
+def export_pair_counts(browsing: DataFrame, segment_events: int = SEGMENT_EVENTS) -> DataFrame:
+    """As ``export_sequences``, with the ``pair_counts`` of each sequence in its place.
+
+    No sequence is ever built. Pairs are counted within bounded segments, and only those counts and
+    the codes at each segment's two ends meet to add the pairs across the boundaries.
+    """
+    timeline = _code_timeline([SESSION_ID], EPOCH_MS, "action", actions.EXPORT_CODES)
+    coded = timed_actions(browsing).where(F.col("action").isin(*actions.EXPORT_CODES))
+    runs = _runs_before_second_purchase(timeline.segments(timeline.cart_events(coded, purchases=2), segment_events))
+    in_order = Window.partitionBy(SESSION_ID).orderBy("start", "segment_number", "run")
+    entering = actions.pair_number(F.lag("last", 1, actions.START).over(in_order), F.col("first"))
+    closing = F.when(F.lead("first").over(in_order).isNull(), actions.pair_number(F.col("last"), actions.END))
+
+    def with_boundaries(count: Column, number: Column) -> Column:
+        return count + (number == F.col("entering")).cast("int") + number.eqNullSafe(F.col("closing")).cast("int")
+
+    joined = runs.withColumns({"entering": entering, "closing": closing})
+    sessions = joined.withColumn("counts", F.transform("counts", with_boundaries)).groupBy(SESSION_ID, "y")
+    sessions = sessions.agg(vector_sum("counts", actions.PAIRS).alias("pair_counts"), F.bool_or("opens").alias("opens"))
+    return sessions.where("opens").select(SESSION_ID, "pair_counts", "y")
+
+
 def warehouse_sequences(events: DataFrame) -> DataFrame:
     """As ``export_sequences``, from the warehouse's stored deduplicated events."""
     carts = _cart_codes(events, SESSION, TIME, "normalized_action", actions.WAREHOUSE_CODES, purchases=2)
@@ -135,13 +158,39 @@ def _export_carts(browsing: DataFrame, purchases: int) -> DataFrame:
 def _cart_codes(
     events: DataFrame, session: list[str], time: str, action: str, codes: Mapping[str, int], purchases: int
 ) -> DataFrame:
+    carts = _code_timeline(session, time, action, codes).carts(events.where(F.col(action).isin(*codes)), purchases)
+    return carts.select(*session, F.col("items").alias("codes"))
+
+
+def _code_timeline(session: list[str], time: str, action: str, codes: Mapping[str, int]) -> Timeline:
     """Sorted slices keep one byte per event, which is all that has to meet in a session's row."""
+    return Timeline(session, time, action, item=lambda event: actions.action_code(event[action], codes).cast("tinyint"))
 
-    def code(event: Column) -> Column:
-        return actions.action_code(event[action], codes).cast("tinyint")
 
-    carts = Timeline(session, time, action, item=code).carts(events.where(F.col(action).isin(*codes)), purchases)
-    return carts.select(*session, F.col("items").alias("codes"))
+def _runs_before_second_purchase(segments: DataFrame) -> DataFrame:
+    """A summary of each stretch of a segment that lies between purchases and belongs to the training sequence.
+
+    ``opens`` marks a stretch with an add before any purchase, without which a session has no label.
+    """
+
+    def summary(codes: Column) -> Column:
+        return F.struct(
+            actions.pair_counts(codes).alias("counts"),
+            F.get(codes, 0).cast("int").alias("first"),
+            F.get(codes, F.size(codes) - 1).cast("int").alias("last"),
+            _first_place(codes, actions.ADD).isNotNull().alias("adds"),
+        )
+
+    items = F.col("items")
+    summaries = F.transform(F.array(_before_purchase(items), _before_purchase(_after_purchase(items))), summary)
+    purchases = F.size(F.filter(items, lambda code: code == actions.PURCHASE))
+    summed = segments.select(SESSION_ID, "start", "segment_number", summaries.alias("runs"), purchases.alias("bought"))
+    session = Window.partitionBy(SESSION_ID)
+    earlier = F.sum("bought").over(session.orderBy("start", "segment_number")) - F.col("bought")
+    placed = summed.withColumns({"earlier": earlier, "y": (F.max("bought").over(session) > 0).cast("int")})
+    runs = placed.select("*", F.posexplode("runs").alias("run", "summary")).select("*", "summary.*")
+    kept = runs.where("earlier + run <= 1 AND first IS NOT NULL")
+    return kept.withColumn("opens", F.expr("adds AND earlier + run = 0"))
 
 
 def _training_sequences(carts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import session_label
 from shoptrail.operators.events import SESSION, TIME
-from shoptrail.operators.timelines import Timeline
+from shoptrail.operators.timelines import SEGMENT_EVENTS, Timeline
 from shoptrail.sources.schemas import SKU
 
 # session_time counts the second boundaries crossed: 00:00:00.900 to 00:00:01.100 gives 1.
@@ -54,9 +54,10 @@ def cart_sessions(events: DataFrame) -> DataFrame:
     return EVENT_TIMELINE.carts(events).toDF(*SESSION_COLUMNS)
 
 
-def session_segments(events: DataFrame) -> DataFrame:
-    """``sessions`` in rows of at most ten minutes each: the form for sessions too long for one row.
+def session_segments(events: DataFrame, size: int = SEGMENT_EVENTS) -> DataFrame:
+    """``sessions`` in rows of at most ten minutes and ``size`` events: the form for sessions too long for one row.
 
-    A session's segments, taken by ``start_time``, hold its events in order.
+    ``segment_number`` counts from 1 within ten minutes. A session's segments, taken by ``start_time``
+    and that number, hold its events in order.
     """
-    return EVENT_TIMELINE.slices(events).toDF(*SESSION_COLUMNS)
+    return EVENT_TIMELINE.segments(events, size).toDF(*SESSION_COLUMNS, "segment_number")

@@ -2,20 +2,23 @@
 
 A session is cut into slices of ten minutes. Slices are shuffled, filtered and sorted on their own,
 so a crawler's session is shared among as many tasks as it has slices. Only where a result needs the
-whole session in one row are its finished slices joined end to end.
+whole session in one row are its finished slices joined end to end. All other results use segments,
+which are slices cut to a bounded number of events.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from shoptrail.functions.times import MS_PER_MINUTE
-from shoptrail.operators.skew import look_up
+from shoptrail.operators.numbering import number_rows
+from shoptrail.operators.skew import heavy_keys, look_up
 
 SLICE_MS = 10 * MS_PER_MINUTE
+SEGMENT_EVENTS = 10_000
 ENDLESS = 2**63 - 1
 
 
@@ -40,16 +43,26 @@ class Timeline:
 
     def slices(self, events: DataFrame) -> DataFrame:
         """One row per slice."""
-        time_ms = self._time_ms(events)
-        keys = slice_hash(self.session, time_ms).alias("_slice"), _period(time_ms).alias("_period")
-        in_order = F.sort_array(F.collect_list(F.struct(self.time, self.action, *self.details)))
-        slices = events.groupBy(*keys, *self.session).agg(
-            F.transform(in_order, self.item).alias("items"),
-            F.min(self.time).alias("start"),
-            F.count_if(F.col(self.action) == "add").alias("adds"),
-            F.count("*").alias("length"),
-        )
-        return slices.drop("_slice", "_period")
+        return self._gathered(self._sliced(events))
+
+    def segments(self, events: DataFrame, size: int = SEGMENT_EVENTS) -> DataFrame:
+        """One row for every ``size`` events of a slice. ``start`` and ``segment_number`` put a session's in order.
+
+        The events of a heavy slice are numbered in sorted ranges, so no task holds or sorts them all.
+        """
+        sliced, key = self._sliced(events), ["_slice", "_period", *self.session]
+        order = [F.col(column) for column in (self.time, self.action, *self.details)]
+
+        def cut(rows: DataFrame, place: Column) -> DataFrame:
+            return self._gathered(rows.withColumn("segment_number", F.floor(place / size) + 1), "segment_number")
+
+        place_in_task = F.row_number().over(Window.partitionBy(*key).orderBy(*order)) - 1
+        if not (heavy := heavy_keys(sliced, F.col("_slice"))):
+            return cut(sliced, place_in_task)
+        marked = heavy.mark(sliced, F.col("_slice"))
+        numbered = number_rows(marked.where("_heavy"), [*map(F.col, key), *order]).rows
+        placed = look_up(numbered, numbered.groupBy(*key).agg(F.min("position").alias("origin")), key)
+        return cut(marked.where("NOT _heavy"), place_in_task).union(cut(placed, F.col("position") - F.col("origin")))
 
     def sessions(self, events: DataFrame) -> DataFrame:
         """One row per session."""
@@ -66,16 +79,33 @@ class Timeline:
         )
 
     def carts(self, events: DataFrame, purchases: int | None = None) -> DataFrame:
-        """One row per session with an add: whole, or complete at least up to its purchase number ``purchases``.
+        """One row per session with an add: whole, or complete at least up to its purchase number ``purchases``."""
+        return self.sessions(self.cart_events(events, purchases)).where(F.col("adds") > 0)
+
+    def cart_events(self, events: DataFrame, purchases: int | None = None) -> DataFrame:
+        """The events that ``carts`` needs, so that other sessions and later slices are never collected.
 
-        Other sessions and later slices are dropped before anything is collected. Finding them takes a
-        pass of its own, so ``events`` should be stored rather than computed on the fly. Sessions are
-        matched by their hash alone: a collision can keep needless events, but never lose any.
+        Finding them takes a pass of its own, so ``events`` should be stored rather than computed on
+        the fly. Sessions are matched by their hash alone: a collision can keep needless events, but
+        never lose any.
         """
         hashed = events.withColumns({"_session": F.xxhash64(*self.session), "_period": _period(self._time_ms(events))})
         in_carts = look_up(hashed, self._cart_ends(hashed, purchases), ["_session"])
-        needed = in_carts.where(F.col("_period") <= F.col("_last_period")).select(*events.columns)
-        return self.sessions(needed).where(F.col("adds") > 0)
+        return in_carts.where(F.col("_period") <= F.col("_last_period")).select(*events.columns)
+
+    def _sliced(self, events: DataFrame) -> DataFrame:
+        time_ms = self._time_ms(events)
+        return events.withColumns({"_slice": slice_hash(self.session, time_ms), "_period": _period(time_ms)})
+
+    def _gathered(self, sliced: DataFrame, *more_keys: str) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct(self.time, self.action, *self.details)))
+        gathered = sliced.groupBy("_slice", "_period", *self.session, *more_keys).agg(
+            F.transform(in_order, self.item).alias("items"),
+            F.min(self.time).alias("start"),
+            F.count_if(F.col(self.action) == "add").alias("adds"),
+            F.count("*").alias("length"),
+        )
+        return gathered.select(*self.session, "items", "start", "adds", "length", *more_keys)
 
     def _cart_ends(self, hashed: DataFrame, purchases: int | None) -> DataFrame:
         """For each hash of a session with an add, the last period that is needed."""

@@ -19,6 +19,11 @@ def read_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.export_sequences(read_dataset(spark, data_dir, "browsing_train"))
 
 
+def read_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``read_sequences``, in rows of a fixed size however long a session is."""
+    return sequences.export_pair_counts(read_dataset(spark, data_dir, "browsing_train"))
+
+
 def intent_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the four event columns of the intent flow under a run, sorted by session and time."""
     run = Run.fresh(spark, INTENT_FLOW, output_dir)

@@ -123,11 +123,22 @@ FROM ({DISTINCT_EVENTS_SQL}) GROUP BY session_id_hash, organization_id"""
 
 
 def session_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions in rows of at most ten minutes, the form to read when some are too long for one row."""
+    """Sessions in rows of bounded time and size, the form to read when some are too long for one row."""
     return session_operators.session_segments(read_events(spark, data_dir))
 
 
-SESSION_SEGMENTS_SQL = f"{SESSIONS_SQL}, time_bucket(INTERVAL 10 MINUTES, server_timestamp)"
+SESSION_SEGMENTS_SQL = f"""
+SELECT session_id_hash, organization_id, list(event ORDER BY place) AS events,
+       min(event.server_timestamp) AS start_time,
+       count(*) FILTER (event.normalized_action = 'add') AS add_action_count, count(*) AS session_action_count,
+       segment_number
+FROM (SELECT *, time_bucket(INTERVAL 10 MINUTES, event.server_timestamp) AS period,
+             (place - min(place) OVER (PARTITION BY session_id_hash, organization_id, period)) // 10000 + 1
+                 AS segment_number
+      FROM (SELECT session_id_hash, organization_id, unnest(events) AS event,
+                   generate_subscripts(events, 1) AS place
+            FROM ({SESSIONS_SQL})))
+GROUP BY session_id_hash, organization_id, period, segment_number"""
 
 
 def cart_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,13 @@
 """The purchase classifiers, against independent fits and held-out sessions."""
 
 from collections import Counter
-from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
+from shoptrail.functions.actions import pair_counts
 from shoptrail.models import training
 from shoptrail.models.action_pairs import pair_effects
 from shoptrail.models.intent import IntentClassifier
@@ -62,22 +61,29 @@ def test_requests_with_equal_codes_get_equal_scores(spark, classifier):
     assert all(0 <= probability <= 1 for _, _, probability, _ in scores)
 
 
-def test_pair_effects_are_the_optimum_that_spark_ml_finds(spark, labelled):
-    rows = [*rows_of(labelled), ("crawler", [0, 2, *[6, 5] * 400, 1], 0)]
+def counted(spark, rows):
+    return table(spark, SEQUENCES, rows).withColumn("pair_counts", pair_counts(F.col("x")))
+
+
+@pytest.mark.parametrize("crawled", [400, 200_000])
+def test_pair_effects_are_the_optimum_that_newtons_method_finds(spark, labelled, crawled):
+    rows = [*rows_of(labelled), ("crawler", [0, 2, *[6, 5] * crawled, 1], 0)]
     counts = [Counter(f"{first}_{second}" for first, second in pairwise(x)) for _, x, _ in rows]
     names = sorted(set().union(*counts))
-    examples = [([float(count[name]) for name in names], y) for count, (_, _, y) in zip(counts, rows)]
-    features = table(spark, "counts array<double>, label int", examples).coalesce(1)
-    regression = LogisticRegression(regParam=0.01, standardization=False, tol=1e-9, maxIter=1000)
-    model = regression.fit(features.withColumn("features", array_to_vector("counts")))
-    effects = rows_of(pair_effects(table(spark, SEQUENCES, rows)))
-    odds = dict(zip([*names, "intercept"], np.exp([*model.coefficients, model.intercept])))
+    features, labels = np.array([[*map(count.__getitem__, names), 1.0] for count in counts]), [y for *_, y in rows]
+    weights, penalty = np.zeros(len(names) + 1), np.diag([0.01 * len(rows)] * len(names) + [0])
+    for _ in range(400):
+        chances = training.sigmoid(features @ weights)
+        hessian = (features.T * chances * (1 - chances)) @ features + penalty
+        weights -= 0.2 * np.linalg.solve(hessian, features.T @ (chances - labels) + penalty @ weights)
+    effects = rows_of(pair_effects(counted(spark, rows)))
+    odds = dict(zip([*names, "intercept"], np.exp(weights)))
     assert {name: ratio for name, _, ratio in effects} == pytest.approx(odds, rel=0.005)
     assert [size for _, size, _ in effects] == [sum(name in count for count in counts) for name in names] + [len(rows)]
 
 
 def test_one_label_gives_no_pair_effects(spark):
-    assert pair_effects(table(spark, SEQUENCES, [("s", [0, 2, 1], 1)])).isEmpty()
+    assert pair_effects(counted(spark, [("s", [0, 2, 1], 1)])).isEmpty()
 
 
 def test_without_sessions_the_classifier_is_undecided(spark, settings):
