@@ -1,24 +1,29 @@
 """A Parquet table that changes batch by batch, each batch taking effect once and completely."""
 
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple, Self
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.times import MS_PER_DAY
 from shoptrail.operators.skew import look_up
 from shoptrail.sources import files
 from shoptrail.sources.datasets import from_records
 
 MARKERS = "_commits"
-BOOKKEEPING_SCHEMA = "retired boolean, version int, micros bigint"
+OWNER_FILE = "_stream.json"
+BOOKKEEPING_SCHEMA = "retired boolean, version int"
+# The partitions of a table that has a key but no time. Stored tables depend on this number.
+KEY_BUCKETS = 16
 
 
 class _Commit(NamedTuple):
-    """A finished folder, named ``<version>_<attempt>_<batch id>``. Snapshots have no batch id."""
+    """A finished folder, named ``<version>_<attempt>_<batch id>``. Compactions have no batch id."""
 
     folder: str
     version: int
@@ -35,14 +40,14 @@ class BatchTable:
     """Appends and updates on plain Parquet, for one writer at a time.
 
     A batch writes a new folder with the rows it inserts and the rows it retires, then a marker
-    file. Readers see marked folders only, so a stopped batch leaves the earlier table intact, and
-    a batch costs its own size instead of a rewrite of the table. Nothing is ever deleted.
+    file. Readers see marked folders only, so a stopped batch leaves the earlier table intact. Rows
+    lie in partitions, and a batch reads and compacts only those it touches. Nothing is ever deleted.
 
     Attributes:
         key: Retiring a row hides all earlier rows with its key. A table without key only grows.
-        time: A timestamp column, for ``read_around``. It must be part of the key, if there is one.
-        snapshot_every: After so many batches the current rows are gathered in one folder, where reading
-            then starts.
+        time: A timestamp column whose UTC day is the partition; otherwise that is a hash of the key.
+            It must be part of the key, if there is one.
+        compact_after: A partition that lies in more folders than this is gathered in one.
     """
 
     spark: SparkSession
@@ -50,7 +55,16 @@ class BatchTable:
     schema: str
     key: Sequence[str] = ()
     time: str | None = None
-    snapshot_every: int = 64
+    compact_after: int = 64
+    _listings: dict[str, list[str]] = field(default_factory=dict, init=False, repr=False)
+
+    def claim(self, stream_id: str) -> None:
+        """Reserve the table for one stream. Another would count its batches from 0 again, and they would be skipped."""
+        path = files.join(self.path, OWNER_FILE)
+        if not files.exists(self.spark, path) and not any(map(str.isdigit, self.batch_ids())):
+            files.write_json(self.spark, path, stream_id)
+        if not files.exists(self.spark, path) or files.read_json(self.spark, path) != stream_id:
+            raise ValueError(f"{self.path} is fed by another stream; use that stream's checkpoint, or a new table")
 
     def batch_ids(self) -> list[str]:
         """The batches that have taken effect, in that order."""
@@ -70,54 +84,68 @@ class BatchTable:
         if retired is not None:
             changes = changes.unionByName(retired.withColumn("retired", F.lit(True)))
         self._write(str(batch_id), changes)
-        if len(self._live_commits()) > self.snapshot_every:
-            self.snapshot()
-
-    def snapshot(self) -> None:
-        """Gather the current rows in one folder of well-sized files, by time if the table has one."""
-        rows = self.read().withColumn("retired", F.lit(False))
-        self._write("", rows.repartitionByRange(self.time) if self.time else rows.hint("rebalance"))
+        if scattered := {part for part, folders in self._live_folders().items() if len(folders) > self.compact_after}:
+            self._write("", self._current(self._changes_in(scattered)).withColumn("retired", F.lit(False)))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(self._scan(self._live_commits()))
+        return self._current(self._changes_in(self._live_folders()))
+
+    def matching(self, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The current rows that agree with a row of ``batch`` in the columns ``on``, and that row's other columns.
 
-    def read_around(self, batch: DataFrame) -> DataFrame:
-        """The current rows within the time span of ``batch``. Parquet statistics skip the other files."""
-        first, last = batch.agg(F.unix_micros(F.min(self.time)), F.unix_micros(F.max(self.time))).first()
-        return self._current(self._scan(self._live_commits()).where(F.col("micros").between(first, last)))
+        ``on`` must decide the partition and, if there is a key, be part of it. Only the batch's
+        partitions are opened, and rows are matched before their retirements are resolved.
+        """
+        touched = {f"part={part}" for (part,) in batch.select(self._partition()).distinct().collect()}
+        return self._current(look_up(self._changes_in(touched), batch.distinct(), on))
 
     def changes(self, batch_id: int | str) -> DataFrame:
         """The rows that one batch inserted or retired, told apart by the column ``retired``."""
         commits = [commit for commit in self._commits() if commit.batch_id == str(batch_id)]
-        return self._scan(commits).drop("version", "micros")
+        return self._scan([folder for commit in commits for folder in self._folders(commit).values()]).drop("version")
+
+    def _partition(self) -> Column:
+        if self.time:
+            return F.coalesce(F.floor(F.unix_millis(self.time) / MS_PER_DAY), F.lit(0))
+        return F.pmod(F.xxhash64(*self.key), F.lit(KEY_BUCKETS)) if self.key else F.lit(0)
 
     def _current(self, changes: DataFrame) -> DataFrame:
         rows = changes.where(~F.col("retired"))
         if self.key:
             retirements = changes.where("retired").groupBy(*self.key).agg(F.max("version").alias("retired_at"))
             rows = look_up(rows, retirements, self.key, "left").where("retired_at IS NULL OR retired_at <= version")
-        return rows.drop("retired", "retired_at", "version", "micros")
+        return rows.drop("retired", "retired_at", "version")
 
     def _commits(self) -> list[_Commit]:
         return [_Commit.named(name) for name in files.list_names(self.spark, files.join(self.path, MARKERS))]
 
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        snapshot = max((commit.version for commit in commits if not commit.batch_id), default=0)
-        return [commit for commit in commits if commit.version >= snapshot]
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _folders(self, commit: _Commit) -> dict[str, str]:
+        """The folder of each partition that a commit wrote. Commits never change, so each is listed once."""
+        path = files.join(self.path, commit.folder)
+        if path not in self._listings:
+            self._listings[path] = files.list_names(self.spark, path)
+        return {name: files.join(path, name) for name in self._listings[path] if name.startswith("part=")}
+
+    def _live_folders(self) -> dict[str, list[str]]:
+        """For each partition, its folders from its latest compaction on."""
+        live = defaultdict(list)
+        for commit in self._commits():
+            for part, folder in self._folders(commit).items():
+                live[part] = [*live[part], folder] if commit.batch_id else [folder]
+        return live
+
+    def _changes_in(self, parts: Collection[str]) -> DataFrame:
+        live = self._live_folders()
+        return self._scan([folder for part in parts for folder in live[part]])
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, {BOOKKEEPING_SCHEMA}"
-        if not commits:
-            return from_records(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(files.join(self.path, c.folder) for c in commits))
+        return self.spark.read.schema(schema).parquet(*folders) if folders else from_records(self.spark, [], schema)
 
     def _write(self, batch_id: str, changes: DataFrame) -> None:
         version = len(self._commits())
         folder = f"{version:010d}_{uuid.uuid4().hex[:8]}_{quote(batch_id, safe='')}"
-        # Spark's default Parquet timestamps have no min/max statistics, so the time is also kept as a number.
-        micros = F.unix_micros(self.time) if self.time else F.lit(None).cast("bigint")
-        stamped = changes.withColumns({"version": F.lit(version), "micros": micros})
-        stamped.write.parquet(files.join(self.path, folder))
+        stamped = changes.withColumns({"version": F.lit(version), "part": self._partition()})
+        stamped.hint("rebalance", "part").write.partitionBy("part").parquet(files.join(self.path, folder))
         files.write_json(self.spark, files.join(self.path, MARKERS, folder), {})

@@ -45,7 +45,7 @@ class CurrentCatalogue:
         delivered = landed.where(complete).select(
             ORGANIZATION, SKU, time.alias("ingestion_timestamp"), "metadata", time.alias("first_ingested")
         )
-        earlier = materialize(_matching(self.table.read(), delivered, self.table.key))
+        earlier = materialize(self.table.matching(delivered.select(*self.table.key), self.table.key))
         latest = F.max(F.struct("ingestion_timestamp", "metadata"))
         merged = (
             delivered.unionByName(earlier)
@@ -71,11 +71,11 @@ class CurrentEvents:
         if self.table.has_batch(batch_id):
             return
         arrived = materialize(distinct_events(flatten_browsing(landed)))
-        challengers = arrived.select(*MOMENT, F.col("event_type").alias("challenger")).distinct()
-        same_moment = look_up(self.table.read_around(arrived), challengers, MOMENT)
+        challengers = arrived.select(*MOMENT, F.col("event_type").alias("challenger"))
+        same_moment = self.table.matching(challengers, MOMENT)
         rivals = materialize(same_moment.where(F.col("event_type") != F.col("challenger")))
         holds = F.col("event_type") < F.col("challenger")
-        inserted = _matching(arrived, rivals.where(holds), MOMENT, "left_anti")
+        inserted = look_up(arrived, rivals.where(holds).select(*MOMENT).distinct(), MOMENT, "left_anti")
         self.table.commit(batch_id, inserted, retired=rivals.where(~holds).drop("challenger"))
 
 
@@ -102,7 +102,7 @@ class CurrentSessionStats:
             sign.alias("session_action_count"),
             F.when(F.col("normalized_action") == "add", sign).otherwise(0).alias("add_action_count"),
         )
-        earlier = materialize(_matching(self.table.read(), differences, SESSION))
+        earlier = materialize(self.table.matching(differences.select(*SESSION), SESSION))
         start, end = F.min("start_time"), F.max("end_time")
         updated = (
             differences.unionByName(earlier.drop("session_time"))
@@ -116,8 +116,3 @@ class CurrentSessionStats:
             )
         )
         self.table.commit(batch_id, updated, retired=earlier)
-
-
-def _matching(rows: DataFrame, others: DataFrame, key: list[str], how: str = "left_semi") -> DataFrame:
-    """The ``rows`` whose key occurs in ``others``. Unless those are very many, ``rows`` are not shuffled."""
-    return look_up(rows, others.select(*key).distinct(), key, how)

@@ -46,8 +46,9 @@ def partitioned_write(
     folders: Sequence[str] = ("event_date", "event_type"),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store browsing events in one folder per UTC day and event type, and profile each folder."""
-    events = read_dataset(spark, data_dir, "browsing_train").withColumn("event_date", utc_date(F.col(EPOCH_MS)))
+    """Store browsing events in one folder per UTC day and event type, and profile each. An empty type is null."""
+    tidied = {"event_date": utc_date(F.col(EPOCH_MS)), "event_type": F.nullif("event_type", F.lit(""))}
+    events = read_dataset(spark, data_dir, "browsing_train").withColumns(tidied)
     stored = write_dataset(events, output_dir or scratch_folder(spark, "datasets"), "browsing_partitioned", folders)
     return folder_profile(stored, folders)
 

@@ -100,9 +100,13 @@ FROM followed GROUP BY rank"""
 
 
 def prediction_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a summary of each served model's input lengths and labels, as its baseline for monitoring."""
+    """Store a summary of each served model's input lengths and labels, as its baseline for monitoring.
+
+    The stored baselines of models that logged nothing stay, and are returned with the new ones.
+    """
     summary = monitoring.prediction_summary(read_dataset(spark, data_dir, "prediction_events"))
-    return write_dataset(summary, output_dir or scratch_folder(spark, "monitoring"), "prediction_summary")
+    folder = output_dir or scratch_folder(spark, "monitoring")
+    return write_dataset(summary, folder, "prediction_summary", ["model_name"], keep_other_folders=True)
 
 
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:

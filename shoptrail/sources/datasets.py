@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.arrays import constant_array
 from shoptrail.sources import files
 from shoptrail.sources.schemas import SCHEMAS
 
+FOLDER_SUFFIX = "_folder"
+# Texts that serve as a folder's name on any file system. None can be taken for a hash or for Spark's null.
+PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_.-]{0,79}\z"
+
 
 def dataset_path(folder: str, name: str) -> str:
     """Where the dataset called ``name`` lies in ``folder``."""
@@ -17,24 +21,35 @@ def dataset_path(folder: str, name: str) -> str:
 
 def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the known inputs, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(folder, name))
+    rows = spark.read.schema(SCHEMAS[name]).parquet(dataset_path(folder, name))
+    folders = [column for column in rows.columns if column.endswith(FOLDER_SUFFIX)]
+    return rows.drop(*folders) if folders else rows
 
 
-def write_dataset(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``rows`` in place of an earlier dataset of that name and return them as stored.
+def write_dataset(
+    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), keep_other_folders: bool = False
+) -> DataFrame:
+    """Store ``rows`` in place of an earlier dataset of that name and return the dataset as stored.
 
-    With ``partition_by`` there is one sub-folder per value, and a value that the file system cannot
-    use as a name fails the write. Rows are rebalanced first, so that a rare value makes one file and
-    a dominant value is shared among many tasks.
+    With ``partition_by`` there is one sub-folder per value, and ``keep_other_folders`` replaces only
+    those that get rows. Not every text can name a folder, so a text column stays in the files, and its
+    folders are called ``<column>_folder=<name>``. Rows are rebalanced first, so that a rare value makes
+    one file and a dominant value is shared among many tasks.
     """
-    path = dataset_path(folder, name)
-    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    path, types = dataset_path(folder, name), dict(rows.dtypes)
+    levels = {column + FOLDER_SUFFIX * (types[column] == "string"): column for column in partition_by}
+    named = rows.withColumns({level: _folder_name(column) for level, column in levels.items() if level != column})
+    writer = (named.hint("rebalance", *levels) if levels else named).write.mode("overwrite").partitionBy(*levels)
+    writer.option("partitionOverwriteMode", "dynamic" if keep_other_folders else "static").parquet(path)
+    return rows.sparkSession.read.schema(named.schema).parquet(path).select(*rows.columns)
 
 
 def from_records(spark: SparkSession, records: Sequence[dict], schema: str) -> DataFrame:
     """A few result records, such as one per epoch or per step, as a DataFrame."""
     rows = spark.range(1, numPartitions=1).select(F.inline(constant_array(records, f"struct<{schema}>")))
     return rows.limit(len(records))
+
+
+def _folder_name(column: str) -> Column:
+    text = F.col(column)
+    return F.when(text.rlike(PLAIN_NAME), text).otherwise(F.concat(F.lit("_"), F.md5(text)))

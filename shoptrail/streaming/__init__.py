@@ -4,5 +4,5 @@ Each job returns a ``DataStreamWriter`` that already has its checkpoint, so the
 a trigger, or passes it to ``drain``. Batch cuts, arrival order and restarts do not change a result,
 and no row is dropped for being late unless a job is given a limit on lateness.
 
-A table remembers the batch numbers that it has taken, so it must stay with one checkpoint.
+A table remembers the batch numbers that it has taken, so it refuses any checkpoint but its first.
 """

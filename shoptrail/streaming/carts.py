@@ -43,7 +43,7 @@ class CartOutcomes:
     def follow(self, browsing: DataFrame, checkpoint: str) -> DataStreamWriter:
         """The job that replaces the rows of the sessions that each batch touches."""
         keep_state_on_disk(browsing.sparkSession)
-        return for_each_batch(cart_outcomes(browsing), self._replace, checkpoint).outputMode("update")
+        return for_each_batch(cart_outcomes(browsing), self._replace, checkpoint, self.table).outputMode("update")
 
     def _replace(self, outcomes: DataFrame, batch_id: int) -> None:
         # Computed even for a batch that is already stored: Spark saves its state only by running it.

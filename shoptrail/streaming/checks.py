@@ -28,7 +28,7 @@ class StreamChecks:
 
     def follow(self, browsing: DataFrame, checkpoint: str) -> DataStreamWriter:
         """The job that checks a stream of exported browsing events."""
-        return for_each_batch(browsing, self.check_batch, checkpoint)
+        return for_each_batch(browsing, self.check_batch, checkpoint, self.table)
 
     def check_batch(self, browsing: DataFrame, batch_id: int) -> None:
         """Store one batch's counts per UTC day and check, once."""

@@ -5,8 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from shoptrail.operators.batch_table import BatchTable
+from shoptrail.sources import files
 from shoptrail.sources.exports import STRICT_CSV
 from shoptrail.sources.schemas import SCHEMAS
+from shoptrail.sources.scratch import unique_name
 
 FILES_PER_BATCH = 1_000
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -40,8 +43,17 @@ def to_parquet(stream: DataFrame, path: str, checkpoint: str) -> DataStreamWrite
     return stream.writeStream.format("parquet").options(path=path, checkpointLocation=checkpoint)
 
 
-def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str) -> DataStreamWriter:
-    """Hand each batch and its number to ``apply``, which gets the last batch again after a crash."""
+def for_each_batch(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, table: BatchTable
+) -> DataStreamWriter:
+    """Hand each batch and its number to ``apply``, which gets the last batch again after a crash.
+
+    The ``table`` that it writes knows batches by those numbers, so it is tied to this checkpoint.
+    """
+    spark, path = stream.sparkSession, files.join(checkpoint, "stream.json")
+    if not files.exists(spark, path):
+        files.write_json(spark, path, unique_name("stream"))
+    table.claim(files.read_json(spark, path))
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
 
 

@@ -20,7 +20,7 @@ class AnswerLog:
     """A stored table with one answer per request.
 
     A request that is logged again has the same ``received_at``, so repeats are found by looking at
-    the stored answers of the batch's own time span. That needs no stream state and no watermark.
+    the stored answers of the batch's own days. That needs no stream state and no watermark.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, answer: Callable[[DataFrame], DataFrame]):
@@ -29,11 +29,12 @@ class AnswerLog:
 
     def follow(self, requests: DataFrame, checkpoint: str) -> DataStreamWriter:
         """The job that answers a stream of requests."""
-        return for_each_batch(requests, self.answer_batch, checkpoint)
+        return for_each_batch(requests, self.answer_batch, checkpoint, self.table)
 
     def answer_batch(self, requests: DataFrame, batch_id: int) -> None:
         """Append the answers to those of ``requests`` that have none yet."""
-        answered = self.table.read_around(requests).select("request_id")
+        asked = requests.select("request_id", "received_at")
+        answered = self.table.matching(asked, asked.columns).select("request_id")
         self.table.commit(batch_id, self._answer(requests.distinct().join(answered, "request_id", "left_anti")))
 
 

@@ -35,4 +35,5 @@ def keep_current(
 
     The stored tables are the only state, so there is no watermark and nothing is held back.
     """
-    return for_each_batch(landed, target.merge, checkpoint)
+    first_written = target.events if isinstance(target, CurrentSessionStats) else target
+    return for_each_batch(landed, target.merge, checkpoint, first_written.table)

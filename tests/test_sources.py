@@ -5,14 +5,15 @@ import json
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
+from shoptrail import cli
 from shoptrail.operators.batch_table import BatchTable
 from shoptrail.sources import files, scratch
 from shoptrail.sources.catalog import Schema
 from shoptrail.sources.datasets import read_dataset, write_dataset
 from shoptrail.sources.exports import convert_exports, read_export, read_test_queries
-from tests.support import assert_same_rows, at, physical_plan, table
+from shoptrail.sources.schemas import EXPORTS
+from tests.support import assert_same_rows, at, browsed, table
 
 CATALOGUE_HEADER = ["product_sku_hash", "description_vector", "image_vector", "price_bucket"]
 PAIRS = "key string, value int"
@@ -49,12 +50,25 @@ def test_test_queries_are_read_from_json_arrays(spark, tmp_path):
     assert_same_rows(read_test_queries(spark, str(tmp_path)), [(1, [("search", None, None, None)]), (2, None)])
 
 
-def test_folder_values_keep_their_spelling(spark, tmp_path):
-    rows = [("Pageview", 1), ("pageview", 2), ("007", 3), ("a/b=é %", 4), (None, 5)]
+def test_any_text_can_choose_a_folder_and_keeps_its_spelling(spark, tmp_path):
+    keys = ["Pageview", "pageview", "007", "a/b=é %", "", None, "__HIVE_DEFAULT_PARTITION__", "http://x/?" * 200, "a\n"]
+    rows = [(key, value) for value, key in enumerate(keys)]
     write_dataset(table(spark, PAIRS, [("earlier", 0)]), str(tmp_path), "events", ["key"])
-    stored = write_dataset(table(spark, PAIRS, [*rows, ("", 6)]), str(tmp_path), "events", ["key"])
-    assert_same_rows(stored, [*rows, (None, 6)])
-    assert (tmp_path / "events.parquet" / "key=007").is_dir()
+    assert_same_rows(write_dataset(table(spark, PAIRS, rows), str(tmp_path), "events", ["key"]), rows)
+    assert (tmp_path / "events.parquet" / "key_folder=007").is_dir()
+    assert len(list((tmp_path / "events.parquet").glob("key_folder=*"))) == len(keys)
+
+
+def test_the_command_line_converts_into_partition_folders(spark, tmp_path):
+    events = [browsed("s", 1, "view"), browsed("s", 2, "add")]
+    for name in EXPORTS:
+        write_csv(tmp_path / f"{name}.csv", [table(spark, name, []).columns, *events * (name == "browsing_train")])
+    command = ["convert", str(tmp_path), str(tmp_path / "data"), "--partition-by"]
+    cli.main([*command, "browsing_train.event_type"])
+    assert (tmp_path / "data" / "browsing_train.parquet" / "event_type_folder=pageview").is_dir()
+    assert_same_rows(read_dataset(spark, str(tmp_path / "data"), "browsing_train"), events)
+    with pytest.raises(SystemExit, match="<dataset>.<column>"):
+        cli.main([*command, "event_type"])
 
 
 @pytest.mark.parametrize("name", ["", "..", "a/b"])
@@ -86,8 +100,8 @@ def test_a_cluster_without_shared_folder_is_refused():
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_batches_take_effect_once_and_survive_a_snapshot(spark, tmp_path):
-    stored = BatchTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_every=2)
+def test_batches_take_effect_once_and_survive_compaction(spark, tmp_path):
+    stored = BatchTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2)
     assert stored.read().isEmpty()
     stored.commit("day 1/a", table(spark, PAIRS, [("a", 1), (None, 1), ("b", 1)]))
     stored.commit("day 1/a", table(spark, PAIRS, [("again", 1)]))
@@ -96,7 +110,8 @@ def test_batches_take_effect_once_and_survive_a_snapshot(spark, tmp_path):
         stored.commit(value, update, retired=update)
         assert_same_rows(stored.read(), [("a", 1), (None, value), ("b", 1)])
     assert stored.batch_ids() == ["day 1/a", "2", "3", "4"]
-    assert not any("day" in path for path in stored.read().inputFiles())
+    assert not any("day" in path for path in stored.matching(update.select("key"), ["key"]).inputFiles())
+    assert any("day" in path for path in stored.read().inputFiles())
 
 
 def test_a_stopped_batch_leaves_the_earlier_table_and_can_be_repeated(spark, tmp_path, monkeypatch):
@@ -111,10 +126,10 @@ def test_a_stopped_batch_leaves_the_earlier_table_and_can_be_repeated(spark, tmp
     assert_same_rows(stored.read(), [("a", 2)])
 
 
-def test_a_merge_reads_only_the_time_span_of_its_batch(spark, tmp_path):
-    stored = BatchTable(spark, str(tmp_path), "time timestamp", time="time")
-    rows = table(spark, "time timestamp", [(at(seconds),) for seconds in range(5)])
-    stored.commit(0, rows)
-    near = stored.read_around(rows.where(F.second("time").isin(1, 3)))
-    assert "GreaterThanOrEqual(micros" in physical_plan(near)
-    assert_same_rows(near, [(at(seconds),) for seconds in (1, 2, 3)])
+def test_a_batch_with_one_very_late_row_opens_only_the_days_it_touches(spark, tmp_path):
+    stored = BatchTable(spark, str(tmp_path), "time timestamp", ["time"], time="time")
+    rows = [(at(hours * 3600),) for hours in range(0, 480, 6)]
+    stored.commit(0, table(spark, "time timestamp", rows))
+    found = stored.matching(table(spark, "time timestamp", [rows[1], rows[-1], rows[-1]]), ["time"])
+    assert len(found.inputFiles()) == 2 and len(stored.read().inputFiles()) == 20
+    assert_same_rows(found, [rows[1], rows[-1]])

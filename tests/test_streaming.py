@@ -10,7 +10,7 @@ from shoptrail.models.settings import IntentSettings
 from shoptrail.operators.batch_table import BatchTable
 from shoptrail.operators.neighbors import ProductIndex
 from shoptrail.operators.recommend import VectorRecommender
-from shoptrail.operators.upserts import CurrentCatalogue, CurrentSessionStats
+from shoptrail.operators.upserts import CurrentCatalogue, CurrentEvents, CurrentSessionStats
 from shoptrail.streaming.carts import CartOutcomes
 from shoptrail.streaming.checks import StreamChecks
 from shoptrail.streaming.feedback import join_feedback_stream
@@ -94,6 +94,17 @@ def test_failures_are_totalled_per_day_without_stopping_the_stream(spark, tmp_pa
     assert_same_rows(checks.daily_totals(), expected)
 
 
+def test_a_table_refuses_a_stream_that_would_count_its_batches_anew(spark, tmp_path, follow):
+    events = CurrentEvents(spark, str(tmp_path / "tables"))
+    follow("browsing_raw", [[landed("s", 0, "pageview")]], lambda stream, path: keep_current(stream, events, path))
+    stream = parquet_stream(spark, str(tmp_path / "inbox"), "browsing_raw")
+    merged_by_hand = CurrentEvents(spark, str(tmp_path / "others"))
+    merged_by_hand.merge(table(spark, "browsing_raw", []), 0)
+    for target in (events, CurrentSessionStats(spark, str(tmp_path / "tables")), merged_by_hand):
+        with pytest.raises(ValueError, match="another stream"):
+            keep_current(stream, target, str(tmp_path / "new checkpoint"))
+
+
 def test_an_abandoned_cart_turns_into_a_purchase(spark, tmp_path, follow):
     carts = CartOutcomes(spark, str(tmp_path / "carts"))
     deliveries = [
