@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.plans import scoring
+from shoptrail.plans import scoring, weekly
 from shoptrail.plans.intent import run_intent_flow, run_warehouse_intent_flow
 from shoptrail.plans.recommender import run_embedding_sweep, run_recommender_flow
 from shoptrail.plans.runs import run_history
@@ -65,9 +65,17 @@ def score_requests(spark: SparkSession, data_dir: str, model_dir: str, output_pa
     return scoring.score_intent_requests(read_dataset(spark, data_dir, "intent_requests"), model_dir, output_path)
 
 
-def answer_requests(spark: SparkSession, data_dir: str, model_dir: str, output_path: str) -> DataFrame:
-    """Answer the logged recommendation requests with a saved recommender."""
-    return scoring.answer_product_requests(read_dataset(spark, data_dir, "rec_requests"), model_dir, output_path)
+def answer_requests(
+    spark: SparkSession, data_dir: str, model_dir: str, output_path: str, fallback: bool = False, seed: int = 0
+) -> DataFrame:
+    """Answer the logged recommendation requests with a saved recommender.
+
+    With ``fallback``, requests that it cannot answer get random known products, drawn with ``seed``.
+    """
+    requests = read_dataset(spark, data_dir, "rec_requests")
+    if fallback:
+        return scoring.answer_with_fallback(requests, model_dir, output_path, seed)
+    return scoring.answer_product_requests(requests, model_dir, output_path)
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output_path: str | None = None) -> DataFrame | None:
@@ -93,6 +101,10 @@ COMMANDS: dict[str, Callable] = {
     "warehouse-flow": warehouse_flow,
     "recommender-flow": run_recommender_flow,
     "sweep": run_embedding_sweep,
+    "retrain": weekly.retrain_intent,
+    "retrain-weekly": weekly.run_weekly_retraining,
+    "validate-weekly": weekly.run_weekly_validation,
+    "validation-history": weekly.validation_history,
     "label-queries": scoring.label_test_queries,
     "score-requests": score_requests,
     "answer-requests": answer_requests,

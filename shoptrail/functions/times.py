@@ -21,3 +21,8 @@ def epoch_to_timestamp(epoch: Column) -> Column:
 def utc_date(epoch_ms: Column) -> Column:
     """The UTC day of epoch milliseconds."""
     return F.date_from_unix_date(F.floor(epoch_ms / MS_PER_DAY).try_cast("int"))
+
+
+def utc_week(epoch_ms: Column) -> Column:
+    """The Monday that starts the UTC week of epoch milliseconds."""
+    return F.date_sub(utc_date(epoch_ms), F.weekday(utc_date(epoch_ms)))

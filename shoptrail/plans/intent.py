@@ -75,19 +75,17 @@ def run_warehouse_intent_flow(
     return _train_and_score(run, prepared, settings)
 
 
-def _prepare_step(run: Run, source: str, build: Callable[[], DataFrame], count_skipped: Callable[[], int]) -> Step:
-    def measure(stored: DataFrame) -> dict:
-        counts = [F.count_if(F.col("y") == y).alias(name) for y, name in enumerate(("abandoned", "purchased"))]
-        return stored.agg(*counts).first().asDict() | {"skipped_events": count_skipped()}
+def label_counts(labelled: DataFrame) -> dict[str, int]:
+    """How many of the sessions were 'abandoned' and how many 'purchased'."""
+    counts = [F.count_if(F.col("y") == y).alias(name) for y, name in enumerate(("abandoned", "purchased"))]
+    return labelled.agg(*counts).first().asDict()
 
-    return run.dataset("prepare", "sequences", [source], build, measure)
 
-
-def _train_and_score(run: Run, prepared: Step, settings: IntentSettings) -> TrainingResult:
-    labelled = run.read(prepared)
+def train_step(run: Run, prepared: Step, settings: IntentSettings) -> Step:
+    """Train and save a classifier. The step is finished only once the reloaded model has scored a trial request."""
 
     def train(folder: str) -> dict:
-        IntentClassifier.train(labelled, settings, run.run_id).save(run.spark, folder)
+        IntentClassifier.train(run.read(prepared), settings, run.run_id).save(run.spark, folder)
         saved = IntentClassifier.load(run.spark, folder)
         trial = from_records(run.spark, [{"session_text": TRIAL_REQUEST}], "session_text string")
         probability = saved.score_requests(trial).first().probability
@@ -95,7 +93,18 @@ def _train_and_score(run: Run, prepared: Step, settings: IntentSettings) -> Trai
             raise RuntimeError(f"The model saved in {folder} gives no probability for a trial sequence")
         return {"epochs": len(saved.curve), "test_accuracy": saved.test_accuracy, "trial_probability": probability}
 
-    trained = run.step("train", [prepared.path, asdict(settings)], train)
+    return run.step("train", [prepared.path, asdict(settings)], train)
+
+
+def _prepare_step(run: Run, source: str, build: Callable[[], DataFrame], count_skipped: Callable[[], int]) -> Step:
+    def measure(stored: DataFrame) -> dict:
+        return label_counts(stored) | {"skipped_events": count_skipped()}
+
+    return run.dataset("prepare", "sequences", [source], build, measure)
+
+
+def _train_and_score(run: Run, prepared: Step, settings: IntentSettings) -> TrainingResult:
+    trained = train_step(run, prepared, settings)
     classifier = IntentClassifier.load(run.spark, trained.path)
-    scored = classifier.score_sequences(labelled.withColumn("seq_length", F.size("x")))
+    scored = classifier.score_sequences(run.read(prepared).withColumn("seq_length", F.size("x")))
     return TrainingResult(trained.path, trained.metrics, scored.drop("x"))

@@ -1,14 +1,21 @@
 """Bulk scoring with saved models. Each job writes to a new path and returns what it wrote."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.models.intent import IntentClassifier
+from shoptrail.models.masked import MaskedRecommender
 from shoptrail.models.recommenders import load_recommender
+from shoptrail.models.saved import SavedRecommender
 from shoptrail.operators.products import request_products
-from shoptrail.operators.recommend import TOP_K
+from shoptrail.operators.recommend import TOP_K, random_recommendations
 from shoptrail.quality.expectations import DataQualityError
 from shoptrail.sources.exports import read_test_queries
+from shoptrail.sources.scratch import store
+
+logger = logging.getLogger(__name__)
 
 
 def label_test_queries(spark: SparkSession, queries_json: str, model_dir: str, output_path: str) -> DataFrame:
@@ -36,12 +43,40 @@ def score_intent_requests(requests: DataFrame, model_dir: str, output_path: str)
 
 def answer_product_requests(requests: DataFrame, model_dir: str, output_path: str, k: int = TOP_K) -> DataFrame:
     """Store the ``k`` best products for every different request, with the ``model_run`` that chose them."""
-    recommender = load_recommender(requests.sparkSession, model_dir)
-    if not recommender.vocabulary.size:
-        raise ValueError(f"The model in {model_dir} knows no products")
+    recommender = _usable(load_recommender(requests.sparkSession, model_dir))
     return _store(recommender.recommend(request_products(requests), k), recommender.run_id, output_path)
 
 
+def answer_masked_requests(requests: DataFrame, model_dir: str, output_path: str, k: int = TOP_K) -> DataFrame:
+    """As ``answer_product_requests`` for a masked model, with the number of products that it did not know."""
+    recommender = _usable(MaskedRecommender(requests.sparkSession, model_dir))
+    return _store(recommender.predict(request_products(requests), k), recommender.run_id, output_path)
+
+
+def answer_with_fallback(
+    requests: DataFrame, model_dir: str, output_path: str, seed: int = 0, k: int = TOP_K
+) -> DataFrame:
+    """Store a list for every different request: the model's or, where that has none, random known products.
+
+    ``source`` is 'model' or 'fallback'. How many requests the model answered is logged.
+    """
+    recommender = _usable(load_recommender(requests.sparkSession, model_dir))
+    answers = store(recommender.recommend(request_products(requests), k).drop("scores"))
+    by_model = answers.where(F.size("recommended") > 0).withColumn("source", F.lit("model"))
+    drawn = random_recommendations(answers.where(F.size("recommended") == 0), recommender.vocabulary, k, seed)
+    both = by_model.unionByName(drawn.withColumns({"context_size": F.lit(0), "source": F.lit("fallback")}))
+    stored = _store(both.select("request_id", "context_size", "source", "recommended"), recommender.run_id, output_path)
+    answered, asked = stored.agg(F.count_if(F.col("source") == "model"), F.count("*")).first()
+    logger.info("The model of run %s answered %d of %d requests", recommender.run_id, answered, asked)
+    return stored
+
+
+def _usable[Model: SavedRecommender](recommender: Model) -> Model:
+    if not recommender.vocabulary.size:
+        raise ValueError(f"The model in {recommender.folder} knows no products")
+    return recommender
+
+
 def _store(answers: DataFrame, run_id: str, path: str) -> DataFrame:
     signed = answers.withColumn("model_run", F.lit(run_id))
     signed.write.parquet(path)

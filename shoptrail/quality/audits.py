@@ -10,7 +10,7 @@ from shoptrail.functions import actions
 from shoptrail.functions.quantiles import quantile_columns
 from shoptrail.functions.text import parse_sku_list, split_words
 from shoptrail.functions.times import utc_date
-from shoptrail.operators.events import SESSION, distinct_events
+from shoptrail.operators.events import MOMENT, SESSION, TIME
 from shoptrail.operators.recommend import usable_description
 from shoptrail.quality.expectations import DataQualityError, within
 from shoptrail.quality.profiles import with_every_label
@@ -23,18 +23,18 @@ SKETCH_BITS = 15
 
 def empty_sessions(flattened: DataFrame) -> DataFrame:
     """Landed sessions with no usable action: 'no_events' if none survives deduplication, else 'no_actions'."""
-    landed = flattened.where(F.col(SESSION_ID).isNotNull()).select(*SESSION, F.lit(False).alias("kept"))
-    usable = F.col("normalized_action").isin(*actions.WAREHOUSE_CODES).alias("usable")
-    kept = distinct_events(flattened).select(*SESSION, F.lit(True).alias("kept"), usable)
-    sessions = (
-        landed.unionByName(kept, allowMissingColumns=True)
-        .groupBy(*SESSION)
-        .agg(
-            F.count_if(~F.col("kept")).alias("raw_count"),
-            F.count_if("kept").alias("kept_count"),
-            F.count_if("usable").alias("usable"),
-        )
+    action = actions.warehouse_action(F.col("event_type"), F.col("product_action"))
+    types = flattened.where(F.col(SESSION_ID).isNotNull()).groupBy(*MOMENT, "event_type")
+    types = types.agg(F.count("*").alias("rows"), F.count_if(action.isin(*actions.WAREHOUSE_CODES)).alias("usable"))
+    # Deduplication keeps the rows of a timed moment's smallest type.
+    timed_type = F.when(F.col(TIME).isNotNull(), F.col("event_type"))
+    moments = types.groupBy(*MOMENT).agg(
+        F.sum("rows").alias("raw_count"),
+        F.min_by("rows", timed_type).alias("kept_count"),
+        F.min_by("usable", timed_type).alias("usable"),
     )
+    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("raw_count", "kept_count", "usable"))
+    sessions = moments.groupBy(*SESSION).agg(*totals)
     reason = F.when(F.col("kept_count") == 0, "no_events").otherwise("no_actions")
     return sessions.where(F.col("usable") == 0).drop("usable").withColumn("reason", reason)
 

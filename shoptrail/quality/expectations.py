@@ -2,6 +2,7 @@
 
 A suite is a list of objects. Each names an ``expectation``, usually a ``column``, and the options
 of the function of that name below. Decorate a function with ``expectation`` to add one of your own.
+A check of single rows also takes ``mostly``: the share of the values it judges that must pass.
 """
 
 import json
@@ -18,6 +19,8 @@ from shoptrail.sources import files
 
 Suite = Sequence[Mapping[str, Any]]
 WHOLE_TABLE = "*"
+RESULT_SCHEMA = """
+    expectation string, column_name string, success boolean, observed double, n bigint, n_unexpected bigint"""
 
 
 class DataQualityError(Exception):
@@ -153,8 +156,15 @@ def _result(data: DataFrame, entry: Mapping[str, Any]) -> Column:
     name, column = options.pop("expectation"), options.pop("column", WHOLE_TABLE)
     if name not in CHECKS:
         raise ValueError(f"Unknown expectation {name!r}; known are {', '.join(CHECKS)}")
+    mostly = options.pop("mostly", None)
     is_checkable = column == WHOLE_TABLE or column in data.columns
     outcome = CHECKS[name](data, column, **options) if is_checkable else Outcome(False)
+    if mostly is not None and is_checkable:
+        if outcome.unexpected is None:
+            raise ValueError(f"The option 'mostly' needs a check of single rows, which {name!r} is not")
+        judged = F.count("*" if name == "not_null" else column)
+        passing = F.coalesce(F.try_divide(judged - outcome.unexpected, judged), F.lit(1))
+        outcome = outcome._replace(success=passing >= mostly)
     return F.struct(
         F.lit(name).alias("expectation"),
         F.lit(column).alias("column_name"),

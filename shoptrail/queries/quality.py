@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.operators import sequences, sessions
 from shoptrail.operators.events import crowded_moments
 from shoptrail.operators.products import detail_events
+from shoptrail.plans import weekly
 from shoptrail.plans.intent import INTENT_FLOW
 from shoptrail.plans.recommender import RECOMMENDER_FLOW
 from shoptrail.plans.runs import Run
@@ -17,6 +18,7 @@ from shoptrail.queries.intent import INTENT_DATASET_LOCAL_SQL, INTENT_DATASET_SQ
 from shoptrail.queries.products import REC_DETAIL_EVENTS_SQL
 from shoptrail.queries.similarity import NORMALIZED_VECTORS_SQL
 from shoptrail.sources.datasets import read_dataset
+from shoptrail.sources.scratch import scratch_folder
 
 
 def _suite_sql(data: str, shortest: int, *row_checks: tuple[str, str, str]) -> str:
@@ -70,6 +72,13 @@ EXPECTATIONS_REC_SQL = _suite_sql(
 )
 
 
+def validation_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check the growing event table week by week in the flows 'intent' and 'rec', and show how each check develops."""
+    output_dir = output_dir or scratch_folder(spark, "runs")
+    weekly.run_weekly_validation(spark, data_dir, output_dir)
+    return weekly.validation_history(spark, output_dir).replace(RECOMMENDER_FLOW, "rec", "flow")
+
+
 def warehouse_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run and store the two suites that guard training; fails if the gate is closed."""
     models = {
@@ -100,6 +109,7 @@ SELECT *, bool_and(success) OVER () AS gate_open FROM results"""
 def not_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 31 declared not-null tests over the seven warehouse models."""
     events = warehouse.distinct_events(spark, data_dir)
+    gathered = sessions.sessions(events)
     return warehouse_checks.not_null_report(
         {
             "browsing_flattened": warehouse.browsing_flattened(spark, data_dir),
@@ -107,8 +117,8 @@ def not_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
             "content_flattened": warehouse.content_flattened(spark, data_dir),
             "distinct_events": events,
             "session_stats": sessions.session_stats(events),
-            "sessions": sessions.sessions(events),
-            "cart_sessions": sessions.cart_sessions(events),
+            "sessions": gathered,
+            "cart_sessions": gathered.where("add_action_count > 0"),
         }
     )
 

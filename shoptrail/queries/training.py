@@ -3,23 +3,30 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoptrail.models.action_pairs import pair_effects
 from shoptrail.models.embeddings import EmbeddingRecommender
 from shoptrail.models.intent import IntentClassifier
-from shoptrail.models.settings import EmbeddingSettings, IntentSettings
+from shoptrail.models.masked import MaskedRecommender
+from shoptrail.models.settings import EmbeddingSettings, IntentSettings, MaskedSettings
 from shoptrail.operators.products import sessions_in
 from shoptrail.plans.intent import run_intent_flow, run_warehouse_intent_flow
 from shoptrail.plans.recommender import run_embedding_sweep, run_recommender_flow
-from shoptrail.plans.scoring import answer_product_requests, score_intent_requests
+from shoptrail.plans.scoring import (
+    answer_masked_requests,
+    answer_product_requests,
+    answer_with_fallback,
+    score_intent_requests,
+)
 from shoptrail.plans.warehouse import attach_landing_datasets
-from shoptrail.queries.intent import ENCODE_REQUESTS_SQL, INTENT_DATASET_LOCAL_SQL, INTENT_DATASET_SQL, read_sequences
+from shoptrail.plans.weekly import run_weekly_retraining
+from shoptrail.queries.intent import ENCODE_REQUESTS_SQL, INTENT_DATASET_LOCAL_SQL, INTENT_DATASET_SQL, read_pair_counts
 from shoptrail.queries.products import (
     ALL_TOKENS_SQL,
     ITEM_VOCABULARY_SQL,
     KNOWN_WORDS_SQL,
     LEAVE_LAST_OUT_SQL,
+    REQUEST_WORDS_SQL,
     chrono_split,
 )
 from shoptrail.sources.catalog import Schema
@@ -30,7 +37,7 @@ from shoptrail.sources.scratch import materialize, scratch_folder, unique_name
 def train_classifier(spark: SparkSession, data_dir: str, settings: IntentSettings | None = None) -> str:
     """Train a purchase classifier on the exported sessions and return the folder that it is saved in."""
     folder, run_id = _new_run(spark)
-    labelled = materialize(read_sequences(spark, data_dir))
+    labelled = materialize(read_pair_counts(spark, data_dir))
     IntentClassifier.train(labelled, settings or IntentSettings.load(spark), run_id).save(spark, folder)
     return folder
 
@@ -61,7 +68,7 @@ WAREHOUSE_LABELS_SQL = f"SELECT session_id_hash, organization_id, y FROM ({INTEN
 
 def intent_ngram_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each pair of consecutive actions changes the odds of a purchase."""
-    return pair_effects(read_sequences(spark, data_dir))
+    return pair_effects(read_pair_counts(spark, data_dir))
 
 
 def intent_early_stopping(spark: SparkSession, data_dir: str, settings_file: str | None = None) -> DataFrame:
@@ -120,5 +127,32 @@ def rec_request_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 CONTEXT_SIZES_SQL = f"SELECT request_id, least(known_words, 19) AS context_size FROM ({KNOWN_WORDS_SQL})"
 
 
+def rec_answers_with_fallback(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Answer every logged recommendation request: from learned vectors if it names a known product, else at random."""
+    requests, model_dir = read_dataset(spark, data_dir, "rec_requests"), train_embeddings(spark, data_dir).folder
+    return answer_with_fallback(requests, model_dir, scratch_folder(spark, "answers"), seed).drop("model_run")
+
+
+ANSWER_SOURCES_SQL = f"SELECT *, if(context_size = 0, 'fallback', 'model') AS source FROM ({CONTEXT_SIZES_SQL})"
+
+
+def masked_request_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the masked model, then give every logged request its ten likeliest next products."""
+    train = sessions_in(chrono_split(spark, data_dir), "train")
+    model = MaskedRecommender.train(train, MaskedSettings.load(spark), *_new_run(spark))
+    requests = read_dataset(spark, data_dir, "rec_requests")
+    return answer_masked_requests(requests, model.folder, scratch_folder(spark, "answers")).drop("model_run")
+
+
+UNKNOWN_COUNTS_SQL = f"""
+SELECT request_id, len(skus[-19:]) AS context_size, len([s FOR s IN skus[-19:] IF s NOT IN known]) AS unknown_count
+FROM ({REQUEST_WORDS_SQL}), (SELECT list(product_sku_hash) AS known FROM ({ALL_TOKENS_SQL}))"""
+
+
+def intent_retraining_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the intent model every week on all earlier events, and score that week's cart sessions with it."""
+    return run_weekly_retraining(spark, data_dir, scratch_folder(spark, "runs")).drop("predicted", "model_run")
+
+
 def _new_run(spark: SparkSession) -> tuple[str, str]:
     return scratch_folder(spark, "runs"), unique_name("run")

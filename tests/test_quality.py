@@ -150,3 +150,12 @@ def test_session_quantiles_have_the_right_rank(spark, dirty_dir):
         assert (count, greatest) == (len(values), values.max())
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
             assert (values < estimate).mean() <= share + 0.005 and (values <= estimate).mean() >= share - 0.005
+
+
+def test_mostly_lets_a_share_of_the_judged_values_fail(visits):
+    checks = [{"expectation": "not_null", "mostly": share} for share in (0.88, 0.9)]
+    checks += [{"expectation": "in_set", "values": ["b"], "mostly": share} for share in (5 / 8, 0.63)]
+    results = check(visits, [entry | {"column": "session"} for entry in checks])
+    assert [row.success for row in results.collect()] == [True, False, True, False]
+    with pytest.raises(ValueError, match="'mostly' needs"):
+        check(visits, [{"expectation": "type_string", "column": "session", "mostly": 0.5}])

@@ -2,8 +2,9 @@
 
 import pytest
 
+from shoptrail.operators.flatten import flatten_content, flatten_search
 from shoptrail.queries import intent, landing, products, quality, reports, similarity, training, warehouse
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_of, run_sql
 
 QUERIES = {
     name: (query, getattr(module, f"{name.upper()}_SQL"))
@@ -23,6 +24,8 @@ PARTLY_FIXED = {
     training.rec_masked_run: training.SEEN_TARGETS_SQL,
     training.product_embeddings: training.TOKEN_IDS_SQL,
     training.rec_request_predictions: training.CONTEXT_SIZES_SQL,
+    training.rec_answers_with_fallback: training.ANSWER_SOURCES_SQL,
+    training.masked_request_predictions: training.UNKNOWN_COUNTS_SQL,
 }
 # Queries whose plan changes with the size and skew of the data.
 SIZE_DEPENDENT = [
@@ -74,3 +77,24 @@ def test_report_keeps_its_rows_without_data(spark, empty_dir, name):
 def test_fixed_columns_of_an_open_result_equal_their_sql(spark, dirty_dir, query):
     expected = run_sql(PARTLY_FIXED[query], dirty_dir)
     assert_same_rows(query(spark, dirty_dir).select(expected.column_names), expected)
+
+
+@pytest.mark.parametrize(("name", "scans"), [("empty_sessions", 1), ("session_stats", 1), ("not_null_report", 7)])
+def test_tables_are_not_scanned_more_often_than_needed(spark, sample_dir, name, scans):
+    assert physical_plan(QUERIES[name][0](spark, sample_dir)).count("ReadSchema") == scans
+
+
+def test_landed_searches_and_products_flatten_to_what_was_exported(spark, dirty_dir):
+    first_results = flatten_search(landing.bronze_search(spark, dirty_dir)).where("rank IS NULL OR rank = 1")
+    assert_matches_sql(first_results.select("session_id_hash"), "SELECT session_id_hash FROM search_train", dirty_dir)
+    prices = "SELECT product_sku_hash, try_cast(price_bucket AS DECIMAL(38, 0)) AS price_bucket FROM sku_to_content"
+    flattened = flatten_content(landing.bronze_content(spark, dirty_dir))
+    assert_matches_sql(flattened.select("product_sku_hash", "price_bucket"), prices, dirty_dir)
+
+
+def test_the_estimated_cut_moves_few_sessions(spark, dirty_dir):
+    exact, estimated = (
+        set(rows_of(query(spark, dirty_dir).select("session_id_hash", "split")))
+        for query in (products.chrono_split, products.chrono_split_approx)
+    )
+    assert len(exact) == len(estimated) and len(exact - estimated) <= 0.01 * len(exact)
