@@ -19,7 +19,7 @@ from shoptrail.llm.chat_template import TURN_END, TURN_START, escape, escape_rol
 from shoptrail.llm.tokens import Tokenizer
 from shoptrail.llm.words import chunks
 from shoptrail.operators.numbering import number_rows
-from shoptrail.operators.skew import Lookup, task_count
+from shoptrail.operators.skew import Lookup
 from shoptrail.sources.scratch import store
 
 SYSTEM, ASSISTANT = "system", "assistant"
@@ -120,7 +120,7 @@ def read_back(windows: DataFrame) -> DataFrame:
     streams through a conversation's windows, without holding them.
     """
     windows = windows.select("conv_id", "first_turn", "repeated_turns", "text", "loss_spans")
-    dealt = windows.repartition(task_count(windows.sparkSession), "conv_id").sortWithinPartitions("conv_id", "first_turn")
+    dealt = windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
     return dealt.mapInArrow(_digest_conversations, from_arrow_schema(DIGEST_SCHEMA))
 
 
@@ -173,7 +173,8 @@ def _windows(turns: list[_Turn], budget: WindowBudget) -> Iterator[dict]:
     has_system = opening.reason == RETAINED or (opening.section == 0 and opening.role == SYSTEM)
     for repeated, new in budget.spans([sum(map(len, turn.ids)) for turn in turns], has_system, borrowed):
         shown = [*repeated, *new]
-        texts, ids = ([part for place in shown for part in parts(turns[place])] for parts in map(attrgetter, ("text", "ids")))
+        texts = [part for place in shown for part in turns[place].text]
+        ids = [part for place in shown for part in turns[place].ids]
         learned = [flag for place in shown for flag in (False, place in new and turns[place].role == ASSISTANT, False)]
         bounds, mask = list(accumulate(map(len, texts), initial=0)), np.repeat(learned, list(map(len, ids)))
         yield {

@@ -63,13 +63,8 @@ class LeakFinder:
         words = _words(texts)
         hashes, leaks = words.hashes(), [[] for _ in range(len(texts))]
         for (text, item), hits in self._retrieve(hashes, words.offsets).items():
-            first, middle, last = self.offsets[2 * item : 2 * item + 3]
             starts, scores = zip(*hits)
-            around = slice(max(min(starts) - (last - first), 0), max(starts) + 2 * self.rules.part_words + last - first)
-            nearby = hashes[words.offsets[text] : words.offsets[text + 1]][around]
-            question, answer = (self._covered(part, nearby) for part in np.split(self.words[first:last], [middle - first]))
-            overlaps = [part.mean() if len(part) else None for part in (question, answer)]
-            if max(overlaps[0] or 0, np.append(question, answer).mean()) >= self.rules.min_overlap:
+            if overlaps := self._verify(item, hashes[words.offsets[text] : words.offsets[text + 1]], starts):
                 leaks[text].append((self.item_ids[item], min(max(scores), 1), *overlaps))
         return [leaks]
 
@@ -82,12 +77,24 @@ class LeakFinder:
         for first in range(0, len(texts), PASSAGES_AT_ONCE):
             text, start = (column[first : first + PASSAGES_AT_ONCE] for column in (texts, starts))
             places = (offsets[text] + start)[:, None] + np.arange(2 * stride)
-            queries = np.where(places < offsets[text + 1, None], cursors.take(places, mode="clip"), self.index.exhausted)
+            in_text = places < offsets[text + 1, None]
+            queries = np.where(in_text, cursors.take(places, mode="clip"), self.index.exhausted)
             for found in self.index.search(queries, self.rules.min_score):
                 for passage, part, score in zip(*found):
                     hits[text[passage], self.item_of[part]].append((start[passage], score))
         return hits
 
+    def _verify(self, item: int, text: np.ndarray, passage_starts: tuple[int, ...]) -> list[float | None] | None:
+        """The overlaps of an item's question and answer with the text around some passages; None if it is no leak."""
+        first, middle, last = self.offsets[2 * item : 2 * item + 3]
+        start, stop = min(passage_starts), max(passage_starts) + 2 * self.rules.part_words
+        nearby = text[max(start - (last - first), 0) : stop + (last - first)]
+        question = self._covered(self.words[first:middle], nearby)
+        answer = self._covered(self.words[middle:last], nearby)
+        overlaps = [part.mean() if len(part) else None for part in (question, answer)]
+        has_leaked = max(overlaps[0] or 0, np.append(question, answer).mean()) >= self.rules.min_overlap
+        return overlaps if has_leaked else None
+
     def _covered(self, part: np.ndarray, nearby: np.ndarray) -> np.ndarray:
         """Whether each word of a question or answer lies in a shared run. A short part is one run."""
         if not len(part):

@@ -72,7 +72,8 @@ def count_items(
         table.write_shard(shard, hashes, np.stack([ids, counts]))
         yield pa.record_batch({"size": [len(ids)], "total": [counts.sum()], "id": [ids.max(initial=0)]})
 
-    shards = gather(rows.mapInArrow(send, PARCEL_SCHEMA), shard_count, receive, "size bigint, total bigint, id bigint")
+    parcels = rows.mapInArrow(send, PARCEL_SCHEMA)
+    shards = gather(parcels, range(shard_count), receive, "size bigint, total bigint, id bigint")
     return Frequencies(table, *shards.agg(F.sum("size"), F.sum("total"), F.max("id")).first())
 
 

@@ -40,7 +40,8 @@ def remove_repeated_lines(
         raise ValueError("threshold must be above 0 and at most 1")
     with workspace(documents.sparkSession) as folder:
         vocabulary = count_words(documents, files.join(folder, "words"))
-        join = SetJoin(Fraction(threshold).limit_denominator(), np.min_scalar_type(vocabulary.greatest_id), slice_postings)
+        token_type = np.min_scalar_type(vocabulary.greatest_id)
+        join = SetJoin(Fraction(threshold).limit_denominator(), token_type, slice_postings)
         lines = documents.select(*_identity(), "text").mapInArrow(partial(_token_sets, vocabulary, join), LINE_SCHEMA)
         # Of equal sets only the first can stay, so only that one enters the join.
         firsts = lines.groupBy("tokens").agg(F.min(F.struct("doc_id", "digest", "line")).alias("position"))
@@ -60,7 +61,8 @@ def drop_repeated_lines(documents: DataFrame, threshold: float = THRESHOLD) -> D
 
 def _identity() -> list[Column]:
     """What tells documents apart and orders them, without nulls."""
-    return [F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)).alias("doc_id"), F.xxhash64("text").alias("digest")]
+    doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1))
+    return [doc_id.alias("doc_id"), F.xxhash64("text").alias("digest")]
 
 
 def _token_sets(vocabulary: Frequencies, join: SetJoin, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +85,8 @@ def _token_sets(vocabulary: Frequencies, join: SetJoin, batches: Iterator[pa.Rec
 def _rewritten(documents: DataFrame, kept: DataFrame) -> DataFrame:
     """Keep, of each text's lines with a word, only those that ``kept`` lists."""
     *identity, listed, lines, removed = (unique_name(name) for name in ("id", "digest", "listed", "lines", "removed"))
-    joined = documents.withColumns(dict(zip(identity, _identity()))).join(kept.toDF(*identity, listed), identity, "left")
+    identified = documents.withColumns(dict(zip(identity, _identity())))
+    joined = identified.join(kept.toDF(*identity, listed), identity, "left")
     joined = joined.withColumns({lines: F.split("text", "\n"), listed: F.coalesce(listed, F.array())})
     numbers = F.sequence(F.lit(0), F.array_size(lines) - 1)
     unlisted = F.filter(F.array_except(numbers, listed), lambda line: F.col(lines)[line].rlike(WORD_CHARACTER))

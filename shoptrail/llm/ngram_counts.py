@@ -56,7 +56,7 @@ def count_ngrams(
         for length in range(order, 0, -1):
             least_stored = 2 if implicit_singletons and length == order else 0
             finish = partial(_finish_shard, tables[:length], least_stored)
-            finished = gather(parcels, tables[length - 1].shard_count, finish, f"{PARCEL_SCHEMA}, tally array<bigint>")
+            finished = gather(parcels, range(tables[length - 1].shard_count), finish, f"{PARCEL_SCHEMA}, tally array<bigint>")
             finished = store(finished, scratch)
             sums = [F.sum(F.col("tally")[1 + field]) for field in range(TALLY_FIELDS)]
             for model, *tally in finished.dropna(subset="tally").groupBy(F.col("tally")[0]).agg(*sums).collect():

@@ -131,7 +131,8 @@ def _cut_pieces(
             rounds, turn_starts, turn_offsets = schedule.turns(queues[first], origin, origin + len(ids))
             turn_starts = turn_starts - origin
             cuts = np.union1d(document_starts, turn_starts[1:])
-            document, turn = (np.searchsorted(starts, cuts[:-1], "right") - 1 for starts in (document_starts, turn_starts))
+            document = np.searchsorted(document_starts, cuts[:-1], "right") - 1
+            turn = np.searchsorted(turn_starts, cuts[:-1], "right") - 1
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"].take(document),

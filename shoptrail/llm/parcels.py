@@ -62,11 +62,11 @@ def unpack(parcel: bytes) -> np.ndarray:
 
 def gather(
     parcels: DataFrame,
-    shard_count: int,
+    shards: range,
     receive: Callable[[int, Iterator[np.ndarray]], Iterable[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
-    """What ``receive(shard, records of its parcels)`` returns for every shard, also for one that got nothing."""
+    """What ``receive(shard, records of its parcels)`` returns for each of the ``shards``, even if it got nothing."""
 
     def receive_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["parcel"]))
@@ -74,8 +74,9 @@ def gather(
             yield from receive(shard, (unpack(parcel.as_py()) for _, parcel in received if parcel.is_valid))
 
     spark = parcels.sparkSession
-    every_shard = spark.range(shard_count, numPartitions=1).select("id", F.lit(None))
-    arrived = parcels.union(every_shard).repartitionById(task_count(spark), F.col("shard").cast("int"))
+    every_shard = spark.range(shards.start, shards.stop, numPartitions=1).select("id", F.lit(None))
+    addressed = parcels.where(F.col("shard").between(shards.start, shards.stop - 1)).union(every_shard)
+    arrived = addressed.repartitionById(min(task_count(spark), len(shards)), F.col("shard").cast("int"))
     return arrived.sortWithinPartitions("shard").mapInArrow(receive_all, schema)
 
 

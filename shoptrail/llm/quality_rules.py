@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.hashing import hash_spans, hash_windows, mix, sort_order
 from shoptrail.llm.kneser_ney import score_documents, train_kneser_ney
-from shoptrail.llm.ragged import from_binary, owners, row_sums
+from shoptrail.llm.ragged import from_binary, row_sums
 from shoptrail.llm.words import AS_WRITTEN, split_words, with_measures
 from shoptrail.operators.skew import Lookup
 from shoptrail.sources.scratch import store, unique_name, workspace
@@ -26,7 +26,7 @@ COUNT_SCHEMA = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A document needs ``min_words``, at most ``max_repeat_percent`` of them in repeated runs, and a perplexity in band.
+    """A document needs ``min_words``, at most ``max_repeat_percent`` of them repeated, and a perplexity in band.
 
     A language's band runs from its median perplexity to the power ``lower_power`` up to that median
     to the power ``upper_power``. By default a text may thus take from 30% to 115% of the usual
@@ -93,7 +93,8 @@ def _counts(texts: pa.Array) -> list[np.ndarray]:
     symbols = _count_in(np.frombuffer(data.tobytes().translate(IS_SYMBOL), bool), offsets)
 
     # Each word is tied to its text, so that runs of different texts, or across two, never look alike.
-    earlier, later = _equal_neighbors(hash_windows(words.hashes() ^ np.repeat(_salts(texts), words.counts), REPEAT_WORDS))
+    tied = words.hashes() ^ np.repeat(_salts(texts), words.counts)
+    earlier, later = _equal_neighbors(hash_windows(tied, REPEAT_WORDS))
     repeated = np.zeros(len(words.starts), bool)
     repeated[np.append(earlier, later)[:, None] + np.arange(REPEAT_WORDS)] = True
     word_chars = row_sums(words.lengths, words.offsets) - continuations

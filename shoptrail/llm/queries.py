@@ -75,7 +75,16 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     pages = read_table(spark, data_dir, "pages")
     archive = write_archive(pages, folder or scratch_folder(spark, "archive"))
     size = F.octet_length("payload").cast("bigint").alias("payload_bytes")
-    return archive.read(archive.captures_of(pages)).select("page_id", size, "payload_digest", "record_type", "refers_to")
+    records = archive.read(archive.captures_of(pages))
+    return records.select("page_id", size, "payload_digest", "record_type", "refers_to")
+
+
+# The same rows in DuckDB's SQL, straight from the pages. The tests compare the two.
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+       if(payload_bytes >= 100 AND page_id > min(page_id) OVER equal, 'revisit', 'response') AS record_type,
+       if(record_type = 'revisit', min(page_id) OVER equal, NULL) AS refers_to
+FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages) WINDOW equal AS (PARTITION BY payload)"""
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

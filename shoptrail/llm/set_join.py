@@ -24,7 +24,7 @@ from shoptrail.llm.hashing import distinct, hash_columns, mix, sort_order
 from shoptrail.llm.parcels import PARCEL_SCHEMA, deal, gather
 from shoptrail.llm.ragged import bounded_slices, from_binary, owners, ranges, run_offsets
 from shoptrail.llm.words import chunks
-from shoptrail.operators.skew import Lookup, task_count
+from shoptrail.operators.skew import HeavyKeys, Lookup, task_count
 from shoptrail.sources import files
 from shoptrail.sources.scratch import store, unique_name
 
@@ -35,6 +35,7 @@ PAIRS_AT_ONCE = 2**17
 # How many partners a posting proposes at first, and by what factor that grows with each further search.
 FIRST_QUOTA, QUOTA_GROWTH = 3, 32
 
+PROPOSAL_SCHEMA = "set_id bigint, partner bigint"
 # The fields of a posting. REST counts the set's tokens from this one on; LOW and HIGH are the signatures.
 TOKEN, CELL, SIZE, REST, DOCUMENT, SET, LOW, HIGH, ROLE = range(9)
 # The roles of a posting. PARTIAL marks a probe that sees only one slice of its list.
@@ -60,7 +61,7 @@ class SetJoin:
         parcels = self._send(sets, shard_count, partial(self._to_own_slice, lists))
         matches, quota = None, FIRST_QUOTA
         while True:
-            proposals = gather(parcels, shard_count, partial(self._propose, quota), "set_id bigint, partner bigint")
+            proposals = gather(parcels, range(shard_count), partial(self._propose, quota), PROPOSAL_SCHEMA)
             proposals = store(proposals.distinct(), folder)
             found = store(self._verified(proposals.dropna(), sets, folder), folder)
             matches = found if matches is None else matches.union(found)
@@ -68,7 +69,7 @@ class SetJoin:
             unsettled = Lookup(store(cut_short.join(found, "set_id", "left_anti"), folder), "set_id")
             if not unsettled.size:
                 return matches
-            probes = store(unsettled.join(sets, heavy=[]), folder)
+            probes = store(unsettled.join(sets, heavy=HeavyKeys()), folder)
             to_cells = partial(self._to_all_cells, lists, self._count_prefixes(probes, folder))
             parcels = self._send(probes, shard_count, partial(to_cells, PROBE))
             parcels = parcels.union(self._send(sets, shard_count, partial(to_cells, INDEXED)))
@@ -143,7 +144,8 @@ class SetJoin:
         indexed, keys = postings.compress(is_indexed, axis=1), (lists | postings[SIZE])[is_indexed]
 
         # Lists are sorted by size, so the length filter and the probe's position leave one range of each.
-        longest = postings[REST] * self.threshold.denominator // self.threshold.numerator + postings[REST] - postings[SIZE]
+        greatest_union = postings[REST] * self.threshold.denominator // self.threshold.numerator
+        longest = greatest_union + postings[REST] - postings[SIZE]
         starts = np.searchsorted(keys, lists + self._least_overlap(postings[SIZE]))
         stops = np.searchsorted(keys, lists + np.minimum(longest, 2**32 - 1), "right")
         found, step = np.zeros_like(starts), 32
@@ -167,7 +169,8 @@ class SetJoin:
         earlier = np.flatnonzero(indexed[DOCUMENT].take(partner) <= probes[DOCUMENT].take(probe))
         probe, partner = probe.take(earlier), partner.take(earlier)
         size_sums = probes[SIZE].take(probe) + indexed[SIZE].take(partner)
-        low, high = (np.bitwise_count((probes[f].take(probe) ^ indexed[f].take(partner)).view("u8")) for f in (LOW, HIGH))
+        differences = (probes[half].take(probe) ^ indexed[half].take(partner) for half in (LOW, HIGH))
+        low, high = (np.bitwise_count(bits.view(np.uint64)) for bits in differences)
         alike = np.flatnonzero(self._suffices((size_sums - low - high) >> 1, size_sums))
         probe, partner = probe[alike], partner[alike]
         early_enough = self._suffices(np.minimum(probes[REST, probe], indexed[REST, partner]), size_sums[alike])
@@ -177,8 +180,8 @@ class SetJoin:
     def _verified(self, pairs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
         """The sets that match an earlier partner. Only the tokens of sets in a pair are moved."""
         involved = store(pairs.select(F.explode(F.array("set_id", "partner")).alias("set_id")).distinct(), folder)
-        sets = store(Lookup(involved, "set_id").join(sets.select("set_id", "position", "tokens"), heavy=[]), folder)
-        partners = sets.toDF("partner", "partner_position", "partner_tokens")
+        sets = store(Lookup(involved, "set_id").join(sets, heavy=HeavyKeys()), folder)
+        partners = sets.select("set_id", "position", "tokens").toDF("partner", "partner_position", "partner_tokens")
         both = pairs.join(sets, "set_id").join(partners, "partner").where("partner_position < position")
         are_similar = F.arrow_udf(self._are_similar, "boolean")
         return both.where(are_similar("tokens", "partner_tokens")).select("set_id").distinct()

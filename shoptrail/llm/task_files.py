@@ -1,13 +1,14 @@
 """Files that tasks write and read in a shared folder, on any file system that PyArrow can reach."""
 
-import shutil
-import tempfile
+import hashlib
 import uuid
 from collections.abc import Iterable
+from pathlib import Path
 from urllib.parse import quote, urlparse
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import SparkFiles
 
 # Hadoop's names of file systems that PyArrow knows under another.
 SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -36,15 +37,18 @@ class SharedFolder:
         return self.file_system.open_input_file(f"{self.path}/{name}")
 
     def memory_map(self, name: str) -> pa.Buffer:
-        """A file's bytes, paged in on demand. A remote file is mapped from a copy that goes with the buffer."""
-        if isinstance(self.file_system, fs.LocalFileSystem):
-            return _mapped(f"{self.path}/{name}")
-        with self.open(name) as remote, tempfile.NamedTemporaryFile() as copy:
-            shutil.copyfileobj(remote, copy, 2**22)
-            copy.flush()
-            return _mapped(copy.name)
-
-
-def _mapped(path: str) -> pa.Buffer:
-    with pa.memory_map(path) as file:
-        return file.read_buffer()
+        """A file's bytes, paged in on demand and shared by all workers of a machine."""
+        path = f"{self.path}/{name}"
+        with pa.memory_map(path if isinstance(self.file_system, fs.LocalFileSystem) else self._fetched(path)) as file:
+            return file.read_buffer()
+
+    def _fetched(self, path: str) -> str:
+        """A remote file's copy among the files that Spark has sent to this executor. It is fetched on first use."""
+        info = self.file_system.get_file_info(path)
+        version = hashlib.sha256(f"{path} {info.size} {info.mtime_ns}".encode()).hexdigest()
+        copy = Path(SparkFiles.getRootDirectory(), version)
+        if not copy.exists():
+            draft = copy.with_suffix(f".{uuid.uuid4().hex}")
+            fs.copy_files(path, str(draft), source_filesystem=self.file_system)
+            draft.replace(copy)
+        return str(copy)

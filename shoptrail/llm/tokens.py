@@ -71,7 +71,8 @@ class Tokenizer:
         joined_ids = self._merger.encode_to_numpy(from_binary(words.take(joined))[0].tobytes().decode())
         joined_offsets = np.searchsorted(offsets_of(self._token_bytes[joined_ids]), offsets_of(sizes[joined]))
         singles, unusuals = (words.take(kind).cast(pa.string()).to_pylist() for kind in (single, unusual))
-        other_ids, other_offsets = _flattened([*map(self._merger.encode_ordinary, singles), *self._encode_whole(unusuals)])
+        encoded = [*map(self._merger.encode_ordinary, singles), *self._encode_whole(unusuals)]
+        other_ids, other_offsets = _flattened(encoded)
 
         bounds = np.concatenate([joined_offsets, len(joined_ids) + other_offsets[1:]])
         places = np.empty(len(words), np.int64)

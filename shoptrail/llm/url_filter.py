@@ -41,7 +41,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     # The next change is the next of the same period or, for a period's last, the first of the next period.
     within = Window.partitionBy("list_name", "pattern", "period").orderBy("valid_from")
     across = Window.partitionBy("list_name", "pattern").orderBy("period")
-    ordered = changes.withColumns({"next": F.lead("valid_from").over(within), "first": F.first("valid_from").over(within)})
+    ordered = changes.select(
+        "*", F.lead("valid_from").over(within).alias("next"), F.first("valid_from").over(within).alias("first")
+    )
     last_ones = ordered.where(F.col("next").isNull()).withColumn("next", F.lead("first").over(across))
     intervals = ordered.dropna(subset="next").union(last_ones).select(
         "list_name", "pattern", "entry.action", "valid_from", F.least("next", "entry.expires_at").alias("valid_to")

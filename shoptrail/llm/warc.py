@@ -65,7 +65,8 @@ class Archive:
         locations = captures.select(F.from_json(F.split("line", " ", 5)[4], LOCATION).alias("at")).select("at.*")
         neighborhood = F.shiftright("offset", 20)
         dealt = locations.repartition(task_count(captures.sparkSession), "file", neighborhood)
-        pages = dealt.sortWithinPartitions("file", "offset").mapInArrow(self._read_pages, from_arrow_schema(PAGE_SCHEMA))
+        in_file_order = dealt.sortWithinPartitions("file", "offset")
+        pages = in_file_order.mapInArrow(self._read_pages, from_arrow_schema(PAGE_SCHEMA))
         return pages.withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
 
     def _read_pages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,13 +108,15 @@ def write_archive(
     if files.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    captures = pages.select(_capture(pages).alias("capture"), payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    digest = F.sha2(payload, 256).alias("digest")
+    captures = pages.select(_capture(pages).alias("capture"), payload.alias("payload"), digest)
     with workspace(spark) as scratch:
         originals = Lookup(store(_originals(captures, least_revisited_bytes), scratch), "digest")
         revisited = F.when(F.col("original.key") != F.col("capture.key"), F.col("original"))
         planned = originals.join(captures, "left").withColumn("original", revisited)
-        lines = planned.mapInArrow(partial(_write_files, files.join(folder, "records"), compression_level), "line string")
-        CaptureIndex.build(store(lines, scratch), files.join(folder, "index"), block_lines)
+        write_files = partial(_write_files, files.join(folder, "records"), compression_level)
+        lines = store(planned.mapInArrow(write_files, "line string"), scratch)
+        CaptureIndex.build(lines, files.join(folder, "index"), block_lines)
     return open_archive(spark, folder)
 
 

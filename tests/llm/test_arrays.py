@@ -79,8 +79,9 @@ def test_a_file_appears_whole_or_not_at_all(tmp_path):
     assert folder.open("file").read_at(2, 1) == b"bc"
 
 
-def test_a_remote_file_is_mapped_from_a_copy(tmp_path):
+def test_a_remote_file_is_mapped_from_a_copy_of_its_current_content(spark, tmp_path):
     folder = SharedFolder(tmp_path.as_uri())
-    folder.write("file", [b"abc"])
     folder.file_system, folder.path = fs.SubTreeFileSystem(str(tmp_path.parent), folder.file_system), tmp_path.name
-    assert folder.memory_map("file").to_pybytes() == b"abc"
+    for content in (b"abc", b"replaced"):
+        folder.write("file", [content])
+        assert folder.memory_map("file").to_pybytes() == folder.memory_map("file").to_pybytes() == content

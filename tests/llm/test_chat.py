@@ -34,7 +34,8 @@ def rows():
     rows = [(1, -1, "system", "be brief"), *((1, n, roles[n % 2], prose(n, n % 11)) for n in range(70))]
     rows += [(None, 10 * n, (*roles, "system")[n % 3], prose(n, 4)) for n in range(24)]
     rows += [(3, n, "assistant", text) for n, text in enumerate([*ODD_TEXTS, "".join(HOSTILE)])]
-    rows += [(4, None, "assistant", "last"), (4, 0, None, None), (4, 0, "a\nb<|", "x"), *[(4, 1, "assistant", "twice")] * 2]
+    rows += [(4, None, "assistant", "last"), (4, 0, None, None), (4, 0, "a\nb<|", "x")]
+    rows += [(4, 1, "assistant", "twice")] * 2
     return random.Random(1).sample(rows, len(rows))
 
 

@@ -43,7 +43,7 @@ def test_wand_finds_exactly_the_entries_that_reach_the_threshold(threshold):
 
 @pytest.mark.parametrize("rules", [LeakRules(), LeakRules(index_bytes=3000)], ids=["one index", "several"])
 def test_planted_items_are_found_wherever_they_lie(spark, rules):
-    planted = {f"{prose(100, before)} {QUESTION}\n{ANSWER} {prose(101, 200)}": [(1, 1.0, 1.0)] for before in range(0, 140, 7)}
+    planted = {f"{prose(100, n)} {QUESTION}\n{ANSWER} {prose(101, 200)}": [(1, 1.0, 1.0)] for n in range(0, 140, 7)}
     planted |= {
         f"{ODD_TEXTS[-1]} “{QUESTION.upper().replace(' ', ' – ')}”": [(1, 1.0, 0.0)],
         f"{QUESTION.replace('old', 'new')} {ANSWER}": [(1, 13 / 14, 1.0)],

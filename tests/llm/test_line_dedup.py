@@ -62,7 +62,8 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
 
 
 def test_odd_ids_repeated_rows_and_clashing_columns(spark):
-    rows = [(None, "first\nlate", 1), (-7, "first\n\nfirst", 2), (-7, "first\n\nfirst", 3), (4, "first\n", 4), (5, None, 5)]
+    rows = [(None, "first\nlate", 1), (-7, "first\n\nfirst", 2), (-7, "first\n\nfirst", 3)]
+    rows += [(4, "first\n", 4), (5, None, 5)]
     corpus = table(spark, "doc_id bigint, text string, n_lines int", rows)
     assert_same_rows(drop_repeated_lines(corpus), [(None, "late", 1), (-7, "first\n", 2), (-7, "first\n", 3), rows[4]])
 

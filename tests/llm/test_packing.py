@@ -124,7 +124,8 @@ def test_no_documents_give_no_pieces_and_impossible_shares_are_refused(spark, to
 
 def test_sample_pieces_carry_the_checksums_of_the_librarys_ids(spark, sample_dir, plain):
     rows, covered = sample_rows("documents"), defaultdict(int)
-    ids = {row["doc_id"]: np.array([*own, 1], "<u4") for row, own in zip(rows, ids_by(plain, [r["text"] for r in rows]))}
+    expected = ids_by(plain, [row["text"] for row in rows])
+    ids = {row["doc_id"]: np.array([*own, 1], "<u4") for row, own in zip(rows, expected)}
     for piece in sorted(packed_pieces(spark, sample_dir).collect()):
         assert piece.start == covered[piece.doc_id] and piece.offset + piece.length <= 2048
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start : piece.start + piece.length])

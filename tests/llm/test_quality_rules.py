@@ -57,7 +57,8 @@ def test_no_documents_give_no_verdicts(spark):
 
 def test_sample_documents_labelled_good_are_kept_far_more_often(spark, sample_dir):
     rows = {row.doc_id: row for row in document_quality(spark, sample_dir).collect()}
-    assert {n: row[1:6] for n, row in rows.items()} == {d["doc_id"]: counts_of(d["text"]) for d in sample_rows("documents")}
+    expected = {row["doc_id"]: counts_of(row["text"]) for row in sample_rows("documents")}
+    assert {doc_id: row[1:6] for doc_id, row in rows.items()} == expected
     judged = [(label["quality"], rows[label["doc_id"]]) for label in sample_rows("labels")]
     poor, good = (np.mean([row.kept for label, row in judged if label == q and not row.base_failed]) for q in (0, 1))
     assert good == pytest.approx(1, abs=0.03) and poor < 0.7

@@ -41,7 +41,8 @@ def test_the_index_connects_what_all_pairs_connect(spark, as_if_huge, distance,
     values = {0, 2**64 - 1, *(chance.getrandbits(7) << 30 for _ in range(200))}
     for value in (chance.getrandbits(64) for _ in range(60)):
         for _ in range(8):
-            values.add(value := value ^ sum(1 << bit for bit in chance.sample(range(64), distance + chance.randrange(2))))
+            value ^= sum(1 << bit for bit in chance.sample(range(64), distance + chance.randrange(2)))
+            values.add(value)
     signed = np.array(sorted(values), np.uint64).view(np.int64).tolist()
     links = rows_of(spanning_links(table(spark, "fingerprint bigint", zip(signed)), distance, block_size=block_size))
     assert least_reachable(signed, links) == least_reachable(signed, near_pairs(dict(zip(signed, signed)), distance))
@@ -70,7 +71,7 @@ def test_components_of_a_chain_a_hub_and_repeated_links(spark):
 
 
 def test_groups_equal_those_of_comparing_all_documents(spark, tmp_path):
-    texts = ODD_TEXTS + [f"{prose(seed, 300)} {prose(99, extra)}" for seed in range(6) for extra in (0, 0, 2, 5, 9, 200)]
+    texts = ODD_TEXTS + [f"{prose(seed, 300)} {prose(99, n)}" for seed in range(6) for n in (0, 0, 2, 5, 9, 200)]
     write_dataset(documents(spark, texts), str(tmp_path), "documents")
     values = dict(enumerate(map(fingerprint, texts)))
     roots = least_reachable(values, near_pairs(values, 4))

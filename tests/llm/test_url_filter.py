@@ -56,7 +56,8 @@ def test_verdicts_equal_those_of_replaying_the_lists(spark, request, huge):
     urls = [None, "https://other.example/a.test", "http://a.test@evil.example/", "HTTP://C.B.A.TEST:8080/xy?q#f"]
     urls += [f"http://{pattern}{rest}" for pattern in PATTERNS for rest in ("", "/", "/x/y/z", "?x")]
     captures = [(pick(urls), pick(times)) for _ in range(600)] + [("http://a.test/x", times[9])] * 300
-    judged = judge_captures(table(spark, CAPTURES, captures).withColumn("pattern", F.lit(1)), table(spark, ENTRIES, entries))
+    clashing = table(spark, CAPTURES, captures).withColumn("pattern", F.lit(1))
+    judged = judge_captures(clashing, table(spark, ENTRIES, entries))
     assert not any(word in physical_plan(judged) for word in ("Python", "NestedLoop", "Cartesian"))
     verdicts = judged.select("url", "fetched_at", "blocked", "n_active", "list_name", "pattern")
     assert_same_rows(verdicts, [(*capture, *by_replay(*capture, entries)) for capture in captures])

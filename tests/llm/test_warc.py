@@ -5,16 +5,17 @@ import hashlib
 import random
 import re
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.llm.capture_index import CaptureIndex, IndexReader
-from shoptrail.llm.queries import archived_pages
+from shoptrail.llm.queries import ARCHIVED_PAGES_SQL, archived_pages
 from shoptrail.llm.urls import reversed_host_key
 from shoptrail.llm.warc import open_archive, write_archive
 from shoptrail.llm.warc_records import read_record, write_record
 from shoptrail.sources.datasets import write_dataset
-from tests.llm.support import ODD_TEXTS
+from tests.llm.support import ODD_TEXTS, sample_rows
 from tests.support import assert_same_rows, at, table
 
 PAGES = "page_id bigint, url string, html string"
@@ -57,6 +58,14 @@ def test_every_page_is_read_back_with_its_whole_payload(spark, tmp_path, as_if_h
     assert sorted(kinds) == sorted(row[3] for row in expected)
 
 
+def test_archived_sample_pages_equal_their_sql(spark, tmp_path):
+    samples = [(100 + row["page_id"], row["url"], row["html"]) for row in sample_rows("pages")]
+    pages = write_dataset(table(spark, PAGES, [*ROWS, *samples]), str(tmp_path), "pages")
+    with duckdb.connect() as connection:
+        expected = connection.register("pages", pages.toArrow()).sql(ARCHIVED_PAGES_SQL).fetchall()
+    assert_same_rows(archived_pages(spark, str(tmp_path)), expected)
+
+
 def test_a_reopened_archive_finds_a_site_with_its_dates(spark, tmp_path):
     hosts = ["example.com", "blog.example.com", "example.com:81", "example-shop.com", "notexample.com"]
     rows = [(n, f"http://{host}/", host, at(n)) for n, host in enumerate(hosts)]
