@@ -50,14 +50,15 @@ def _slice() -> Column:
 
 
 def _by_slice(flattened: DataFrame, on_ordinary: Transform, on_heavy: Transform) -> DataFrame:
-    events = flattened.where(F.col(SESSION_ID).isNotNull() & F.col(TIME).isNotNull()).select(*EVENT)
+    columns = [column for column in EVENT if column in flattened.columns]
+    events = flattened.where(F.col(SESSION_ID).isNotNull() & F.col(TIME).isNotNull()).select(*columns)
     key = _slice()
     heavy = heavy_keys(events, key)
     if not heavy:
         return on_ordinary(events.repartition(key))
     marked = heavy.mark(events, key)
-    ordinary = on_ordinary(marked.where("NOT _heavy").select(*EVENT).repartition(key))
-    return ordinary.unionByName(on_heavy(marked.where("_heavy").select(*EVENT)))
+    ordinary = on_ordinary(marked.where("NOT _heavy").select(*columns).repartition(key))
+    return ordinary.unionByName(on_heavy(marked.where("_heavy").select(*columns)))
 
 
 def _aggregate(events: DataFrame, columns: list[str], *measures: Column) -> DataFrame:

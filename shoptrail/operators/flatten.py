@@ -69,6 +69,13 @@ flatten_browsing = Flattening(
     [*_EVENT_KEYS, "payload.event_type", "payload.product_action", "payload.product_sku_hash", "payload.hashed_url"],
 )
 
+# Spark cannot prune the fields of a sealed payload, so jobs that need no product or page parse just these.
+flatten_actions = Flattening(
+    "raw_browsing_event",
+    "event_type: string, product_action: string",
+    [*_EVENT_KEYS, "payload.event_type", "payload.product_action"],
+)
+
 flatten_search = Flattening(
     "raw_search_event",
     "product_sku_hash: string, rank: string, query_vector: string",

@@ -10,6 +10,7 @@ from shoptrail.functions import actions
 from shoptrail.functions.arrays import empty_array, pad_to
 from shoptrail.functions.vectors import vector_sum
 from shoptrail.operators.events import SESSION, TIME
+from shoptrail.operators.skew import look_up
 from shoptrail.operators.timelines import SEGMENT_EVENTS, Timeline
 from shoptrail.sources.schemas import EPOCH_MS, SESSION_ID
 
@@ -43,7 +44,8 @@ def export_sequences(browsing: DataFrame) -> DataFrame:
     The purchase itself is taken out, and a second purchase ends the sequence. Sessions that buy
     before their first add have no label and give no row.
     """
-    return _training_sequences(_export_carts(browsing, purchases=2))
+    carts = _cart_codes(timed_actions(browsing), [SESSION_ID], EPOCH_MS, "action", actions.EXPORT_CODES)
+    return _training_sequences(carts)
 
 
 def export_pair_counts(browsing: DataFrame, segment_events: int = SEGMENT_EVENTS) -> DataFrame:
@@ -70,7 +72,7 @@ def export_pair_counts(browsing: DataFrame, segment_events: int = SEGMENT_EVENTS
 
 def warehouse_sequences(events: DataFrame) -> DataFrame:
     """As ``export_sequences``, from the warehouse's stored deduplicated events."""
-    carts = _cart_codes(events, SESSION, TIME, "normalized_action", actions.WAREHOUSE_CODES, purchases=2)
+    carts = _cart_codes(events, SESSION, TIME, "normalized_action", actions.WAREHOUSE_CODES)
     return _training_sequences(carts)
 
 
@@ -86,11 +88,12 @@ def sequences_before_purchase(browsing: DataFrame) -> DataFrame:
     ``removed_count`` is the number of those later actions.
     """
     coded = timed_actions(browsing).where(F.col("action").isin(*actions.EXPORT_CODES))
-    carts = _export_carts(browsing, purchases=1).join(coded.groupBy(SESSION_ID).count(), SESSION_ID)
-    removed = F.coalesce(F.col("count") - _first_place(F.col("codes"), actions.PURCHASE), F.lit(0))
-    return _labelled(carts, _before_purchase(F.col("codes"))).select(
-        SESSION_ID, "x", "y", removed.cast("int").alias("removed_count")
-    )
+    bought = actions.first_time_of("purchase", F.col("action"), F.col(EPOCH_MS)).alias("bought_ms")
+    in_carts = look_up(coded, session_labels(coded, bought, F.count("*").alias("total")).drop("start_ms"), [SESSION_ID])
+    earlier = in_carts.where(f"y = 0 OR {EPOCH_MS} < bought_ms OR ({EPOCH_MS} = bought_ms AND action < 'purchase')")
+    carts = _code_timeline([SESSION_ID, "y", "total"], EPOCH_MS, "action", actions.EXPORT_CODES).sessions(earlier)
+    removed = (F.col("total") - F.col("length") - F.col("y")).cast("int")
+    return carts.select(SESSION_ID, actions.framed(F.col("items")).alias("x"), "y", removed.alias("removed_count"))
 
 
 def session_labels(browsing: DataFrame, *more_measures: Column) -> DataFrame:
@@ -151,14 +154,8 @@ def _padded(sequences: DataFrame, length: int) -> DataFrame:
     return padded.withColumn("one_hot", actions.one_hot(F.col("padded"))).drop("x")
 
 
-def _export_carts(browsing: DataFrame, purchases: int) -> DataFrame:
-    return _cart_codes(timed_actions(browsing), [SESSION_ID], EPOCH_MS, "action", actions.EXPORT_CODES, purchases)
-
-
-def _cart_codes(
-    events: DataFrame, session: list[str], time: str, action: str, codes: Mapping[str, int], purchases: int
-) -> DataFrame:
-    carts = _code_timeline(session, time, action, codes).carts(events.where(F.col(action).isin(*codes)), purchases)
+def _cart_codes(events: DataFrame, session: list[str], time: str, action: str, codes: Mapping[str, int]) -> DataFrame:
+    carts = _code_timeline(session, time, action, codes).carts(events.where(F.col(action).isin(*codes)), purchases=2)
     return carts.select(*session, F.col("items").alias("codes"))
 
 

@@ -40,6 +40,11 @@ def limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(f"spark.shoptrail.{name}", str(DEFAULT_LIMITS[name])))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The limit ``broadcastBytes``, or less where the heap in which broadcasts are put together is small."""
+    return min(limit(spark, "broadcastBytes"), spark._jvm.Runtime.getRuntime().maxMemory() // 16)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to cut work into whose cost Spark cannot tell from its compressed bytes."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -104,7 +109,7 @@ class Lookup:
         self.key = key
         row_bytes = ROW_OVERHEAD_BYTES + _value_bytes(F.struct(*table.columns), table.schema)
         self.size, self.bytes = table.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
-        self.fits_in_memory = self.bytes <= limit(table.sparkSession, "broadcastBytes")
+        self.fits_in_memory = self.bytes <= broadcast_bytes(table.sparkSession)
 
     def heavy_in(self, rows: DataFrame) -> HeavyKeys:
         """The keys that a join with ``rows`` has to salt."""

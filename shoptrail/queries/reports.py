@@ -11,7 +11,7 @@ from shoptrail.sources.scratch import scratch_folder
 
 def cart_abandonment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, carts, purchases and the cart-abandonment rate per shop and day."""
-    return carts.daily_abandonment(warehouse.read_events(spark, data_dir))
+    return carts.daily_abandonment(warehouse.read_bare_events(spark, data_dir))
 
 
 CART_ABANDONMENT_DAILY_SQL = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import events as event_operators
 from shoptrail.operators import sessions as session_operators
-from shoptrail.operators.flatten import flatten_browsing, flatten_content, flatten_search
+from shoptrail.operators.flatten import flatten_actions, flatten_browsing, flatten_content, flatten_search
 from shoptrail.operators.skew import spread
 from shoptrail.plans.warehouse import attach_landing_datasets, build_models
 from shoptrail.quality.profiles import model_profile
@@ -18,9 +18,14 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_operators.distinct_events(browsing_flattened(spark, data_dir))
 
 
+def read_bare_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``read_events``, without parsing product and page."""
+    return event_operators.distinct_events(flatten_actions(spread(read_dataset(spark, data_dir, "browsing_raw"))))
+
+
 def read_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session, time and normalized action of the deduplicated events, stored for repeated reading."""
-    return materialize(read_events(spark, data_dir).select(*event_operators.MOMENT, "normalized_action"))
+    return materialize(read_bare_events(spark, data_dir).select(*event_operators.MOMENT, "normalized_action"))
 
 
 def _with_payload(table: str, column: str) -> str:
@@ -94,7 +99,7 @@ DISTINCT_EVENTS_STRICT_SQL = f"SELECT *, count(*) AS copies FROM ({DISTINCT_EVEN
 
 def session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start, end, duration, action count and add-to-cart count of every session."""
-    return session_operators.session_stats(read_events(spark, data_dir))
+    return session_operators.session_stats(read_bare_events(spark, data_dir))
 
 
 SESSION_STATS_SQL = f"""

@@ -37,6 +37,7 @@ SIZE_DEPENDENT = [
     "leave_last_out",
     "session_vectors",
 ]
+SCANS = {"empty_sessions": 1, "session_stats": 1, "intent_dataset_noleak": 2, "not_null_report": 7}
 # Reports that have rows to show even when there is no data.
 FIXED_SHAPE = [
     "catalog_coverage",
@@ -56,6 +57,10 @@ def test_query_equals_its_sql_on_dirty_data(spark, dirty_dir, name):
     plan = physical_plan(result)
     for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert forbidden not in plan
+    if name == "padded_one_hot_sequences":
+        # The crawler makes millions of flags of these rows, so each row's are compared as one text.
+        result = result.withColumns({column: F.to_json(column) for column in ("padded", "one_hot")})
+        sql = f"SELECT * REPLACE (to_json(padded)::TEXT AS padded, to_json(one_hot)::TEXT AS one_hot) FROM ({sql})"
     assert_matches_sql(result, sql, dirty_dir)
 
 
@@ -79,7 +84,7 @@ def test_fixed_columns_of_an_open_result_equal_their_sql(spark, dirty_dir, query
     assert_same_rows(query(spark, dirty_dir).select(expected.column_names), expected)
 
 
-@pytest.mark.parametrize(("name", "scans"), [("empty_sessions", 1), ("session_stats", 1), ("not_null_report", 7)])
+@pytest.mark.parametrize(("name", "scans"), SCANS.items())
 def test_tables_are_not_scanned_more_often_than_needed(spark, sample_dir, name, scans):
     assert physical_plan(QUERIES[name][0](spark, sample_dir)).count("ReadSchema") == scans
 
