@@ -30,7 +30,7 @@ def remove_repeated_lines(
     A line is the set of its words, which lie between ASCII whitespace and have A-Z lower-cased. It
     goes if its Jaccard similarity to any earlier line, kept or not, is at least ``threshold``. Lines
     are ordered by doc_id, with nulls last, and then by their place in the text. Added are ``n_lines``,
-    the lines with a word, and ``n_removed``.
+    the lines with a word, ``n_removed``, and ``removed_lines``, their places in the text from 0.
 
     Lines without a word always stay, and a null text stays null. Different texts under one doc_id
     are ordered by a hash; rows equal in both count as one document and get the same result.
@@ -94,6 +94,7 @@ def _rewritten(documents: DataFrame, kept: DataFrame) -> DataFrame:
         "text": F.array_join(F.transform(F.array_except(numbers, removed), lambda line: F.col(lines)[line]), "\n"),
         "n_lines": (F.array_size(listed) + F.array_size(removed)).cast("bigint"),
         "n_removed": F.array_size(removed).cast("bigint"),
+        "removed_lines": F.col(removed),
     }
     rewritten = joined.withColumn(removed, F.coalesce(unlisted, F.array())).withColumns(results)
     return rewritten.drop(*identity, listed, lines, removed)

@@ -15,13 +15,15 @@ from tests.support import assert_same_rows, data_dir, table
 def by_brute_force(texts, threshold=0.8):
     earlier, (above, below) = set(), Fraction(str(threshold)).as_integer_ratio()
     for doc_id, text in enumerate(texts):
-        lines, kept = (text or "").split("\n"), []
-        for line in lines:
+        lines, kept, removed = (text or "").split("\n"), [], []
+        for place, line in enumerate(lines):
             words = frozenset(words_of(line))
-            if not words or all(below * len(words & other) < above * len(words | other) for other in earlier):
+            if words and any(below * len(words & other) >= above * len(words | other) for other in earlier):
+                removed.append(place)
+            else:
                 kept.append(line)
             earlier.add(words)
-        yield doc_id, text and "\n".join(kept), sum(bool(words_of(line)) for line in lines), len(lines) - len(kept)
+        yield doc_id, text and "\n".join(kept), sum(bool(words_of(line)) for line in lines), len(removed), removed
 
 
 def variations(seed, count):
