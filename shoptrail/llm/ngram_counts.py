@@ -11,7 +11,7 @@ of one, of two, and of more.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,7 @@ TOKENS_PER_SHARD = 500_000
 # A tally describes all n-grams of one length and model: the sum of their counts, and how many have
 # a count of one, two, three, four, and more.
 TALLY_FIELDS = 6
+FINISHED_SCHEMA = f"{PARCEL_SCHEMA}, tally array<bigint>"
 
 
 def count_ngrams(
@@ -56,8 +57,10 @@ def count_ngrams(
         for length in range(order, 0, -1):
             least_stored = 2 if implicit_singletons and length == order else 0
             finish = partial(_finish_shard, tables[:length], least_stored)
-            finished = gather(parcels, range(tables[length - 1].shard_count), finish, f"{PARCEL_SCHEMA}, tally array<bigint>")
-            finished = store(finished, scratch)
+            # Stored parcels are on disk twice while they are shuffled, so those go in two waves.
+            waves = _waves(tables[length - 1].shard_count, 2 if 1 < length < order else 1)
+            parts = [store(gather(parcels, shards, finish, FINISHED_SCHEMA), scratch) for shards in waves]
+            finished = reduce(DataFrame.union, parts)
             sums = [F.sum(F.col("tally")[1 + field]) for field in range(TALLY_FIELDS)]
             for model, *tally in finished.dropna(subset="tally").groupBy(F.col("tally")[0]).agg(*sums).collect():
                 tallies[length - 1, model] = tally
@@ -79,6 +82,11 @@ def gram_hashes(grams: np.ndarray) -> np.ndarray:
     return hash_columns(grams[::-1])
 
 
+def _waves(shard_count: int, waves: int) -> list[range]:
+    size = -(-shard_count // waves)
+    return [range(start, min(start + size, shard_count)) for start in range(0, shard_count, size)]
+
+
 def _longest_grams(
     vocabulary: Frequencies, tables: list[HashArrays], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
