@@ -15,7 +15,7 @@ from shoptrail.llm.queries import read_table
 from shoptrail.llm.simhash import drop_near_duplicates
 from shoptrail.llm.tokens import Tokenizer
 from shoptrail.operators.skew import spread
-from shoptrail.sources.scratch import store
+from shoptrail.sources.scratch import store, workspace
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,6 +56,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each hands on its result as Parquet in the cluster's shared folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, last) = STAGES
+    with workspace(spark) as folder:
+        for _, stage in filters:
+            docs = store(stage(spark, docs, sf_dir), folder)
+        return store(last(spark, docs, sf_dir))
