@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -20,7 +22,8 @@ ROW_GROUP_BYTES = 16 * 2**20
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may do without the setting; it gets a temporary folder.
+    Only a session on a single machine may do without the setting; it gets a temporary folder,
+    which goes when the program ends.
     """
     context = spark.sparkContext
     named, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
@@ -28,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         return in_use
     if not named and not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(named or Path(tempfile.mkdtemp(prefix="shoptrail-")).as_uri())
+    context.setCheckpointDir(named or _temporary_folder())
     return context.getCheckpointDir()
 
 
@@ -75,3 +78,9 @@ def workspace(spark: SparkSession) -> Iterator[str]:
         yield folder
     finally:
         file_system.delete(location, True)
+
+
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="shoptrail-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return Path(folder).as_uri()
