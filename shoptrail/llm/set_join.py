@@ -70,7 +70,9 @@ class SetJoin:
             if not unsettled.size:
                 return matches
             probes = store(unsettled.join(sets, heavy=HeavyKeys()), folder)
-            to_cells = partial(self._to_all_cells, lists, self._count_prefixes(probes, folder))
+            probed = self._count_prefixes(probes, folder)
+            sets = store(self._in_lists_of(probed, sets), folder)
+            to_cells = partial(self._to_all_cells, lists, probed)
             parcels = self._send(probes, shard_count, partial(to_cells, PROBE))
             parcels = parcels.union(self._send(sets, shard_count, partial(to_cells, INDEXED)))
             quota *= QUOTA_GROWTH
@@ -98,6 +100,17 @@ class SetJoin:
         shard_count = max(task_count(sets.sparkSession), sets.count() // SETS_PER_COUNTING_SHARD)
         return count_items(sets.select("tokens"), prefix_hashes, files.join(folder, unique_name("lists")), shard_count)
 
+    def _in_lists_of(self, probed: Frequencies, sets: DataFrame) -> DataFrame:
+        """The sets with one of the ``probed`` tokens in their prefix. No further search needs any other."""
+
+        def is_listed(rows: pa.Array) -> pa.Array:
+            tokens, offsets = from_binary(rows, self.token_type)
+            owner, place = self._prefixes(offsets)
+            probe_counts = probed.find(mix(tokens[place].astype(np.int64)))[1]
+            return pa.array(np.bincount(owner, probe_counts) > 0)
+
+        return sets.where(F.arrow_udf(is_listed, "boolean")("tokens"))
+
     def _send(self, sets: DataFrame, shard_count: int, route: partial) -> DataFrame:
         """Parcels of the sets' postings, which ``route`` picks, copies and gives their cells and roles."""
 
