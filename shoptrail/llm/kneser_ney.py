@@ -51,6 +51,10 @@ class KneserNeyModel:
         """How many tokens were counted, end marks included."""
         return sum(tally[0] for tally in self.tallies[-1])
 
+    def model_number(self) -> Column:
+        """Which of the models scores a row."""
+        return _model_number(self.by, self.groups)
+
     def measure(self, texts: pa.Array, models: pa.Array) -> list[np.ndarray]:
         """The columns of ``SCORE_SCHEMA`` for texts and the numbers of their models."""
         words = split_words(texts)
@@ -142,7 +146,7 @@ def score_documents(documents: DataFrame, model: KneserNeyModel) -> DataFrame:
     Also added are ``n_tokens``, the ``n_known`` of them that occur in training, and ``base_score``,
     the log10 probability under plain smoothed word frequencies, which a useful model should beat.
     """
-    return with_measures(documents, model.measure, SCORE_SCHEMA, _model_number(model.by, model.groups))
+    return with_measures(documents, model.measure, SCORE_SCHEMA, model.model_number())
 
 
 def _groups(documents: DataFrame, by: str | None) -> list[str]:
