@@ -34,7 +34,8 @@ class LeakRules:
 
     The overlap of a question or answer is the share of its words that lie in runs of ``run_words``
     which the text around those passages has too. An item has leaked if its question's overlap, or
-    that of the whole item, is at least ``min_overlap``.
+    that of the whole item, is at least ``min_overlap``. An item shorter than a run is matched whole,
+    so a benchmark should not hold items that are common phrases.
 
     About ``index_bytes`` of item text are indexed at once; a larger benchmark takes several passes.
     """

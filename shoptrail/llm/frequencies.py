@@ -1,4 +1,4 @@
-"""Exact counts of hashed items, such as all words of a corpus, and ids that follow those counts."""
+"""Counts of hashed items, such as all words of a corpus, and ids that follow those counts."""
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.hash_arrays import HashArrays
-from shoptrail.llm.parcels import PARCEL_SCHEMA, add_up_all, deal, gather
+from shoptrail.llm.parcels import PARCEL_SCHEMA, add_up, deal, fold, gather
 from shoptrail.llm.ragged import run_offsets
 from shoptrail.llm.words import chunks, split_words
 from shoptrail.operators.skew import task_count
@@ -21,6 +21,8 @@ FIRST_ID = 3
 COUNTED_AT_ONCE = 2**22
 # Even if no word came twice, the words of this much text would fit in a task.
 TEXT_BYTES_PER_SHARD = 32 * 2**20
+# The most files of a table that keeps only frequent items.
+MOST_BOUNDED_SHARDS = 4096
 
 
 @dataclass(frozen=True)
@@ -28,24 +30,42 @@ class Frequencies:
     """How often each of ``size`` distinct items occurs among ``total``.
 
     Each shard ranks its items by count, and the shards take turns at the ids. So frequent items have
-    small ids, without a sort of all items.
+    small ids, without a sort of all items. Unless the table is ``complete``, it lacks rare items.
     """
 
     table: HashArrays
     size: int
     total: int
     greatest_id: int
+    complete: bool
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Two rows: the id and the count of each item, both 0 if it never occurred."""
+        """Two rows: the id and the count of each item, both 0 if the table lacks it."""
         return self.table.find(hashes)
 
+    def counts(self, hashes: np.ndarray, if_unsure: int) -> np.ndarray:
+        """The count of each item, and at least ``if_unsure`` where the table may have forgotten it."""
+        return np.maximum(self.find(hashes)[1], 0 if self.complete else if_unsure)
+
 
 def count_items(
-    rows: DataFrame, hashes_in: Callable[[pa.RecordBatch], Iterable[np.ndarray]], folder: str, shard_count: int
+    rows: DataFrame,
+    hashes_in: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
+    folder: str,
+    shard_count: int,
+    most_items: int | None = None,
 ) -> Frequencies:
-    """Count the hashes found in all batches of ``rows``. However frequent an item is, a task sends only its sums."""
-    table = HashArrays(folder, shard_count, fields=2)
+    """Count the hashes found in all batches of ``rows``. However frequent an item is, a task sends only its sums.
+
+    Counts are exact. Where they only guide a plan, ``most_items`` bounds the table that all tasks
+    will map: a shard that outgrows its part of that number forgets its rarest items.
+    """
+    shard_count = min(shard_count, MOST_BOUNDED_SHARDS) if most_items else shard_count
+    table, room = HashArrays(folder, shard_count, fields=2), (most_items or 2**62) // shard_count
+
+    def by_count(records: np.ndarray) -> np.ndarray:
+        sums = add_up(records, key_fields=1, key=itemgetter(0))
+        return sums.take(np.argsort(-sums[1], kind="stable")[:room], axis=1)
 
     def counted(held: list[np.ndarray]) -> pa.RecordBatch:
         hashes = np.concatenate(held)
@@ -53,7 +73,7 @@ def count_items(
         hashes.sort()
         runs = run_offsets(hashes)
         items = hashes[runs[:-1]].view(np.int64)
-        return deal(np.stack([items, np.diff(runs)]), table.shard_of(items))
+        return deal(np.stack([items, np.diff(runs)]), table.shard_of(items), shard_count)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -66,22 +86,21 @@ def count_items(
             yield counted(held)
 
     def receive(shard: int, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = add_up_all(parts, fields=2, key_fields=1, key=itemgetter(0))
-        ids = np.empty_like(counts)
-        ids[np.argsort(-counts, kind="stable")] = FIRST_ID + shard + shard_count * np.arange(len(counts))
+        hashes, counts = fold(parts, 2, by_count)
+        ids = FIRST_ID + shard + shard_count * np.arange(len(counts))
         table.write_shard(shard, hashes, np.stack([ids, counts]))
         yield pa.record_batch({"size": [len(ids)], "total": [counts.sum()], "id": [ids.max(initial=0)]})
 
     parcels = rows.mapInArrow(send, PARCEL_SCHEMA)
-    shards = gather(parcels, range(shard_count), receive, "size bigint, total bigint, id bigint")
-    return Frequencies(table, *shards.agg(F.sum("size"), F.sum("total"), F.max("id")).first())
+    shards = gather(parcels, shard_count, receive, "size bigint, total bigint, id bigint")
+    return Frequencies(table, *shards.agg(F.sum("size"), F.sum("total"), F.max("id"), F.max("size") < room).first())
 
 
-def count_words(documents: DataFrame, folder: str) -> Frequencies:
+def count_words(documents: DataFrame, folder: str, most_words: int | None = None) -> Frequencies:
     """The vocabulary of all texts, stored in ``folder`` under the hashes that ``split_words`` gives."""
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shard_count = max(task_count(documents.sparkSession), text_bytes // TEXT_BYTES_PER_SHARD)
-    return count_items(documents.select("text"), _word_hashes, folder, shard_count)
+    return count_items(documents.select("text"), _word_hashes, folder, shard_count, most_words)
 
 
 def _word_hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:

@@ -12,7 +12,7 @@ from shoptrail.llm.ragged import run_offsets
 from shoptrail.llm.task_files import SharedFolder
 
 # How many shards of one table a task keeps mapped; operating systems limit the mappings of a process.
-MAPPED_SHARDS = 4096
+MAPPED_SHARDS = 10_000
 
 
 @dataclass(frozen=True)

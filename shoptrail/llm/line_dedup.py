@@ -11,19 +11,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.frequencies import Frequencies, count_words
+from shoptrail.llm.hashing import distinct
 from shoptrail.llm.ragged import owners, ranges, run_offsets, to_binary
-from shoptrail.llm.set_join import SLICE_POSTINGS, SetJoin
-from shoptrail.llm.words import chunks, split_words
+from shoptrail.llm.set_join import COUNTED_TOKENS, SLICE_POSTINGS, SetJoin
+from shoptrail.llm.words import Words, chunks, split_words
 from shoptrail.sources import files
 from shoptrail.sources.scratch import store, unique_name, workspace
 
 THRESHOLD = 0.8
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
+# A word without an id is known by its hash, with this bit set to put it beyond all ids.
+UNCOUNTED = 2**62
 LINE_SCHEMA = "doc_id bigint, digest bigint, line int, tokens binary"
 
 
 def remove_repeated_lines(
-    documents: DataFrame, threshold: float = THRESHOLD, slice_postings: int = SLICE_POSTINGS
+    documents: DataFrame,
+    threshold: float = THRESHOLD,
+    slice_postings: int = SLICE_POSTINGS,
+    counted_words: int = COUNTED_TOKENS,
 ) -> DataFrame:
     """Every row of ``documents``, with the lines that match an earlier line taken out of its ``text``.
 
@@ -34,14 +40,16 @@ def remove_repeated_lines(
 
     Lines without a word always stay, and a null text stays null. Different texts under one doc_id
     are ordered by a hash; rows equal in both count as one document and get the same result.
-    ``slice_postings`` bounds the part of one word's list that a task holds and changes no result.
+
+    ``slice_postings`` bounds the part of one word's list that a task holds, and ``counted_words`` the
+    words that are ranked by their counts; any others come first, as the rarest. Neither changes a result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     with workspace(documents.sparkSession) as folder:
-        vocabulary = count_words(documents, files.join(folder, "words"))
-        token_type = np.min_scalar_type(vocabulary.greatest_id)
-        join = SetJoin(Fraction(threshold).limit_denominator(), token_type, slice_postings)
+        vocabulary = count_words(documents, files.join(folder, "words"), counted_words)
+        token_type = np.min_scalar_type(vocabulary.greatest_id if vocabulary.complete else UNCOUNTED)
+        join = SetJoin(Fraction(threshold).limit_denominator(), token_type, slice_postings, counted_words)
         lines = documents.select(*_identity(), "text").mapInArrow(partial(_token_sets, vocabulary, join), LINE_SCHEMA)
         # Of equal sets only the first can stay, so only that one enters the join.
         firsts = lines.groupBy("tokens").agg(F.min(F.struct("doc_id", "digest", "line")).alias("position"))
@@ -66,20 +74,27 @@ def _identity() -> list[Column]:
 
 
 def _token_sets(vocabulary: Frequencies, join: SetJoin, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct word ids of each line that has any, from the greatest id, which is the rarest word, down."""
-    id_bits = vocabulary.greatest_id.bit_length()
-    id_mask = 2**id_bits - 1
+    """One row for each line that has a word."""
     for batch in batches:
         for texts, rows in chunks(batch["text"], batch.drop_columns("text")):
             lines = pc.split_pattern(texts, "\n")
             words, per_text = split_words(lines.flatten()), lines.value_lengths().to_numpy()
-            worded = np.flatnonzero(words.counts)
-            keys = owners(words.counts[worded]) << id_bits | id_mask - vocabulary.find(words.hashes())[0]
-            keys.sort()
-            keys = keys[run_offsets(keys)[:-1]]
-            tokens = to_binary((~keys & id_mask).astype(join.token_type), run_offsets(keys >> id_bits))
-            numbers = pa.array(ranges(0, per_text)[worded], pa.int32())
-            yield rows.take(owners(per_text)[worded]).append_column("line", numbers).append_column("tokens", tokens)
+            worded, (tokens, offsets) = np.flatnonzero(words.counts), _rarest_first(vocabulary, words)
+            found = rows.take(owners(per_text)[worded]).append_column("line", ranges(0, per_text)[worded].astype("i4"))
+            yield found.append_column("tokens", to_binary(tokens.astype(join.token_type), offsets))
+
+
+def _rarest_first(vocabulary: Frequencies, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids of each line that has any, from the greatest down, and the offsets of those lines."""
+    hashes = words.hashes()
+    ranks = ids = vocabulary.find(hashes)[0]
+    if not vocabulary.complete:
+        ids, ranks = distinct(np.where(ids > 0, ids, (hashes >> 2 | UNCOUNTED).view(np.int64)))
+    bits = int(ranks.max(initial=0)).bit_length()
+    keys = np.sort(owners(words.counts[words.counts > 0]) << bits | 2**bits - 1 - ranks)
+    keys = keys[run_offsets(keys)[:-1]]
+    ranks = ~keys & 2**bits - 1
+    return ranks if vocabulary.complete else ids[ranks], run_offsets(keys >> bits)
 
 
 def _rewritten(documents: DataFrame, kept: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.frequencies import Frequencies
 from shoptrail.llm.hash_arrays import HashArrays
 from shoptrail.llm.hashing import hash_columns
-from shoptrail.llm.parcels import PARCEL_SCHEMA, add_up, add_up_all, deal, gather
+from shoptrail.llm.parcels import PARCEL_SCHEMA, add_up, deal, fold, gather, waves
 from shoptrail.llm.ragged import offsets_of, ranges
 from shoptrail.llm.words import chunks, split_words
 from shoptrail.operators.skew import task_count
@@ -57,9 +57,12 @@ def count_ngrams(
         for length in range(order, 0, -1):
             least_stored = 2 if implicit_singletons and length == order else 0
             finish = partial(_finish_shard, tables[:length], least_stored)
+            shard_count = tables[length - 1].shard_count
             # Stored parcels are on disk twice while they are shuffled, so those go in two waves.
-            waves = _waves(tables[length - 1].shard_count, 2 if 1 < length < order else 1)
-            parts = [store(gather(parcels, shards, finish, FINISHED_SCHEMA), scratch) for shards in waves]
+            parts = [
+                store(gather(parcels, shard_count, finish, FINISHED_SCHEMA, wave), scratch)
+                for wave in waves(shard_count, 2 if 1 < length < order else 1)
+            ]
             finished = reduce(DataFrame.union, parts)
             sums = [F.sum(F.col("tally")[1 + field]) for field in range(TALLY_FIELDS)]
             for model, *tally in finished.dropna(subset="tally").groupBy(F.col("tally")[0]).agg(*sums).collect():
@@ -82,11 +85,6 @@ def gram_hashes(grams: np.ndarray) -> np.ndarray:
     return hash_columns(grams[::-1])
 
 
-def _waves(shard_count: int, waves: int) -> list[range]:
-    size = -(-shard_count // waves)
-    return [range(start, min(start + size, shard_count)) for start in range(0, shard_count, size)]
-
-
 def _longest_grams(
     vocabulary: Frequencies, tables: list[HashArrays], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -106,7 +104,7 @@ def _sums_for(tables: list[HashArrays], records: np.ndarray) -> pa.RecordBatch:
     """Parcels that take the sums of ``records`` to the shards of the last of the tables."""
     key_fields = len(tables) + 1
     sums = add_up(records, key_fields, gram_hashes)
-    return deal(sums, tables[-1].shard_of(gram_hashes(sums[:key_fields])))
+    return deal(sums, tables[-1].shard_of(gram_hashes(sums[:key_fields])), tables[-1].shard_count)
 
 
 def _finish_shard(
@@ -114,7 +112,7 @@ def _finish_shard(
 ) -> Iterator[pa.RecordBatch]:
     """Store one shard of the last table. Returns its tallies and what it adds to the table before."""
     length, table = len(tables), tables[-1]
-    records = add_up_all(parts, length + 1 + table.fields, length + 1, gram_hashes)
+    records = fold(parts, length + 1 + table.fields, partial(add_up, key_fields=length + 1, key=gram_hashes))
     stored = records[:, records[length + 1] >= least_stored] if least_stored else records
     table.write_shard(shard, gram_hashes(stored[: length + 1]), stored[length + 1 :])
 

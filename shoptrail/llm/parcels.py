@@ -2,9 +2,14 @@
 
 A row per word or n-gram would take several times the corpus on disk. Records are matrices of 64-bit
 integers with one row per field, and each travels to a numbered shard that its sender chooses.
+
+With very many shards a sender's parcels would shrink to single records. So no batch is split more
+than ``FAN_OUT`` ways: records then travel in hops, each of which narrows down their shard.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -14,16 +19,46 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.hashing import sort_order
+from shoptrail.llm.hashing import mix, sort_order
 from shoptrail.llm.ragged import owners, ranges, run_offsets
 from shoptrail.operators.skew import task_count
 
 PARCEL_SCHEMA = "shard bigint, parcel binary"
-# A shard adds up what it has received whenever this many records are waiting.
+FAN_OUT = 512
+# A task adds up, or sends on, what it has received whenever this many records are waiting.
 MERGE_RECORDS = 2**19
 
+# Takes a shard's number and the records of each of its parcels.
+Receiver = Callable[[int, Iterator[np.ndarray]], Iterable[pa.RecordBatch]]
+
+
+def deal(records: np.ndarray, shards: np.ndarray, shard_count: int) -> pa.RecordBatch:
+    """Parcels that ``gather`` will bring to the records' shards."""
+    lane = int(mix(records[:, :64].sum(axis=1) + len(shards)).sum())
+    return _toward(records, shards, _spans(shard_count)[0], lane)
+
+
+def gather(
+    parcels: DataFrame, shard_count: int, receive: Receiver, schema: str, wave: range | None = None
+) -> DataFrame:
+    """What ``receive`` returns for every shard, or every shard of one ``wave``, even if it got nothing."""
+    wave = wave or waves(shard_count, 1)[0]
+    tasks = min(task_count(parcels.sparkSession), len(wave))
+    parcels = parcels.where(F.col("shard").between(wave.start, wave.stop - 1))
+    for span in _spans(shard_count)[1:]:
+        parcels = _deliver(parcels, tasks, partial(_relay, span), PARCEL_SCHEMA)
+    every_shard = parcels.sparkSession.range(wave.start, min(wave.stop, shard_count), numPartitions=1)
+    return _deliver(parcels.union(every_shard.select("id", F.lit(None))), tasks, receive, schema)
+
+
+def waves(shard_count: int, count: int) -> list[range]:
+    """At most ``count`` ranges of shards that can be gathered one after the other."""
+    span = _spans(shard_count)[0]
+    size = span * math.ceil(shard_count / span / count)
+    return [range(start, start + size) for start in range(0, shard_count, size)]
 
-def deal(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
+
+def pack(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     """One parcel for each shard that gets records.
 
     A parcel is sorted by the first field, which is then written as differences. The fields' bytes
@@ -60,26 +95,6 @@ def unpack(parcel: bytes) -> np.ndarray:
     return records
 
 
-def gather(
-    parcels: DataFrame,
-    shards: range,
-    receive: Callable[[int, Iterator[np.ndarray]], Iterable[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
-    """What ``receive(shard, records of its parcels)`` returns for each of the ``shards``, even if it got nothing."""
-
-    def receive_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["parcel"]))
-        for shard, received in groupby(rows, itemgetter(0)):
-            yield from receive(shard, (unpack(parcel.as_py()) for _, parcel in received if parcel.is_valid))
-
-    spark = parcels.sparkSession
-    every_shard = spark.range(shards.start, shards.stop, numPartitions=1).select("id", F.lit(None))
-    addressed = parcels.where(F.col("shard").between(shards.start, shards.stop - 1)).union(every_shard)
-    arrived = addressed.repartitionById(min(task_count(spark), len(shards)), F.col("shard").cast("int"))
-    return arrived.sortWithinPartitions("shard").mapInArrow(receive_all, schema)
-
-
 def add_up(records: np.ndarray, key_fields: int, key: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """One record for each ``key`` of the leading fields, in its order, with the sums of the other fields."""
     keys = key(records[:key_fields])
@@ -92,17 +107,51 @@ def add_up(records: np.ndarray, key_fields: int, key: Callable[[np.ndarray], np.
     return totals
 
 
-def add_up_all(
-    parts: Iterable[np.ndarray], fields: int, key_fields: int, key: Callable[[np.ndarray], np.ndarray]
-) -> np.ndarray:
-    """``add_up`` over any number of parts, in memory that grows only with the distinct keys."""
-    held, waiting = [np.zeros((fields, 0), np.int64)], 0
+def fold(parts: Iterable[np.ndarray], fields: int, combine: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Combine any number of parts, in memory that grows only with what ``combine`` keeps."""
+    combined = np.zeros((fields, 0), np.int64)
+    for portion in _portions(parts):
+        combined = combine(np.hstack([combined, *portion]))
+    return combined
+
+
+def _portions(parts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    portion, waiting = [], 0
     for part in parts:
-        if waiting > MERGE_RECORDS:
-            held, waiting = [add_up(np.hstack(held), key_fields, key)], 0
-        held.append(part)
-        waiting += part.shape[1]
-    return add_up(np.hstack(held), key_fields, key)
+        portion.append(part)
+        if (waiting := waiting + part.shape[1]) > MERGE_RECORDS:
+            yield portion
+            portion, waiting = [], 0
+    if portion:
+        yield portion
+
+
+def _spans(shard_count: int) -> list[int]:
+    """For each hop, the number of neighbouring shards down to which it narrows a record's way."""
+    hops = next(hops for hops in range(1, 64) if FAN_OUT**hops >= shard_count)
+    return [math.ceil(shard_count ** (1 / hops)) ** later for later in reversed(range(hops))]
+
+
+def _toward(records: np.ndarray, shards: np.ndarray, span: int, lane: int) -> pa.RecordBatch:
+    """Parcels for the next hop. Senders in different lanes use different relays of the same span."""
+    if span == 1:
+        return pack(records, shards)
+    return pack(np.vstack([records, shards]), shards // span * span + lane % span)
+
+
+def _relay(span: int, address: int, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for addressed in map(np.hstack, _portions(parts)):
+        yield _toward(addressed[:-1], addressed[-1], span, lane=address)
+
+
+def _deliver(parcels: DataFrame, tasks: int, receive: Receiver, schema: str) -> DataFrame:
+    def receive_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["parcel"]))
+        for shard, received in groupby(rows, itemgetter(0)):
+            yield from receive(shard, (unpack(parcel.as_py()) for _, parcel in received if parcel.is_valid))
+
+    arrived = parcels.repartitionById(tasks, F.col("shard").cast("int")).sortWithinPartitions("shard")
+    return arrived.mapInArrow(receive_all, schema)
 
 
 def _bytes_of(records: np.ndarray) -> np.ndarray:

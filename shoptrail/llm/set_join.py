@@ -29,6 +29,8 @@ from shoptrail.sources import files
 from shoptrail.sources.scratch import store, unique_name
 
 SLICE_POSTINGS = 20_000
+# The most tokens whose counts every task maps: about a gigabyte. All others are simply taken to be rare.
+COUNTED_TOKENS = 2**26
 POSTINGS_PER_SHARD = 400_000
 SETS_PER_COUNTING_SHARD = 200_000
 PAIRS_AT_ONCE = 2**17
@@ -53,15 +55,16 @@ class SetJoin:
     threshold: Fraction
     token_type: np.dtype
     slice_postings: int = SLICE_POSTINGS
+    counted_tokens: int = COUNTED_TOKENS
 
     def later_matches(self, sets: DataFrame, folder: str) -> DataFrame:
         """The ``set_id`` of every set whose Jaccard similarity to an earlier one reaches the threshold."""
         lists = self._count_prefixes(sets, folder)
-        shard_count = max(task_count(sets.sparkSession), lists.total // POSTINGS_PER_SHARD)
+        shard_count = max(task_count(sets.sparkSession), self._posting_count(lists, sets) // POSTINGS_PER_SHARD)
         parcels = self._send(sets, shard_count, partial(self._to_own_slice, lists))
         matches, quota = None, FIRST_QUOTA
         while True:
-            proposals = gather(parcels, range(shard_count), partial(self._propose, quota), PROPOSAL_SCHEMA)
+            proposals = gather(parcels, shard_count, partial(self._propose, quota), PROPOSAL_SCHEMA)
             proposals = store(proposals.distinct(), folder)
             found = store(self._verified(proposals.dropna(), sets, folder), folder)
             matches = found if matches is None else matches.union(found)
@@ -98,7 +101,15 @@ class SetJoin:
             yield mix(tokens[self._prefixes(offsets)[1]].astype(np.int64))
 
         shard_count = max(task_count(sets.sparkSession), sets.count() // SETS_PER_COUNTING_SHARD)
-        return count_items(sets.select("tokens"), prefix_hashes, files.join(folder, unique_name("lists")), shard_count)
+        path = files.join(folder, unique_name("lists"))
+        return count_items(sets.select("tokens"), prefix_hashes, path, shard_count, self.counted_tokens)
+
+    def _posting_count(self, lists: Frequencies, sets: DataFrame) -> int:
+        """The length of all lists together, or a little more."""
+        if lists.complete:
+            return lists.total
+        count, size = sets.agg(F.count("*"), F.sum(F.octet_length("tokens"))).first()
+        return count + int((size or 0) // self.token_type.itemsize * (1 - self.threshold))
 
     def _in_lists_of(self, probed: Frequencies, sets: DataFrame) -> DataFrame:
         """The sets with one of the ``probed`` tokens in their prefix. No further search needs any other."""
@@ -106,7 +117,7 @@ class SetJoin:
         def is_listed(rows: pa.Array) -> pa.Array:
             tokens, offsets = from_binary(rows, self.token_type)
             owner, place = self._prefixes(offsets)
-            probe_counts = probed.find(mix(tokens[place].astype(np.int64)))[1]
+            probe_counts = probed.counts(mix(tokens[place].astype(np.int64)), if_unsure=1)
             return pa.array(np.bincount(owner, probe_counts) > 0)
 
         return sets.where(F.arrow_udf(is_listed, "boolean")("tokens"))
@@ -125,12 +136,12 @@ class SetJoin:
                     sizes, rest = np.diff(offsets)[owner], offsets[owner + 1] - place
                     of_set = [documents.to_numpy(), ids.to_numpy(), *_signatures(tokens, offsets)]
                     postings = np.stack([tokens[place], cells, sizes, rest, *(field[owner] for field in of_set), roles])
-                    yield deal(postings, (hash_columns(postings[:SIZE]) % shard_count).view(np.int64))
+                    yield deal(postings, (hash_columns(postings[:SIZE]) % shard_count).view(np.int64), shard_count)
 
         return sets.select("tokens", "doc_id", "set_id").mapInArrow(send, PARCEL_SCHEMA)
 
     def _to_own_slice(self, lists: Frequencies, hashes: np.ndarray, ids: np.ndarray) -> tuple:
-        lengths = lists.find(hashes)[1]
+        lengths = lists.counts(hashes, if_unsure=2)
         picked = np.flatnonzero(lengths > 1)
         slices = -(-lengths[picked] // self.slice_postings)
         return picked, _slice_of(ids[picked], slices), PROBE | INDEXED | PARTIAL * (slices > 1)
@@ -139,9 +150,9 @@ class SetJoin:
         self, lists: Frequencies, probed: Frequencies, role: int, hashes: np.ndarray, ids: np.ndarray
     ) -> tuple:
         """Let each slice of a token's probes meet each slice of its list, in a cell of its own."""
-        rows = -(-probed.find(hashes)[1] // self.slice_postings)
+        rows = -(-probed.counts(hashes, if_unsure=1) // self.slice_postings)
         wanted = np.flatnonzero(rows)
-        rows, columns = rows[wanted], -(-lists.find(hashes[wanted])[1] // self.slice_postings)
+        rows, columns = rows[wanted], -(-lists.counts(hashes[wanted], if_unsure=1) // self.slice_postings)
         own, copies = (rows, columns) if role == PROBE else (columns, rows)
         fixed, every = np.repeat(_slice_of(ids[wanted], own), copies), ranges(0, copies)
         row, column = (fixed, every) if role == PROBE else (every, fixed)
@@ -203,9 +214,9 @@ class SetJoin:
         verdicts = []
         for sides in chunks(ones, others):
             tokens, offsets = zip(*(from_binary(side, self.token_type) for side in sides))
-            sizes, span = np.diff(offsets), max(int(side.max()) for side in tokens) + 1
-            keys = np.sort(np.concatenate([owners(n) * span + side.astype(np.int64) for side, n in zip(tokens, sizes)]))
-            overlaps = np.bincount(keys[1:][keys[1:] == keys[:-1]] // span, minlength=sizes.shape[1])
+            sizes, (values, ranks) = np.diff(offsets), distinct(np.concatenate(tokens).astype(np.int64))
+            keys = np.sort(np.concatenate([owners(side) for side in sizes]) * len(values) + ranks)
+            overlaps = np.bincount(keys[1:][keys[1:] == keys[:-1]] // len(values), minlength=sizes.shape[1])
             verdicts.append(self._suffices(overlaps, sizes.sum(axis=0)))
         return pa.array(np.concatenate(verdicts))
 

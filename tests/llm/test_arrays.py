@@ -45,17 +45,23 @@ def test_chunks_are_bounded_and_cut_no_text():
 
 @PROPERTY
 @given(st.lists(st.tuples(st.integers(0, 3), INTEGERS, INTEGERS)))
-def test_parcels_bring_every_record_to_its_shard(rows):
+def test_packed_records_unpack_as_they_were(rows):
     columns = np.array(rows, np.int64).reshape(-1, 3).T.copy()
-    dealt = parcels.deal(columns[1:], columns[0]).to_pylist()
+    dealt = parcels.pack(columns[1:], columns[0]).to_pylist()
     arrived = [(row["shard"], *record) for row in dealt for record in parcels.unpack(row["parcel"]).T.tolist()]
     assert sorted(arrived) == sorted(rows)
 
 
+def test_a_batch_is_split_few_ways_however_many_shards_there_are():
+    shards = np.arange(0, 10**8, 1000)
+    assert len(parcels.deal(shards[None], shards, shard_count=10**8)) <= parcels.FAN_OUT
+
+
 def test_sums_are_the_same_when_merged_on_the_way(monkeypatch):
     monkeypatch.setattr(parcels, "MERGE_RECORDS", 20)
     keys = np.random.default_rng(1).integers(30, size=(9, 15))
-    sums = parcels.add_up_all((np.stack([some, np.ones_like(some)]) for some in keys), 2, 1, itemgetter(0))
+    parts = (np.stack([some, np.ones_like(some)]) for some in keys)
+    sums = parcels.fold(parts, 2, lambda records: parcels.add_up(records, 1, itemgetter(0)))
     assert dict(sums.T.tolist()) == Counter(keys.ravel().tolist())
 
 

@@ -37,11 +37,13 @@ def variations(seed, count):
     return ["\n".join(line() for _ in range(chance.randrange(1, 9))) for _ in range(count)]
 
 
-@pytest.mark.parametrize(("threshold", "slice_postings"), [(0.8, 20_000), (0.8, 6), (0.5, 25), (1, 3)])
-def test_removed_lines_are_those_of_brute_force(spark, monkeypatch, threshold, slice_postings):
+@pytest.mark.parametrize(
+    ("threshold", "slice_postings", "counted_words"), [(0.8, 9999, 9999), (0.8, 6, 60), (0.5, 25, 9999), (1, 3, 999)]
+)
+def test_removed_lines_are_those_of_brute_force(spark, monkeypatch, threshold, slice_postings, counted_words):
     monkeypatch.setattr(set_join, "FIRST_QUOTA", 1)
     texts = [*ODD_TEXTS, *variations(slice_postings, 120), *ODD_TEXTS, "a b c d\na b c d e\na b c e f g\nE D C B F A"]
-    cleaned = remove_repeated_lines(documents(spark, texts), threshold, slice_postings)
+    cleaned = remove_repeated_lines(documents(spark, texts), threshold, slice_postings, counted_words)
     assert_same_rows(cleaned, by_brute_force(texts, threshold))
 
 
