@@ -31,7 +31,7 @@ CRAWLER_ADD = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session whose time zone is far from UTC, on which no result may depend."""
+    """A local session that retries a failed task once. Its time zone is far from UTC; no result may depend on that."""
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.checkpoint.dir": str(folder / "shared"),
@@ -42,7 +42,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[4]", settings)
+    return build_session("local[4,2]", settings)
 
 
 @pytest.fixture
