@@ -29,8 +29,8 @@ def library(name=DEFAULT_FILE):
     return tokenizers.Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], name)))
 
 
-def ids_by(reference, texts):
-    return [one.ids for one in reference.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+def ids_by(encoder, texts):
+    return [one.ids for one in encoder.encode_batch([text or "" for text in texts], add_special_tokens=False)]
 
 
 def encoded(tokenizer, texts):
