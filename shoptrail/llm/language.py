@@ -91,7 +91,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Collection[str] | None = None
 ) -> DataFrame:
-    """The documents, with just their own columns, that reach ``min_score`` in one of ``languages`` or else in any."""
+    """The documents, with just their own columns, that reach ``min_score`` in one of ``languages`` or else in any.
+
+    A model that saw no example has no grounds to reject a text, other than that it has no letter.
+    """
+    if not model.languages and languages is None:
+        return documents.where(F.col("text").rlike(LETTER))
     wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
     identified = identify_languages(documents.select(F.struct("*").alias("document"), "text"), model)
     return identified.where(wanted & (F.col("score") >= min_score)).select("document.*")

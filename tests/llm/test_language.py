@@ -79,4 +79,5 @@ def test_the_model_does_not_depend_on_partitioning(spark, model):
 def test_with_no_or_one_language_to_learn(spark, examples, expected):
     model = train_language_model(table(spark, LABELLED, examples))
     assert_same_rows(identify_languages(documents(spark, ["word"]), model), [(0, "word", *expected)])
-    assert keep_identified(documents(spark, []), model).isEmpty()
+    assert_same_rows(keep_identified(documents(spark, ["word", "7", None]), model), [(0, "word")])
+    assert identify_languages(documents(spark, []), model).isEmpty()
