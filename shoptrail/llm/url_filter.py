@@ -9,6 +9,7 @@ action, such as ``remove``, only ends the one before. All of this runs in Spark'
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.arrays import constant_array
 from shoptrail.llm.urls import host_labels, path_segments
 from shoptrail.operators.skew import Lookup
 from shoptrail.sources.scratch import store, unique_name, workspace
@@ -90,17 +91,20 @@ def _filed(intervals: DataFrame) -> DataFrame:
 
 
 def _probes(captures: DataFrame, filed: DataFrame) -> DataFrame:
-    """Each capture with every ``file`` that could hold an entry for it, down to the depth of the deepest pattern."""
-    most_labels, most_segments = (most or 0 for most in filed.agg(F.max("labels"), F.max("segments")).first())
-    parts = captures.dropna(subset=["url", "fetched_at"]).withColumns(
-        {
-            "host": F.slice(host_labels(F.col("url")), 1, most_labels),
-            "path": F.slice(path_segments(F.col("url")), 1, most_segments),
-        }
-    )
-    hosts = parts.where(F.array_size("host") > 0).withColumn("h", F.explode(F.sequence(F.lit(1), F.array_size("host"))))
-    paths = hosts.withColumn("p", F.explode(F.sequence(F.lit(0), F.array_size("path"))))
-    pattern = _pattern(F.slice("host", 1, F.col("h")), F.slice("path", 1, F.col("p")))
+    """Each capture with every ``file`` that could hold an entry for it. Only depths that a pattern has are tried."""
+    host_depths, path_depths = filed.agg(F.collect_set("labels"), F.collect_set("segments")).first()
+
+    def beginnings(parts: Column, depths: list[int]) -> Column:
+        def cut(whole: Column) -> Column:
+            reached = F.filter(constant_array(depths, "int"), lambda depth: depth <= F.array_size(whole))
+            return F.transform(reached, lambda depth: F.slice(whole, 1, depth))
+
+        return F.explode(F.flatten(F.transform(F.array(parts), cut)))
+
+    dated = captures.dropna(subset=["url", "fetched_at"])
+    hosts = dated.withColumn("host", beginnings(host_labels(F.col("url")), host_depths))
+    paths = hosts.withColumn("path", beginnings(path_segments(F.col("url")), path_depths))
+    pattern = _pattern(F.col("host"), F.col("path"))
     both = F.array(*(F.concat_ws(" ", period, pattern) for period in (_period("fetched_at"), F.lit(LASTING))))
     return paths.select(*captures.columns, F.explode(both).alias("file"))
 

@@ -66,7 +66,8 @@ def test_verdicts_equal_those_of_replaying_the_lists(spark, request, huge):
 def test_malformed_urls_and_empty_tables(spark):
     urls = ["", "://", "http://", "http://[", "no url at all", "http://" + "a." * 5000 + "a.test" + "/x" * 5000]
     captures = table(spark, CAPTURES, [(url, at(1)) for url in urls])
-    entries = table(spark, ENTRIES, [("l", "a.test/x", "block", at(0), None)]).drop("expires_at")
+    blocks = [("l", pattern, "block", at(0), None) for pattern in ("a.test/x", urls[-1])]
+    entries = table(spark, ENTRIES, blocks).drop("expires_at")
     assert_same_rows(judge_captures(captures, entries).select("url", "blocked"), [(u, u == urls[-1]) for u in urls])
     assert judge_captures(captures, entries.limit(0)).where("NOT blocked").count() == len(urls)
     assert judge_captures(captures.limit(0), entries).isEmpty()
