@@ -53,8 +53,7 @@ def remove_repeated_lines(
         lines = documents.select(*_identity(), "text").mapInArrow(partial(_token_sets, vocabulary, join), LINE_SCHEMA)
         # Of equal sets only the first can stay, so only that one enters the join.
         firsts = lines.groupBy("tokens").agg(F.min(F.struct("doc_id", "digest", "line")).alias("position"))
-        sets = store(firsts.select("*", "position.doc_id", F.monotonically_increasing_id().alias("set_id")), folder)
-        staying = sets.join(join.later_matches(sets, folder), "set_id", "left_anti").select("position.*")
+        staying = join.unmatched(firsts.select("*", "position.doc_id"), folder).select("position.*")
         kept = store(staying.groupBy("doc_id", "digest").agg(F.collect_list("line").alias("lines")))
     return _rewritten(documents, kept)
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.frequencies import Frequencies, count_items
 from shoptrail.llm.hashing import distinct, hash_columns, mix, sort_order
 from shoptrail.llm.parcels import PARCEL_SCHEMA, deal, gather
-from shoptrail.llm.ragged import bounded_slices, from_binary, owners, ranges, run_offsets
+from shoptrail.llm.ragged import bounded_slices, from_binary, owners, ranges, row_sums, run_offsets
 from shoptrail.llm.words import chunks
 from shoptrail.operators.skew import HeavyKeys, Lookup, task_count
 from shoptrail.sources import files
@@ -46,7 +46,7 @@ PROBE, INDEXED, PARTIAL = 1, 2, 4
 
 @dataclass(frozen=True)
 class SetJoin:
-    """The join of a stored table of (set_id, doc_id, position, tokens).
+    """The join of a table of (doc_id, position, tokens) with itself.
 
     ``tokens`` holds at least one distinct number of ``token_type``, the rarest first. ``position``
     says which sets are earlier, and its order must agree with that of ``doc_id``.
@@ -57,8 +57,16 @@ class SetJoin:
     slice_postings: int = SLICE_POSTINGS
     counted_tokens: int = COUNTED_TOKENS
 
-    def later_matches(self, sets: DataFrame, folder: str) -> DataFrame:
-        """The ``set_id`` of every set whose Jaccard similarity to an earlier one reaches the threshold."""
+    def unmatched(self, sets: DataFrame, folder: str) -> DataFrame:
+        """The ``position`` of every set that reaches the threshold with no earlier one, from tables in ``folder``."""
+        # A prefix is one token longer than the part of a set that a match may lack.
+        width, (lacking, whole) = self.token_type.itemsize, (1 - self.threshold).as_integer_ratio()
+        prefix_bytes = F.expr(f"int((octet_length(tokens) div {width} * {lacking} div {whole} + 1) * {width})")
+        added = {"set_id": F.monotonically_increasing_id(), "prefix": F.substring("tokens", F.lit(1), prefix_bytes)}
+        sets = store(sets.withColumns(added), folder)
+        return Lookup(self._matched(sets, folder), "set_id").join(sets, "left_anti", HeavyKeys()).select("position")
+
+    def _matched(self, sets: DataFrame, folder: str) -> DataFrame:
         lists = self._count_prefixes(sets, folder)
         shard_count = max(task_count(sets.sparkSession), self._posting_count(lists, sets) // POSTINGS_PER_SHARD)
         parcels = self._send(sets, shard_count, partial(self._to_own_slice, lists))
@@ -87,58 +95,55 @@ class SetJoin:
     def _suffices(self, overlaps: np.ndarray, size_sums: np.ndarray) -> np.ndarray:
         return overlaps * self.threshold.denominator >= (size_sums - overlaps) * self.threshold.numerator
 
-    def _prefixes(self, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every token of a prefix: its set, and its place among all tokens."""
-        sizes = np.diff(offsets)
-        lengths = sizes - self._least_overlap(sizes) + 1
-        return owners(lengths), ranges(offsets[:-1], lengths)
+    def _prefix_hashes(self, prefixes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The keys under which the tokens of prefixes are counted, and the offsets of the prefixes."""
+        tokens, offsets = from_binary(prefixes, self.token_type)
+        return mix(tokens.astype(np.int64)), offsets
 
     def _count_prefixes(self, sets: DataFrame, folder: str) -> Frequencies:
         """The length of every token's list."""
-
-        def prefix_hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-            tokens, offsets = from_binary(batch["tokens"], self.token_type)
-            yield mix(tokens[self._prefixes(offsets)[1]].astype(np.int64))
-
-        shard_count = max(task_count(sets.sparkSession), sets.count() // SETS_PER_COUNTING_SHARD)
-        path = files.join(folder, unique_name("lists"))
-        return count_items(sets.select("tokens"), prefix_hashes, path, shard_count, self.counted_tokens)
+        return count_items(
+            sets.select("prefix"),
+            lambda batch: self._prefix_hashes(batch["prefix"])[:1],
+            files.join(folder, unique_name("lists")),
+            shard_count=1 + sets.count() // SETS_PER_COUNTING_SHARD,
+            most_items=self.counted_tokens,
+        )
 
     def _posting_count(self, lists: Frequencies, sets: DataFrame) -> int:
-        """The length of all lists together, or a little more."""
         if lists.complete:
             return lists.total
-        count, size = sets.agg(F.count("*"), F.sum(F.octet_length("tokens"))).first()
-        return count + int((size or 0) // self.token_type.itemsize * (1 - self.threshold))
+        return (sets.agg(F.sum(F.octet_length("prefix"))).first()[0] or 0) // self.token_type.itemsize
 
     def _in_lists_of(self, probed: Frequencies, sets: DataFrame) -> DataFrame:
         """The sets with one of the ``probed`` tokens in their prefix. No further search needs any other."""
 
-        def is_listed(rows: pa.Array) -> pa.Array:
-            tokens, offsets = from_binary(rows, self.token_type)
-            owner, place = self._prefixes(offsets)
-            probe_counts = probed.counts(mix(tokens[place].astype(np.int64)), if_unsure=1)
-            return pa.array(np.bincount(owner, probe_counts) > 0)
+        def is_listed(prefixes: pa.Array) -> pa.Array:
+            hashes, offsets = self._prefix_hashes(prefixes)
+            return pa.array(row_sums(probed.counts(hashes, if_unsure=1), offsets) > 0)
 
-        return sets.where(F.arrow_udf(is_listed, "boolean")("tokens"))
+        return sets.where(F.arrow_udf(is_listed, "boolean")("prefix"))
 
     def _send(self, sets: DataFrame, shard_count: int, route: partial) -> DataFrame:
         """Parcels of the sets' postings, which ``route`` picks, copies and gives their cells and roles."""
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for rows, documents, ids in chunks(batch["tokens"], batch["doc_id"], batch["set_id"]):
-                    tokens, offsets = from_binary(rows, self.token_type)
-                    tokens = tokens.astype(np.int64)
-                    owner, place = self._prefixes(offsets)
-                    picked, cells, roles = route(mix(tokens[place]), ids.to_numpy()[owner])
-                    owner, place = owner[picked], place[picked]
-                    sizes, rest = np.diff(offsets)[owner], offsets[owner + 1] - place
-                    of_set = [documents.to_numpy(), ids.to_numpy(), *_signatures(tokens, offsets)]
-                    postings = np.stack([tokens[place], cells, sizes, rest, *(field[owner] for field in of_set), roles])
+                for _, rows in chunks(batch["tokens"], batch):
+                    postings = self._postings(rows, route)
                     yield deal(postings, (hash_columns(postings[:SIZE]) % shard_count).view(np.int64), shard_count)
 
-        return sets.select("tokens", "doc_id", "set_id").mapInArrow(send, PARCEL_SCHEMA)
+        return sets.drop("position").mapInArrow(send, PARCEL_SCHEMA)
+
+    def _postings(self, sets: pa.RecordBatch, route: partial) -> np.ndarray:
+        tokens, offsets = from_binary(sets["tokens"], self.token_type)
+        hashes, prefix_offsets = self._prefix_hashes(sets["prefix"])
+        tokens, owner, ids = tokens.astype(np.int64), owners(np.diff(prefix_offsets)), sets["set_id"].to_numpy()
+        picked, cells, roles = route(hashes, ids[owner])
+        owner = owner[picked]
+        place, sizes = picked - prefix_offsets[owner], np.diff(offsets)[owner]
+        of_set = [field[owner] for field in (sets["doc_id"].to_numpy(), ids, *_signatures(tokens, offsets))]
+        return np.stack([tokens[offsets[owner] + place], cells, sizes, sizes - place, *of_set, roles])
 
     def _to_own_slice(self, lists: Frequencies, hashes: np.ndarray, ids: np.ndarray) -> tuple:
         lengths = lists.counts(hashes, if_unsure=2)
