@@ -5,11 +5,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.hashing import hash_spans, hash_windows, mix, sort_order
-from shoptrail.llm.kneser_ney import score_documents, train_kneser_ney
+from shoptrail.llm.kneser_ney import SCORE_SCHEMA, KneserNeyModel, train_kneser_ney
 from shoptrail.llm.ragged import from_binary, row_sums
 from shoptrail.llm.words import AS_WRITTEN, split_words, with_measures
 from shoptrail.operators.skew import Lookup
@@ -66,7 +66,7 @@ def judge_quality(
     with workspace(documents.sparkSession) as folder:
         corpus = documents if trusted is None else trusted
         model = train_kneser_ney(corpus, rules.order, "lang", folder, leave_one_out=trusted is None)
-        scored = store(score_documents(with_counts(documents), model).drop("text"))
+        scored = store(_measured(documents, model).drop("text"))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     language = unique_name("language")
     scored = scored.drop("min_perplexity", "max_perplexity").withColumns(
@@ -77,14 +77,20 @@ def judge_quality(
     return bands.join(scored, "left").withColumn("kept", ~F.col("base_failed") & in_band).drop(language)
 
 
+def _measured(documents: DataFrame, model: KneserNeyModel) -> DataFrame:
+    """Counts and scores from one function, so that a task needs one Python worker and sends each text once."""
+
+    def measure(texts: pa.Array, models: pa.Array) -> list[np.ndarray]:
+        return [*_counts(texts), *model.measure(texts, models)]
+
+    return with_measures(documents, measure, f"{COUNT_SCHEMA}, {SCORE_SCHEMA}", model.model_number())
+
+
 def _bands(scored: DataFrame, language: str, rules: QualityRules) -> DataFrame:
-    """Each language's band. Tasks send bin counts, so a dominant language costs no more than another."""
-    bins = scored.groupBy(language, F.round(F.log10("perplexity"), HISTOGRAM_DECIMALS).alias("bin")).count()
-    whole = Window.partitionBy(language)
-    upper_half = bins.withColumn("reached", 2 * F.sum("count").over(whole.orderBy("bin")) >= F.sum("count").over(whole))
+    """Each language's band. Tasks send counts of rounded values, so a dominant language costs no more than another."""
+    median = F.median(F.round(F.log10("perplexity"), HISTOGRAM_DECIMALS))
     powers = {"min_perplexity": rules.lower_power, "max_perplexity": rules.upper_power}
-    limits = (F.pow(10, power * F.min("bin")).alias(name) for name, power in powers.items())
-    return upper_half.where("reached").groupBy(language).agg(*limits)
+    return scored.groupBy(language).agg(*(F.pow(10, power * median).alias(name) for name, power in powers.items()))
 
 
 def _counts(texts: pa.Array) -> list[np.ndarray]:
