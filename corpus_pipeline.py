@@ -9,17 +9,21 @@ sources share a queue, and a null ``doc_id`` counts as later than any other. Row
 ``doc_id`` and ``text`` share their fate, and are packed once each.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.decontamination import drop_contaminated
 from shoptrail.llm.language import keep_identified, train_language_model
 from shoptrail.llm.line_dedup import drop_repeated_lines
-from shoptrail.llm.packing import pack_documents
+from shoptrail.llm.packing import assemble_sequences, pack_documents
 from shoptrail.llm.queries import read_table
 from shoptrail.llm.simhash import drop_near_duplicates
 from shoptrail.llm.tokens import Tokenizer
 from shoptrail.operators.skew import spread
+from shoptrail.session import build_session
 from shoptrail.sources.scratch import store, workspace
 
 
@@ -66,3 +70,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir), folder)
         return store(last(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn the documents in a folder into a new Parquet table of training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_path")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    assemble_sequences(run(spark, arguments.data_dir)).write.parquet(arguments.output_path)
+
+
+if __name__ == "__main__":
+    main()
