@@ -5,6 +5,7 @@ end mark. A null text counts as empty. No n-gram is pruned.
 """
 
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,14 @@ DESCRIPTION_FILE = "model.json"
 SCORE_SCHEMA = "n_tokens bigint, n_known bigint, base_score double, score double, perplexity double"
 
 
+class _Evidence(NamedTuple):
+    """For every token at one length: its n-gram's count, its context's total, and that total's discounted part."""
+
+    count: np.ndarray
+    total: np.ndarray
+    reserve: np.ndarray
+
+
 @dataclass(frozen=True)
 class KneserNeyModel:
     """Where a model's counts lie, and the few totals that go with them. Tasks map the counts as they need them.
@@ -70,38 +79,37 @@ class KneserNeyModel:
         """The probability of every token: a uniform guess, refined by one n-gram length after the other."""
         tallies, model = np.array(self.tallies), np.repeat(models, sizes + 1)
         discounts = np.apply_along_axis(_discounts, 2, tallies)
-        counts, totals, reserves = self._evidence(ids, sizes, models, discounts)
-        # A token left out lowers a shorter n-gram's count only if the longer one vanishes with it.
-        own = self.leave_one_out
-        for length in reversed(range(len(self.tables) * self.leave_one_out)):
-            before = counts[length]
-            counts[length], totals[length] = before - own, totals[length] - own
-            reserves[length] += _discount_of(counts[length], model, discounts[length])
-            reserves[length] -= _discount_of(before, model, discounts[length])
-            own = own & (before == 1)
-        chances = 1 / (tallies[0, :, 1:].sum(axis=1)[model] + 1 - own)
-        for count, total, reserve, discount in zip(counts, totals, reserves, discounts):
+        levels = self._evidence(ids, sizes, models, discounts)
+        known_words = tallies[0, :, 1:].sum(axis=1)[model]
+        if self.leave_one_out:
+            known_words -= _leave_out(levels, model, discounts)
+        chances = 1 / (known_words + 1)
+        for (count, total, reserve), discount in zip(levels, discounts):
             weight = count - _discount_of(count, model, discount) + reserve * chances
             np.divide(weight, total, out=chances, where=total > 0)
         return chances
 
-    def _evidence(self, ids: np.ndarray, sizes: np.ndarray, models: np.ndarray, discounts: np.ndarray) -> tuple:
-        """By length, for every token: its n-gram's count, its context's total, and that total's discounted part."""
+    def _evidence(
+        self, ids: np.ndarray, sizes: np.ndarray, models: np.ndarray, discounts: np.ndarray
+    ) -> list[_Evidence]:
+        """What the tables say about every token, by length. The n-gram before a token is its next longer context."""
         order, unigrams = len(self.tables), np.array(self.tallies[0])
         sequence, places = framed(ids, sizes, order)
         model = np.repeat(models, sizes + 1)
         counts, totals = [], [unigrams[:, 0][model]]
         reserves = [(unigrams[:, 1:] * discounts[0][:, [1, 2, 3, 3, 3]]).sum(axis=1)[model]]
+        # Every n-gram of a counted text occurred, also those that were not stored.
+        least_count = 1 if self.leave_one_out else 0
         keys = mix(np.repeat(models, sizes + order))
         for back, table in enumerate(self.tables):
             keys = mix(keys ^ np.roll(sequence, back).view(np.uint64))
             count, *followers = table.find(keys)
-            counts.append(np.maximum(count[places], self.leave_one_out))
+            counts.append(np.maximum(count[places], least_count))
             if followers:
                 total, *classes = (field[places - 1] for field in followers)
                 totals.append(total)
                 reserves.append(sum(n * discount[model] for n, discount in zip(classes, discounts[back + 1].T[1:])))
-        return counts, totals, reserves
+        return list(map(_Evidence, counts, totals, reserves))
 
 
 def train_kneser_ney(
@@ -163,6 +171,20 @@ def _model_number(by: str | None, groups: list[str]) -> Column:
     return number.cast("bigint")
 
 
+def _leave_out(levels: list[_Evidence], models: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    """Take each token's own occurrence out of ``levels``. Returns whether its word thereby becomes unknown.
+
+    A shorter n-gram's count falls only if the longer one vanishes with that occurrence.
+    """
+    falls = np.ones(len(models), bool)
+    for length in reversed(range(len(levels))):
+        count, total, reserve = levels[length]
+        before, after = (_discount_of(counted, models, discounts[length]) for counted in (count, count - falls))
+        levels[length] = _Evidence(count - falls, total - falls, reserve - before + after)
+        falls = falls & (count == 1)
+    return falls
+
+
 def _discounts(tally: np.ndarray) -> np.ndarray:
     """What is taken from a count of zero, one, two and more, estimated from how many n-grams have each count."""
     having, counts = tally[1:5], np.arange(1, 4)

@@ -38,7 +38,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert dict(rows_of(packed)) == dict.fromkeys(remaining, True)
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
+def test_the_command_turns_an_empty_corpus_into_no_sequences(spark, tmp_path):
     for name, schema in {"documents": DOCUMENTS, "benchmark": BENCHMARK}.items():
         write_dataset(table(spark, schema, []), str(tmp_path), name)
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences")])
+    sequences = spark.read.parquet(str(tmp_path / "sequences"))
+    assert "input_ids" in sequences.columns and sequences.isEmpty()
