@@ -101,7 +101,7 @@ def _rewritten(documents: DataFrame, kept: DataFrame) -> DataFrame:
     *identity, listed, lines, removed = (unique_name(name) for name in ("id", "digest", "listed", "lines", "removed"))
     identified = documents.withColumns(dict(zip(identity, _identity())))
     joined = identified.join(kept.toDF(*identity, listed), identity, "left")
-    joined = joined.withColumns({lines: F.split("text", "\n"), listed: F.coalesce(listed, F.array())})
+    joined = joined.withColumn(listed, F.coalesce(listed, F.array())).withColumn(lines, _once(F.split("text", "\n")))
     numbers = F.sequence(F.lit(0), F.array_size(lines) - 1)
     unlisted = F.filter(F.array_except(numbers, listed), lambda line: F.col(lines)[line].rlike(WORD_CHARACTER))
     results = {
@@ -110,5 +110,10 @@ def _rewritten(documents: DataFrame, kept: DataFrame) -> DataFrame:
         "n_removed": F.array_size(removed).cast("bigint"),
         "removed_lines": F.col(removed),
     }
-    rewritten = joined.withColumn(removed, F.coalesce(unlisted, F.array())).withColumns(results)
+    rewritten = joined.withColumn(removed, _once(F.coalesce(unlisted, F.array()))).withColumns(results)
     return rewritten.drop(*identity, listed, lines, removed)
+
+
+def _once(value: Column) -> Column:
+    """Spark copies an expression into each filter that uses it, even into lambdas, but never a generated one."""
+    return F.explode(F.array(value))

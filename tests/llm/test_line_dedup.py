@@ -9,7 +9,7 @@ from shoptrail.llm import set_join
 from shoptrail.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
 from shoptrail.llm.queries import deduplicated_lines
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, words_of
-from tests.support import assert_same_rows, data_dir, table
+from tests.support import assert_same_rows, data_dir, physical_plan, table
 
 
 def by_brute_force(texts, threshold=0.8):
@@ -65,6 +65,12 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(verified) < 10 * 3000
 
 
+def test_a_text_of_very_many_lines_is_split_once(spark):
+    cleaned = drop_repeated_lines(documents(spark, ["\n".join(f"line{n % 9}" for n in range(100_000))]))
+    assert physical_plan(cleaned).count("split(") == 1
+    assert_same_rows(cleaned, [(0, "\n".join(f"line{n}" for n in range(9)))])
+
+
 def test_odd_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(None, "first\nlate", 1), (-7, "first\n\nfirst", 2), (-7, "first\n\nfirst", 3)]
     rows += [(4, "first\n", 4), (5, None, 5)]
