@@ -6,7 +6,7 @@ last return the columns they were given. ``sf_dir`` is the folder with ``documen
 No documents give no rows, and extra columns pass through the filters untouched. Texts that are null or
 have no letter go in the first stage; later stages take them as empty. A null ``lang`` is no label, null
 sources share a queue, and a null ``doc_id`` counts as later than any other. Rows that are equal in
-``doc_id`` and ``text`` share their fate, and are packed once each.
+``doc_id`` and ``text`` share their fate until near dedup, which keeps one of them.
 """
 
 import argparse

@@ -13,7 +13,7 @@ from shoptrail.llm.components import connected_components
 from shoptrail.llm.gray_index import BITS, spanning_links
 from shoptrail.llm.words import with_measures
 from shoptrail.operators.skew import Lookup
-from shoptrail.sources.scratch import store, unique_name, workspace
+from shoptrail.sources.scratch import store, workspace
 
 # The seed of Spark's own xxhash64, so that SQL can reproduce a shingle's hash.
 SEED = 42
@@ -45,14 +45,24 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The document with the least doc_id of each group, with all its columns.
+    """Exactly one row of each group, with all its columns: the one with the least doc_id, where null comes last.
 
-    Rows of one group that share that doc_id cannot be told apart and all stay.
+    Ties go by a hash of the text and then of the whole row, so a repeated row stays once and the
+    result does not depend on the order of the rows.
     """
-    name, identity = unique_name("identity"), F.struct("doc_id", F.xxhash64("text").alias("digest"))
-    groups = _grouped(documents.select("doc_id", "text", identity.alias(name)), shingle_words, max_distance)
-    surplus = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(name).distinct()
-    return Lookup(store(surplus), name).join(documents.withColumn(name, identity), "left_anti").drop(name)
+    rank = F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", F.xxhash64("text").alias("digest"))
+    groups = _grouped(documents.select(rank.alias("doc_id"), "text"), shingle_words, max_distance)
+    ranks = groups.groupBy(F.col("doc_id").alias("rank"), F.expr("doc_id = component_id AS is_first")).count()
+    contested = store(ranks.where(~F.col("is_first") | (F.col("count") > 1)))
+
+    # Only the texts of first rows that tie are grouped. All others are just filtered.
+    ranked = documents.select(F.struct("*").alias("document"), rank.alias("rank"))
+    kept = Lookup(contested.select("rank"), "rank").join(ranked, "left_anti")
+    tied = Lookup(contested.where("is_first").select("rank"), "rank")
+    if tied.size:
+        chosen = F.min_by("document", F.xxhash64(F.to_json("document"))).alias("document")
+        kept = kept.unionByName(tied.join(ranked).groupBy("rank").agg(chosen))
+    return kept.select("document.*")
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

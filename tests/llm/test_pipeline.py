@@ -38,6 +38,14 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert dict(rows_of(packed)) == dict.fromkeys(remaining, True)
 
 
+def test_a_repeated_row_is_packed_once(spark, tmp_path):
+    rows = [(n, line(n), "xx", "a", 0, "own") for n in (1, 2, 2, 2)]
+    write_dataset(table(spark, DOCUMENTS, rows), str(tmp_path), "documents")
+    write_dataset(table(spark, BENCHMARK, [(1, line(999))]), str(tmp_path), "benchmark")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").agg(F.sum("length") == F.max("doc_tokens"))
+    assert dict(rows_of(packed)) == {1: True, 2: True}
+
+
 def test_the_command_turns_an_empty_corpus_into_no_sequences(spark, tmp_path):
     for name, schema in {"documents": DOCUMENTS, "benchmark": BENCHMARK}.items():
         write_dataset(table(spark, schema, []), str(tmp_path), name)

@@ -83,7 +83,19 @@ def test_the_first_of_each_group_stays_with_its_own_columns(spark):
     rows = [(-5, "a b", "x"), (3, "A  b", None), (3, "other", "y"), (None, "a b", "z"), (None, "alone", "z")]
     rows += [(7, None, "w"), (7, None, "w"), (8, "", "v")]
     kept = drop_near_duplicates(table(spark, "doc_id bigint, text string, fingerprint string", rows))
-    assert_same_rows(kept, [rows[0], rows[2], *rows[4:7]])
+    assert_same_rows(kept, [rows[0], rows[2], *rows[4:6]])
+
+
+def test_one_row_of_a_group_stays_whatever_ties_and_order(spark, as_if_huge):
+    rows = [(n, prose(n, 30), {"copy": copy % 2}) for n in range(40) for copy in range(3)]
+    rows += [(50, "a b", None), (50, "A  b", None), (None, "c d", None), (None, "C d", None), (None, "c d", None)]
+    schema = "doc_id bigint, text string, rank map<string, int>"
+    kept, again = (
+        drop_near_duplicates(spark.createDataFrame(ordered, schema)).orderBy("doc_id").collect()
+        for ordered in (rows, rows[::-1])
+    )
+    assert [row.doc_id for row in kept] == [None, *range(40), 50]
+    assert kept == again and all(tuple(row) in rows for row in kept)
 
 
 def test_no_documents_give_no_groups(spark):
