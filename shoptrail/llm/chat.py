@@ -2,10 +2,10 @@
 
 import hashlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, batched, groupby
+from itertools import accumulate, batched, chain, groupby
 from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
@@ -30,6 +30,7 @@ ROWS_AT_ONCE = 256
 WINDOW_SCHEMA = pa.schema(
     {
         "conv_id": pa.int64(),
+        "total_turns": pa.int64(),
         "first_turn": pa.int64(),
         "repeated_turns": pa.int32(),
         "text": pa.string(),
@@ -50,6 +51,8 @@ DIGEST_SCHEMA = pa.schema(
         "n_windows": pa.int64(),
     }
 )
+READ_COLUMNS = "conv_id", "total_turns", "first_turn", "repeated_turns", "text", "loss_spans"
+WINDOW_OR_DIGEST_SCHEMA = pa.unify_schemas([pa.schema(map(WINDOW_SCHEMA.field, READ_COLUMNS)), DIGEST_SCHEMA])
 
 
 @dataclass(frozen=True)
@@ -88,6 +91,7 @@ class _Turn(NamedTuple):
     section: int
     reason: int
     role: str
+    total_turns: int | None
     text: tuple[str, ...]
     ids: tuple[np.ndarray, ...]
 
@@ -95,8 +99,8 @@ class _Turn(NamedTuple):
 def format_conversations(turns: DataFrame, tokenizer: Tokenizer, budget: WindowBudget = WindowBudget()) -> DataFrame:
     """Format (conv_id, turn, role, text) as windows of whole turns, in the columns of ``WINDOW_SCHEMA``.
 
-    Every turn is new in exactly one window; ``first_turn`` counts the turns before a window's first
-    new one. Its leading ``repeated_turns`` are the opening system turn, if any, and recent history.
+    Each of a conversation's ``total_turns`` is new in exactly one window; ``first_turn`` counts those before
+    a window's first new one. Its leading ``repeated_turns`` are the opening system turn, if any, and recent history.
     ``loss_spans`` (code points of ``text``) and ``loss_mask`` (one flag per id) cover only what the
     assistant says in new turns. The two marks take the first two ids beyond the tokenizer's own.
 
@@ -116,12 +120,14 @@ def read_back(windows: DataFrame) -> DataFrame:
     """Parse formatted windows and digest each conversation, to prove that nothing was lost, doubled or forged.
 
     ``turns_sha256`` covers the role and the text of each turn, each followed by a line break, and
-    ``loss_sha256`` all unescaped text under the loss spans. A digest is sequential, so one task
-    streams through a conversation's windows, without holding them.
+    ``loss_sha256`` all unescaped text under the loss spans. Windows may come in any order.
+
+    A conversation whose windows all lie side by side is digested where it lies, so its text is not
+    shuffled. The windows of any other meet in one task, which streams through them: a digest is sequential.
     """
-    windows = windows.select("conv_id", "first_turn", "repeated_turns", "text", "loss_spans")
-    dealt = windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return dealt.mapInArrow(_digest_conversations, from_arrow_schema(DIGEST_SCHEMA))
+    reduced = windows.select(*READ_COLUMNS).mapInArrow(_digest_adjacent, from_arrow_schema(WINDOW_OR_DIGEST_SCHEMA))
+    dealt = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return dealt.mapInArrow(_digest_scattered, from_arrow_schema(DIGEST_SCHEMA))
 
 
 def _order() -> list:
@@ -129,11 +135,13 @@ def _order() -> list:
 
 
 def _sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
-    """Each turn in every section that needs it. Only conversations of several sections have to be numbered."""
+    """Each turn in every section that needs it. Only conversations of several sections are numbered and counted."""
     size, turns = budget.section_turns, turns.withColumn("conversation", F.struct("conv_id"))
     long = Lookup(store(turns.groupBy("conversation").count().where(F.col("count") > size)), "conversation")
     whole = long.join(turns, "left_anti") if long.size else turns
-    whole = whole.select(*turns.columns, F.lit(0).cast("bigint").alias("section"), F.lit(OWN).alias("reason"))
+    whole = whole.withColumns(
+        {"section": F.lit(0).cast("bigint"), "reason": F.lit(OWN), "total_turns": F.lit(None).cast("bigint")}
+    )
     if not long.size:
         return whole.drop("conversation")
     numbered = number_rows(long.join(turns), [F.col("conv_id"), *_order()]).rows
@@ -144,12 +152,12 @@ def _sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     reach = F.when(is_retained, last).otherwise(F.least(last, F.expr(f"(place + {budget.history_turns}) div {size}")))
     reason = F.when(F.col("section") == own, OWN).when(is_retained, RETAINED).otherwise(HISTORY)
     copied = placed.withColumn("section", F.explode(F.sequence(own, reach))).withColumn("reason", reason)
-    return whole.union(copied.select(*whole.columns)).drop("conversation")
+    return whole.union(copied.withColumnRenamed("count", "total_turns").select(*whole.columns)).drop("conversation")
 
 
 def _format_turns(tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[_Turn]:
     for batch in batches:
-        for texts, rows in chunks(batch["text"], batch.select(_Turn._fields[:4])):
+        for texts, rows in chunks(batch["text"], batch.select(_Turn._fields[:-2])):
             heads = [f"{escape_role(role)}\n" for role in rows["role"].to_pylist()]
             bodies = [escape(text) for text in texts.to_pylist()]
             ids, offsets = tokenizer.encode(pa.array([*heads, *bodies, "\n"]))
@@ -164,8 +172,7 @@ def _format_sections(
     tokenizer: Tokenizer, budget: WindowBudget, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     sections = groupby(_format_turns(tokenizer, batches), attrgetter("conv_id", "section"))
-    windows = (window for _, turns in sections for window in _windows(list(turns), budget))
-    return (pa.RecordBatch.from_pylist(list(some), WINDOW_SCHEMA) for some in batched(windows, ROWS_AT_ONCE))
+    return _to_batches((window for _, turns in sections for window in _windows(list(turns), budget)), WINDOW_SCHEMA)
 
 
 def _windows(turns: list[_Turn], budget: WindowBudget) -> Iterator[dict]:
@@ -179,6 +186,7 @@ def _windows(turns: list[_Turn], budget: WindowBudget) -> Iterator[dict]:
         bounds, mask = list(accumulate(map(len, texts), initial=0)), np.repeat(learned, list(map(len, ids)))
         yield {
             "conv_id": opening.conv_id,
+            "total_turns": opening.total_turns or len(turns),
             "first_turn": opening.section * budget.section_turns + new.start - borrowed,
             "repeated_turns": len(repeated),
             "text": "".join(texts),
@@ -189,13 +197,34 @@ def _windows(turns: list[_Turn], budget: WindowBudget) -> Iterator[dict]:
         }
 
 
-def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    windows = (window for batch in batches for _, some in chunks(batch["text"], batch) for window in some.to_pylist())
-    digests = (_digest(*conversation) for conversation in groupby(windows, itemgetter("conv_id")))
-    return (pa.RecordBatch.from_pylist(list(some), DIGEST_SCHEMA) for some in batched(digests, ROWS_AT_ONCE))
+def _to_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for _, some in chunks(batch["text"], batch) for row in some.to_pylist())
+
+
+def _to_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_pylist(list(some), schema) for some in batched(rows, ROWS_AT_ONCE))
+
+
+def _digest_adjacent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest in place of each short run of windows that holds all turns of its conversation."""
+
+    def reduced() -> Iterator[dict]:
+        for conv_id, adjacent in groupby(_to_rows(batches), itemgetter("conv_id")):
+            for windows in batched(adjacent, ROWS_AT_ONCE):
+                digest = _digest(conv_id, sorted(windows, key=itemgetter("first_turn")))
+                yield from [digest] if digest["n_turns"] == windows[0]["total_turns"] else windows
+
+    return _to_batches(reduced(), WINDOW_OR_DIGEST_SCHEMA)
+
+
+def _digest_scattered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The digests that are already made, and one for the sorted windows of each other conversation."""
+    groups = groupby(_to_rows(batches), lambda row: (row["conv_id"], row["first_turn"] is None))
+    digests = (rows if is_digested else [_digest(conv_id, rows)] for (conv_id, is_digested), rows in groups)
+    return _to_batches(chain.from_iterable(digests), DIGEST_SCHEMA)
 
 
-def _digest(conv_id: int | None, windows: Iterator[dict]) -> dict:
+def _digest(conv_id: int | None, windows: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
     for window in windows:

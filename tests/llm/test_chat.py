@@ -69,6 +69,7 @@ def test_windows_hold_whole_turns_and_mask_all_but_new_answers(spark, tokenizer,
         turns, shown, first = conversations[window.conv_id], parse_turns(window.text), window.first_turn
         repeated, new = shown[: window.repeated_turns], shown[window.repeated_turns :]
         assert first == done[window.conv_id] and new == turns[first : first + len(new)]
+        assert window.total_turns == len(turns)
         done[window.conv_id] += len(new)
         if window.conv_id in (1, None) and first:
             assert repeated == turns[: window.conv_id or 0] + turns[first - 2 : first]
@@ -80,7 +81,8 @@ def test_windows_hold_whole_turns_and_mask_all_but_new_answers(spark, tokenizer,
     assert done == {conv_id: len(turns) for conv_id, turns in conversations.items()}
 
 
-def test_reading_back_gives_the_digests_of_the_input(spark, tokenizer, rows, as_if_huge):
+@pytest.mark.parametrize("section_turns", [5, 256])
+def test_reading_back_gives_the_digests_of_the_input(spark, tokenizer, rows, as_if_huge, section_turns):
     expected = []
     for conv_id, turns in in_order(rows).items():
         whole = "".join(f"{role}\n{text}\n" for role, text in turns).encode()
@@ -88,8 +90,17 @@ def test_reading_back_gives_the_digests_of_the_input(spark, tokenizer, rows, as_
         digests = hashlib.sha256(whole).hexdigest(), hashlib.sha256(answers.encode()).hexdigest()
         expected.append((conv_id, len(turns), digests[0], len(answers), digests[1]))
     turns = table(spark, TURNS, rows).withColumns({"section": F.lit("x"), "count": F.lit(0)})
-    digests = read_back(format_conversations(turns, tokenizer, WindowBudget(60, 3, 30, 5)))
-    assert_same_rows(digests.drop("formatted_chars", "n_windows"), expected)
+    windows = format_conversations(turns, tokenizer, WindowBudget(60, 3, 30, section_turns))
+    backwards = windows.repartition(1).sortWithinPartitions("conv_id", F.desc("first_turn"))
+    for arranged in (windows, backwards, windows.repartition(3)):
+        assert_same_rows(read_back(arranged).drop("formatted_chars", "n_windows"), expected)
+
+
+def test_reading_back_shows_lost_and_doubled_windows(spark, tokenizer):
+    turns = table(spark, TURNS, [(1, n, "assistant", prose(n, 30)) for n in range(4)])
+    windows = format_conversations(turns, tokenizer, WindowBudget(tokens=10))
+    assert_same_rows(read_back(windows.where("first_turn != 2")).select("n_turns"), [(3,)])
+    assert read_back(windows.union(windows)).agg(F.sum("n_turns")).first()[0] == 8
 
 
 def test_no_turns_give_no_windows(spark, tokenizer):
