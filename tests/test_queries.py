@@ -38,7 +38,7 @@ SIZE_DEPENDENT = [
     "leave_last_out",
     "session_vectors",
 ]
-SCANS = {"empty_sessions": 1, "session_stats": 1, "intent_dataset_noleak": 2, "not_null_report": 7}
+SCANS = {"empty_sessions": 1, "session_stats": 1, "intent_dataset_noleak": 2, "not_null_report": 4}
 # Reports that have rows to show even when there is no data.
 FIXED_SHAPE = [
     "catalog_coverage",
