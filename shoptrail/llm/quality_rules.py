@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 from shoptrail.llm.hashing import hash_spans, hash_windows, mix, sort_order
 from shoptrail.llm.kneser_ney import SCORE_SCHEMA, KneserNeyModel, train_kneser_ney
 from shoptrail.llm.ragged import from_binary, row_sums
-from shoptrail.llm.words import AS_WRITTEN, split_words, with_measures
+from shoptrail.llm.words import AS_WRITTEN, Words, split_words, with_measures
 from shoptrail.operators.skew import Lookup
 from shoptrail.sources.scratch import store, unique_name, workspace
 
 SYMBOLS = b"#*$%&|<>"
 IS_SYMBOL = bytes(byte in SYMBOLS for byte in range(256))
+# A word without any of these bytes is a mere separator, such as | or ---.
+IS_CONTENT = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
 REPEAT_WORDS = 3
 # Medians come from a histogram of log10 perplexity with bins this many decimals wide.
 HISTOGRAM_DECIMALS = 3
+# A long text of separators alone would have a perplexity beyond any double.
+GREATEST_LOG_PERPLEXITY = 100
 
 COUNT_SCHEMA = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
 
@@ -47,7 +51,7 @@ def with_counts(documents: DataFrame) -> DataFrame:
     A duplicate line has a word and equals an earlier line. A repeat word lies in a run of three words
     that the text has more than once.
     """
-    return with_measures(documents, _counts, COUNT_SCHEMA)
+    return with_measures(documents, lambda texts: _counts(texts, split_words(texts, AS_WRITTEN)), COUNT_SCHEMA)
 
 
 def judge_quality(
@@ -59,9 +63,13 @@ def judge_quality(
     alone, the language's ``min_perplexity`` and ``max_perplexity``, and ``kept``.
 
     Each language has its own Kneser-Ney model, counted over ``trusted`` texts or else over all the
-    documents. These are then scored leave-one-out, so that no text vouches for itself. Bands are set
-    by the documents that pass the counts; a language with none has null bands. A null ``lang`` is a
-    language of its own, and repeated rows count each time.
+    documents. These are then scored leave-one-out, so that no text vouches for itself. Words of ASCII
+    punctuation alone add to a text's cost but not to the length over which ``perplexity`` spreads it;
+    otherwise the easily guessed bars of a menu would pass it off as fluent.
+
+    Bands are set by the documents that pass the counts; a language with none has null bands. Each
+    weighs as much as it surprises the model, so mass copies cannot make themselves the norm. A null
+    ``lang`` is a language of its own, and repeated rows count each time.
     """
     with workspace(documents.sparkSession) as folder:
         corpus = documents if trusted is None else trusted
@@ -81,20 +89,24 @@ def _measured(documents: DataFrame, model: KneserNeyModel) -> DataFrame:
     """Counts and scores from one function, so that a task needs one Python worker and sends each text once."""
 
     def measure(texts: pa.Array, models: pa.Array) -> list[np.ndarray]:
-        return [*_counts(texts), *model.measure(texts, models)]
+        words = split_words(texts, AS_WRITTEN)
+        n_tokens, n_known, base_score, score, _ = model.measure(texts, models)
+        cost = np.minimum(-score / (n_tokens - _separators(words)), GREATEST_LOG_PERPLEXITY)
+        return [*_counts(texts, words), n_tokens, n_known, base_score, score, 10**cost]
 
     return with_measures(documents, measure, f"{COUNT_SCHEMA}, {SCORE_SCHEMA}", model.model_number())
 
 
 def _bands(scored: DataFrame, language: str, rules: QualityRules) -> DataFrame:
     """Each language's band. Tasks send counts of rounded values, so a dominant language costs no more than another."""
-    median = F.median(F.round(F.log10("perplexity"), HISTOGRAM_DECIMALS))
+    surprise = F.greatest(F.ceil(-F.col("score") / F.col("n_tokens") * 10**HISTOGRAM_DECIMALS), F.lit(1))
+    median = F.percentile(F.round(F.log10("perplexity"), HISTOGRAM_DECIMALS), 0.5, surprise)
     powers = {"min_perplexity": rules.lower_power, "max_perplexity": rules.upper_power}
     return scored.groupBy(language).agg(*(F.pow(10, power * median).alias(name) for name, power in powers.items()))
 
 
-def _counts(texts: pa.Array) -> list[np.ndarray]:
-    words, (data, offsets) = split_words(texts, AS_WRITTEN), from_binary(texts)
+def _counts(texts: pa.Array, words: Words) -> list[np.ndarray]:
+    data, offsets = from_binary(texts)
     continuations = _count_in(data & 0xC0 == 0x80, offsets)
     symbols = _count_in(np.frombuffer(data.tobytes().translate(IS_SYMBOL), bool), offsets)
 
@@ -107,6 +119,11 @@ def _counts(texts: pa.Array) -> list[np.ndarray]:
     return [words.counts, word_chars, symbols, _duplicate_lines(texts), _count_in(repeated, words.offsets)]
 
 
+def _separators(words: Words) -> np.ndarray:
+    has_content = np.logical_or.reduceat(np.frombuffer(words.data.translate(IS_CONTENT), bool), words.starts)
+    return _count_in(~has_content, words.offsets)
+
+
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:
     lines = pc.split_pattern(texts, "\n")
     data, offsets = from_binary(lines.flatten())

@@ -51,6 +51,28 @@ def test_a_trusted_corpus_exposes_junk_that_is_common(spark):
     assert_same_rows(judged.select("kind", "kept").distinct(), [("clean", True), ("menu", False)])
 
 
+@pytest.mark.parametrize("ending", ["", " visitor {}"], ids=["exact", "near"])
+def test_copies_that_outnumber_their_language_do_not_set_its_band(spark, ending):
+    # Made up: one text makes two thirds of its language.
+    rows = [("clean", "en", prose(seed, 300, vocabulary=2000)) for seed in range(100)]
+    rows += [("copy", "en", prose(999, 200, vocabulary=2000) + ending.format(n)) for n in range(200)]
+    judged = judge_quality(table(spark, CORPUS, rows))
+    assert_same_rows(judged.select("kind", "kept").distinct(), [("clean", True), ("copy", False)])
+
+
+def test_predictable_separators_do_not_make_junk_look_fluent(spark):
+    # Made up: menus that are common enough to be learned, and a long text without any letter or digit.
+    chance = random.Random(2)
+    rows = [("clean", "en", prose(seed, 300)) for seed in range(80)]
+    rows += [("clean", "en", f"{prose(80, 150)} - {prose(81, 150)} ミ é")]
+    rows += [("menu", "en", " | ".join(dict.fromkeys(prose(seed, 60).split()))) for seed in range(100, 140)]
+    rows += [("symbols", "en", " ".join("".join(chance.choices("#*$%&|<>", k=4)) for _ in range(5000)))]
+    judged = judge_quality(table(spark, CORPUS, rows))
+    expected = [("clean", False, True), ("menu", False, False), ("symbols", False, False)]
+    assert_same_rows(judged.select("kind", "base_failed", "kept").distinct(), expected)
+    assert np.isfinite([row.perplexity for row in judged.collect()]).all()
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert judge_quality(table(spark, CORPUS, [])).isEmpty()
 
@@ -61,4 +83,4 @@ def test_sample_documents_labelled_good_are_kept_far_more_often(spark, sample_di
     assert {doc_id: row[1:6] for doc_id, row in rows.items()} == expected
     judged = [(label["quality"], rows[label["doc_id"]]) for label in sample_rows("labels")]
     poor, good = (np.mean([row.kept for label, row in judged if label == q and not row.base_failed]) for q in (0, 1))
-    assert good == pytest.approx(1, abs=0.03) and poor < 0.7
+    assert good == pytest.approx(1, abs=0.03) and poor < 0.25
