@@ -34,8 +34,9 @@ class LeakRules:
 
     The overlap of a question or answer is the share of its words that lie in runs of ``run_words``
     which the text around those passages has too. An item has leaked if its question's overlap, or
-    that of the whole item, is at least ``min_overlap``. An item shorter than a run is matched whole,
-    so a benchmark should not hold items that are common phrases.
+    that of the whole item, is at least ``min_overlap``, or if the text quotes ``quote_words`` of it in
+    a row, as an excerpt of a long item does. An item shorter than a run is matched whole, so a
+    benchmark should not hold items that are common phrases.
 
     About ``index_bytes`` of item text are indexed at once; a larger benchmark takes several passes.
     """
@@ -44,6 +45,7 @@ class LeakRules:
     min_score: float = 0.4
     run_words: int = 4
     min_overlap: float = 0.5
+    quote_words: int = 13
     index_bytes: int = 8 * 2**20
 
 
@@ -93,15 +95,18 @@ class LeakFinder:
         question = self._covered(self.words[first:middle], nearby)
         answer = self._covered(self.words[middle:last], nearby)
         overlaps = [part.mean() if len(part) else None for part in (question, answer)]
-        has_leaked = max(overlaps[0] or 0, np.append(question, answer).mean()) >= self.rules.min_overlap
-        return overlaps if has_leaked else None
+        is_mostly_there = max(overlaps[0] or 0, np.append(question, answer).mean()) >= self.rules.min_overlap
+        return overlaps if is_mostly_there or self._is_quoted(self.words[first:last], nearby) else None
+
+    def _is_quoted(self, item: np.ndarray, nearby: np.ndarray) -> bool:
+        return _shared_runs(item, nearby, self.rules.quote_words).any()
 
     def _covered(self, part: np.ndarray, nearby: np.ndarray) -> np.ndarray:
         """Whether each word of a question or answer lies in a shared run. A short part is one run."""
         if not len(part):
             return np.zeros(0, bool)
         width = min(self.rules.run_words, len(part))
-        return np.convolve(np.isin(hash_windows(part, width), hash_windows(nearby, width)), np.ones(width, bool))
+        return np.convolve(_shared_runs(part, nearby, width), np.ones(width, bool))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -133,6 +138,11 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rules: LeakRul
     return find_leaks(wrapped, benchmark, rules).where(~F.col("contaminated")).select("document.*")
 
 
+def _shared_runs(words: np.ndarray, others: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` words, whether ``others`` have it too."""
+    return np.isin(hash_windows(words, width), hash_windows(others, width))
+
+
 def _question_and_answer(*texts: str | None) -> tuple:
     if len(texts) == 2:
         return texts

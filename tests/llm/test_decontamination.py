@@ -57,6 +57,15 @@ def test_planted_items_are_found_wherever_they_lie(spark, rules):
     assert_same_rows(found.select("doc_id", leaks, "contaminated"), expected)
 
 
+def test_an_excerpt_of_a_long_item_is_a_leak_but_its_shuffled_words_are_not(spark):
+    excerpts = [LONG_QUESTION.split()[start : start + 70] for start in range(0, 430, 13)]
+    planted = [*excerpts, *map(sorted, excerpts)]
+    texts = [f"{prose(200 + n, 5 * n)} {' '.join(words)} {prose(300 + n, 90)}" for n, words in enumerate(planted)]
+    found = find_leaks(documents(spark, texts), table(spark, ITEMS, BENCHMARK))
+    expected = [(n, [2] if n < len(excerpts) else []) for n in range(len(texts))]
+    assert_same_rows(found.select("doc_id", "leaks.item_id"), expected)
+
+
 def test_clean_rows_stay_as_they_are_without_a_shuffle(spark):
     rows = [(None, "clean", "x"), (None, "clean", "x"), (1, None, None), (1, QUESTION, "y")]
     corpus = table(spark, "doc_id bigint, text string, leaks string", rows)
