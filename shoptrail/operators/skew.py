@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from shoptrail.sources.scratch import materialize
 
@@ -171,11 +171,17 @@ def _source_rows(rows: DataFrame) -> int:
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:
-    """The size in memory of a number, a text, an array of numbers or a struct of those."""
+    """The size in memory of a value, with all that is nested in it."""
     if isinstance(data_type, StructType):
         return sum(_value_bytes(value[field.name], field.dataType) for field in data_type)
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         return 8 + F.coalesce(F.octet_length(value), F.lit(0))
-    if isinstance(data_type, ArrayType):
+    if isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        return _value_bytes(F.map_entries(value), ArrayType(entry))
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
         return 8 + 8 * F.coalesce(F.array_size(value), F.lit(0))
+    if isinstance(data_type, ArrayType):
+        total = F.aggregate(value, F.lit(0), lambda size, item: size + _value_bytes(item, data_type.elementType))
+        return 8 + F.coalesce(total, F.lit(0))
     return F.lit(8)

@@ -80,6 +80,13 @@ def test_a_large_lookup_salts_its_heavy_keys(spark, monkeypatch, how, most_liste
     assert_same_rows(salted, rows.join(names, "key", how))
 
 
+@pytest.mark.parametrize("shape", ["text", "binary(text)", "array(text, NULL)", "array(struct(text))", "map(1, text)"])
+def test_a_lookup_is_measured_with_all_that_its_values_hold(spark, shape):
+    for text, fits in [(None, True), ("short", True), ("long" * 1000, False)]:
+        values = table(spark, "key int, text string", [(1, text)]).selectExpr("key", f"{shape} AS value")
+        assert skew.Lookup(values, "key").fits_in_memory == fits
+
+
 def test_every_heavy_key_is_marked_however_many_there_are(spark):
     rows = spark.range(130_000).selectExpr("IF(id < 120000, id % 4000, id) AS key")
     marked = skew.heavy_keys(rows, F.col("key")).mark(rows, F.col("key"))
