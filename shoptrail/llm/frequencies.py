@@ -14,6 +14,7 @@ from shoptrail.llm.parcels import PARCEL_SCHEMA, add_up, deal, fold, gather
 from shoptrail.llm.ragged import run_offsets
 from shoptrail.llm.words import chunks, split_words
 from shoptrail.operators.skew import task_count
+from shoptrail.sources.scratch import store, workspace
 
 # Id 0 stands for an unknown item. The others below this one are left to callers for their own marks.
 FIRST_ID = 3
@@ -93,7 +94,10 @@ def count_items(
 
     parcels = rows.mapInArrow(send, PARCEL_SCHEMA)
     shards = gather(parcels, shard_count, receive, "size bigint, total bigint, id bigint")
-    return Frequencies(table, *shards.agg(F.sum("size"), F.sum("total"), F.max("id"), F.max("size") < room).first())
+    # Storing the summaries releases the shuffle files, which would else wait for a garbage collection.
+    with workspace(rows.sparkSession) as scratch:
+        totals = store(shards, scratch).agg(F.sum("size"), F.sum("total"), F.max("id"), F.max("size") < room)
+        return Frequencies(table, *totals.first())
 
 
 def count_words(documents: DataFrame, folder: str, most_words: int | None = None) -> Frequencies:
