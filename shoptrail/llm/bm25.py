@@ -18,25 +18,29 @@ ROUNDING = 1e-9
 class Bm25Index:
     """An index of entries, given as the hashes of their words and the number of words in each.
 
-    Scores are divided by the most that the entry can score, so one threshold suits entries of any
-    length: a query with all of an entry's words scores 1.
+    Scores are sums of ``weights``, by default those of ``word_weights``, divided by the entry's unit.
+    That is by default the most the entry can score, so a query with all of its words scores 1. Other
+    ``units`` give each entry a threshold of its own.
 
-    The index ranks the entries by that best score. The short ones, whose words weigh most, then come
-    first, so a list's bound falls as its cursor advances and a block's weights are alike.
+    The index ranks the entries by their units. Those whose words weigh most then come first, so a
+    list's bound falls as its cursor advances and a block's weights are alike.
 
     Postings are numbered by rank, so sorting cursors sorts them by entry. The lists order the same
     postings by the key (term, rank), and each ends with a key that leads to the ``exhausted`` cursor.
     """
 
-    def __init__(self, words: np.ndarray, lengths: np.ndarray):
+    def __init__(
+        self, words: np.ndarray, lengths: np.ndarray, weights: np.ndarray | None = None, units: np.ndarray | None = None
+    ):
         self.size = len(lengths)
         self.terms, numbers = np.unique(words, return_inverse=True)
-        entries, terms, weights = _postings(numbers, lengths)
-        best_scores = np.bincount(entries, weights, minlength=self.size)
-        self.ranked = np.argsort(best_scores, kind="stable")
+        entries, terms, postings = _postings(numbers, lengths)
+        weights = np.bincount(postings, word_weights(words, lengths) if weights is None else weights)
+        units = np.bincount(entries, weights, minlength=self.size) if units is None else units
+        self.ranked = np.argsort(units, kind="stable")
         ranks = np.argsort(self.ranked)[entries]
         order = np.argsort(ranks, kind="stable")
-        ranks, terms, weights = ranks[order], terms[order], (weights / best_scores[entries])[order]
+        ranks, terms, weights = ranks[order], terms[order], (weights / units[entries])[order]
 
         self.exhausted, span = len(terms), self.size + 1
         self.entry, self.weight = np.append(ranks, self.size).astype(np.int32), np.append(weights, 0)
@@ -111,10 +115,17 @@ class Bm25Index:
         return cursors
 
 
-def _postings(terms: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The entry, term and BM25 weight of each term that an entry has."""
-    (entries, terms), repeats = np.unique(np.stack([owners(lengths), terms]), axis=1, return_counts=True)
-    having = np.bincount(terms)[terms]
+def word_weights(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The BM25 weight of each word in its entry. The repeats of a term share that term's weight."""
+    entries, terms, postings = _postings(np.unique(words, return_inverse=True)[1], lengths)
+    repeats, having = np.bincount(postings), np.bincount(terms)[terms]
     rarity = np.log1p((len(lengths) - having + 0.5) / (having + 0.5))
     damping = K1 * (1 - B + B * lengths[entries] * len(lengths) / max(lengths.sum(), 1))
-    return entries, terms, rarity * repeats * (K1 + 1) / (repeats + damping)
+    return (rarity * (K1 + 1) / (repeats + damping))[postings]
+
+
+def _postings(terms: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The entry and term of each term that an entry has, and which of those postings each word is."""
+    span = terms.max(initial=0) + 1
+    keys, postings = np.unique(owners(lengths) * span + terms, return_inverse=True)
+    return *np.divmod(keys, span), postings

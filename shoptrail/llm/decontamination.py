@@ -2,7 +2,9 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -10,122 +12,202 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.bm25 import Bm25Index
+from shoptrail.llm.bm25 import Bm25Index, word_weights
 from shoptrail.llm.hashing import hash_windows
-from shoptrail.llm.ragged import owners, ranges
+from shoptrail.llm.ragged import offsets_of, owners, ranges, row_sums
 from shoptrail.llm.words import AT_PUNCTUATION, Words, split_words, with_measures
 from shoptrail.sources.scratch import store, unique_name
 
 NON_ASCII_SEPARATOR = r"[^\x00-\x7F\p{L}\p{N}\p{M}]"
 # A text's last sentence or line, and all that comes before it.
 QUESTION_AND_ANSWER = re.compile(r"(.*(?:[.?!:]\s|\n))\s*+(\S.*)", re.DOTALL)
-PASSAGES_AT_ONCE = 1024
 
 LEAKS = "array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double>>"
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    """What is retrieved, and what of that counts as a leak.
-
-    Items are indexed in parts of at most ``part_words``. Passages are twice as long and overlap by
-    half, so a copied part lies whole in one of them. A passage retrieves every part on which it
-    reaches ``min_score`` of the best possible BM25 score.
+    """What counts as a leak, and how it is scored.
 
     The overlap of a question or answer is the share of its words that lie in runs of ``run_words``
-    which the text around those passages has too. An item has leaked if its question's overlap, or
-    that of the whole item, is at least ``min_overlap``, or if the text quotes ``quote_words`` of it in
-    a row, as an excerpt of a long item does. An item shorter than a run is matched whole, so a
-    benchmark should not hold items that are common phrases.
+    which the text has too. An item has leaked if its question's overlap, or that of the whole item,
+    is at least ``min_overlap``, or if the text quotes ``quote_words`` of it in a row, as an excerpt
+    of a long item does. A question or answer shorter than a run is matched whole, so a benchmark
+    should not hold questions that are common phrases.
+
+    Items are indexed in parts of at most ``part_words``, which overlap so that every quote lies whole
+    in one. Passages are twice as long and overlap by half, so a copied part lies whole in one of them.
+    A leak's score is the greatest share of a part's best possible BM25 score that a passage reaches.
 
     About ``index_bytes`` of item text are indexed at once; a larger benchmark takes several passes.
     """
 
     part_words: int = 64
-    min_score: float = 0.4
     run_words: int = 4
     min_overlap: float = 0.5
     quote_words: int = 13
     index_bytes: int = 8 * 2**20
 
 
+class _Parts:
+    """The ``words`` of all parts of items whose words start at ``offsets``, and their ``places`` among those."""
+
+    def __init__(self, words: np.ndarray, offsets: np.ndarray, rules: LeakRules):
+        sizes = np.diff(offsets)
+        shared = np.where(sizes > rules.part_words, rules.quote_words - 1, 0)
+        counts = -(-(sizes - shared) // (rules.part_words - shared))
+        item, number = owners(counts), ranges(0, counts)
+        start, following = ((sizes - shared)[item] * n // counts[item] for n in (number, number + 1))
+        self.item_of, self.of_item, self.lengths = item, offsets_of(counts), following - start + shared[item]
+        self.offsets, self.places = offsets_of(self.lengths), ranges(offsets[item] + start, self.lengths)
+        self.words = words[self.places]
+
+
+class _Text:
+    """The words of one text, sorted once however many items it is compared with."""
+
+    def __init__(self, words: np.ndarray):
+        self.words, self.runs = words, {}
+
+    def shared_runs(self, others: np.ndarray, width: int) -> np.ndarray:
+        """For each run of ``width`` of the other words, whether the text has it too."""
+        if width not in self.runs:
+            self.runs[width] = np.sort(hash_windows(self.words, width))
+        runs, sought = self.runs[width], hash_windows(others, width)
+        return runs.searchsorted(sought) < runs.searchsorted(sought, "right")
+
+    def best_score(self, part: np.ndarray, weights: np.ndarray, stride: int) -> float:
+        """The greatest share of a part's weight that lies in one passage of two strides."""
+        (terms, numbers), (order, ordered) = np.unique(part, return_inverse=True), self._sorted
+        starts = ordered.searchsorted(terms)
+        counts = ordered.searchsorted(terms, "right") - starts
+        keys = order[ranges(starts, counts)] // stride * len(terms) + owners(counts)
+        passages, present = np.divmod(np.union1d(keys, keys + len(terms)), len(terms))
+        weights = np.bincount(numbers, weights)
+        return np.bincount(passages, weights[present]).max(initial=0) / weights.cumsum()[-1]
+
+    @cached_property
+    def _sorted(self) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(self.words)
+        return order, self.words[order]
+
+
 class LeakFinder:
-    """The index of some (item_id, question, answer) rows, and their words for verifying what it retrieves."""
+    """The index of some (item_id, question, answer) or (item_id, text) rows, and their words for verifying its hits.
+
+    A text's query is all its words that lie in a run of some item; no other word can add to an overlap
+    or a quote. A part's threshold is the least that a leak can score on it, so every leak is retrieved.
+    """
 
     def __init__(self, items: list[tuple], rules: LeakRules):
         self.rules, self.item_ids = rules, [item_id for item_id, *_ in items]
-        words = _words(pa.array([text or "" for _, *texts in items for text in texts], pa.string()))
+        words = _item_words([texts for _, *texts in items], rules)
         self.words, self.offsets = words.hashes(), words.offsets
-        sizes = np.diff(self.offsets[::2])
-        parts = -(-sizes // rules.part_words)
-        self.item_of = owners(parts)
-        self.index = Bm25Index(self.words, (sizes[self.item_of] + ranges(0, parts)) // parts[self.item_of])
+        self.parts = parts = _Parts(self.words, self.offsets[::2], rules)
+        self.weights = word_weights(parts.words, parts.lengths)
+        self.index = Bm25Index(parts.words, parts.lengths, self.weights, units=self._thresholds())
+        width = min(rules.run_words, rules.quote_words)
+        self.runs = {width: np.unique(hash_windows(self.words, width))}
+        for short in np.intersect1d(words.counts, np.arange(1, width)).tolist():
+            self.runs[short] = hash_windows(self.words, short)[self.offsets[:-1][words.counts == short]]
 
     def find(self, texts: pa.Array) -> list[list[list[tuple]]]:
         """One column: the leaks of each text."""
         words = _words(texts)
         hashes, leaks = words.hashes(), [[] for _ in range(len(texts))]
-        for (text, item), hits in self._retrieve(hashes, words.offsets).items():
-            starts, scores = zip(*hits)
-            if overlaps := self._verify(item, hashes[words.offsets[text] : words.offsets[text + 1]], starts):
-                leaks[text].append((self.item_ids[item], min(max(scores), 1), *overlaps))
+        for number, items in self._retrieve(hashes, words.offsets).items():
+            text = _Text(hashes[words.offsets[number] : words.offsets[number + 1]])
+            for item in items:
+                if overlaps := self._verify(item, text):
+                    leaks[number].append((self.item_ids[item], self._score(item, text), *overlaps))
         return [leaks]
 
-    def _retrieve(self, hashes: np.ndarray, offsets: np.ndarray) -> dict[tuple, list]:
-        """By (text, item), the start in the text and the score of each passage that retrieves a part of the item."""
-        stride, sizes = self.rules.part_words, np.diff(offsets)
-        counts = np.maximum(-(-sizes // stride) - 1, sizes > 0)
-        texts, starts = owners(counts), stride * ranges(0, counts)
-        cursors, hits = self.index.cursors(hashes), defaultdict(list)
-        for first in range(0, len(texts), PASSAGES_AT_ONCE):
-            text, start = (column[first : first + PASSAGES_AT_ONCE] for column in (texts, starts))
-            places = (offsets[text] + start)[:, None] + np.arange(2 * stride)
-            in_text = places < offsets[text + 1, None]
-            queries = np.where(in_text, cursors.take(places, mode="clip"), self.index.exhausted)
-            for found in self.index.search(queries, self.rules.min_score):
-                for passage, part, score in zip(*found):
-                    hits[text[passage], self.item_of[part]].append((start[passage], score))
+    def _thresholds(self) -> np.ndarray:
+        """For each part the least weight of a quote, of ``min_overlap`` of its question, and of that of all its words.
+
+        A word that two parts share is the first one's own. If an item or its question reaches an
+        overlap, then so do the own words of at least one of its parts.
+        """
+        parts, part, width = self.parts, owners(self.parts.lengths), self.rules.quote_words
+        thresholds = np.full(len(parts.lengths), np.inf)
+        quotes = ranges(parts.offsets[:-1], np.maximum(parts.lengths - width + 1, 0))
+        np.minimum.at(thresholds, part[quotes], sum(self.weights[quotes + shift] for shift in range(width)))
+        own = np.unique(parts.places, return_index=True)[1]
+        own = own[np.lexsort([self.weights[own], part[own]])]
+        in_question = parts.places[own] < self.offsets[1::2][parts.item_of[part[own]]]
+        for counted in (own, own[in_question]):
+            sizes = np.bincount(part[counted], minlength=len(thresholds))
+            needed = ranges(0, sizes) / sizes[part[counted]] < self.rules.min_overlap
+            lightest = row_sums(self.weights[counted] * needed, offsets_of(sizes))
+            np.minimum(thresholds, lightest, out=thresholds, where=sizes > 0)
+        return thresholds
+
+    def _retrieve(self, hashes: np.ndarray, offsets: np.ndarray) -> dict[int, set[int]]:
+        """By text, the items on one of whose parts it reaches the threshold."""
+        places, span = self._in_known_runs(hashes), self.index.exhausted + 1
+        keys = np.unique((offsets.searchsorted(places, "right") - 1) * span + self.index.cursors(hashes[places]))
+        texts, starts, sizes = np.unique(keys // span, return_index=True, return_counts=True)
+        cursors, hits = (keys % span).astype(np.int32), defaultdict(set)
+        # Queries of about one size are searched together, so that a long one widens no other.
+        widths = 2 ** np.ceil(np.log2(sizes)).astype(np.int64)
+        for width in np.unique(widths):
+            rows, columns = np.flatnonzero(widths == width), np.arange(width)
+            queries = cursors.take(starts[rows, None] + columns, mode="clip")
+            queries[columns >= sizes[rows, None]] = self.index.exhausted
+            for found, parts, _ in self.index.search(queries, threshold=1):
+                for text, item in zip(texts[rows[found]].tolist(), self.parts.item_of[parts].tolist()):
+                    hits[text].add(item)
         return hits
 
-    def _verify(self, item: int, text: np.ndarray, passage_starts: tuple[int, ...]) -> list[float | None] | None:
-        """The overlaps of an item's question and answer with the text around some passages; None if it is no leak."""
+    def _in_known_runs(self, hashes: np.ndarray) -> np.ndarray:
+        """The places of the words that lie in a run which some item has too."""
+        known = np.zeros(len(hashes), bool)
+        for width, runs in self.runs.items():
+            starts = np.flatnonzero(pc.is_in(pa.array(hash_windows(hashes, width)), pa.array(runs)))
+            known[starts[:, None] + np.arange(width)] = True
+        return np.flatnonzero(known)
+
+    def _verify(self, item: int, text: _Text) -> list[float | None] | None:
+        """The overlaps of an item's question and answer with a text; None if it is no leak."""
         first, middle, last = self.offsets[2 * item : 2 * item + 3]
-        start, stop = min(passage_starts), max(passage_starts) + 2 * self.rules.part_words
-        nearby = text[max(start - (last - first), 0) : stop + (last - first)]
-        question = self._covered(self.words[first:middle], nearby)
-        answer = self._covered(self.words[middle:last], nearby)
+        question = self._covered(self.words[first:middle], text)
+        answer = self._covered(self.words[middle:last], text)
         overlaps = [part.mean() if len(part) else None for part in (question, answer)]
         is_mostly_there = max(overlaps[0] or 0, np.append(question, answer).mean()) >= self.rules.min_overlap
-        return overlaps if is_mostly_there or self._is_quoted(self.words[first:last], nearby) else None
+        return overlaps if is_mostly_there or self._is_quoted(self.words[first:last], text) else None
 
-    def _is_quoted(self, item: np.ndarray, nearby: np.ndarray) -> bool:
-        return _shared_runs(item, nearby, self.rules.quote_words).any()
+    def _is_quoted(self, item: np.ndarray, text: _Text) -> bool:
+        return text.shared_runs(item, self.rules.quote_words).any()
 
-    def _covered(self, part: np.ndarray, nearby: np.ndarray) -> np.ndarray:
+    def _covered(self, part: np.ndarray, text: _Text) -> np.ndarray:
         """Whether each word of a question or answer lies in a shared run. A short part is one run."""
         if not len(part):
             return np.zeros(0, bool)
         width = min(self.rules.run_words, len(part))
-        return np.convolve(_shared_runs(part, nearby, width), np.ones(width, bool))
+        return np.convolve(text.shared_runs(part, width), np.ones(width, bool))
+
+    def _score(self, item: int, text: _Text) -> float:
+        spans = (slice(*self.parts.offsets[part : part + 2]) for part in range(*self.parts.of_item[item : item + 2]))
+        return max(text.best_score(self.parts.words[span], self.weights[span], self.rules.part_words) for span in spans)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Add ``leaks``, the benchmark items found in each whole text, and ``contaminated``, whether there are any.
 
     ``benchmark`` has ``item_id`` and either ``question`` and ``answer``, or a ``text`` whose last
-    sentence is taken for the answer. Words are compared without case and punctuation. Texts and items
-    that are null or have no word match nothing, a missing question or answer has a null overlap, and
-    a repeated item counts once. Documents are not shuffled.
+    sentence is taken for the answer if at least a run of words comes before it. Words are compared
+    without case and punctuation. Texts and items that are null or have no word match nothing, a missing
+    question or answer has a null overlap, and a repeated item counts once. Documents are not shuffled.
     """
-    if not 0 < rules.min_score <= 1:
-        raise ValueError("min_score must be above 0 and at most 1")
+    if not 0 < rules.min_overlap <= 1 or not 0 < rules.quote_words <= rules.part_words:
+        raise ValueError("min_overlap must be above 0 and at most 1, and quote_words from 1 to part_words")
     texts = ["question", "answer"] if {"question", "answer"} <= set(benchmark.columns) else ["text"]
     items = store(benchmark.select(F.col("item_id").cast("bigint"), *texts).distinct())
     passes = 1 + (items.agg(F.sum(F.octet_length(F.concat_ws("", *texts)))).first()[0] or 0) // rules.index_bytes
     found, earlier = unique_name("found"), F.array()
     for number in range(passes):
         rows = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(passes)) == number).collect()
-        finder = LeakFinder([(row[0], *_question_and_answer(*row[1:])) for row in rows], rules)
+        finder = LeakFinder(rows, rules)
         # Storing each pass keeps a task from holding all the indexes at once.
         searched = with_measures(store(documents) if number else documents, finder.find, f"{found} {LEAKS}")
         documents, earlier = searched.withColumn("leaks", F.concat(earlier, found)).drop(found), F.col("leaks")
@@ -138,9 +220,12 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rules: LeakRul
     return find_leaks(wrapped, benchmark, rules).where(~F.col("contaminated")).select("document.*")
 
 
-def _shared_runs(words: np.ndarray, others: np.ndarray, width: int) -> np.ndarray:
-    """For each run of ``width`` words, whether ``others`` have it too."""
-    return np.isin(hash_windows(words, width), hash_windows(others, width))
+def _item_words(items: list[Sequence], rules: LeakRules) -> Words:
+    """The words of each item's question and answer in turn. An opening such as "Hello." is no question of its own."""
+    words = _words(pa.array([text or "" for texts in items for text in _question_and_answer(*texts)], pa.string()))
+    is_whole = np.array([len(texts) == 1 for texts in items], bool) & (words.counts[::2] < rules.run_words)
+    words.offsets[1::2][is_whole] = words.offsets[2::2][is_whole]
+    return words
 
 
 def _question_and_answer(*texts: str | None) -> tuple:

@@ -22,6 +22,23 @@ BENCHMARK = [(1, QUESTION, ANSWER), (1, QUESTION, ANSWER), (2, LONG_QUESTION, No
 BENCHMARK += [(10 + n, prose(10 + n, 30), prose(50 + n, 6)) for n in range(30)]
 
 
+def runs_of(words, width):
+    return [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
+
+
+def leaks_by_comparing_all(texts, items):
+    """(text number, item_id) under the default rules, for texts and items of plain words."""
+    for number, text in enumerate(texts):
+        known = {run for width in (1, 2, 3, 4, 13) for run in runs_of(text.split(), width)}
+        for item_id, *fields in items:
+            question, answer = (field.split() for field in fields)
+            runs = [enumerate(runs_of(words, min(4, len(words)))) for words in (question, answer)]
+            asked, answered = (len({at + n for at, run in r if run in known for n in range(len(run))}) for r in runs)
+            is_quoted = not known.isdisjoint(runs_of(question + answer, 13))
+            if is_quoted or 2 * asked >= len(question) > 0 or 2 * (asked + answered) >= len(question + answer):
+                yield number, item_id
+
+
 @pytest.mark.parametrize("threshold", [0.05, 0.4, 0.8, 1.0])
 def test_wand_finds_exactly_the_entries_that_reach_the_threshold(threshold):
     chance = np.random.default_rng(3)
@@ -66,6 +83,28 @@ def test_an_excerpt_of_a_long_item_is_a_leak_but_its_shuffled_words_are_not(spar
     assert_same_rows(found.select("doc_id", "leaks.item_id"), expected)
 
 
+def test_quotes_lone_questions_and_scattered_runs_are_found_as_by_comparing_all(spark):
+    sizes = [(14, 34), (6, 50), (3, 40), (40, 2), (0, 30), (60, 5), (20, 150), (170, 0)]
+    items = [(n, prose(400 + n, q, 9000), prose(500 + n, a, 9000)) for n, (q, a) in enumerate(sizes)]
+    certain, borderline = [question for _, question, _ in items if question], []
+    for _, question, answer in items:
+        words = f"{question} {answer}".split()
+        certain += map(" ".join, runs_of(words, 13))
+        borderline += map(" ".join, runs_of(words, 12)[::5])
+        borderline += [f" {prose(600, 150)} ".join(map(" ".join, runs_of(words, 4)[::step])) for step in (7, 8, 9)]
+    texts = [f"{prose(700 + n, n % 140)} {plant} {prose(2000 + n, 30)}" for n, plant in enumerate(certain + borderline)]
+    expected = list(leaks_by_comparing_all(texts, items))
+    assert set(range(len(certain))) < {number for number, _ in expected} < set(range(len(texts)))
+    found = find_leaks(documents(spark, texts), table(spark, ITEMS, items))
+    assert_same_rows(found.select("doc_id", F.explode("leaks.item_id")), expected)
+
+
+def test_a_short_opening_of_an_item_is_not_taken_for_its_question(spark):
+    benchmark = table(spark, "item_id bigint, text string", [(1, f"Listen. {ANSWER}")])
+    found = find_leaks(documents(spark, [f"Listen {prose(1, 50)}", ANSWER]), benchmark)
+    assert_same_rows(found.select("doc_id", "leaks.question_overlap"), [(0, []), (1, [7 / 8])])
+
+
 def test_clean_rows_stay_as_they_are_without_a_shuffle(spark):
     rows = [(None, "clean", "x"), (None, "clean", "x"), (1, None, None), (1, QUESTION, "y")]
     corpus = table(spark, "doc_id bigint, text string, leaks string", rows)
