@@ -1,6 +1,7 @@
 """A BM25 inverted index that finds all entries above a score by block-max WAND (Ding and Suel, 2011)."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,15 @@ BLOCK_POSTINGS = 16
 ROUNDING = 1e-9
 
 
+class Statistics(NamedTuple):
+    """How many ``entries`` and ``words`` a collection has, and how many entries have each of some sorted ``terms``."""
+
+    entries: int
+    words: int
+    terms: np.ndarray
+    having: np.ndarray
+
+
 class Bm25Index:
     """An index of entries, given as the hashes of their words and the number of words in each.
 
@@ -115,12 +125,22 @@ class Bm25Index:
         return cursors
 
 
-def word_weights(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The BM25 weight of each word in its entry. The repeats of a term share that term's weight."""
-    entries, terms, postings = _postings(np.unique(words, return_inverse=True)[1], lengths)
-    repeats, having = np.bincount(postings), np.bincount(terms)[terms]
-    rarity = np.log1p((len(lengths) - having + 0.5) / (having + 0.5))
-    damping = K1 * (1 - B + B * lengths[entries] * len(lengths) / max(lengths.sum(), 1))
+def statistics_of(words: np.ndarray, lengths: np.ndarray) -> Statistics:
+    """The statistics of just these entries."""
+    terms, numbers = np.unique(words, return_inverse=True)
+    return Statistics(len(lengths), len(words), terms, np.bincount(_postings(numbers, lengths)[1]))
+
+
+def word_weights(words: np.ndarray, lengths: np.ndarray, statistics: Statistics | None = None) -> np.ndarray:
+    """The BM25 weight of each word in its entry. The repeats of a term share that term's weight.
+
+    Entries that are only some of a collection need the ``statistics`` of all of it.
+    """
+    whole = statistics or statistics_of(words, lengths)
+    entries, terms, postings = _postings(whole.terms.searchsorted(words), lengths)
+    repeats, having = np.bincount(postings), whole.having[terms]
+    rarity = np.log1p((whole.entries - having + 0.5) / (having + 0.5))
+    damping = K1 * (1 - B + B * lengths[entries] * whole.entries / max(whole.words, 1))
     return (rarity * (K1 + 1) / (repeats + damping))[postings]
 
 

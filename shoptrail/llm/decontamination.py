@@ -2,9 +2,9 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.bm25 import Bm25Index, word_weights
+from shoptrail.llm.bm25 import Bm25Index, Statistics, statistics_of, word_weights
 from shoptrail.llm.hashing import hash_windows
-from shoptrail.llm.ragged import offsets_of, owners, ranges, row_sums
+from shoptrail.llm.ragged import bounded_slices, offsets_of, owners, ranges, row_sums
 from shoptrail.llm.words import AT_PUNCTUATION, Words, split_words, with_measures
 from shoptrail.sources.scratch import store, unique_name
 
@@ -40,6 +40,7 @@ class LeakRules:
     A leak's score is the greatest share of a part's best possible BM25 score that a passage reaches.
 
     About ``index_bytes`` of item text are indexed at once; a larger benchmark takes several passes.
+    Words are weighed over the whole benchmark, so the number of passes changes no result.
     """
 
     part_words: int = 64
@@ -99,12 +100,12 @@ class LeakFinder:
     or a quote. A part's threshold is the least that a leak can score on it, so every leak is retrieved.
     """
 
-    def __init__(self, items: list[tuple], rules: LeakRules):
+    def __init__(self, items: list[tuple], rules: LeakRules, statistics: Statistics | None = None):
         self.rules, self.item_ids = rules, [item_id for item_id, *_ in items]
         words = _item_words([texts for _, *texts in items], rules)
         self.words, self.offsets = words.hashes(), words.offsets
         self.parts = parts = _Parts(self.words, self.offsets[::2], rules)
-        self.weights = word_weights(parts.words, parts.lengths)
+        self.weights = word_weights(parts.words, parts.lengths, statistics)
         self.index = Bm25Index(parts.words, parts.lengths, self.weights, units=self._thresholds())
         width = min(rules.run_words, rules.quote_words)
         self.runs = {width: np.unique(hash_windows(self.words, width))}
@@ -204,10 +205,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = Le
     texts = ["question", "answer"] if {"question", "answer"} <= set(benchmark.columns) else ["text"]
     items = store(benchmark.select(F.col("item_id").cast("bigint"), *texts).distinct())
     passes = 1 + (items.agg(F.sum(F.octet_length(F.concat_ws("", *texts)))).first()[0] or 0) // rules.index_bytes
+    items = items.withColumn("pass", F.pmod(F.xxhash64(*items.columns), F.lit(passes)))
     found, earlier = unique_name("found"), F.array()
-    for number in range(passes):
-        rows = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(passes)) == number).collect()
-        finder = LeakFinder(rows, rules)
+    for number, statistics in enumerate(_statistics_by_pass(items.select("pass", *texts), passes, rules)):
+        finder = LeakFinder(items.where(F.col("pass") == number).drop("pass").collect(), rules, statistics)
         # Storing each pass keeps a task from holding all the indexes at once.
         searched = with_measures(store(documents) if number else documents, finder.find, f"{found} {LEAKS}")
         documents, earlier = searched.withColumn("leaks", F.concat(earlier, found)).drop(found), F.col("leaks")
@@ -220,6 +221,40 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rules: LeakRul
     return find_leaks(wrapped, benchmark, rules).where(~F.col("contaminated")).select("document.*")
 
 
+def _statistics_by_pass(items: DataFrame, passes: int, rules: LeakRules) -> Iterator[Statistics]:
+    """The statistics of the parts of all (pass, texts...) rows. Each pass gets those of just its own terms."""
+    counts = items.mapInArrow(partial(_count_terms, rules), "pass bigint, term bigint, parts bigint, words bigint")
+    sums = (F.sum(name).alias(name) for name in ("parts", "words"))
+    counts = store(counts.groupBy("term").agg(*sums, F.collect_set("pass").alias("passes")))
+    totals = counts.where(F.col("term").isNull()).select("parts", "words").first() or (0, 0)
+    for number in range(passes):
+        own = counts.dropna(subset="term").where(F.array_contains("passes", number)).select("term", "parts").toArrow()
+        terms, order = np.unique(own["term"].to_numpy().view(np.uint64), return_index=True)
+        yield Statistics(*totals, terms, own["parts"].to_numpy()[order])
+
+
+def _count_terms(rules: LeakRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many parts have each term. Under the null term, how many parts and words there are in all."""
+    for batch in batches:
+        sizes = sum(pc.binary_length(texts).fill_null(0).to_numpy() for texts in batch.columns[1:])
+        for rows in bounded_slices(sizes, rules.index_bytes):
+            by_pass = defaultdict(list)
+            for number, *texts in zip(*batch[rows].to_pydict().values()):
+                by_pass[number].append(texts)
+            for number, items in by_pass.items():
+                words = _item_words(items, rules)
+                parts = _Parts(words.hashes(), words.offsets[::2], rules)
+                counted = statistics_of(parts.words, parts.lengths)
+                yield pa.record_batch(
+                    {
+                        "pass": np.full(len(counted.terms) + 1, number),
+                        "term": pa.concat_arrays([pa.array(counted.terms.view(np.int64)), pa.nulls(1, pa.int64())]),
+                        "parts": np.append(counted.having, counted.entries),
+                        "words": np.append(np.zeros_like(counted.having), counted.words),
+                    }
+                )
+
+
 def _item_words(items: list[Sequence], rules: LeakRules) -> Words:
     """The words of each item's question and answer in turn. An opening such as "Hello." is no question of its own."""
     words = _words(pa.array([text or "" for texts in items for text in _question_and_answer(*texts)], pa.string()))

@@ -105,6 +105,17 @@ def test_a_short_opening_of_an_item_is_not_taken_for_its_question(spark):
     assert_same_rows(found.select("doc_id", "leaks.question_overlap"), [(0, []), (1, [7 / 8])])
 
 
+def test_scores_of_partial_matches_do_not_depend_on_the_number_of_passes(spark):
+    corpus = documents(spark, [question for _, question, answer in BENCHMARK if answer])
+    benchmark = table(spark, ITEMS, BENCHMARK)
+    one, several = (
+        find_leaks(corpus, benchmark, rules).select("doc_id", F.inline("leaks"))
+        for rules in (LeakRules(), LeakRules(index_bytes=3000))
+    )
+    assert one.where("score < 0.99").count() >= 30
+    assert_same_rows(several, one)
+
+
 def test_clean_rows_stay_as_they_are_without_a_shuffle(spark):
     rows = [(None, "clean", "x"), (None, "clean", "x"), (1, None, None), (1, QUESTION, "y")]
     corpus = table(spark, "doc_id bigint, text string, leaks string", rows)
