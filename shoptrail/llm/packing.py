@@ -9,11 +9,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.ragged import from_binary, offsets_of, run_offsets, to_binary, to_lists
-from shoptrail.llm.round_robin import DeficitRoundRobin
+from shoptrail.llm.ragged import (
+    bounded_slices,
+    from_binary,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    to_binary,
+    to_lists,
+)
+from shoptrail.llm.round_robin import DeficitRoundRobin, SharedQueue
 from shoptrail.llm.tokens import Tokenizer
 from shoptrail.llm.words import chunks
 from shoptrail.operators.numbering import sorted_ranges
+from shoptrail.operators.skew import look_up
 from shoptrail.sources.scratch import store
 
 WINDOW = 2048
@@ -21,6 +31,7 @@ END_ID = 1
 MAX_QUEUES = 64
 # The more text is encoded at once, the more of its words are repeats that cost nothing.
 ENCODED_AT_ONCE = 10 * 2**20
+TOKENS_PLACED_AT_ONCE = 2**18
 
 PIECE_SCHEMA = """
     doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint,
@@ -44,8 +55,9 @@ def pack_documents(
 
     Each source is a queue of its documents in order of doc_id, served by deficit round-robin.
     ``shares`` gives named sources their part of every sequence for as long as they last. The other
-    sources divide the rest by their sizes, so by default each sequence mirrors the corpus. Sources
-    that are null, or neither named nor among the ``max_queues`` with most documents, share a queue.
+    sources divide the rest by their sizes, so by default each sequence mirrors the corpus. Null
+    counts as one source. Sources that are neither named nor among the ``max_queues`` with most text
+    get their parts from a second level of round-robin, for which no machine has to list them all.
     The result does not depend on how the input is partitioned.
     """
     shares = dict(shares or {})
@@ -53,7 +65,7 @@ def pack_documents(
         raise ValueError("window and shares must be positive, and the shares may add up to at most 1")
     documents = documents.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), "text")
     sources = _queued_sources(documents, shares, max_queues)
-    order = [F.col("queue"), F.col("doc_id"), F.xxhash64("source", "text")]
+    order = [F.col("queue"), F.col("source"), F.col("doc_id"), F.xxhash64("source", "text")]
     queued = sorted_ranges(documents.withColumn("queue", _queue_number(sources)), order)
 
     id_type = np.min_scalar_type(max(tokenizer.size - 1, end_id))
@@ -61,12 +73,19 @@ def pack_documents(
     encoded = store(encoded.withColumn("range", F.spark_partition_id()))
 
     # Ranges follow the queues, so there are no more of these sums than ranges and queues together.
-    lengths, range_starts = [0] * (len(sources) + 1), {}
+    lengths, range_starts = [0] * (len(sources) + 2), {}
     for queue, number, tokens in sorted(encoded.groupBy("queue", "range").sum("doc_tokens").collect()):
         range_starts[queue, number] = lengths[queue]
         lengths[queue] += tokens
-    schedule = DeficitRoundRobin(lengths, _weights([None, *sources], lengths, shares), window)
-    return encoded.mapInArrow(partial(_cut_pieces, schedule, range_starts, id_type), PIECE_SCHEMA)
+    schedule = DeficitRoundRobin(lengths, _weights([None, *sources, None], lengths, shares), window)
+    shared = SharedQueue(schedule, len(sources) + 1)
+    large, small = encoded.where(F.col("queue") < shared.queue), encoded.where(F.col("queue") == shared.queue)
+    pieces = large.mapInArrow(partial(_cut_pieces, schedule, range_starts, id_type), PIECE_SCHEMA)
+    if not shared.length:
+        return pieces
+    extent = F.min(F.struct("range", "place")).alias("source_start"), F.sum("doc_tokens").alias("source_tokens")
+    small = look_up(small, small.groupBy("source").agg(*extent), ["source"])
+    return pieces.union(small.mapInArrow(partial(_cut_shared_pieces, shared, range_starts, id_type), PIECE_SCHEMA))
 
 
 def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -85,14 +104,15 @@ def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0)
 
 
 def _queued_sources(documents: DataFrame, shares: Mapping[str, float], max_queues: int) -> list[str]:
-    sizes = documents.dropna(subset="source").groupBy("source").count()
-    return sorted({*shares, *(row.source for row in sizes.orderBy(F.desc("count"), "source").take(max_queues))})
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
+    sizes = documents.dropna(subset="source").groupBy("source").agg(size.alias("size"))
+    return sorted({*shares, *(row.source for row in sizes.orderBy(F.desc("size"), "source").take(max_queues))})
 
 
 def _queue_number(sources: list[str]) -> Column:
-    """A source's own queue, from 1, or the shared queue 0."""
+    """A source's own queue, from 1 or 0 for null, or else the shared queue that follows those."""
     own = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
-    return F.coalesce(own, F.lit(0)).cast("int")
+    return F.when(own == 0, len(sources) + 1).otherwise(F.coalesce(own, F.lit(0))).cast("int")
 
 
 def _weights(sources: list[str | None], lengths: list[int], shares: Mapping[str, float]) -> list[float]:
@@ -131,20 +151,48 @@ def _cut_pieces(
             rounds, turn_starts, turn_offsets = schedule.turns(queues[first], origin, origin + len(ids))
             turn_starts = turn_starts - origin
             cuts = np.union1d(document_starts, turn_starts[1:])
-            document = np.searchsorted(document_starts, cuts[:-1], "right") - 1
             turn = np.searchsorted(turn_starts, cuts[:-1], "right") - 1
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"].take(document),
-                    "source": rows["source"].take(document),
-                    "start": cuts[:-1] - document_starts[document],
-                    "length": np.diff(cuts),
-                    "doc_tokens": rows["doc_tokens"].take(document),
-                    "sequence_id": rounds[turn],
-                    "offset": turn_offsets[turn] + cuts[:-1] - turn_starts[turn],
-                    "ids": to_binary(ids.astype("<u4"), cuts),
-                }
-            )
+            yield _pieces(rows, id_type, cuts, rounds[turn], turn_offsets[turn] + cuts[:-1] - turn_starts[turn])
+
+
+def _cut_shared_pieces(
+    shared: SharedQueue, range_starts: Mapping[tuple, int], id_type: np.dtype, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Cut each document of the shared queue wherever one of its source's turns begins."""
+
+    def in_queue(numbers: pa.Array, places: pa.Array) -> np.ndarray:
+        return places.to_numpy() + [range_starts[shared.queue, number] for number in numbers.to_pylist()]
+
+    for batch in batches:
+        for some in bounded_slices(batch["doc_tokens"].to_numpy(), TOKENS_PLACED_AT_ONCE):
+            rows = batch[some]
+            sizes, starts = rows["doc_tokens"].to_numpy(), in_queue(*rows["source_start"].flatten())
+            document, stops = owners(sizes), starts + rows["source_tokens"].to_numpy()
+            tokens = ranges(in_queue(rows["range"], rows["place"]) - starts, sizes), starts[document], stops[document]
+            rounds = shared.round_of(*tokens)
+            cuts = run_offsets(document, rounds)
+            offsets = shared.offsets(*(column[cuts[:-1]] for column in (rounds, *tokens)))
+            yield _pieces(rows, id_type, cuts, rounds[cuts[:-1]], offsets)
+
+
+def _pieces(
+    rows: pa.RecordBatch, id_type: np.dtype, cuts: np.ndarray, rounds: np.ndarray, offsets: np.ndarray
+) -> pa.RecordBatch:
+    """The pieces between ``cuts`` in the joined ids of some documents."""
+    ids, document_starts = from_binary(rows["ids"], id_type)
+    document = np.searchsorted(document_starts, cuts[:-1], "right") - 1
+    return pa.record_batch(
+        {
+            "doc_id": rows["doc_id"].take(document),
+            "source": rows["source"].take(document),
+            "start": cuts[:-1] - document_starts[document],
+            "length": np.diff(cuts),
+            "doc_tokens": rows["doc_tokens"].take(document),
+            "sequence_id": rounds,
+            "offset": offsets,
+            "ids": to_binary(ids.astype("<u4"), cuts),
+        }
+    )
 
 
 def _joined_ids(pieces: pa.Array) -> pa.Array:

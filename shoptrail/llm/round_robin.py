@@ -48,18 +48,60 @@ class DeficitRoundRobin:
 
         For each turn: its round, its first token in the queue, and its offset in the window.
         """
-        earliest, latest = self._round_of(queue, np.array([start, stop - 1]))
+        earliest, latest = self.round_of(queue, np.array([start, stop - 1]))
         if latest - earliest < stop - start:
             rounds = np.arange(earliest, latest + 1)
         else:
-            rounds = np.unique(self._round_of(queue, np.arange(start, stop)))
+            rounds = np.unique(self.round_of(queue, np.arange(start, stop)))
         (first, before), (following, after) = self.sent(queue, rounds), self.sent(queue, rounds + 1)
         sends = following > first
         return rounds[sends], first[sends], (after - before)[sends]
 
-    def _round_of(self, queue: int, tokens: np.ndarray) -> np.ndarray:
-        """The round in which each token is sent, found bit by bit."""
+    def round_of(self, queue: int, tokens: np.ndarray) -> np.ndarray:
+        """The round in which each token is sent, found bit by bit unless listing all rounds is less work."""
+        if self.rounds < len(tokens) * self.rounds.bit_length():
+            return self.sent(queue, np.arange(1, self.rounds))[0].searchsorted(tokens, "right")
         rounds = np.zeros_like(tokens)
         for bit in reversed(range(self.rounds.bit_length())):
             rounds = rounds + 2**bit * (self.sent(queue, rounds + 2**bit)[0] <= tokens)
         return rounds
+
+
+class SharedQueue:
+    """A second level of round-robin, which divides the turns of one queue among any number of sources.
+
+    The sources lie end to end in the queue. Its slots are dealt to all even places before all odd
+    ones, and so again within each half, so any stretch of slots is spread evenly over the queue. A
+    source sends its next token whenever one of its places is dealt a slot. It thus gets its share of
+    every window to within a few tokens, and its turns follow from its own bounds alone.
+    """
+
+    def __init__(self, schedule: DeficitRoundRobin, queue: int):
+        self.schedule, self.queue, self.length = schedule, queue, schedule.lengths[queue]
+
+    def round_of(self, tokens: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The round of each token, numbered within its source, which lies from its start to before its stop."""
+        slots, length = np.zeros_like(tokens), self.length
+        for _ in range(self.length.bit_length()):
+            evens = (stops + 1 >> 1) - (starts + 1 >> 1)
+            is_even = tokens < evens
+            slots += ~is_even * (length + 1 >> 1)
+            tokens = tokens - ~is_even * evens
+            starts, stops, length = (bound + is_even >> 1 for bound in (starts, stops, length))
+        return self.schedule.round_of(self.queue, slots)
+
+    def offsets(self, rounds: np.ndarray, tokens: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Where those tokens lie in their windows, in each of which a source's tokens stay together."""
+        (first, before), (following, after) = (self.schedule.sent(self.queue, n) for n in (rounds, rounds + 1))
+        return after - before + self._dealt(following, starts) - self._dealt(first, stops) + tokens
+
+    def _dealt(self, slots: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """How many of the first ``slots`` go to the first ``places``."""
+        dealt, length = np.zeros_like(slots), self.length
+        for _ in range(self.length.bit_length() + 1):
+            evens = length + 1 >> 1
+            is_even = slots < evens
+            dealt += ~is_even * (places + 1 >> 1)
+            slots = slots - ~is_even * evens
+            places, length = (bound + is_even >> 1 for bound in (places, length))
+        return dealt

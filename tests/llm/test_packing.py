@@ -110,6 +110,19 @@ def test_every_window_has_the_target_mixture_while_the_sources_last(spark, token
         assert sizes == pytest.approx([60, 13.3, 26.7] if number < 50 else [0, 33.3, 66.7], abs=1.5)
 
 
+def test_each_of_many_sources_has_its_share_of_every_window(spark, tokenizer, as_if_huge):
+    rows = [(n, f"site{n // 2}", " a" * 99) for n in range(400)] + [(400, "book", " a" * 9999)]
+    pieces = pack_documents(table(spark, CORPUS, rows), tokenizer, window=2500).collect()
+    sizes, places = Counter(), defaultdict(list)
+    for piece in sorted(pieces):
+        sizes[piece.source, piece.sequence_id] += piece.length
+        places[piece.source] += [2500 * piece.sequence_id + piece.offset + n for n in range(piece.length)]
+    for source, own in places.items():
+        target = pytest.approx([500] * 20, abs=1.5) if source == "book" else pytest.approx([10] * 20, abs=4)
+        assert [sizes[source, number] for number in range(20)] == target and own == sorted(own)
+    assert sorted(sum(places.values(), [])) == list(range(50_000))
+
+
 @pytest.mark.parametrize(("words", "last"), [(8, [257, 257, 1, 0, 0, 0]), (9, [257, 257, 257, 1])])
 def test_the_last_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, tokenizer, words, last):
     pieces = pack_documents(table(spark, CORPUS, [(1, "s", " a" * words)]), tokenizer, window=6)
