@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.hash_arrays import HashArrays
-from shoptrail.llm.parcels import PARCEL_SCHEMA, add_up, deal, fold, gather
+from shoptrail.llm.hashing import sort_order
 from shoptrail.llm.ragged import run_offsets
+from shoptrail.llm.shards import map_shards, row_schema, to_rows
 from shoptrail.llm.words import chunks, split_words
 from shoptrail.operators.skew import task_count
 from shoptrail.sources.scratch import store, workspace
@@ -25,6 +25,8 @@ TEXT_BYTES_PER_SHARD = 32 * 2**20
 # The most files of a table that keeps only frequent items.
 MOST_BOUNDED_SHARDS = 4096
 
+COUNT_FIELDS = "item", "count"
+
 
 @dataclass(frozen=True)
 class Frequencies:
@@ -64,17 +66,18 @@ def count_items(
     shard_count = min(shard_count, MOST_BOUNDED_SHARDS) if most_items else shard_count
     table, room = HashArrays(folder, shard_count, fields=2), (most_items or 2**62) // shard_count
 
-    def by_count(records: np.ndarray) -> np.ndarray:
-        sums = add_up(records, key_fields=1, key=itemgetter(0))
+    def by_count(parts: list[np.ndarray]) -> np.ndarray:
+        sums = np.hstack(parts)
+        sums = sums.take(sort_order(sums[0]), axis=1)
         return sums.take(np.argsort(-sums[1], kind="stable")[:room], axis=1)
 
-    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+    def counted(held: list[np.ndarray]) -> list[pa.RecordBatch]:
         hashes = np.concatenate(held)
         held.clear()
         hashes.sort()
         runs = run_offsets(hashes)
         items = hashes[runs[:-1]].view(np.int64)
-        return deal(np.stack([items, np.diff(runs)]), table.shard_of(items), shard_count)
+        return to_rows(np.stack([items, np.diff(runs)]), table.shard_of(items), COUNT_FIELDS)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -82,18 +85,23 @@ def count_items(
             for hashes in hashes_in(batch):
                 held.append(hashes)
                 if sum(map(len, held)) >= COUNTED_AT_ONCE:
-                    yield counted(held)
+                    yield from counted(held)
         if held:
-            yield counted(held)
+            yield from counted(held)
 
     def receive(shard: int, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = fold(parts, 2, by_count)
+        held = []
+        for part in parts:
+            held.append(part)
+            if sum(some.shape[1] for some in held) > 2 * room:
+                held = [by_count(held)]
+        hashes, counts = by_count(held)
         ids = FIRST_ID + shard + shard_count * np.arange(len(counts))
         table.write_shard(shard, hashes, np.stack([ids, counts]))
         yield pa.record_batch({"size": [len(ids)], "total": [counts.sum()], "id": [ids.max(initial=0)]})
 
-    parcels = rows.mapInArrow(send, PARCEL_SCHEMA)
-    shards = gather(parcels, shard_count, receive, "size bigint, total bigint, id bigint")
+    sums = rows.mapInArrow(send, row_schema(COUNT_FIELDS))
+    shards = map_shards(sums, shard_count, receive, "size bigint, total bigint, id bigint", summed=["count"])
     # Storing the summaries releases the shuffle files, which would else wait for a garbage collection.
     with workspace(rows.sparkSession) as scratch:
         totals = store(shards, scratch).agg(F.sum("size"), F.sum("total"), F.max("id"), F.max("size") < room)

@@ -11,7 +11,7 @@ of one, of two, and of more.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,21 +20,21 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.frequencies import Frequencies
 from shoptrail.llm.hash_arrays import HashArrays
-from shoptrail.llm.hashing import hash_columns
-from shoptrail.llm.parcels import PARCEL_SCHEMA, add_up, deal, fold, gather, waves
-from shoptrail.llm.ragged import offsets_of, ranges
+from shoptrail.llm.hashing import hash_columns, sort_order
+from shoptrail.llm.ragged import offsets_of, ranges, run_offsets
+from shoptrail.llm.shards import map_shards, row_schema, to_rows
 from shoptrail.llm.words import chunks, split_words
 from shoptrail.operators.skew import task_count
 from shoptrail.sources import files
 from shoptrail.sources.scratch import store, workspace
 
 START, END = 1, 2
-FOLLOWER_FIELDS = 4
+FOLLOWERS = "followers", "seen_once", "seen_twice", "seen_more"
+FOLLOWER_FIELDS = len(FOLLOWERS)
 TOKENS_PER_SHARD = 500_000
 # A tally describes all n-grams of one length and model: the sum of their counts, and how many have
 # a count of one, two, three, four, and more.
 TALLY_FIELDS = 6
-FINISHED_SCHEMA = f"{PARCEL_SCHEMA}, tally array<bigint>"
 
 
 def count_ngrams(
@@ -52,22 +52,18 @@ def count_ngrams(
         for length in range(1, order + 1)
     ]
     tallies = np.zeros((order, models, TALLY_FIELDS), np.int64)
-    parcels = texts.mapInArrow(partial(_longest_grams, vocabulary, tables), PARCEL_SCHEMA)
+    grams = texts.mapInArrow(partial(_longest_grams, vocabulary, tables), row_schema(_fields(tables)))
     with workspace(spark) as scratch:
         for length in range(order, 0, -1):
             least_stored = 2 if implicit_singletons and length == order else 0
             finish = partial(_finish_shard, tables[:length], least_stored)
-            shard_count = tables[length - 1].shard_count
-            # Stored parcels are on disk twice while they are shuffled, so those go in two waves.
-            parts = [
-                store(gather(parcels, shard_count, finish, FINISHED_SCHEMA, wave), scratch)
-                for wave in waves(shard_count, 2 if 1 < length < order else 1)
-            ]
-            finished = reduce(DataFrame.union, parts)
+            schema = f"{row_schema(_fields(tables[: length - 1]))}, tally array<bigint>"
+            summed = _fields(tables[:length])[length + 1 :]
+            finished = store(map_shards(grams, tables[length - 1].shard_count, finish, schema, summed), scratch)
             sums = [F.sum(F.col("tally")[1 + field]) for field in range(TALLY_FIELDS)]
             for model, *tally in finished.dropna(subset="tally").groupBy(F.col("tally")[0]).agg(*sums).collect():
                 tallies[length - 1, model] = tally
-            parcels = finished.select("shard", "parcel").dropna()
+            grams = finished.drop("tally").dropna(subset="shard")
     return tables, tallies
 
 
@@ -97,14 +93,35 @@ def _longest_grams(
             for back in range(order):
                 records[order - 1 - back] = sequence[places - back]
             records[order] = np.repeat(models.to_numpy(), words.counts + 1)
-            yield _sums_for(tables, records)
+            yield from _sums_for(tables, records)
 
 
-def _sums_for(tables: list[HashArrays], records: np.ndarray) -> pa.RecordBatch:
-    """Parcels that take the sums of ``records`` to the shards of the last of the tables."""
+def _fields(tables: list[HashArrays]) -> list[str]:
+    """The fields of a record for the last of the tables."""
+    if not tables:
+        return []
+    return [*(f"word{place}" for place in range(len(tables))), "model", "count", *FOLLOWERS[: tables[-1].fields - 1]]
+
+
+def _sums_for(tables: list[HashArrays], records: np.ndarray) -> list[pa.RecordBatch]:
+    """Rows that take the sums of ``records`` to the shards of the last of the tables, sorted to compress well."""
     key_fields = len(tables) + 1
-    sums = add_up(records, key_fields, gram_hashes)
-    return deal(sums, tables[-1].shard_of(gram_hashes(sums[:key_fields])), tables[-1].shard_count)
+    sums = _add_up(records, key_fields)
+    shards = tables[-1].shard_of(gram_hashes(sums[:key_fields]))
+    order = sort_order(shards * (sums[0].max(initial=0) + 1) + sums[0])
+    return to_rows(sums.take(order, axis=1), shards[order], _fields(tables))
+
+
+def _add_up(records: np.ndarray, key_fields: int) -> np.ndarray:
+    """One record for each value of the leading fields, with the sums of the other fields."""
+    keys = gram_hashes(records[:key_fields])
+    order = sort_order(keys)
+    ends = run_offsets(keys[order])[1:] - 1
+    totals = np.empty((len(records), len(ends)), np.int64)
+    totals[:key_fields] = records[:key_fields].take(order[ends], axis=1)
+    for field in range(key_fields, len(records)):
+        totals[field] = np.diff(np.cumsum(records[field][order])[ends], prepend=0)
+    return totals
 
 
 def _finish_shard(
@@ -112,19 +129,20 @@ def _finish_shard(
 ) -> Iterator[pa.RecordBatch]:
     """Store one shard of the last table. Returns its tallies and what it adds to the table before."""
     length, table = len(tables), tables[-1]
-    records = fold(parts, length + 1 + table.fields, partial(add_up, key_fields=length + 1, key=gram_hashes))
+    records = np.hstack(list(parts))
     stored = records[:, records[length + 1] >= least_stored] if least_stored else records
     table.write_shard(shard, gram_hashes(stored[: length + 1]), stored[length + 1 :])
 
     *words, models, counts = records[: length + 2].compress(records[length + 1] > 0, axis=1)
     classes = [counts == count for count in (1, 2, 3, 4)]
-    tallies = add_up(np.stack([models, counts, *classes, counts > 4]), 1, hash_columns).T.tolist()
-    schema = pa.schema({"shard": pa.int64(), "parcel": pa.binary(), "tally": pa.list_(pa.int64())})
+    tallies = _add_up(np.stack([models, counts, *classes, counts > 4]), 1).T.tolist()
+    fields = dict.fromkeys(_fields(tables[:-1]), pa.int64())
+    schema = pa.schema({"shard": pa.int32(), **fields, "tally": pa.list_(pa.int64())})
     yield pa.RecordBatch.from_pylist([{"tally": tally} for tally in tallies], schema)
     if length > 1:
         shorter = np.zeros((length + 1 + FOLLOWER_FIELDS, 2 * len(counts)), np.int64)
         suffixes, prefixes = np.hsplit(shorter, 2)
         suffixes[:length], suffixes[length] = [*words[1:], models], 1
         prefixes[:length], prefixes[length + 1 :] = [*words[:-1], models], [counts, *classes[:2], counts > 2]
-        parcels = _sums_for(tables[:-1], shorter)
-        yield parcels.append_column("tally", pa.nulls(len(parcels), schema.field("tally").type))
+        for rows in _sums_for(tables[:-1], shorter):
+            yield rows.append_column("tally", pa.nulls(len(rows), schema.field("tally").type))

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.frequencies import Frequencies, count_items
 from shoptrail.llm.hashing import distinct, hash_columns, mix, sort_order
-from shoptrail.llm.parcels import PARCEL_SCHEMA, deal, gather
 from shoptrail.llm.ragged import bounded_slices, from_binary, owners, ranges, row_sums, run_offsets
+from shoptrail.llm.shards import map_shards, row_schema, to_rows
 from shoptrail.llm.words import chunks
 from shoptrail.operators.skew import HeavyKeys, Lookup, task_count
 from shoptrail.sources import files
@@ -40,6 +40,7 @@ FIRST_QUOTA, QUOTA_GROWTH = 3, 32
 PROPOSAL_SCHEMA = "set_id bigint, partner bigint"
 # The fields of a posting. REST counts the set's tokens from this one on; LOW and HIGH are the signatures.
 TOKEN, CELL, SIZE, REST, DOCUMENT, SET, LOW, HIGH, ROLE = range(9)
+POSTING_FIELDS = "token", "cell", "size", "rest", "doc_id", "set_id", "low", "high", "role"
 # The roles of a posting. PARTIAL marks a probe that sees only one slice of its list.
 PROBE, INDEXED, PARTIAL = 1, 2, 4
 
@@ -69,10 +70,10 @@ class SetJoin:
     def _matched(self, sets: DataFrame, folder: str) -> DataFrame:
         lists = self._count_prefixes(sets, folder)
         shard_count = max(task_count(sets.sparkSession), self._posting_count(lists, sets) // POSTINGS_PER_SHARD)
-        parcels = self._send(sets, shard_count, partial(self._to_own_slice, lists))
+        postings = self._send(sets, shard_count, partial(self._to_own_slice, lists))
         matches, quota = None, FIRST_QUOTA
         while True:
-            proposals = gather(parcels, shard_count, partial(self._propose, quota), PROPOSAL_SCHEMA)
+            proposals = map_shards(postings, shard_count, partial(self._propose, quota), PROPOSAL_SCHEMA)
             proposals = store(proposals.distinct(), folder)
             found = store(self._verified(proposals.dropna(), sets, folder), folder)
             matches = found if matches is None else matches.union(found)
@@ -84,8 +85,8 @@ class SetJoin:
             probed = self._count_prefixes(probes, folder)
             sets = store(self._in_lists_of(probed, sets), folder)
             to_cells = partial(self._to_all_cells, lists, probed)
-            parcels = self._send(probes, shard_count, partial(to_cells, PROBE))
-            parcels = parcels.union(self._send(sets, shard_count, partial(to_cells, INDEXED)))
+            postings = self._send(probes, shard_count, partial(to_cells, PROBE))
+            postings = postings.union(self._send(sets, shard_count, partial(to_cells, INDEXED)))
             quota *= QUOTA_GROWTH
 
     def _least_overlap(self, sizes: np.ndarray) -> np.ndarray:
@@ -125,15 +126,16 @@ class SetJoin:
         return sets.where(F.arrow_udf(is_listed, "boolean")("prefix"))
 
     def _send(self, sets: DataFrame, shard_count: int, route: partial) -> DataFrame:
-        """Parcels of the sets' postings, which ``route`` picks, copies and gives their cells and roles."""
+        """Rows of the sets' postings, which ``route`` picks, copies and gives their cells and roles."""
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for _, rows in chunks(batch["tokens"], batch):
                     postings = self._postings(rows, route)
-                    yield deal(postings, (hash_columns(postings[:SIZE]) % shard_count).view(np.int64), shard_count)
+                    shards = hash_columns(postings[:SIZE]) % shard_count
+                    yield from to_rows(postings, shards, POSTING_FIELDS)
 
-        return sets.drop("position").mapInArrow(send, PARCEL_SCHEMA)
+        return sets.drop("position").mapInArrow(send, row_schema(POSTING_FIELDS))
 
     def _postings(self, sets: pa.RecordBatch, route: partial) -> np.ndarray:
         tokens, offsets = from_binary(sets["tokens"], self.token_type)
@@ -165,7 +167,7 @@ class SetJoin:
 
     def _propose(self, quota: int, shard: int, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         """Up to ``quota`` partners for each probe, and a null partner for one that may have more."""
-        postings = np.hstack([np.zeros((ROLE + 1, 0), np.int64), *parts])
+        postings = np.hstack(list(parts))
         lists = distinct(hash_columns(postings[:SIZE]))[1] << 32
         order = sort_order(lists | postings[SIZE])
         postings, lists = postings.take(order, axis=1), lists[order]

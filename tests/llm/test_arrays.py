@@ -1,7 +1,6 @@
 """The array helpers that tasks use, against plain Python."""
 
 from collections import Counter
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import fs
 
-from shoptrail.llm import parcels
+from shoptrail.llm import frequencies
 from shoptrail.llm.hash_arrays import HashArrays
 from shoptrail.llm.hashing import mix, sort_order
+from shoptrail.llm.shards import map_shards, row_schema, to_rows
 from shoptrail.llm.task_files import SharedFolder
 from shoptrail.llm.words import chunks, split_words
-from tests.llm.support import ODD_TEXTS, words_of
+from tests.llm.support import ODD_TEXTS, documents, prose, words_of
+from tests.support import physical_plan
 
 INTEGERS = st.integers(-(2**63), 2**63 - 1) | st.integers(-3, 3)
 PROPERTY = settings(deadline=None, database=None, derandomize=True)
@@ -43,26 +44,27 @@ def test_chunks_are_bounded_and_cut_no_text():
     assert all(len(part) == 1 or len("".join(part).encode()) <= 50 for part in parts)
 
 
-@PROPERTY
-@given(st.lists(st.tuples(st.integers(0, 3), INTEGERS, INTEGERS)))
-def test_packed_records_unpack_as_they_were(rows):
-    columns = np.array(rows, np.int64).reshape(-1, 3).T.copy()
-    dealt = parcels.pack(columns[1:], columns[0]).to_pylist()
-    arrived = [(row["shard"], *record) for row in dealt for record in parcels.unpack(row["parcel"]).T.tolist()]
-    assert sorted(arrived) == sorted(rows)
-
+@pytest.mark.parametrize("shard_count", [1, 9])
+def test_records_reach_their_shards_as_they_were_and_empty_shards_are_visited(spark, shard_count):
+    def receive(shard, parts):
+        records = pa.array([sorted(np.hstack(list(parts)).T.tolist())], pa.list_(pa.list_(pa.int64())))
+        yield pa.record_batch({"shard": [shard], "records": records})
 
-def test_a_batch_is_split_few_ways_however_many_shards_there_are():
-    shards = np.arange(0, 10**8, 1000)
-    assert len(parcels.deal(shards[None], shards, shard_count=10**8)) <= parcels.FAN_OUT
+    values = [-(2**63), -1, 0, 0, 1, 2**40, 2**63 - 1]
+    records = np.array([np.repeat(values, 7), np.tile(values, 7)])
+    shards, fields = np.arange(49) * 3 % shard_count, ["one", "other"]
+    rows = spark.createDataFrame(pa.Table.from_batches(to_rows(records, shards, fields)), row_schema(fields))
+    arrived = map_shards(rows, shard_count, receive, "shard bigint, records array<array<bigint>>").collect()
+    assert sorted(arrived) == [(n, sorted(records[:, shards == n].T.tolist())) for n in range(shard_count)]
 
 
-def test_sums_are_the_same_when_merged_on_the_way(monkeypatch):
-    monkeypatch.setattr(parcels, "MERGE_RECORDS", 20)
-    keys = np.random.default_rng(1).integers(30, size=(9, 15))
-    parts = (np.stack([some, np.ones_like(some)]) for some in keys)
-    sums = parcels.fold(parts, 2, lambda records: parcels.add_up(records, 1, itemgetter(0)))
-    assert dict(sums.T.tolist()) == Counter(keys.ravel().tolist())
+def test_word_counts_are_a_spark_aggregate_with_one_shuffle(spark, tmp_path, monkeypatch):
+    texts, plans, store = [prose(seed, 200) for seed in range(9)], [], frequencies.store
+    monkeypatch.setattr(frequencies, "store", lambda rows, to: plans.append(physical_plan(rows)) or store(rows, to))
+    vocabulary = frequencies.count_words(store(documents(spark, texts)), tmp_path.as_uri())
+    expected = Counter(" ".join(texts).split())
+    assert vocabulary.find(split_words(pa.array(list(expected))).hashes())[1].tolist() == list(expected.values())
+    assert "HashAggregate" in plans[0] and plans[0].count("- Exchange") == 1
 
 
 @pytest.mark.parametrize("shard_count", [1, 7, 64])
