@@ -115,6 +115,16 @@ class Lookup:
         """The keys that a join with ``rows`` has to salt."""
         return HeavyKeys() if self.fits_in_memory else heavy_keys(rows, F.xxhash64(self.key))
 
+    def most_used(self, rows: DataFrame) -> DataFrame:
+        """The part of the table that ``rows`` name most often, in about half the size of a broadcast."""
+        uses = materialize(rows.groupBy(self.key).agg(F.count("*").alias("_uses")).where("_uses > 1"))
+        room, left_out = broadcast_bytes(rows.sparkSession) * self.size // (2 * self.bytes), 1
+        for count, keys in sorted(uses.groupBy("_uses").count().collect(), reverse=True):
+            if (room := room - keys) < 0:
+                left_out = count
+                break
+        return self.table.join(F.broadcast(uses.where(F.col("_uses") > left_out)), self.key, "left_semi")
+
     def join(self, rows: DataFrame, how: str = "inner", heavy: HeavyKeys | None = None) -> DataFrame:
         """``rows`` with the table's columns: by broadcast if it fits, else with the heavy keys salted.
 
