@@ -72,7 +72,7 @@ class Run:
 
         def store(folder: str) -> Step:
             rows, path = build(), files.join(folder, dataset)
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression="zstd")
             stored = self.spark.read.schema(rows.schema).parquet(path)
             metrics = measure(stored) if measure else {}
             return Step(name, self.run_id, path, inputs, metrics, dataset, stored.schema.toDDL())

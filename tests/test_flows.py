@@ -186,3 +186,9 @@ def test_another_model_and_a_sweep_reuse_the_prepared_sessions(spark, sample_dir
 def test_the_command_line_shows_a_query(spark, sample_dir, capsys):
     cli.main(["query", "quality.action_rule_differences", sample_dir])
     assert "quickview" in capsys.readouterr().out
+
+
+def test_the_datasets_of_a_run_store_hashes_in_little_more_than_half_their_text(spark, tmp_path):
+    hashes = spark.range(5000, numPartitions=1).selectExpr("sha2(string(id), 256) AS session_id_hash")
+    step = Run(spark, str(tmp_path), "flow", "run").dataset("step", "hashes", [], lambda: hashes)
+    assert sum(file.stat().st_size for file in Path(step.path).glob("*.parquet")) < 0.65 * 64 * 5000
