@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import warehouse_action
-from shoptrail.operators.skew import heavy_keys, look_up
+from shoptrail.operators.skew import heavy_keys, look_up, place_by
 from shoptrail.operators.timelines import slice_hash
 from shoptrail.sources.schemas import ORGANIZATION, SESSION_ID, SKU
 
@@ -55,9 +55,9 @@ def _by_slice(flattened: DataFrame, on_ordinary: Transform, on_heavy: Transform)
     key = _slice()
     heavy = heavy_keys(events, key)
     if not heavy:
-        return on_ordinary(events.repartition(key))
+        return on_ordinary(place_by(events, key))
     marked = heavy.mark(events, key)
-    ordinary = on_ordinary(marked.where("NOT _heavy").select(*columns).repartition(key))
+    ordinary = on_ordinary(place_by(marked.where("NOT _heavy").select(*columns), key))
     return ordinary.unionByName(on_heavy(marked.where("_heavy").select(*columns)))
 
 

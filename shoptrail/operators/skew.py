@@ -1,5 +1,6 @@
 """Keeping work evenly spread when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ DEFAULT_LIMITS = {
     "smallInputRows": 500_000,
     # A key with about this many rows is kept from landing on one task.
     "heavyKeyRows": 200_000,
+    # A task that sorts or aggregates wide rows, such as events, gets about this many.
+    "taskRows": 200_000,
     # Up to this many products, scoring them all costs less than finding out which to skip.
     "unprunedProducts": 8_192,
 }
@@ -60,6 +63,17 @@ def is_small(rows: DataFrame) -> bool:
     return _source_rows(rows) <= limit(rows.sparkSession, "smallInputRows")
 
 
+def place_by(rows: DataFrame, key: Column) -> DataFrame:
+    """Shuffle ``rows`` by ``key`` into partitions whose number grows with the rows of their sources.
+
+    Spark would size them by compressed bytes, which say little about the memory that the rows take.
+    """
+    if is_small(rows):
+        return rows.repartition(key)
+    needed = math.ceil(_source_rows(rows) / limit(rows.sparkSession, "taskRows"))
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, needed), key)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a scan that has too few splits to keep the cores busy with costly per-row work."""
     size, cores = _source_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism

@@ -84,3 +84,14 @@ def test_crowded_moments_count_variants_and_survivors(spark):
     rows += [landed("b", 1, None, ""), landed("b", 1, None), landed("alone", 1, "pageview")]
     expected = [("a", "o", at(1), 4, 3, "event_product", 2), ("b", "o", at(1), 2, 2, None, 0)]
     assert_same_rows(crowded_moments(flattened(spark, rows)), expected)
+
+
+def test_more_events_are_deduplicated_by_more_tasks(spark, as_if_huge):
+    events = flattened(spark, [landed(f"s{n // 2}", 0, "pageview") for n in range(240)])
+    spark.conf.set("spark.shoptrail.taskRows", "20")
+    try:
+        moments = crowded_moments(events)
+    finally:
+        spark.conf.unset("spark.shoptrail.taskRows")
+    assert moments.rdd.getNumPartitions() == 12
+    assert_same_rows(moments, [(f"s{n}", "o", at(0), 2, 1, "pageview", 2) for n in range(120)])
