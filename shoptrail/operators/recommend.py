@@ -137,6 +137,8 @@ def _vector_totals(recent: DataFrame, views: DataFrame, index: ProductIndex, hea
     products = index.products
     sums = F.count("vector").alias("size"), vector_sum("vector", index.dimension).alias("total")
     at_hand = products.table if products.fits_in_memory else products.most_used(views)
+    if at_hand is None:
+        return products.join(recent, "left", heavy).groupBy("_key", "last_sku").agg(*sums)
     totals = recent.join(F.broadcast(at_hand), SKU, "left").groupBy("_key", "last_sku").agg(*sums)
     if products.fits_in_memory:
         return totals

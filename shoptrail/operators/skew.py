@@ -32,6 +32,8 @@ LEAST_TASK_BYTES = 128 * 2**10
 
 # What a broadcast row takes beyond its values: its slot, key and header in the hash table.
 ROW_OVERHEAD_BYTES = 64
+# A part of a table is broadcast only if it spares more than this share of the rows their shuffle.
+LEAST_SERVED_SHARE = 1 / 3
 
 # Up to this many heavy keys are written into the plan; more are joined as a table.
 MOST_LISTED_KEYS = 1_000
@@ -129,15 +131,21 @@ class Lookup:
         """The keys that a join with ``rows`` has to salt."""
         return HeavyKeys() if self.fits_in_memory else heavy_keys(rows, F.xxhash64(self.key))
 
-    def most_used(self, rows: DataFrame) -> DataFrame:
-        """The part of the table that ``rows`` name most often, in about half the size of a broadcast."""
-        uses = materialize(rows.groupBy(self.key).agg(F.count("*").alias("_uses")).where("_uses > 1"))
-        room, left_out = broadcast_bytes(rows.sparkSession) * self.size // (2 * self.bytes), 1
-        for count, keys in sorted(uses.groupBy("_uses").count().collect(), reverse=True):
-            if (room := room - keys) < 0:
-                left_out = count
+    def most_used(self, rows: DataFrame) -> DataFrame | None:
+        """The part of the table that ``rows`` name most often, in about half the size of a broadcast.
+
+        None if that part would serve too few of the rows to be worth a join of its own.
+        """
+        uses = materialize(rows.dropna(subset=self.key).groupBy(self.key).agg(F.count("*").alias("_uses")))
+        histogram = sorted(uses.groupBy("_uses").count().collect(), reverse=True)
+        room, least, served = broadcast_bytes(rows.sparkSession) * self.size // (2 * self.bytes), None, 0
+        for count, keys in histogram:
+            if count == 1 or (room := room - keys) < 0:
                 break
-        return self.table.join(F.broadcast(uses.where(F.col("_uses") > left_out)), self.key, "left_semi")
+            least, served = count, served + count * keys
+        if served <= LEAST_SERVED_SHARE * sum(count * keys for count, keys in histogram):
+            return None
+        return self.table.join(F.broadcast(uses.where(F.col("_uses") >= least)), self.key, "left_semi")
 
     def join(self, rows: DataFrame, how: str = "inner", heavy: HeavyKeys | None = None) -> DataFrame:
         """``rows`` with the table's columns: by broadcast if it fits, else with the heavy keys salted.
