@@ -8,21 +8,26 @@ context, however common, gathers its n-grams in one task.
 A record holds an n-gram's word ids, the number of the model it belongs to, and its count. Below
 the greatest length it also holds its followers: the sum of their counts, and how many have a count
 of one, of two, and of more.
+
+Most n-grams are rare, and so have the same few figures. A Spark row therefore holds figures once
+and lists the word ids of the n-grams that have them. The task that sorts a shard adds them up.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoptrail.llm.frequencies import Frequencies
 from shoptrail.llm.hash_arrays import HashArrays
 from shoptrail.llm.hashing import hash_columns, sort_order
 from shoptrail.llm.ragged import offsets_of, ranges, run_offsets
-from shoptrail.llm.shards import map_shards, row_schema, to_rows
+from shoptrail.llm.shards import map_shards, to_list_rows
 from shoptrail.llm.words import chunks, split_words
 from shoptrail.operators.skew import task_count
 from shoptrail.sources import files
@@ -32,9 +37,17 @@ START, END = 1, 2
 FOLLOWERS = "followers", "seen_once", "seen_twice", "seen_more"
 FOLLOWER_FIELDS = len(FOLLOWERS)
 TOKENS_PER_SHARD = 500_000
+# A large table is counted in so many ranges of hashes, so that the shuffle files of only one are on
+# disk at a time. Each range reads the input again, which costs more for texts than for stored rows.
+TEXT_RANGES, STORED_RANGES = 2, 4
+# Sorted ids are stored as their differences, and small row groups let a range skip the others' rows.
+LIST_STORAGE = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false", "parquet.block.size": 2**18}
+# A task adds up the records that it holds once this many more have arrived.
+ADDED_AT_ONCE = 2**20
 # A tally describes all n-grams of one length and model: the sum of their counts, and how many have
 # a count of one, two, three, four, and more.
 TALLY_FIELDS = 6
+TALLY = pa.field("tally", pa.list_(pa.int64()))
 
 
 def count_ngrams(
@@ -52,18 +65,29 @@ def count_ngrams(
         for length in range(1, order + 1)
     ]
     tallies = np.zeros((order, models, TALLY_FIELDS), np.int64)
-    grams = texts.mapInArrow(partial(_longest_grams, vocabulary, tables), row_schema(_fields(tables)))
+    id_type = pa.int32() if vocabulary.greatest_id < 2**31 else pa.int64()
+    busy_ranges = 1 + vocabulary.total // (TOKENS_PER_SHARD * spark.sparkContext.defaultParallelism)
+
+    def count_range(length: int, shards: range, longer: DataFrame | None) -> DataFrame:
+        if longer is None:
+            read = partial(_longest_grams, vocabulary, tables, id_type, shards)
+            grams = texts.mapInArrow(read, from_arrow_schema(_schema(tables, id_type)))
+        else:
+            grams = longer.drop("tally").where(F.col("shard").between(shards[0], shards[-1]))
+        least_stored = 2 if implicit_singletons and length == order else 0
+        finish = partial(_finish_shard, tables[:length], id_type, least_stored, shards)
+        schema = from_arrow_schema(_schema(tables[: length - 1], id_type).append(TALLY)).toDDL()
+        return map_shards(grams.withColumn("shard", F.col("shard") - shards.start), len(shards), finish, schema)
+
+    finished = None
     with workspace(spark) as scratch:
         for length in range(order, 0, -1):
-            least_stored = 2 if implicit_singletons and length == order else 0
-            finish = partial(_finish_shard, tables[:length], least_stored)
-            schema = f"{row_schema(_fields(tables[: length - 1]))}, tally array<bigint>"
-            summed = _fields(tables[:length])[length + 1 :]
-            finished = store(map_shards(grams, tables[length - 1].shard_count, finish, schema, summed), scratch)
+            range_count = min(busy_ranges, TEXT_RANGES if length == order else STORED_RANGES)
+            parts = _shard_ranges(tables[length - 1], range_count)
+            finished = reduce(DataFrame.union, [store(count_range(length, part, finished), scratch) for part in parts])
             sums = [F.sum(F.col("tally")[1 + field]) for field in range(TALLY_FIELDS)]
             for model, *tally in finished.dropna(subset="tally").groupBy(F.col("tally")[0]).agg(*sums).collect():
                 tallies[length - 1, model] = tally
-            grams = finished.drop("tally").dropna(subset="shard")
     return tables, tallies
 
 
@@ -81,10 +105,20 @@ def gram_hashes(grams: np.ndarray) -> np.ndarray:
     return hash_columns(grams[::-1])
 
 
+def _shard_ranges(table: HashArrays, count: int) -> list[range]:
+    bounds = sorted({table.shard_count * part // count for part in range(count + 1)})
+    return [range(start, stop) for start, stop in pairwise(bounds)]
+
+
 def _longest_grams(
-    vocabulary: Frequencies, tables: list[HashArrays], batches: Iterator[pa.RecordBatch]
+    vocabulary: Frequencies,
+    tables: list[HashArrays],
+    id_type: pa.DataType,
+    shards: range,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    order = len(tables)
+    """The counts of those longest n-grams of the texts that belong to ``shards``."""
+    order, held = len(tables), []
     for batch in batches:
         for texts, models in chunks(batch["text"], batch["model"]):
             words = split_words(texts)
@@ -93,56 +127,87 @@ def _longest_grams(
             for back in range(order):
                 records[order - 1 - back] = sequence[places - back]
             records[order] = np.repeat(models.to_numpy(), words.counts + 1)
-            yield from _sums_for(tables, records)
+            shard = tables[-1].shard_of(gram_hashes(records[: order + 1]))
+            held.append(records.compress((shard >= shards.start) & (shard < shards.stop), axis=1))
+            if sum(part.shape[1] for part in held) >= ADDED_AT_ONCE:
+                yield _sums_for(tables, id_type, _emptied(held))
+    if held:
+        yield _sums_for(tables, id_type, _emptied(held))
+
+
+def _emptied(held: list[np.ndarray]) -> np.ndarray:
+    records = np.hstack(held)
+    held.clear()
+    return records
+
+
+def _schema(tables: list[HashArrays], id_type: pa.DataType) -> pa.Schema:
+    """The rows that go to the last of the tables."""
+    words = {f"word{place}": pa.list_(id_type) for place in range(len(tables))}
+    figures = ["model", "count", *FOLLOWERS[: tables[-1].fields - 1]] if tables else []
+    return pa.schema({"shard": pa.int32(), **words, **dict.fromkeys(figures, pa.int64())})
+
 
+def _sums_for(tables: list[HashArrays], id_type: pa.DataType, records: np.ndarray) -> pa.RecordBatch:
+    """Rows that take the sums of ``records`` to the shards of the last of the tables.
 
-def _fields(tables: list[HashArrays]) -> list[str]:
-    """The fields of a record for the last of the tables."""
-    if not tables:
-        return []
-    return [*(f"word{place}" for place in range(len(tables))), "model", "count", *FOLLOWERS[: tables[-1].fields - 1]]
+    Sorting by shard and a short hash of the figures makes the lists long. Sorting further by the first
+    word, unless that is very rare, makes them compress well.
+    """
+    length = len(tables)
+    keys, sums = _add_up(records, length + 1)
+    shards = tables[-1].shard_of(keys)
+    figures = mix(reduce(lambda total, field: total * 1021 + field, sums[length:])) >> 52
+    order = sort_order(shards << 32 | figures.view(np.int64) << 20 | np.minimum(sums[0], 2**20 - 1))
+    return to_list_rows(sums.take(order, axis=1), shards[order], _schema(tables, id_type))
 
 
-def _sums_for(tables: list[HashArrays], records: np.ndarray) -> list[pa.RecordBatch]:
-    """Rows that take the sums of ``records`` to the shards of the last of the tables, sorted to compress well."""
-    key_fields = len(tables) + 1
-    sums = _add_up(records, key_fields)
-    shards = tables[-1].shard_of(gram_hashes(sums[:key_fields]))
-    order = sort_order(shards * (sums[0].max(initial=0) + 1) + sums[0])
-    return to_rows(sums.take(order, axis=1), shards[order], _fields(tables))
+def _add_up_parts(parts: Iterator[np.ndarray], key_fields: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``_add_up``, in memory that follows the distinct records, however often each arrives."""
+    held = []
+    for part in parts:
+        held.append(part)
+        if sum(some.shape[1] for some in held[1:]) >= ADDED_AT_ONCE:
+            held.append(_add_up(_emptied(held), key_fields)[1])
+    return _add_up(_emptied(held), key_fields)
 
 
-def _add_up(records: np.ndarray, key_fields: int) -> np.ndarray:
-    """One record for each value of the leading fields, with the sums of the other fields."""
+def _add_up(records: np.ndarray, key_fields: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each value of the leading fields its hash, and one record with the sums of the other fields."""
     keys = gram_hashes(records[:key_fields])
     order = sort_order(keys)
-    ends = run_offsets(keys[order])[1:] - 1
+    keys = keys[order]
+    ends = run_offsets(keys)[1:] - 1
     totals = np.empty((len(records), len(ends)), np.int64)
     totals[:key_fields] = records[:key_fields].take(order[ends], axis=1)
     for field in range(key_fields, len(records)):
         totals[field] = np.diff(np.cumsum(records[field][order])[ends], prepend=0)
-    return totals
+    return keys[ends], totals
 
 
 def _finish_shard(
-    tables: list[HashArrays], least_stored: int, shard: int, parts: Iterator[np.ndarray]
+    tables: list[HashArrays],
+    id_type: pa.DataType,
+    least_stored: int,
+    shards: range,
+    place: int,
+    parts: Iterator[np.ndarray],
 ) -> Iterator[pa.RecordBatch]:
-    """Store one shard of the last table. Returns its tallies and what it adds to the table before."""
-    length, table = len(tables), tables[-1]
-    records = np.hstack(list(parts))
-    stored = records[:, records[length + 1] >= least_stored] if least_stored else records
-    table.write_shard(shard, gram_hashes(stored[: length + 1]), stored[length + 1 :])
+    """Store one of the ``shards`` of the last table. Returns its tallies and what it adds to the table before."""
+    length, table, shard = len(tables), tables[-1], shards[place]
+    keys, records = _add_up_parts(parts, length + 1)
+    stored = records[length + 1] >= least_stored if least_stored else slice(None)
+    table.write_shard(shard, keys[stored], records[length + 1 :, stored])
 
     *words, models, counts = records[: length + 2].compress(records[length + 1] > 0, axis=1)
     classes = [counts == count for count in (1, 2, 3, 4)]
-    tallies = _add_up(np.stack([models, counts, *classes, counts > 4]), 1).T.tolist()
-    fields = dict.fromkeys(_fields(tables[:-1]), pa.int64())
-    schema = pa.schema({"shard": pa.int32(), **fields, "tally": pa.list_(pa.int64())})
+    tallies = _add_up(np.stack([models, counts, *classes, counts > 4]), 1)[1].T.tolist()
+    schema = _schema(tables[:-1], id_type).append(TALLY)
     yield pa.RecordBatch.from_pylist([{"tally": tally} for tally in tallies], schema)
     if length > 1:
         shorter = np.zeros((length + 1 + FOLLOWER_FIELDS, 2 * len(counts)), np.int64)
         suffixes, prefixes = np.hsplit(shorter, 2)
         suffixes[:length], suffixes[length] = [*words[1:], models], 1
         prefixes[:length], prefixes[length + 1 :] = [*words[:-1], models], [counts, *classes[:2], counts > 2]
-        for rows in _sums_for(tables[:-1], shorter):
-            yield rows.append_column("tally", pa.nulls(len(rows), schema.field("tally").type))
+        rows = _sums_for(tables[:-1], id_type, shorter)
+        yield rows.append_column(TALLY, pa.nulls(len(rows), TALLY.type))

@@ -12,6 +12,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.llm.ragged import run_offsets, to_lists
+
 BATCH_ROWS = 2**16
 
 # Takes a shard's number and its records, batch by batch.
@@ -28,13 +30,26 @@ def to_rows(records: np.ndarray, shards: np.ndarray, fields: Sequence[str]) -> l
     return pa.table([shards.astype(np.int32), *records], ["shard", *fields]).to_batches(BATCH_ROWS)
 
 
+def to_list_rows(records: np.ndarray, shards: np.ndarray, schema: pa.Schema) -> pa.RecordBatch:
+    """One row for each run of records that differ only in the fields that ``schema`` has as lists."""
+    columns = list(zip([shards, *records], schema.types, strict=True))
+    runs = run_offsets(*(values for values, kind in columns if not pa.types.is_list(kind)))
+
+    def column(values: np.ndarray, kind: pa.DataType) -> pa.Array:
+        if pa.types.is_list(kind):
+            return to_lists(pa.array(values, kind.value_type), runs)
+        return pa.array(values[runs[:-1]], kind)
+
+    return pa.record_batch([column(values, kind) for values, kind in columns], schema)
+
+
 def map_shards(
     rows: DataFrame, shard_count: int, receive: Receiver, schema: str, summed: Sequence[str] = ()
 ) -> DataFrame:
     """What ``receive`` returns for every shard, even one without rows. Each shard is one partition.
 
-    The last fields may be ``summed`` over the rows that agree in all others. The shard is among the
-    keys of that aggregate, so one shuffle serves both.
+    Rows without lists may have their last fields ``summed`` over those that agree in all others. The
+    shard is among the keys of that aggregate, so one shuffle serves both.
     """
 
     def receive_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +65,10 @@ def map_shards(
 
 
 def _records(batch: pa.RecordBatch, shard: int) -> np.ndarray:
-    shards, *fields = (column.to_numpy() for column in batch.drop_null().columns)
-    if (shards != shard).any():
+    shards, *fields = batch.drop_null().columns
+    if (shards.to_numpy() != shard).any():
         raise RuntimeError(f"Partition {shard} holds rows of another shard")
-    return np.stack(fields)
+    if lists := [field for field in fields if pa.types.is_list(field.type)]:
+        rows = lists[0].value_parent_indices()
+        fields = [field.flatten() if pa.types.is_list(field.type) else field.take(rows) for field in fields]
+    return np.stack([field.to_numpy() for field in fields])

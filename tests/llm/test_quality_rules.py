@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.llm import ngram_counts
 from shoptrail.llm.quality_rules import judge_quality, with_counts
 from shoptrail.llm.queries import document_quality
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, words_of
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, rows_of, table
 
 CORPUS = "kind string, lang string, text string"
 
@@ -73,6 +74,20 @@ def test_predictable_separators_do_not_make_junk_look_fluent(spark):
     assert np.isfinite([row.perplexity for row in judged.collect()]).all()
 
 
+def test_verdicts_are_the_same_when_word_pairs_are_shuffled_range_by_range(spark, monkeypatch):
+    def watched(rows, *arguments):
+        if "word1" in rows.columns:
+            shuffles.append(rows.count())
+        return map_shards(rows, *arguments)
+
+    corpus = table(spark, CORPUS, [(str(n), lang, prose(n, 300)) for n, lang in enumerate(["en", None] * 10)])
+    expected, shuffles, map_shards = rows_of(judge_quality(corpus)), [], ngram_counts.map_shards
+    monkeypatch.setattr(ngram_counts, "map_shards", watched)
+    monkeypatch.setattr(ngram_counts, "TOKENS_PER_SHARD", 1000)
+    assert_same_rows(judge_quality(corpus), expected)
+    assert len(shuffles) > 1 and sum(shuffles) < 20 * 300 / 10
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert judge_quality(table(spark, CORPUS, [])).isEmpty()
 
