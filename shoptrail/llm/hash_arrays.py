@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from shoptrail.llm.hashing import distinct, hash_columns
+from shoptrail.llm.hashing import distinct, few_distinct, hash_columns
 from shoptrail.llm.ragged import run_offsets
 from shoptrail.llm.task_files import SharedFolder
 
@@ -34,9 +34,11 @@ class HashArrays:
 
     def write_shard(self, shard: int, hashes: np.ndarray, values: np.ndarray) -> None:
         """Store all the distinct hashes of a shard, with one row of ``values`` per field."""
-        combinations, codes = distinct(hash_columns(values))
+        combinations, codes = few_distinct(hash_columns(values))
         palette = np.zeros((self.fields, len(combinations) + 1), np.min_scalar_type(values.max(initial=0)))
-        palette[:, codes + 1] = values
+        examples = np.empty(len(combinations), np.int64)
+        examples[codes] = np.arange(len(codes))
+        palette[:, 1:] = values[:, examples]
         entries = np.sort(self._entries(hashes, palette) | (codes + 1).view(np.uint64))
         header = np.array([len(entries), palette.itemsize], np.uint64)
         SharedFolder(self.folder).write(_file_name(shard), [header.data, entries.data, palette.tobytes()])
@@ -48,15 +50,21 @@ class HashArrays:
         """
         wanted, places = distinct(hashes.view(np.uint64))
         shards = self.shard_of(wanted)
-        values = np.zeros((self.fields, len(wanted)), np.int64)
+        # The fields of a hash lie side by side, so that one access to memory fetches them all.
+        values = np.zeros((len(wanted), self.fields), np.int64)
         for start, stop in pairwise(run_offsets(shards).tolist()):
             entries, palette = self._mapped(int(shards[start]))
             if len(entries):
                 sought = self._entries(wanted[start:stop], palette)
                 codes = entries.take(entries.searchsorted(sought), mode="clip") ^ sought
                 codes *= codes < palette.shape[1]
-                values[:, start:stop] = palette.take(codes.view(np.int64), axis=1)
-        return values.take(places, axis=1)
+                values[start:stop] = palette.take(codes.view(np.int64), axis=1).T
+        return values.take(places, axis=0).T
+
+    def find_few(self, hashes: np.ndarray) -> np.ndarray:
+        """As ``find``, but faster where most hashes are repeats, like those of the words of a text."""
+        wanted, places = few_distinct(hashes)
+        return self.find(wanted).T.take(places, axis=0).T
 
     def __reduce__(self) -> tuple:
         return type(self), (self.folder, self.shard_count, self.fields)

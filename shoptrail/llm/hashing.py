@@ -3,24 +3,29 @@
 from collections.abc import Iterable
 
 import numpy as np
+import pandas as pd
 
-from shoptrail.llm.ragged import offsets_of, owners, ranges, row_sums, run_offsets
+from shoptrail.llm.ragged import offsets_of, ranges, row_sums, run_numbers, run_offsets
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 BYTE_MASKS = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+# So many keys stay in the processor's cache through all steps of their scrambling.
+MIXED_AT_ONCE = 2**14
 
 
 def mix(keys: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling in which every bit of a key affects every bit of its result."""
     mixed = keys.view(np.uint64) + GOLDEN
-    mixed ^= mixed >> 30
-    mixed *= MULTIPLIERS[0]
-    mixed ^= mixed >> 27
-    mixed *= MULTIPLIERS[1]
-    mixed ^= mixed >> 31
+    for start in range(0, len(mixed), MIXED_AT_ONCE):
+        part = mixed[start : start + MIXED_AT_ONCE]
+        part ^= part >> 30
+        part *= MULTIPLIERS[0]
+        part ^= part >> 27
+        part *= MULTIPLIERS[1]
+        part ^= part >> 31
     return mixed
 
 
@@ -69,15 +74,21 @@ def sort_order(keys: np.ndarray) -> np.ndarray:
     order = packed.view(np.int64)
     if spare_bits >= place_bits:
         return order
-    nearly = keys[order]
+    nearly = keys.take(order)
     return order if (nearly[:-1] <= nearly[1:]).all() else order[np.argsort(nearly, kind="stable")]
 
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in unsigned order, and the place of every key among them."""
     order = sort_order(keys)
-    ordered = keys[order]
+    ordered = keys.take(order)
     runs = run_offsets(ordered)
     places = np.empty(len(keys), np.int64)
-    places[order] = owners(np.diff(runs))
-    return ordered[runs[:-1]], places
+    places[order] = run_numbers(runs)
+    return ordered.take(runs[:-1]), places
+
+
+def few_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``distinct``, in order of appearance. This needs no sort, and is faster where most keys are repeats."""
+    places, different = pd.factorize(keys, size_hint=len(keys) // 4)
+    return different, places

@@ -67,7 +67,7 @@ class KneserNeyModel:
     def measure(self, texts: pa.Array, models: pa.Array) -> list[np.ndarray]:
         """The columns of ``SCORE_SCHEMA`` for texts and the numbers of their models."""
         words = split_words(texts)
-        ids, counts = self.vocabulary.find(words.hashes())
+        ids, counts = self.vocabulary.table.find_few(words.hashes())
         n_tokens, ends = words.counts + 1, self.train_tokens - self.vocabulary.total
         scale = self.train_tokens + BASELINE_SMOOTHING * (self.vocabulary.size + (ends > 0) + 1)
         base = row_sums(np.log10((counts + BASELINE_SMOOTHING) / scale), words.offsets)
@@ -100,15 +100,16 @@ class KneserNeyModel:
         reserves = [(unigrams[:, 1:] * discounts[0][:, [1, 2, 3, 3, 3]]).sum(axis=1)[model]]
         # Every n-gram of a counted text occurred, also those that were not stored.
         least_count = 1 if self.leave_one_out else 0
-        keys = mix(np.repeat(models, sizes + order))
+        keys, before = np.repeat(mix(models), sizes + order), places - 1
         for back, table in enumerate(self.tables):
             keys = mix(keys ^ np.roll(sequence, back).view(np.uint64))
-            count, *followers = table.find(keys)
+            count, *followers = table.find(keys) if back else table.find_few(keys)
             counts.append(np.maximum(count[places], least_count))
             if followers:
-                total, *classes = (field[places - 1] for field in followers)
-                totals.append(total)
-                reserves.append(sum(n * discount[model] for n, discount in zip(classes, discounts[back + 1].T[1:])))
+                total, *classes = followers
+                by_class = (np.repeat(discount[models], sizes + order) for discount in discounts[back + 1].T[1:])
+                totals.append(total[before])
+                reserves.append(sum(n * discount for n, discount in zip(classes, by_class)).take(before))
         return list(map(_Evidence, counts, totals, reserves))
 
 

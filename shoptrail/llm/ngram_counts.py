@@ -25,8 +25,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoptrail.llm.frequencies import Frequencies
 from shoptrail.llm.hash_arrays import HashArrays
-from shoptrail.llm.hashing import hash_columns, sort_order
-from shoptrail.llm.ragged import offsets_of, ranges, run_offsets
+from shoptrail.llm.hashing import few_distinct, hash_columns, mix, sort_order
+from shoptrail.llm.ragged import offsets_of, ranges, run_numbers, run_offsets
 from shoptrail.llm.shards import map_shards, to_list_rows
 from shoptrail.llm.words import chunks, split_words
 from shoptrail.operators.skew import task_count
@@ -84,7 +84,8 @@ def count_ngrams(
         for length in range(order, 0, -1):
             range_count = min(busy_ranges, TEXT_RANGES if length == order else STORED_RANGES)
             parts = _shard_ranges(tables[length - 1], range_count)
-            finished = reduce(DataFrame.union, [store(count_range(length, part, finished), scratch) for part in parts])
+            stored = [store(count_range(length, part, finished), scratch, LIST_STORAGE) for part in parts]
+            finished = reduce(DataFrame.union, stored)
             sums = [F.sum(F.col("tally")[1 + field]) for field in range(TALLY_FIELDS)]
             for model, *tally in finished.dropna(subset="tally").groupBy(F.col("tally")[0]).agg(*sums).collect():
                 tallies[length - 1, model] = tally
@@ -100,7 +101,7 @@ def framed(ids: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.ndarray,
     return sequence, np.flatnonzero(sequence != START)
 
 
-def gram_hashes(grams: np.ndarray) -> np.ndarray:
+def gram_hashes(grams: np.ndarray | list[np.ndarray]) -> np.ndarray:
     """The keys of (word ids..., model). Hashing runs backwards, so a key can be extended by an earlier word."""
     return hash_columns(grams[::-1])
 
@@ -122,17 +123,17 @@ def _longest_grams(
     for batch in batches:
         for texts, models in chunks(batch["text"], batch["model"]):
             words = split_words(texts)
-            sequence, places = framed(vocabulary.find(words.hashes())[0], words.counts, order)
-            records = np.ones((order + 2, len(places)), np.int64)
-            for back in range(order):
-                records[order - 1 - back] = sequence[places - back]
-            records[order] = np.repeat(models.to_numpy(), words.counts + 1)
-            shard = tables[-1].shard_of(gram_hashes(records[: order + 1]))
-            held.append(records.compress((shard >= shards.start) & (shard < shards.stop), axis=1))
+            different, which = few_distinct(words.hashes())
+            sequence, _ = framed(vocabulary.find(different)[0].take(which), words.counts, order)
+            grams = [sequence[place : len(sequence) - order + 1 + place] for place in range(order)]
+            model = np.repeat(models.to_numpy(), words.counts + order)[order - 1 :]
+            shard = tables[-1].shard_of(gram_hashes([*grams, model]))
+            kept = np.flatnonzero((grams[-1] != START) & (shard >= shards.start) & (shard < shards.stop))
+            held.append(np.stack([*(field.take(kept) for field in [*grams, model]), np.ones_like(kept)]))
             if sum(part.shape[1] for part in held) >= ADDED_AT_ONCE:
-                yield _sums_for(tables, id_type, _emptied(held))
+                yield _rows_for(tables, id_type, *_add_up(_emptied(held), order + 1))
     if held:
-        yield _sums_for(tables, id_type, _emptied(held))
+        yield _rows_for(tables, id_type, *_add_up(_emptied(held), order + 1))
 
 
 def _emptied(held: list[np.ndarray]) -> np.ndarray:
@@ -148,15 +149,13 @@ def _schema(tables: list[HashArrays], id_type: pa.DataType) -> pa.Schema:
     return pa.schema({"shard": pa.int32(), **words, **dict.fromkeys(figures, pa.int64())})
 
 
-def _sums_for(tables: list[HashArrays], id_type: pa.DataType, records: np.ndarray) -> pa.RecordBatch:
-    """Rows that take the sums of ``records`` to the shards of the last of the tables.
+def _rows_for(tables: list[HashArrays], id_type: pa.DataType, keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    """Rows that take the ``sums`` with these ``keys`` to the shards of the last of the tables.
 
     Sorting by shard and a short hash of the figures makes the lists long. Sorting further by the first
     word, unless that is very rare, makes them compress well.
     """
-    length = len(tables)
-    keys, sums = _add_up(records, length + 1)
-    shards = tables[-1].shard_of(keys)
+    length, shards = len(tables), tables[-1].shard_of(keys)
     figures = mix(reduce(lambda total, field: total * 1021 + field, sums[length:])) >> 52
     order = sort_order(shards << 32 | figures.view(np.int64) << 20 | np.minimum(sums[0], 2**20 - 1))
     return to_list_rows(sums.take(order, axis=1), shards[order], _schema(tables, id_type))
@@ -174,15 +173,38 @@ def _add_up_parts(parts: Iterator[np.ndarray], key_fields: int) -> tuple[np.ndar
 
 def _add_up(records: np.ndarray, key_fields: int) -> tuple[np.ndarray, np.ndarray]:
     """For each value of the leading fields its hash, and one record with the sums of the other fields."""
-    keys = gram_hashes(records[:key_fields])
+    keys, grams, order, runs = _grouped(records[:key_fields])
+    return keys, np.vstack([grams, *(_run_sums(field.take(order), runs) for field in records[key_fields:])])
+
+
+def _grouped(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes and their n-grams; the order that brings equal ones together, and its runs."""
+    keys = gram_hashes(grams)
     order = sort_order(keys)
-    keys = keys[order]
-    ends = run_offsets(keys)[1:] - 1
-    totals = np.empty((len(records), len(ends)), np.int64)
-    totals[:key_fields] = records[:key_fields].take(order[ends], axis=1)
-    for field in range(key_fields, len(records)):
-        totals[field] = np.diff(np.cumsum(records[field][order])[ends], prepend=0)
-    return keys[ends], totals
+    runs = run_offsets(keys := keys.take(order))
+    return keys.take(runs[:-1]), grams.take(order.take(runs[:-1]), axis=1), order, runs
+
+
+def _run_sums(values: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    return np.diff(offsets_of(values).take(runs))
+
+
+def _shortened(words: list[np.ndarray], models: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and summed records of the suffixes and prefixes of distinct n-grams."""
+    fields = zip([*words[1:], models], [*words[:-1], models])
+    keys, grams, order, runs = _grouped(np.block([list(halves) for halves in fields]))
+    # A suffix enters with a count of zero, which no follower has.
+    followers = np.concatenate([np.zeros_like(counts), counts]).take(order)
+    classes = np.bincount(4 * run_numbers(runs) + np.minimum(followers, 3), minlength=4 * len(keys)).reshape(-1, 4).T
+    return keys, np.stack([*grams, classes[0], _run_sums(followers, runs), *classes[1:]])
+
+
+def _tallies(models: np.ndarray, counts: np.ndarray) -> list[list[int]]:
+    """For each model among these distinct n-grams, its number and its tally."""
+    numbers, places = few_distinct(models)
+    tallies = np.bincount(TALLY_FIELDS * places + np.minimum(counts, 5), minlength=TALLY_FIELDS * len(numbers))
+    np.add.at(tallies, TALLY_FIELDS * places, counts)
+    return np.column_stack([numbers, tallies.reshape(-1, TALLY_FIELDS)]).tolist()
 
 
 def _finish_shard(
@@ -199,15 +221,10 @@ def _finish_shard(
     stored = records[length + 1] >= least_stored if least_stored else slice(None)
     table.write_shard(shard, keys[stored], records[length + 1 :, stored])
 
-    *words, models, counts = records[: length + 2].compress(records[length + 1] > 0, axis=1)
-    classes = [counts == count for count in (1, 2, 3, 4)]
-    tallies = _add_up(np.stack([models, counts, *classes, counts > 4]), 1)[1].T.tolist()
+    counted = np.flatnonzero(records[length + 1])
+    *words, models, counts = (field.take(counted) for field in records[: length + 2])
     schema = _schema(tables[:-1], id_type).append(TALLY)
-    yield pa.RecordBatch.from_pylist([{"tally": tally} for tally in tallies], schema)
+    yield pa.RecordBatch.from_pylist([{"tally": tally} for tally in _tallies(models, counts)], schema)
     if length > 1:
-        shorter = np.zeros((length + 1 + FOLLOWER_FIELDS, 2 * len(counts)), np.int64)
-        suffixes, prefixes = np.hsplit(shorter, 2)
-        suffixes[:length], suffixes[length] = [*words[1:], models], 1
-        prefixes[:length], prefixes[length + 1 :] = [*words[:-1], models], [counts, *classes[:2], counts > 2]
-        rows = _sums_for(tables[:-1], id_type, shorter)
+        rows = _rows_for(tables[:-1], id_type, *_shortened(words, models, counts))
         yield rows.append_column(TALLY, pa.nulls(len(rows), TALLY.type))

@@ -43,6 +43,13 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def run_numbers(offsets: np.ndarray) -> np.ndarray:
+    """The run that each value belongs to, given what ``run_offsets`` returned."""
+    numbers = np.zeros(offsets[-1], np.int64)
+    numbers[offsets[1:-1]] = 1
+    return np.cumsum(numbers, out=numbers)
+
+
 def bounded_slices(sizes: np.ndarray, most: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to no more than ``most``, unless a single size is larger."""
     offsets, start = offsets_of(sizes), 0
