@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.sources import files
 from shoptrail.sources.datasets import write_dataset
+from shoptrail.sources.multiline import read_multiline_csv
 from shoptrail.sources.schemas import EXPORTS, SCHEMAS
 
 # RFC 4180 with a header row: quotes are doubled and spaces belong to the value.
@@ -27,10 +28,12 @@ def export_paths(folder: str) -> dict[str, str]:
 def read_export(spark: SparkSession, path: str, name: str, multiline: bool = False) -> DataFrame:
     """The export called ``name`` with its declared schema. An empty field reads as null.
 
-    Set ``multiline`` if values can hold line breaks. Spark then cannot split a file, so such an
-    export should come as many files.
+    Set ``multiline`` if values can hold line breaks. A large file is then scanned beforehand, to find
+    the records that span its splits.
     """
-    return spark.read.schema(SCHEMAS[name]).options(**STRICT_CSV, multiLine=multiline).csv(path)
+    if multiline:
+        return read_multiline_csv(spark, path, SCHEMAS[name], STRICT_CSV)
+    return spark.read.schema(SCHEMAS[name]).options(**STRICT_CSV).csv(path)
 
 
 def convert_exports(
