@@ -6,9 +6,10 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.plans.warehouse import upload_exports
 from shoptrail.sources import multiline
 from shoptrail.sources.exports import STRICT_CSV, read_export
-from shoptrail.sources.schemas import SCHEMAS
+from shoptrail.sources.schemas import EXPORTS, SCHEMAS
 from tests.support import assert_same_rows, rows_of, table
 
 NAME = "browsing_train"
@@ -58,3 +59,11 @@ def test_a_damaged_record_or_a_wrong_header_stops_the_read_of_a_large_file(spark
     rows = read_export(spark, write_csv(spark, tmp_path / "export.csv", ROWS[:20], **damage), NAME, multiline=True)
     with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING|FAILED_READ_FILE"):
         rows.collect()
+
+
+def test_one_large_export_is_landed_by_many_tasks(spark, small_splits, tmp_path):
+    for name in EXPORTS:
+        write_csv(spark, tmp_path / f"{name}.csv", ROWS[90:] if name == NAME else [], name)
+    tables = upload_exports(spark, str(tmp_path), "split_export", warehouse_dir=str(tmp_path / "w"), multiline=True)
+    landed = spark.table(tables[0])
+    assert landed.count() == len(ROWS[90:]) and len(landed.inputFiles()) > 5
